@@ -18,6 +18,7 @@ from crosstide.operators.markets import MARKET_KEY, listed_markets
 from crosstide.operators.ranges import lookback
 from crosstide.operators.selection import restrict
 from crosstide.plans.exchange_emas import enrich_candles
+from crosstide.scratch import checkpoint
 
 
 def with_candle_context(
@@ -30,10 +31,11 @@ def with_candle_context(
     daily = restrict(loaded, timeframe=["1d"])
     served = markets.where(F.col("ticker").isNotNull()).join(daily.select(*MARKET_KEY).distinct(), list(MARKET_KEY))
     first = F.min(F.struct("market_id", *MARKET_KEY))
-    chosen = served.groupBy("ticker").agg(first.alias("market")).select("ticker", "market.*")
+    chosen = checkpoint(served.groupBy("ticker").agg(first.alias("market")).select("ticker", "market.*"))
 
     values = [*OHLCV, *ema_names()]
-    candles = current_candles(lookback(daily, "ts_ms", as_of, days)).join(chosen, list(MARKET_KEY), "left_semi")
+    recent = current_candles(lookback(daily, "ts_ms", as_of, days))
+    candles = lookup(recent, chosen.select(*MARKET_KEY).distinct(), MARKET_KEY, "inner")
     by_date = enrich_candles(candles).groupBy(*MARKET_KEY, "date").agg(*(F.min_by(v, "ts").alias(v) for v in values))
     return (
         events.withColumnRenamed("symbol", "ticker")
@@ -104,10 +106,10 @@ def trend_alignment(exchange_events: DataFrame, flagged: DataFrame, markets: Dat
     )
 
 
-def traded_tickers(loaded: DataFrame, markets: DataFrame) -> DataFrame:
-    """As ``symbol``, the tickers of the pairs that have loaded candles: the only ones worth averaging for a match."""
+def of_traded_tickers(bars: DataFrame, loaded: DataFrame, markets: DataFrame) -> DataFrame:
+    """The daily bars of the tickers whose pairs have loaded candles: the only ones worth averaging for a match."""
     traded = markets.join(loaded.select(*MARKET_KEY).distinct(), list(MARKET_KEY))
-    return traded.select(F.col("ticker").alias("symbol")).dropna().distinct()
+    return lookup(bars, traded.select(F.col("ticker").alias("symbol")).distinct(), ["symbol"], "inner")
 
 
 def _with_ticker(rows: DataFrame, markets: DataFrame) -> DataFrame:

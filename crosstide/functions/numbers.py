@@ -10,18 +10,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as it is written in a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def finite(name: str) -> Column:
     """The column as a double, with NaN and the infinities made null.
 
     Spark orders NaN above every number, so it has to go before anything is compared.
     """
-    value = F.col(name).try_cast("double")
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.expr(f"CASE WHEN {_is_finite(name)} THEN try_cast({quoted(name)} AS DOUBLE) END")
 
 
 def all_finite(names: Iterable[str]) -> Column:
     """True where none of the columns is null, NaN or infinite. Never null."""
-    return reduce(operator.and_, (finite(name).isNotNull() for name in names))
+    return F.expr(f"coalesce({' AND '.join(map(_is_finite, names))}, false)")
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -42,3 +46,7 @@ def floor_div(value: Column, step: Column | int) -> Column:
 def round_stat(value: Column) -> Column:
     """A statistic as it is published: one decimal, halves to even."""
     return F.bround(value, 1)
+
+
+def _is_finite(name: str) -> str:
+    return f"abs(try_cast({quoted(name)} AS DOUBLE)) < double('Infinity')"

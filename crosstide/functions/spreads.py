@@ -20,22 +20,22 @@ def previous_ema(span: int) -> Column:
 
 def spread(pair: SpanPair) -> Column:
     """The fast average less the slow one."""
-    return ema(pair.fast) - ema(pair.slow)
+    return F.expr(f"ema_{pair.fast} - ema_{pair.slow}")
 
 
 def previous_spread(pair: SpanPair) -> Column:
     """The spread on the previous complete bar, null on the first."""
-    return previous_ema(pair.fast) - previous_ema(pair.slow)
+    return F.expr(f"previous_ema_{pair.fast} - previous_ema_{pair.slow}")
 
 
 def crosses_above(previous: Column, current: Column) -> Column:
     """True when a spread goes from strictly negative to strictly positive. Zero or null on either side is false."""
-    return F.coalesce((previous < 0) & (current > 0), F.lit(False))
+    return ((previous < 0) & (current > 0)).eqNullSafe(True)
 
 
 def crosses_below(previous: Column, current: Column) -> Column:
     """True when a spread goes from strictly positive to strictly negative. Zero or null on either side is false."""
-    return F.coalesce((previous > 0) & (current < 0), F.lit(False))
+    return ((previous > 0) & (current < 0)).eqNullSafe(True)
 
 
 def crossed(category: Category) -> Column:

@@ -18,7 +18,11 @@ _NAME_RULES = (
 
 def dollars(price: Column) -> Column:
     """``$1,234.12``: the price's exact value at two decimals, halves to even."""
-    return F.concat(F.lit("$"), F.format_number(price, 2))
+    # Java formats only the digits that tell a double from its neighbors, which for a large price leaves out the cents.
+    fraction = F.abs(price) % 1
+    cents = F.format_number(fraction, 2)
+    whole = F.format_number(F.abs(price) - fraction + (cents == "1.00").cast("int"), 0)
+    return F.concat(F.when(price < 0, "$-").otherwise("$"), whole, F.substring(cents, 2, 3))
 
 
 def whole_dollars(price: Column) -> Column:

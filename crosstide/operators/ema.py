@@ -4,14 +4,15 @@ An average depends on its own previous value, which no window function can read.
 task streams its Arrow batches through the recurrence, holding one batch at a time. The bars reach the tasks in one
 of two ways.
 
-*Whole series.* One shuffle sends each series to one task. This serves series that the calendar keeps short, and
-others once they have been measured and none dwarfs a task's share.
+*Whole series.* One shuffle sends each series to one task. This serves all series that the calendar keeps short, and
+all others that turn out, when measured, not to dwarf a task's share.
 
-*Split series.* The bars are range-partitioned into even slices, whatever their keys and times, and checkpointed.
-Each slice sums up its last series in a few numbers. Chaining those sums, one per slice, tells each slice where its
-first series stands, and then all slices run at once. The result differs from the other way only in the last bits.
+*Split series.* The bars of the remaining, long series are range-partitioned into even slices, however their times
+are spread, and checkpointed. Each slice sums up its last series in a few numbers. Chaining those sums, one per slice,
+tells each slice where its first series stands, and then all slices run at once. The whole history counts, and the
+result differs from the other way only in the last bits.
 
-Set ``spark.crosstide.splitSeries`` to ``always`` or ``never`` to skip the measuring.
+Set ``spark.crosstide.splitSeries`` to ``always`` or ``never`` to treat all series alike and skip the measuring.
 """
 
 from __future__ import annotations
@@ -32,14 +33,14 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from crosstide.functions.numbers import finite
 from crosstide.model import DEFAULT_SPANS, Series
 from crosstide.operators.recurrence import Memory, advance, blank_memory, concatenate, resume, summarize
+from crosstide.operators.selection import ROWS_PER_PROBE, probe_rows
 from crosstide.scratch import checkpoint
 
 SPLIT_SETTING = "spark.crosstide.splitSeries"
 
-# A series is split when it has this many bars, and twice as many as the average task would get.
+# A shorter series takes one task less time than splitting it would.
 MIN_BARS_TO_SPLIT = 100_000
-_BARS_PER_PROBE = 512
-_SLICE = "_slice"
+_SERIES, _SLICE = "_series", "_slice"
 
 _Handover = tuple[tuple, Memory]
 
@@ -97,41 +98,51 @@ def memory_after(spans: Sequence[int] = DEFAULT_SPANS) -> dict[str, Column]:
     return memory
 
 
-def needs_split(bars: DataFrame, series: Series) -> bool:
-    """Whether some series is too long for one task.
+def long_series(bars: DataFrame, series: Series) -> list[int]:
+    """The key hashes of the series that are too long for one task, as estimated from probes.
 
-    Lengths are estimated from the bars whose key hashes to zero. Spark pushes that test below the aggregates that
-    made the bars, so measuring costs a scan of the key columns and next to no shuffle. It only picks the strategy:
-    either one reads every bar.
+    Each of them has more bars than the average task would get, so there are fewer of them than tasks.
     """
-    settings = bars.sparkSession.conf
-    choice = settings.get(SPLIT_SETTING, "auto")
+    if series.calendar_bound:
+        return []
+    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lengths = probe_rows(bars, series.row_key).select(F.xxhash64(*series.keys).alias(_SERIES)).rollup(_SERIES).count()
+    longest = dict(lengths.orderBy(F.desc("count")).take(tasks + 1))
+    limit = max(MIN_BARS_TO_SPLIT / ROWS_PER_PROBE, longest.pop(None, 0) / tasks)
+    return [key_hash for key_hash, probes in longest.items() if probes > limit]
+
+
+def _scan(bars: DataFrame, series: Series, scan: _Scan) -> DataFrame:
+    choice = bars.sparkSession.conf.get(SPLIT_SETTING, "auto")
     if choice not in ("auto", "always", "never"):
         raise ValueError(f"{SPLIT_SETTING} must be auto, always or never, got {choice!r}")
-    if choice != "auto" or series.calendar_bound:
-        return choice == "always"
-    probes = bars.where(F.pmod(F.xxhash64(*series.row_key), _BARS_PER_PROBE) == 0)
-    lengths = probes.groupBy(*series.keys).agg((F.count("*") * _BARS_PER_PROBE).alias("bars"))
-    longest, total = lengths.agg(F.max("bars"), F.sum("bars")).first()
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    return longest is not None and longest >= max(MIN_BARS_TO_SPLIT, 2 * total / tasks)
+    bars = bars.withColumns({scan.price: finite(scan.price), _SERIES: F.xxhash64(*series.keys)})
+    if choice == "always":
+        return _scan_split(bars, series, scan)
+    long_ones = long_series(bars, series) if choice == "auto" else []
+    if not long_ones:
+        return _scan_whole(bars, series, scan)
+    is_long = F.col(_SERIES).isin(long_ones)
+    return _scan_whole(bars.where(~is_long), series, scan).unionByName(_scan_split(bars.where(is_long), series, scan))
 
 
-def _scan(bars: DataFrame, series: Series, scan: _Scan) -> DataFrame:
-    kept = [name for name in bars.columns if name not in scan.added]
-    bars = (bars if scan.resumed else bars.select(kept)).withColumn(scan.price, finite(scan.price))
-    added = [StructField(name, LongType() if name == "missing_run" else DoubleType()) for name in scan.added]
-    schema = StructType([*(bars.schema[name] for name in kept), *added])
+def _scan_whole(bars: DataFrame, series: Series, scan: _Scan) -> DataFrame:
+    # A shuffle on the keys themselves would be dropped after a join on those keys, and adaptive execution could then
+    # split that join's partitions, and with them a series. A shuffle on their hash always takes place.
+    return _run(bars.repartition(_SERIES).sortWithinPartitions(_SERIES, *series.row_key), scan, {})
 
-    if not needs_split(bars, series):
-        # Shuffling on the keys themselves would be dropped after a join on those keys, and adaptive execution could
-        # then split that join's partitions, and with them a series. A shuffle on their hash always takes place.
-        ordered = bars.repartition(F.xxhash64(*series.keys)).sortWithinPartitions(*series.row_key)
-        return ordered.mapInArrow(partial(scan.run, kept=kept, handovers={}), schema)
 
-    ordered = bars.repartitionByRange(*series.row_key).sortWithinPartitions(*series.row_key)
+def _scan_split(bars: DataFrame, series: Series, scan: _Scan) -> DataFrame:
+    ordered = bars.drop(_SERIES).repartitionByRange(*series.row_key).sortWithinPartitions(*series.row_key)
     slices = checkpoint(ordered.withColumn(_SLICE, F.spark_partition_id()))
-    return slices.mapInArrow(partial(scan.run, kept=kept, handovers=_handovers(slices, scan)), schema)
+    return _run(slices, scan, _handovers(slices, scan))
+
+
+def _run(ordered: DataFrame, scan: _Scan, handovers: Mapping[int, _Handover]) -> DataFrame:
+    kept = [field for field in ordered.schema if field.name not in (*scan.added, _SERIES, _SLICE)]
+    added = [StructField(name, LongType() if name == "missing_run" else DoubleType()) for name in scan.added]
+    run = partial(scan.run, kept=[field.name for field in kept], handovers=handovers)
+    return ordered.mapInArrow(run, StructType([*kept, *added]).toNullable())
 
 
 def _handovers(slices: DataFrame, scan: _Scan) -> dict[int, _Handover]:

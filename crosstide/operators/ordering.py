@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstide.functions.times import as_date
+from crosstide.functions.times import DAY_MS, bar_start
 from crosstide.model import Series
 
 
@@ -23,20 +23,20 @@ def head(rows: DataFrame, series: Series, count: int = 5) -> DataFrame:
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def with_previous_time(rows: DataFrame, series: Series, name: str) -> DataFrame:
+def with_previous_time(rows: DataFrame, series: Series, name: str, block_ms: Column | int = DAY_MS) -> DataFrame:
     """Add as ``name`` the time of the series' previous row, which is null on its first.
 
-    A series that the calendar doesn't keep short is ordered day by day. Only the first and the last row of each day
-    then meet in one window, to link the days.
+    A series that the calendar doesn't keep short is ordered in blocks of time. Only the first and the last row of
+    each block then meet in one window, to link the blocks.
     """
     whole = Window.partitionBy(*series.keys).orderBy(*series.order)
     if series.calendar_bound:
         return rows.withColumn(name, F.lag(series.time).over(whole))
 
-    day = Window.partitionBy(*series.keys, "_day").orderBy(*series.order)
-    marked = rows.withColumn("_day", as_date(series.time)).withColumns(
-        {name: F.lag(series.time).over(day), "_next": F.lead(series.time).over(day)}
+    block = Window.partitionBy("_block", *series.keys).orderBy(*series.order)
+    marked = rows.withColumn("_block", bar_start(series.time, block_ms)).withColumns(
+        {name: F.lag(series.time).over(block), "_next": F.lead(series.time).over(block)}
     )
     at_edge = F.col(name).isNull() | F.col("_next").isNull()
     edges = marked.where(at_edge).withColumn(name, F.coalesce(name, F.lag(series.time).over(whole)))
-    return marked.where(~at_edge).unionByName(edges).drop("_day", "_next")
+    return marked.where(~at_edge).unionByName(edges).drop("_block", "_next")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstide.functions.numbers import all_finite, finite, floor_div
-from crosstide.functions.times import TIMEFRAME_MS, bar_start, from_epoch_ms, timeframe_ms
+from crosstide.functions.numbers import all_finite, finite, floor_div, floor_to
+from crosstide.functions.times import TIMEFRAME_MS, from_epoch_ms, timeframe_ms
 from crosstide.model import EXCHANGE, OHLCV, PRICES
 from crosstide.operators.ordering import with_previous_time
 
+_BARS_PER_BLOCK = 1024
+
 
 def with_fault(candles: DataFrame) -> DataFrame:
     """Add as ``reason`` the first check that a candle fails, or null if it passes them all."""
@@ -32,13 +34,13 @@ def find_gaps(bars: DataFrame) -> DataFrame:
     """
     step = timeframe_ms("timeframe")
     priced = bars.where(F.col("timeframe").isin(*TIMEFRAME_MS) & F.col("close").isNotNull())
-    slots = priced.select(*EXCHANGE.keys, bar_start("ts", step).alias("ts")).distinct()
-    expected_ms = F.unix_millis("previous_ts") + step
-    gaps = with_previous_time(slots, EXCHANGE, "previous_ts").select(
+    linked = with_previous_time(priced.select(*EXCHANGE.row_key), EXCHANGE, "previous_ts", step * _BARS_PER_BLOCK)
+    start_ms, end_ms = floor_to(F.unix_millis("previous_ts"), step) + step, floor_to(F.unix_millis("ts"), step)
+    gaps = linked.select(
         *EXCHANGE.keys,
-        from_epoch_ms(expected_ms).alias("gap_start"),
-        F.col("ts").alias("gap_end"),
-        floor_div(F.unix_millis("ts") - expected_ms, step).alias("missing_bars"),
+        from_epoch_ms(start_ms).alias("gap_start"),
+        from_epoch_ms(end_ms).alias("gap_end"),
+        floor_div(end_ms - start_ms, step).alias("missing_bars"),
     )
     return gaps.where(F.col("missing_bars") > 0)
 

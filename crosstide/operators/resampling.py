@@ -29,10 +29,9 @@ def distinct_trades(ticks: DataFrame) -> DataFrame:
     return trades.dropDuplicates(["seq", "symbol", "ts"])
 
 
-def trade_aggregates(micros: Column) -> list[Column]:
-    """The aggregates that make a candle of trades. ``micros`` is their time in epoch microseconds."""
-    # Time and seq as one exact number, because Spark can aggregate by hash on a number but must sort for a struct.
-    order = micros.cast("decimal(18, 0)") * F.lit(str(2**64)).cast("decimal(20, 0)") + F.col("seq")
+def trade_aggregates(time: Column) -> list[Column]:
+    """The aggregates that make a candle of trades, which are ordered by ``time`` and then by ``seq``."""
+    order = F.struct(time, "seq")
     return [
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
@@ -46,7 +45,8 @@ def trade_aggregates(micros: Column) -> list[Column]:
 def to_candles(trades: DataFrame, timeframe: str = "1d", extra: Sequence[Column] = ()) -> DataFrame:
     """One candle per symbol and UTC bar that holds a trade, with any ``extra`` aggregates of its trades."""
     start = bar_start("ts", TIMEFRAME_MS[timeframe])
-    return trades.groupBy("symbol", start.alias("ts")).agg(*trade_aggregates(F.unix_micros("ts")), *extra)
+    candles = trades.groupBy(start.alias("ts"), "symbol").agg(*trade_aggregates(F.col("ts")), *extra)
+    return candles.select("symbol", *candles.drop("symbol").columns)
 
 
 def to_timeframes(trades: DataFrame, timeframes: Sequence[str]) -> DataFrame:

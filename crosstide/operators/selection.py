@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+ROWS_PER_PROBE = 512
+
 
 def restrict(rows: DataFrame, **wanted: Sequence[str] | DataFrame | None) -> DataFrame:
     """Keep the rows whose named columns hold wanted values.
@@ -31,4 +33,18 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+    return spark.range(0).select(F.lit(None).cast(fields.toNullable()).alias("row")).select("row.*").limit(0)
+
+
+def probe_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """About one in :data:`ROWS_PER_PROBE` of the rows, chosen by the hash of their unique key.
+
+    Spark pushes this test below the aggregates that made the rows unique, so a probe costs a scan and next to no
+    shuffle. Probes only serve to size up a table before the real work, which reads every row.
+    """
+    return rows.where(F.pmod(F.xxhash64(*key), ROWS_PER_PROBE) == 0)
+
+
+def has_rows(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether there is any row. The probes settle this for a large table; only a small one is computed in full."""
+    return not (probe_rows(rows, key).isEmpty() and rows.isEmpty())

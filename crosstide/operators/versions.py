@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstide.functions.numbers import quoted
+
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ("fetched_at",)) -> DataFrame:
     """One row per key: the version that is greatest in ``newest_by``, whole, even where an older one had more values.
@@ -14,11 +16,14 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[st
     Rows that are equal in both ``keys`` and ``newest_by`` must be copies. This is an aggregate, so a key with
     a great many versions shrinks to one row per task before the shuffle.
     """
-    values = [name for name in rows.columns if name not in keys]
+    values = [quoted(name) for name in rows.columns if name not in keys]
+    version = ", ".join(map(quoted, newest_by))
     # Should Spark have to sort, the last key goes first: it is the time, which settles most comparisons by itself.
-    grouped = rows.groupBy(*reversed(keys))
+    grouped = rows.groupBy(*map(quoted, reversed(keys)))
     if len(newest_by) == 1:
         # Column by column, the buffers keep a fixed width and Spark can aggregate by hash instead of by sort.
-        return grouped.agg(*(F.max_by(name, newest_by[0]).alias(name) for name in values)).select(rows.columns)
-    newest = grouped.agg(F.max_by(F.struct(*values), F.struct(*newest_by)).alias("_newest"))
-    return newest.select(*keys, "_newest.*").select(rows.columns)
+        newest = grouped.agg(*(F.expr(f"max_by({name}, {version}) AS {name}") for name in values))
+    else:
+        whole = F.expr(f"max_by(struct({', '.join(values)}), struct({version})) AS _newest")
+        newest = grouped.agg(whole).selectExpr("*", "_newest.*")
+    return newest.selectExpr(*map(quoted, rows.columns))

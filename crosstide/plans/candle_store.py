@@ -21,7 +21,7 @@ from crosstide.scratch import cached, checkpoint
 from crosstide.session import side_by_side
 from crosstide.sinks.datasets import Dataset, Outcome, publish
 from crosstide.sinks.stored import StoredTable
-from crosstide.sources.pages import current_page_candles, parse_pages
+from crosstide.sources.pages import current_page_candles, page_candles, parse_pages
 from crosstide.sources.tables import SCHEMAS
 
 
@@ -70,7 +70,7 @@ def merge_pages(pages: DataFrame, store: StoredTable, reports: Dataset) -> DataF
     with cached(parse_pages(pages)) as parsed:
         set_aside_bad_pages(parsed, reports)
         incoming = current_page_candles(parsed).select(store.schema.names)
-        changes = checkpoint(_newer_candles(incoming, store.read_around(incoming)))
+        changes = checkpoint(_newer_candles(incoming, store.read_around(page_candles(parsed))))
     store.upsert(changes)
     actions = changes.select(*LOADED_KEY, "action")
     return store.read().join(actions, list(LOADED_KEY), "left").fillna({"action": "unchanged"})

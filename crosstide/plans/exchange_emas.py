@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crosstide.functions.times import as_date
 from crosstide.model import DEFAULT_FETCH_DAYS, EXCHANGE, LOOKBACK_DAYS, OHLCV, Series
@@ -16,7 +15,7 @@ from crosstide.operators.crossovers import crossovers
 from crosstide.operators.ema import ema_names, with_emas
 from crosstide.operators.fetches import requested_candles, series_extents
 from crosstide.operators.ranges import lookback
-from crosstide.operators.selection import restrict
+from crosstide.operators.selection import has_rows, restrict
 from crosstide.scratch import cached
 from crosstide.sinks.datasets import Dataset, Outcome, attempt, publish
 from crosstide.sources.pages import bad_pages, current_page_candles, parse_pages
@@ -82,7 +81,7 @@ def publish_candles(
         candles = lookback(current_page_candles(parsed), "ts_ms", as_of, days)
 
         def write_candles() -> list[Outcome]:
-            if skip_empty and drop_incomplete(candles).select(F.lit(1)).isEmpty():
+            if skip_empty and not has_rows(drop_incomplete(candles), EXCHANGE.row_key):
                 return [Outcome(CANDLE_TABLE, "skipped")]
             return publish({CANDLE_TABLE: enrich_candles(candles)}, target, skip_empty=False)
 

@@ -69,7 +69,7 @@ def events_with_candle_context(spark: SparkSession, sf_dir: str, as_of: date = A
 def feed_signal_agreement(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Whether the daily feed shows each crossover of an exchange's daily candles within three days, and when."""
     loaded, markets = _loaded(spark, sf_dir, "1d"), read_table(spark, sf_dir, "markets")
-    bars = restrict(feed_bars(spark, sf_dir, as_of), symbol=feeds.traded_tickers(loaded, markets))
+    bars = feeds.of_traded_tickers(feed_bars(spark, sf_dir, as_of), loaded, markets)
     return feeds.signal_agreement(exchange_events(loaded, as_of), crossovers(bars, DAILY), markets)
 
 
@@ -82,7 +82,7 @@ def feed_close_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
 def multi_timeframe_alignment(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Whether each hourly crossover runs with or against the long-term daily trend up to the day before."""
     loaded, markets = _loaded(spark, sf_dir, "1h"), read_table(spark, sf_dir, "markets")
-    bars = restrict(feed_bars(spark, sf_dir, as_of), symbol=feeds.traded_tickers(loaded, markets))
+    bars = feeds.of_traded_tickers(feed_bars(spark, sf_dir, as_of), loaded, markets)
     return feeds.trend_alignment(exchange_events(loaded, as_of), flagged_bars(bars, DAILY), markets, as_of)
 
 

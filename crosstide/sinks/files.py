@@ -28,6 +28,17 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files of a table that Spark has written, relative to its folder and including those of its partitions."""
+    found = []
+    for name in children(spark, path):
+        if "=" in name:
+            found += [f"{name}/{file}" for file in data_files(spark, f"{path}/{name}")]
+        elif not name.startswith(("_", ".")):
+            found.append(name)
+    return found
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and any folders above it."""
     system, location = _resolve(spark, path)
@@ -41,9 +52,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system."""
-    system, location = _resolve(spark, source)
-    if not system.rename(location, _resolve(spark, target)[1]):
+    """Rename a file or folder within one file system, creating any folders above the target."""
+    system, destination = _resolve(spark, target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(_resolve(spark, source)[1], destination):
         raise OSError(f"could not move {source} to {target}")
 
 
@@ -54,5 +66,5 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

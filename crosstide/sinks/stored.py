@@ -1,8 +1,8 @@
 """Plain Parquet tables that can be appended to and merged into without losing or repeating a row.
 
 Parquet has no transactions, and Spark can't overwrite files that it is still reading. So a change is first written
-in full to a journal folder beside the table, and only then copied into place. If a run stops before its journal is
-sealed, the table is untouched. If it stops later, the next run finishes the copy first.
+in full to a journal folder beside the table, and only then put in place. If a run stops before its journal is
+sealed, the table is untouched. If it stops later, the next run finishes the change first.
 
 One writer at a time is assumed. Readers may see a change half applied.
 """
@@ -17,11 +17,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from crosstide.operators.versions import latest_versions
-from crosstide.scratch import cached
 from crosstide.sinks import files
 
 PERIOD = "period"
+_REWRITE, _APPEND = "rewrite", "append"
 _SEALED, _APPLIED = "_SEALED", "_APPLIED"
 
 
@@ -63,19 +62,28 @@ class StoredTable:
 
         ``rows`` may be read from the table, after :meth:`recover`.
         """
-        self._change("overwrite", rows)
+        if files.exists(self.spark, self.path):
+            self._change(_REWRITE, rows)
+        else:
+            self.replace(rows)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys the table doesn't have yet: all of them or, if the run stops early, none."""
-        self._change("append", rows)
+        """Add rows: all of them or, if the run stops before sealing its journal, none."""
+        self._change(_APPEND, rows)
 
     def upsert(self, changes: DataFrame, newest_by: Sequence[str] = ()) -> None:
-        """Insert or replace by key, but keep a stored row that is greater in ``newest_by``. Keys must not repeat."""
+        """Insert or replace by key, but keep a stored row that is greater in ``newest_by``. Keys must not repeat.
+
+        ``changes`` is read several times, so cache or checkpoint it if it is costly.
+        """
         self.recover()
-        with cached(changes.select(self.schema.names)) as incoming:
-            stored = self.read_around(incoming).withColumn("_incoming", F.lit(False))
-            both = stored.unionByName(incoming.withColumn("_incoming", F.lit(True)))
-            self.rewrite(latest_versions(both, self.keys, [*newest_by, "_incoming"]))
+        incoming = changes.select(self.schema.names)
+        stored = self.read_around(incoming)
+        if newest_by:
+            version = F.struct(*newest_by)
+            rivals = incoming.join(stored.select(*self.keys, version.alias("_stored")), list(self.keys), "left")
+            incoming = rivals.where(F.col("_stored").isNull() | (version >= F.col("_stored"))).drop("_stored")
+        self.rewrite(stored.join(incoming, list(self.keys), "left_anti").unionByName(incoming))
 
     def recover(self) -> None:
         """Finish a change that a stopped run had sealed. Call this before reading the table in order to change it.
@@ -84,7 +92,7 @@ class StoredTable:
         """
         for name in files.children(self.spark, self._journals):
             if files.exists(self.spark, f"{self._journals}/{name}/{_SEALED}"):
-                self._apply(name, resumed=True)
+                self._apply(name)
 
     @property
     def _journals(self) -> str:
@@ -94,21 +102,23 @@ class StoredTable:
     def _folders(self) -> list[str]:
         return [] if self.period is None else [PERIOD]
 
-    def _change(self, mode: str, rows: DataFrame) -> None:
-        name = f"{mode}-{uuid.uuid4().hex}"
+    def _change(self, kind: str, rows: DataFrame) -> None:
+        name = f"{kind}-{uuid.uuid4().hex}"
         journal = f"{self._journals}/{name}"
         self._writer(self._arrange(rows)).parquet(journal)
         files.touch(self.spark, f"{journal}/{_SEALED}")
-        self._apply(name, resumed=False)
+        self._apply(name)
         files.remove_own_folder(self.spark, journal)
 
-    def _apply(self, name: str, resumed: bool) -> None:
-        journal, mode = f"{self._journals}/{name}", name.partition("-")[0]
-        rows = self._load(journal)
-        if mode == "append" and resumed:
-            rows = rows.join(self.read_around(rows), list(self.keys), "left_anti").select(rows.columns)
-        ordered = rows.sortWithinPartitions(*self._folders, *self.keys)
-        self._writer(ordered).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode)
+    def _apply(self, name: str) -> None:
+        """Put a sealed journal's rows in place. Either way of doing so can be repeated after a stop halfway."""
+        journal = f"{self._journals}/{name}"
+        if name.startswith(_APPEND):
+            for file in files.data_files(self.spark, journal):
+                files.move(self.spark, f"{journal}/{file}", f"{self.path}/{file}")
+        else:
+            ordered = self._load(journal).sortWithinPartitions(*self._folders, *self.keys)
+            self._writer(ordered).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
         files.move(self.spark, f"{journal}/{_SEALED}", f"{journal}/{_APPLIED}")
 
     def _arrange(self, rows: DataFrame) -> DataFrame:

@@ -46,6 +46,6 @@ class PageStream:
         return self._bad_pages.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_pages(batch)) as parsed:
+        with cached(parse_pages(batch)) as parsed, cached(current_page_candles(parsed)) as incoming:
             self._bad_pages.write(batch_id, bad_pages(parsed))
-            self._candles.upsert(current_page_candles(parsed), newest_by=["fetched_at", "page_id"])
+            self._candles.upsert(incoming, newest_by=["fetched_at", "page_id"])
