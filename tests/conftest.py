@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from crosstide.session import build_session
+from tests.awkward import awkward_tables
+from tests.builders import write_parquet
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +47,26 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def folders(spark, data_root, tmp_path_factory):
+    """Folders of landed tables: typical ones, ones full of edge cases, and ones without any row."""
+    made = tmp_path_factory.mktemp("landed")
+    for name, rows in awkward_tables().items():
+        write_parquet(made / "awkward" / f"{name}.parquet", rows, name)
+        write_parquet(made / "empty" / f"{name}.parquet", [], name)
+    return {"typical": str(data_root / "sf0.01"), "awkward": str(made / "awkward"), "empty": str(made / "empty")}
+
+
+@pytest.fixture
+def skew_joins(settings):
+    """Make small tables join as large ones do: nothing is broadcast, and a frequent key counts as skewed."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
