@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crosstide.functions.windows import by_date, so_far
 from crosstide.model import DAILY, OPPOSITES
 from crosstide.operators.crossovers import events_with_last_bar, lowest_code
 from crosstide.operators.intervals import gap_statistics, with_previous_event
@@ -59,9 +60,7 @@ def phases(flagged: DataFrame, as_of: date) -> DataFrame:
 
     The closing bar belongs to both phases. The last phase has no ``end_date`` and lasts until ``as_of``.
     """
-    in_pair = Window.partitionBy("symbol", "_pair")
-    so_far = in_pair.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    started = F.max(F.when(F.col("_code").isNotNull(), F.col("date"))).over(so_far)
+    started = F.max(F.when(F.col("_code").isNotNull(), F.col("date"))).over(so_far("_pair"))
     stretches = (
         flagged.select("symbol", "date", "close", F.array(*map(lowest_code, OPPOSITES)).alias("_codes"))
         .repartition("symbol")
@@ -77,7 +76,8 @@ def phases(flagged: DataFrame, as_of: date) -> DataFrame:
             F.min("close").alias("_low"),
         )
     )
-    end_date, closing = (F.lead(name).over(in_pair.orderBy("start_date")) for name in ("start_date", "start_price"))
+    in_order = Window.partitionBy("symbol", "_pair").orderBy("start_date")
+    end_date, closing = (F.lead(name).over(in_order) for name in ("start_date", "start_price"))
     return stretches.select(
         "symbol",
         "start_date",
@@ -93,9 +93,10 @@ def phases(flagged: DataFrame, as_of: date) -> DataFrame:
 
 def pooled_stats(intervals: DataFrame, instruments: DataFrame) -> DataFrame:
     """Interval statistics per category: for each asset class, and for the whole market where ``is_total`` is true."""
-    first_of_symbol = F.row_number().over(Window.partitionBy("symbol", "category_num").orderBy("date")) == 1
+    first_of_symbol = F.row_number().over(by_date("category_num")) == 1
     classed = with_asset_class(intervals.withColumn("_first", first_of_symbol), instruments)
-    pooled = classed.groupingSets([["asset_class", "category_num"], ["category_num"]], "asset_class", "category_num").agg(
+    keys = ["asset_class", "category_num"]
+    pooled = classed.groupingSets([keys, ["category_num"]], *keys).agg(
         (F.grouping("asset_class") == 1).alias("is_total"), F.count_if("_first").alias("symbols"), *gap_statistics()
     )
     return pooled.fillna({"asset_class": "all"}).select("is_total", *pooled.drop("is_total").columns)
@@ -115,7 +116,7 @@ def survival_curve(flagged: DataFrame) -> DataFrame:
     A symbol's last event opens a wait that is still running at its last bar. Leaving those out would make the
     waits look shorter than they are.
     """
-    recurrence = F.lead("date").over(Window.partitionBy("symbol", "category_num").orderBy("date"))
+    recurrence = F.lead("date").over(by_date("category_num"))
     waits = events_with_last_bar(flagged).select(
         "category_num",
         F.datediff(F.coalesce(recurrence, "last_bar_date"), "date").alias("wait_days"),

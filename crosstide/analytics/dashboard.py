@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crosstide.functions.text import event_line, whole_dollars
 from crosstide.functions.times import format_date
+from crosstide.functions.windows import by_date, so_far
 from crosstide.model import CATEGORIES, DAILY, Category
 from crosstide.operators.crossovers import for_category, has_event, lowest_code
 from crosstide.operators.ema import ema_names
@@ -37,13 +38,12 @@ def current_cards(events: DataFrame, as_of: date) -> DataFrame:
 
 def cards_history(flagged: DataFrame) -> DataFrame:
     """What :func:`current_cards` would have shown at the close of every bar; nulls before a symbol's first event."""
-    so_far = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     codes = flagged.select("symbol", "date", lowest_code().alias("_code"))
     return codes.select(
         "symbol",
         "date",
-        F.max(F.when(F.col("_code").isNotNull(), F.col("date"))).over(so_far).alias("last_cross_date"),
-        F.last("_code", ignorenulls=True).over(so_far).alias("category_num"),
+        F.max(F.when(F.col("_code").isNotNull(), F.col("date"))).over(so_far()).alias("last_cross_date"),
+        F.last("_code", ignorenulls=True).over(so_far()).alias("category_num"),
     ).withColumn("days_since_last_cross", F.datediff("date", "last_cross_date"))
 
 
@@ -94,10 +94,9 @@ def year_to_date(flagged: DataFrame, as_of: date) -> DataFrame:
 
 def interval_table(events: DataFrame, category: Category) -> DataFrame:
     """One category's intervals for display: numbered per symbol from the oldest, with their dates as text."""
-    oldest_first = Window.partitionBy("symbol", "category_num").orderBy("date")
     return to_intervals(for_category(events, category), DAILY).select(
         "symbol",
-        F.row_number().over(oldest_first).alias("position"),
+        F.row_number().over(by_date("category_num")).alias("position"),
         "category",
         format_date("previous_date").alias("previous_date"),
         format_date("date").alias("cross_date"),

@@ -11,13 +11,12 @@ from crosstide.functions.categories import is_upward
 from crosstide.functions.spreads import spread
 from crosstide.functions.times import as_date
 from crosstide.model import LONG_TERM, LOOKBACK_DAYS, OHLCV
-from crosstide.operators.candles import current_candles, current_quotes
+from crosstide.operators.candles import current_candles, current_quotes, enrich_candles
 from crosstide.operators.ema import ema_names
 from crosstide.operators.joins import lookup, nearest_dates
 from crosstide.operators.markets import MARKET_KEY, listed_markets
 from crosstide.operators.ranges import lookback
 from crosstide.operators.selection import restrict
-from crosstide.plans.exchange_emas import enrich_candles
 from crosstide.scratch import checkpoint
 
 

@@ -8,8 +8,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstide.functions.categories import is_upward
-from crosstide.model import BEARISH, BULLISH, DAILY, DEATH, DEFAULT_SPANS, GOLDEN, OPPOSITES, Series
+from crosstide.functions.categories import is_upward, opposite_code
+from crosstide.functions.windows import by_date, so_far
+from crosstide.model import BEARISH, BULLISH, DAILY, DEATH, DEFAULT_SPANS, GOLDEN, Series
 from crosstide.operators.crossovers import (
     crossovers,
     events_with_last_bar,
@@ -29,10 +30,9 @@ WHIPSAW_DAYS = 10
 def confirmations(flagged: DataFrame) -> DataFrame:
     """Each short-term crossover with the latest long-term one up to that day. It is ``confirmed`` if they agree."""
     long_term = (GOLDEN, DEATH)
-    so_far = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     regime = {
-        "regime_num": F.last(lowest_code(long_term), ignorenulls=True).over(so_far),
-        "regime_date": F.max(F.when(has_event(long_term), F.col("date"))).over(so_far),
+        "regime_num": F.last(lowest_code(long_term), ignorenulls=True).over(so_far()),
+        "regime_date": F.max(F.when(has_event(long_term), F.col("date"))).over(so_far()),
     }
     events = to_events(flagged.where(has_event()).withColumns(regime), DAILY, (BULLISH, BEARISH), keep=list(regime))
     agree = is_upward(F.col("category_num")).eqNullSafe(is_upward(F.col("regime_num")))
@@ -41,8 +41,7 @@ def confirmations(flagged: DataFrame) -> DataFrame:
 
 def forward_returns(flagged: DataFrame, horizons: Sequence[int] = (7, 30, 90)) -> DataFrame:
     """Per category and horizon, over all symbols: the price that many bars after an event, relative to its own."""
-    in_time = Window.partitionBy("symbol").orderBy("date")
-    later = {f"_after_{bars}": F.lead("close", bars).over(in_time) for bars in horizons}
+    later = {f"_after_{bars}": F.lead("close", bars).over(by_date()) for bars in horizons}
     by_horizon = F.explode(F.map_from_arrays(F.lit(list(horizons)), F.array(*later))).alias("horizon_bars", "_later")
     ratios = checkpoint(
         to_events(flagged.withColumns(later), DAILY, keep=list(later))
@@ -64,8 +63,7 @@ def is_reversed(days: int = WHIPSAW_DAYS) -> Column:
     """For a table of events: whether the symbol has the opposite event 1 to ``days`` days later."""
     code = F.col("category_num")
     soon = Window.partitionBy("symbol").orderBy(F.unix_date("date")).rangeBetween(1, days)
-    opposite = F.coalesce(*(F.when(code.isin(up.code, down.code), up.code + down.code - code) for up, down in OPPOSITES))
-    return F.array_contains(F.collect_set(code).over(soon), opposite)
+    return F.array_contains(F.collect_set(code).over(soon), opposite_code(code))
 
 
 def whipsaws(flagged: DataFrame, days: int = WHIPSAW_DAYS) -> DataFrame:
@@ -81,11 +79,10 @@ def whipsaws(flagged: DataFrame, days: int = WHIPSAW_DAYS) -> DataFrame:
 
 def warmup_counts(bars: DataFrame, warmup_prices: int = max(DEFAULT_SPANS) - 1) -> DataFrame:
     """Per symbol and category, the events within and after the first prices, on which the slow average still leans."""
-    so_far = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = with_flags(track_emas(bars, DAILY)).withColumn("_early", F.count("close").over(so_far) <= warmup_prices)
-    early = F.col("_early")
+    numbered = with_flags(track_emas(bars, DAILY)).withColumn("_prices", F.count("close").over(so_far()))
+    early = F.col("_prices") <= warmup_prices
     return (
-        to_events(numbered, DAILY, keep=["_early"])
+        to_events(numbered, DAILY, keep=["_prices"])
         .groupBy("symbol", "category_num")
         .agg(
             F.count_if(early).alias("early_events"),

@@ -13,6 +13,7 @@ from crosstide.functions.times import HOUR_MS, as_date
 from crosstide.model import DEFAULT_SPANS, HOURLY
 from crosstide.operators.crossovers import flagged_bars, to_events
 from crosstide.operators.resampling import to_candles
+from crosstide.session import task_count
 
 
 def activity_near_signals(trades: DataFrame, hours: int = 6) -> DataFrame:
@@ -47,7 +48,7 @@ def latest_emas(trades: DataFrame, spans: Sequence[int] = DEFAULT_SPANS, toleran
     """
     slowest_decay = 1 - 2 / (max(spans) + 1)
     reach = math.ceil(math.log(tolerance) / math.log(slowest_decay)) if slowest_decay else 0
-    tasks = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(trades.sparkSession)
 
     # A busy symbol is first thinned in many tasks, each of which keeps the newest trades of its share.
     shares = trades.select("symbol", "ts", "seq", "price", F.pmod(F.xxhash64("seq"), tasks).alias("_share"))

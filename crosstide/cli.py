@@ -139,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--folder", required=True, help="where the job keeps its tables and its state")
     for sub in (watch, alerts):
         sub.add_argument("--every", help="keep running, with a batch every so often, such as '1 minute'")
-    update.add_argument("--start", type=date.fromisoformat, help="the first day of the first run (default: all history)")
+    update.add_argument("--start", type=date.fromisoformat, help="where the first run begins (default: all history)")
     watch.add_argument("--landing", required=True, help="the folder in which Parquet files land")
     watch.add_argument("--max-bytes-per-batch", type=int, help="take a backlog in batches of about this size")
     return parser

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crosstide.model import CATEGORIES, Category
+from crosstide.model import CATEGORIES, OPPOSITES, Category
 
 
 def category_label(code: Column | str, categories: Sequence[Category] = CATEGORIES) -> Column:
@@ -27,5 +27,10 @@ def is_upward(code: Column) -> Column:
     return code.isin([category.code for category in CATEGORIES if category.upward])
 
 
+def opposite_code(code: Column) -> Column:
+    """The code of the crossover of the same pair in the other direction."""
+    return F.coalesce(*(F.when(code.isin(up.code, down.code), up.code + down.code - code) for up, down in OPPOSITES))
+
+
 def _codes_and_labels(categories: Sequence[Category]) -> tuple[Column, Column]:
     return F.lit([category.code for category in categories]), F.lit([category.label for category in categories])

@@ -4,6 +4,10 @@ Each day is described by how restless the price is, how far its averages stand a
 lately. All are relative to the symbol's own usual move, so that one model fits a fund and a coin alike. Regimes
 last, and the model learns how long, which keeps a label from flickering as it would under plain clustering.
 
+Left free, three hidden states settle on whatever splits the days best, which need not be what their names say. So
+trending and consolidating share one volatility and differ only in spreads and crossovers, while a volatile day may
+have the spreads and crossovers of either and stands out only by larger moves.
+
 Training is expectation-maximization. In each pass the tasks run the forward-backward algorithm on their sequences
 and return a few dozen sums, from which the next parameters follow. A day's label draws on later days too: it
 describes history and is not a forecast.
@@ -21,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstide.functions.spreads import ema, spread
+from crosstide.functions.windows import by_date, so_far, trailing
 from crosstide.model import LONG_TERM, SHORT_TERM, SpanPair
 from crosstide.operators.crossovers import has_event
 from crosstide.scratch import cached, checkpoint
@@ -29,9 +34,12 @@ REGIMES = ("trending", "consolidating", "volatile")
 FEATURES = ("volatility", "short_spread", "long_spread", "cross_rate")
 
 _VOLATILITY_BARS, _CROSS_BARS = 10, 60
-_MIN_VARIANCE = 0.01
 _SEQUENCES_AT_ONCE = 512
 
+# The floors keep a regime from shrinking onto one frequent value, such as no crossover at all.
+_MIN_VARIANCES = np.array([0.01, 0.05, 0.05, 0.2])
+_MIN_EXTRA_VOLATILITY = 0.25
+
 
 class RegimeModel(NamedTuple):
     """The parameters, with a row per regime: shares of all days, daily transitions, feature means and variances."""
@@ -46,24 +54,21 @@ class RegimeModel(NamedTuple):
 _FIRST_GUESS = RegimeModel(
     shares=np.full(3, 1 / 3),
     transitions=np.full((3, 3), 0.02) + 0.94 * np.eye(3),
-    means=np.array([[0.6, 1.3, 1.8, 0.3], [0.5, 0.5, 1.0, 0.6], [1.1, 1.0, 1.5, 0.5]]),
+    means=np.array([[0.6, 1.4, 2.0, 0.3], [0.6, 0.6, 1.0, 1.0], [1.0, 1.0, 1.5, 0.6]]),
     variances=np.tile([0.04, 0.25, 0.6, 0.25], (3, 1)),
 )
 
 
 def regime_features(flagged: DataFrame) -> DataFrame:
     """The :data:`FEATURES` of every complete bar. A price that never moves has zero for all of them."""
-    of_symbol = Window.partitionBy("symbol")
-    in_time = of_symbol.orderBy("date")
-    change = F.abs(F.log(F.try_divide("close", F.lag("close").over(in_time))))
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    change = F.abs(F.log(F.try_divide("close", F.lag("close").over(by_date()))))
     bars = flagged.withColumns(
         {
             "_change": F.when(change < float("inf"), change),
-            "_crosses": F.sum(has_event().cast("int")).over(so_far),
+            "_crosses": F.sum(has_event().cast("int")).over(so_far()),
         }
     )
-    usual = F.avg("_change").over(of_symbol)
+    usual = F.avg("_change").over(Window.partitionBy("symbol"))
 
     def relative(size: Column) -> Column:
         return F.log1p(F.least(F.coalesce(F.try_divide(size, usual), F.lit(0.0)), F.lit(100.0)))
@@ -74,10 +79,10 @@ def regime_features(flagged: DataFrame) -> DataFrame:
     return bars.select(
         "symbol",
         "date",
-        relative(F.avg("_change").over(in_time.rowsBetween(1 - _VOLATILITY_BARS, 0))).alias("volatility"),
+        relative(F.avg("_change").over(trailing(_VOLATILITY_BARS))).alias("volatility"),
         relative(width(SHORT_TERM)).alias("short_spread"),
         relative(width(LONG_TERM)).alias("long_spread"),
-        F.log1p(F.col("_crosses") - F.lag("_crosses", _CROSS_BARS, 0).over(in_time)).alias("cross_rate"),
+        F.log1p(F.col("_crosses") - F.lag("_crosses", _CROSS_BARS, 0).over(by_date())).alias("cross_rate"),
     )
 
 
@@ -96,7 +101,7 @@ def fit_regimes(features: DataFrame, max_passes: int = 25, tolerance: float = 1e
             if gained - likelihood < tolerance:
                 break
             likelihood = gained
-    return _in_named_order(model)
+    return model
 
 
 def label_days(features: DataFrame, model: RegimeModel) -> DataFrame:
@@ -113,7 +118,7 @@ def market_regimes(flagged: DataFrame) -> DataFrame:
 
 
 def _sequences(features: DataFrame, *within: Column) -> DataFrame:
-    """A row per sequence, with its ``dates`` in order and its ``values`` day after day. The lookback bounds its size."""
+    """A row per sequence, with its ``dates`` in order and its ``values`` day after day. The lookback bounds it."""
     days = F.sort_array(F.collect_list(F.struct("date", F.array(*FEATURES).alias("values"))))
     packed = features.groupBy("symbol", *within).agg(days.alias("days"))
     return packed.select("symbol", F.col("days.date").alias("dates"), F.flatten("days.values").alias("values"))
@@ -128,10 +133,20 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield chunk, values, chunk["values"].value_lengths().to_numpy() // len(FEATURES)
 
 
-def _forward_backward(model: RegimeModel, values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Each day's regime probabilities, the expected count of each transition, and the log-likelihood."""
+def _log_densities(model: RegimeModel, values: np.ndarray) -> np.ndarray:
+    """How likely each day's features are under each regime."""
     squares = (values[:, None, :] - model.means) ** 2 / model.variances
-    log_density = -0.5 * (squares + np.log(2 * np.pi * model.variances)).sum(axis=2)
+    per_feature = -0.5 * (squares + np.log(2 * np.pi * model.variances))
+    volatility, others = per_feature[:, :, 0], per_feature[:, :2, 1:].sum(axis=2)
+    either = np.logaddexp(others[:, 0], others[:, 1]) - np.log(2)
+    return volatility + np.column_stack([others, either])
+
+
+def _forward_backward(
+    model: RegimeModel, values: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Each day's regime probabilities, the expected count of each transition, and the log-likelihood."""
+    log_density = _log_densities(model, values)
     peak = log_density.max(axis=1, keepdims=True)
 
     # The sequences are stepped together. A short one is padded with days that favor no regime and so change nothing.
@@ -177,18 +192,15 @@ def _maximize(total: np.ndarray) -> tuple[RegimeModel, float]:
     likelihood, guess = total[0] / days.sum(), _FIRST_GUESS
     days, transitions = days + 1, transitions + guess.transitions
     means = (sums + guess.means) / days
-    variances = np.maximum((squares + guess.variances + guess.means**2) / days - means**2, _MIN_VARIANCE)
+    variances = np.maximum((squares + guess.variances + guess.means**2) / days - means**2, _MIN_VARIANCES)
+    # With a higher mean and the same variance, larger moves always speak for the volatile regime and smaller never.
+    calm = np.average(means[:2, 0], weights=days[:2, 0])
+    means[:, 0] = calm, calm, max(means[2, 0], calm + _MIN_EXTRA_VOLATILITY)
+    variances[:, 0] = np.average(variances[:, 0], weights=days[:, 0])
     transitions /= transitions.sum(axis=1, keepdims=True)
     return RegimeModel(days[:, 0] / days.sum(), transitions, means, variances), likelihood
 
 
-def _in_named_order(model: RegimeModel) -> RegimeModel:
-    """Order the learned regimes as :data:`REGIMES`: volatile is the most restless, and trending the wider of the rest."""
-    *calm, volatile = np.argsort(model.means[:, FEATURES.index("volatility")])
-    order = [*sorted(calm, key=lambda regime: -model.means[regime, FEATURES.index("short_spread")]), volatile]
-    return RegimeModel(model.shares[order], model.transitions[order][:, order], model.means[order], model.variances[order])
-
-
 def _most_probable(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk, values, lengths in _chunks(batches):
         weights, _, _ = _forward_backward(model, values, lengths)

@@ -17,9 +17,6 @@ from crosstide.scratch import checkpoint
 
 Center = Sequence[float]
 
-# Shares are added up as whole multiples of this, so that a mean doesn't depend on the order of the rows.
-_UNIT = 2.0**-32
-
 
 def interval_profiles(intervals: DataFrame, bins: Bins = DEFAULT_BINS) -> DataFrame:
     """Each symbol's ``interval_count`` over all categories, and as ``profile`` the share of them in each bin."""
@@ -75,7 +72,8 @@ def _add_centers(profiles: DataFrame, centers: list[Center], wanted: int) -> lis
 def _means(profiles: DataFrame, centers: list[Center]) -> list[Center]:
     """The mean of the profiles nearest to each center, leaving out a center that none is nearest to."""
     shares = profiles.select("profile", _nearest(centers).alias("center")).select("center", F.posexplode("profile"))
-    mean = F.sum(F.rint(F.col("col") / _UNIT).cast("decimal(18, 0)")).cast("double") * _UNIT / F.count("*")
+    # Decimals add up exactly, so a mean doesn't depend on the order of the rows.
+    mean = F.sum(F.col("col").cast("decimal(18, 17)")).cast("double") / F.count("*")
     means: dict[int, list[float]] = {}
     for center, _, share in sorted(shares.groupBy("center", "pos").agg(mean).collect()):
         means.setdefault(center, []).append(share)
@@ -97,5 +95,5 @@ def _squares(centers: list[Center]) -> Column:
 
 def _nearest(centers: list[Center]) -> Column:
     """The index of the nearest center, the lowest on a tie."""
-    ranked = F.transform(_squares(centers), lambda square, index: F.struct(square.alias("square"), index.alias("index")))
+    ranked = F.transform(_squares(centers), lambda square, index: F.struct(square, index.alias("index")))
     return F.array_min(ranked)["index"]

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstide.functions.windows import by_date
 from crosstide.scratch import checkpoint
 
 _WEIBULL_SCHEMA = "category_num int, interval_count bigint, shape double, scale_days double"
@@ -28,10 +29,8 @@ def forecast_intervals(intervals: DataFrame) -> DataFrame:
     The logarithm of an interval is regressed on that of the one before, over all symbols. Where a category's
     earlier intervals don't vary there is no line, and ``predicted_days`` is null.
     """
-    in_order = Window.partitionBy("symbol", "category_num").orderBy("date")
-    linked = checkpoint(
-        intervals.select("symbol", "category_num", "date", "days_between", F.lead("days_between").over(in_order).alias("_next"))
-    )
+    following = F.lead("days_between").over(by_date("category_num"))
+    linked = checkpoint(intervals.select("symbol", "category_num", "date", "days_between", following.alias("_next")))
     earlier, later = F.log("days_between"), F.log("_next")
     lines = (
         linked.where(F.col("_next").isNotNull())
@@ -60,7 +59,7 @@ def _fit_lengths(lengths: pd.DataFrame) -> pd.DataFrame:
     # Measured against the longest, no power of a length can overflow.
     logs = np.log(lengths["days_between"].to_numpy() / longest)
 
-    # With the scale at its best for each shape, the likelihood's slope falls as the shape grows, so halving finds its zero.
+    # With the best scale for each shape, the likelihood's slope falls as the shape grows, so halving finds its zero.
     low, high = 1e-6, 1e18
     for _ in range(64):
         shape = np.sqrt(low * high)

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from crosstide.analytics.reliability import WHIPSAW_DAYS, is_reversed
 from crosstide.functions.spreads import ema, spread
+from crosstide.functions.windows import by_date, trailing
 from crosstide.model import BEARISH, BULLISH, DAILY, LONG_TERM, SHORT_TERM
 from crosstide.operators.crossovers import has_event, to_events
 from crosstide.scratch import checkpoint
 
 FEATURES = ("lead", "depth", "trend", "last_move", "restlessness", "recent_crosses")
 _SHORT_TERM_CROSSES = (BULLISH, BEARISH)
+_RECENT_BARS, _USUAL_BARS = 10, 40
 
 
 def whipsaw_examples(flagged: DataFrame, train_before: date, days: int = WHIPSAW_DAYS) -> DataFrame:
@@ -27,14 +29,13 @@ def whipsaw_examples(flagged: DataFrame, train_before: date, days: int = WHIPSAW
     already known before ``train_before``.
     """
     of_symbol = Window.partitionBy("symbol")
-    in_time = of_symbol.orderBy("date")
     move = F.col("_move")
-    recent, longer = (F.sqrt(F.avg(move * move).over(in_time.rowsBetween(1 - bars, 0))) for bars in (10, 40))
-    bars = flagged.withColumn("_move", F.col("close") - F.lag("close").over(in_time)).withColumns(
+    recent, usual = (F.sqrt(F.avg(move * move).over(trailing(bars))) for bars in (_RECENT_BARS, _USUAL_BARS))
+    bars = flagged.withColumn("_move", F.col("close") - F.lag("close").over(by_date())).withColumns(
         {
             "_recent": recent,
-            "_usual": longer,
-            "_crosses": F.sum(has_event(_SHORT_TERM_CROSSES).cast("int")).over(in_time.rowsBetween(-39, 0)),
+            "_usual": usual,
+            "_crosses": F.sum(has_event(_SHORT_TERM_CROSSES).cast("int")).over(trailing(_USUAL_BARS)),
             "_last_bar": F.max("date").over(of_symbol),
             "_last_known": F.max(F.when(F.col("date") < F.lit(train_before), F.col("date"))).over(of_symbol),
         }

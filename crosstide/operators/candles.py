@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstide.functions.numbers import all_finite, finite
 from crosstide.functions.times import as_date, as_timestamp, from_epoch_ms
 from crosstide.model import DAILY, EXCHANGE, OHLCV, QUOTE_NUMBERS
+from crosstide.operators.ema import ema_names, with_emas
 from crosstide.operators.joins import lookup
 from crosstide.operators.markets import MARKET_KEY, listed_markets
 from crosstide.operators.versions import latest_versions
@@ -76,6 +77,12 @@ def exchange_bars(loaded: DataFrame) -> DataFrame:
     return latest_versions(exchange_prices(loaded), EXCHANGE.row_key).drop("fetched_at")
 
 
+def enrich_candles(candles: DataFrame) -> DataFrame:
+    """The complete ones among unique exchange candles, with their date and three averages. All closes feed those."""
+    averaged = with_emas(candles.select(*EXCHANGE.row_key, *OHLCV), EXCHANGE)
+    return drop_incomplete(averaged).select(*EXCHANGE.row_key, as_date("ts").alias("date"), *OHLCV, *ema_names())
+
+
 def adjust_prices(quotes: DataFrame) -> DataFrame:
     """Scale open, high and low as the close was scaled for splits and payouts, and make ``adj_close`` the close.
 
@@ -101,10 +108,21 @@ def compact_candles(loaded: DataFrame) -> DataFrame:
     )
 
 
+def candle_period(ts: Column | str) -> Column:
+    """The folder of a stored candle: its year if it is a daily one, else its month, since those are many more."""
+    day = as_date(ts)
+    return F.when(F.col("timeframe") == "1d", F.trunc(day, "year")).otherwise(F.trunc(day, "month"))
+
+
 def unify_feeds(quotes: DataFrame, loaded: DataFrame, markets: DataFrame) -> DataFrame:
     """The current, unadjusted bars of both feeds in one schema. ``source`` tells them apart, ``ticker`` links them."""
     daily = current_quotes(quotes).withColumns(
-        {"source": F.lit("daily"), "timeframe": F.lit("1d"), "ts": as_timestamp("quote_date"), "ticker": F.col("symbol")}
+        {
+            "source": F.lit("daily"),
+            "timeframe": F.lit("1d"),
+            "ts": as_timestamp("quote_date"),
+            "ticker": F.col("symbol"),
+        }
     )
     tickers = listed_markets(markets).select(*MARKET_KEY, "ticker")
     exchange = lookup(current_candles(loaded), tickers, MARKET_KEY).withColumn(

@@ -35,6 +35,7 @@ from crosstide.model import DEFAULT_SPANS, Series
 from crosstide.operators.recurrence import Memory, advance, blank_memory, concatenate, resume, summarize
 from crosstide.operators.selection import ROWS_PER_PROBE, probe_rows
 from crosstide.scratch import checkpoint
+from crosstide.session import task_count
 
 SPLIT_SETTING = "spark.crosstide.splitSeries"
 
@@ -105,8 +106,8 @@ def long_series(bars: DataFrame, series: Series) -> list[int]:
     """
     if series.calendar_bound:
         return []
-    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lengths = probe_rows(bars, series.row_key).select(F.xxhash64(*series.keys).alias(_SERIES)).rollup(_SERIES).count()
+    tasks = task_count(bars.sparkSession)
+    lengths = probe_rows(bars, series.order).select(F.xxhash64(*series.keys).alias(_SERIES)).rollup(_SERIES).count()
     longest = dict(lengths.orderBy(F.desc("count")).take(tasks + 1))
     limit = max(MIN_BARS_TO_SPLIT / ROWS_PER_PROBE, longest.pop(None, 0) / tasks)
     return [key_hash for key_hash, probes in longest.items() if probes > limit]

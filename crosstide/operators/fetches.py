@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstide.functions.numbers import floor_div
-from crosstide.functions.times import DAY_MS, timeframe_ms, to_epoch_ms
+from crosstide.functions.times import DAY_MS, HOUR_MS, timeframe_ms, to_epoch_ms
 from crosstide.model import DEFAULT_FETCH_DAYS, DEFAULT_TIMEFRAME, EXCHANGE
 from crosstide.operators.joins import lookup
 from crosstide.operators.markets import MARKET_KEY
 from crosstide.scratch import checkpoint
+from crosstide.session import task_count
 
 # The number of candles in a full page.
 PAGE_SIZE = 1000
 
-_BARS_PER_BUCKET = 16
+_BARS_PER_BUCKET = 32
 
 
 def with_bounds(requests: DataFrame) -> DataFrame:
@@ -58,14 +59,16 @@ def candles_since(incoming: DataFrame, loaded: DataFrame) -> DataFrame:
 def requested_candles(requests: DataFrame, candles: DataFrame, extents: DataFrame) -> DataFrame:
     """The candles that each request asks for, with its ``request_id``. A request that can't be served gives none.
 
-    Joined by series alone, every request would meet every bar of its series. So time is cut into buckets, and
-    a request meets only the bars of the buckets it covers. ``extents`` keeps it from covering empty centuries.
+    Joined by series alone, every request would meet every bar of its series. So time is cut into buckets of a few
+    bars, and a request meets only the bars of the buckets it covers. That also spreads a much-requested series over
+    many tasks. ``extents`` keeps a request from covering empty centuries.
     """
     first, last = F.greatest("start_ms", "first_ms"), F.least(F.col("end_ms") - 1, "last_ms")
     readable = with_bounds(requests).where(F.col("end_ms").isNotNull())
     covered = (
         lookup(readable, extents, EXCHANGE.keys, "inner")
         .where(first <= last)
+        .repartition(task_count(requests.sparkSession), "request_id")
         .withColumn("_bucket", F.explode(F.sequence(_bucket(first), _bucket(last))))
         .select("request_id", *EXCHANGE.keys, "_bucket", "start_ms", "end_ms")
     )
@@ -96,7 +99,7 @@ def follow_cursors(parsed: DataFrame, requests: DataFrame, page_size: int = PAGE
 
 
 def _bucket(ms: Column) -> Column:
-    return floor_div(ms, F.greatest(timeframe_ms("timeframe") * _BARS_PER_BUCKET, F.lit(DAY_MS)))
+    return floor_div(ms, F.coalesce(timeframe_ms("timeframe"), F.lit(HOUR_MS)) * _BARS_PER_BUCKET)
 
 
 def _page_links(parsed: DataFrame, requests: DataFrame, page_size: int) -> DataFrame:

@@ -65,9 +65,8 @@ def resample(candles: DataFrame, coarser: Mapping[str, str] = NEXT_TIMEFRAME) ->
 
 def weekly_bars(daily: DataFrame) -> DataFrame:
     """The last price of each Monday-to-Sunday week that has one, dated by its Monday."""
-    priced = daily.where(F.col("close").isNotNull())
-    weeks = priced.groupBy("symbol", F.trunc("date", "week").alias("date")).agg(F.max_by("close", "date").alias("close"))
-    return weeks.withColumn("complete", F.lit(True))
+    weeks = daily.where(F.col("close").isNotNull()).groupBy("symbol", F.trunc("date", "week").alias("date"))
+    return weeks.agg(F.max_by("close", "date").alias("close"), F.lit(True).alias("complete"))
 
 
 def _roll_up(candles: DataFrame, keys: Sequence[str], tally: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,8 +36,16 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(fields.toNullable()).alias("row")).select("row.*").limit(0)
 
 
+def computed_once(value: Column) -> Column:
+    """The value behind a one-row generator, which filters can't pass.
+
+    A filter on a plain column is pushed down with a copy of all that the column rests on, such as parsing a payload.
+    """
+    return F.explode(F.array(value))
+
+
 def probe_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """About one in :data:`ROWS_PER_PROBE` of the rows, chosen by the hash of their unique key.
+    """About one in :data:`ROWS_PER_PROBE` of the rows, chosen by the hash of some of their key columns.
 
     Spark pushes this test below the aggregates that made the rows unique, so a probe costs a scan and next to no
     shuffle. Probes only serve to size up a table before the real work, which reads every row.

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from crosstide.functions.windows import by_date
 from crosstide.model import CATEGORIES, DAILY
 from crosstide.operators.crossovers import has_event, to_events, with_flags
 from crosstide.operators.ema import memory_after, track_emas
+from crosstide.operators.versions import latest_versions
 
 STATE_SCHEMA = """
     symbol string, date date, ema_20 double, ema_50 double, ema_200 double, previous_ema_20 double,
     previous_ema_50 double, previous_ema_200 double, missing_run bigint, last_bullish date, last_bearish date,
     last_golden date, last_death date"""
 EVENT_SCHEMA = "symbol string, date date, category_num int, price double, previous_date date, days_between int"
+_FLAGS = [category.name for category in CATEGORIES]
 
 
 def continue_signals(bars: DataFrame, state: DataFrame) -> DataFrame:
@@ -24,11 +28,18 @@ def continue_signals(bars: DataFrame, state: DataFrame) -> DataFrame:
     return with_flags(track_emas(bars, DAILY, state=state))
 
 
+def turning_points(continued: DataFrame) -> DataFrame:
+    """The few rows that events and state rest on: each symbol's state row, its bars with an event, and its last bar."""
+    needed = continued.select(*StructType.fromDDL(STATE_SCHEMA).names, "close", "complete", *_FLAGS)
+    apart = needed.withColumn("_apart", F.when(has_event() | F.col("complete").isNull(), F.col("date")))
+    return latest_versions(apart, ["symbol", "_apart"], ["date"]).drop("_apart")
+
+
 def new_events(continued: DataFrame) -> DataFrame:
     """The crossovers on the new bars, each with the previous one of its category, be that new or remembered."""
-    earlier = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    before = {f"before_{each.name}": F.max(_seen(each.name)).over(earlier) for each in CATEGORIES}
-    linked = continued.where(has_event() | F.col("complete").isNull()).withColumns(before)
+    earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"before_{flag}": F.max(_seen(flag)).over(earlier) for flag in _FLAGS}
+    linked = continued.withColumns(before)
     previous = F.coalesce(
         *(F.when(F.col("category_num") == each.code, F.col(f"before_{each.name}")) for each in CATEGORIES)
     )
@@ -47,10 +58,10 @@ def new_state(continued: DataFrame) -> DataFrame:
     return continued.groupBy("symbol").agg(
         F.max("date").alias("date"),
         *(F.max_by(value, "date").alias(name) for name, value in memory_after().items()),
-        *(F.max(_seen(each.name)).alias(f"last_{each.name}") for each in CATEGORIES),
+        *(F.max(_seen(flag)).alias(f"last_{flag}") for flag in _FLAGS),
     )
 
 
 def _seen(category: str) -> Column:
     """The date of the event of that category which a row is, or which a state row remembers."""
-    return F.when(F.col(category), F.col("date")).otherwise(F.col(f"last_{category}"))
+    return F.expr(f"CASE WHEN {category} THEN date ELSE last_{category} END")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crosstide.functions.numbers import any_of
-from crosstide.functions.times import as_date, from_epoch_ms
+from crosstide.functions.times import from_epoch_ms
 from crosstide.model import EXCHANGE, OHLCV
-from crosstide.operators.candles import LOADED_KEY, compact_candles
+from crosstide.operators.candles import LOADED_KEY, candle_period, compact_candles
 from crosstide.operators.fetches import candles_since
 from crosstide.operators.quality import with_fault
 from crosstide.operators.selection import restrict
@@ -25,12 +25,6 @@ from crosstide.sources.pages import current_page_candles, page_candles, parse_pa
 from crosstide.sources.tables import SCHEMAS
 
 
-def candle_period(ts: Column | str) -> Column:
-    """The folder of a candle: its year if it is a daily one, else its month, since those are many more."""
-    day = as_date(ts)
-    return F.when(F.col("timeframe") == "1d", F.trunc(day, "year")).otherwise(F.trunc(day, "month"))
-
-
 def loaded_store(spark: SparkSession, path: str) -> StoredTable:
     """The table of exchange candles as they are loaded, timed by ``ts_ms``."""
     schema = StructType.fromDDL(SCHEMAS["exchange_candles"])

@@ -8,11 +8,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from crosstide.functions.times import as_date
 from crosstide.model import DEFAULT_FETCH_DAYS, EXCHANGE, LOOKBACK_DAYS, OHLCV, Series
-from crosstide.operators.candles import current_candles, drop_incomplete, exchange_bars
+from crosstide.operators.candles import current_candles, drop_incomplete, enrich_candles, exchange_bars
 from crosstide.operators.crossovers import crossovers
-from crosstide.operators.ema import ema_names, with_emas
+from crosstide.operators.ema import with_emas
 from crosstide.operators.fetches import requested_candles, series_extents
 from crosstide.operators.ranges import lookback
 from crosstide.operators.selection import has_rows, restrict
@@ -31,14 +30,8 @@ BAD_PAGES_TABLE = "bad_pages"
 _REQUESTED = Series(("request_id",), ("ts",))
 
 
-def enrich_candles(candles: DataFrame) -> DataFrame:
-    """The complete ones among unique exchange candles, with their date and three averages. All closes feed those."""
-    averaged = with_emas(candles.select(*EXCHANGE.row_key, *OHLCV), EXCHANGE)
-    return drop_incomplete(averaged).select(*EXCHANGE.row_key, as_date("ts").alias("date"), *OHLCV, *ema_names())
-
-
 def loaded_emas(loaded: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """:func:`enrich_candles` for the current loaded candles in the lookback."""
+    """The current, complete loaded candles in the lookback, with their date and three averages."""
     return enrich_candles(current_candles(lookback(loaded, "ts_ms", as_of, days)))
 
 

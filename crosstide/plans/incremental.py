@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from crosstide.operators.candles import daily_bars
 from crosstide.operators.ranges import between_dates
-from crosstide.operators.signal_state import EVENT_SCHEMA, STATE_SCHEMA, continue_signals, new_events, new_state
+from crosstide.operators.signal_state import (
+    EVENT_SCHEMA,
+    STATE_SCHEMA,
+    continue_signals,
+    new_events,
+    new_state,
+    turning_points,
+)
 from crosstide.scratch import cached
 from crosstide.sinks.runs import RunTable, write_run
 
@@ -38,9 +45,9 @@ class SignalLog:
             return
         start = date.fromisoformat(str(finished[-1])) if finished else self._start
         bars = daily_bars(between_dates(quotes, "quote_date", start, until))
-        with cached(continue_signals(bars, self._states.read_runs(finished[-1:]))) as continued:
-            events = new_events(continued).withColumn("run_no", F.lit(len(finished)))
-            write_run(run, {self._events: events, self._states: new_state(continued)})
+        with cached(turning_points(continue_signals(bars, self._states.read_runs(finished[-1:])))) as points:
+            events = new_events(points).withColumn("run_no", F.lit(len(finished)))
+            write_run(run, {self._events: events, self._states: new_state(points)})
 
     def events(self) -> DataFrame:
         """The events of all finished runs, with their intervals and the ``run_no``, from 0, that found them."""

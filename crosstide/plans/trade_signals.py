@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crosstide.model import HOURLY
+from crosstide.operators.candles import mark_complete
 from crosstide.operators.crossovers import crossovers
 from crosstide.operators.resampling import distinct_trades, to_candles
 from crosstide.sinks.datasets import Dataset
@@ -14,4 +14,4 @@ from crosstide.sinks.datasets import Dataset
 def publish_trade_signals(ticks: DataFrame, target: Dataset) -> DataFrame:
     """Replace ``hourly_candles`` and, from what that table holds, ``hourly_crossovers``. Returns the latter."""
     candles = target.write("hourly_candles", to_candles(distinct_trades(ticks), "1h"))
-    return target.write("hourly_crossovers", crossovers(candles.withColumn("complete", F.lit(True)), HOURLY))
+    return target.write("hourly_crossovers", crossovers(mark_complete(candles, ["close"]), HOURLY))

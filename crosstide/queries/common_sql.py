@@ -84,7 +84,8 @@ def daily(name: str = "daily", as_of: str = AS_OF, days: int = 3650, seen: str =
         SELECT symbol, quote_date AS date, {finite(QUOTE_NUMBERS)} FROM daily_quotes
         WHERE quote_date >= {as_of} - {days} AND quote_date < {as_of} AND {seen}
         QUALIFY row_number() OVER (PARTITION BY symbol, quote_date ORDER BY fetched_at DESC) = 1),
-    {name}_bars AS (SELECT symbol, date, {complete(QUOTE_NUMBERS)} AS complete, adj_close AS close FROM {name}_latest)"""
+    {name}_bars AS (
+        SELECT symbol, date, {complete(QUOTE_NUMBERS)} AS complete, adj_close AS close FROM {name}_latest)"""
 
 
 def daily_signals(name: str = "daily", as_of: str = AS_OF, days: int = 3650, seen: str = "true") -> str:

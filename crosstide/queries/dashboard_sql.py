@@ -41,7 +41,8 @@ WITH RECURSIVE {DAILY},
         FROM cells LEFT JOIN (SELECT * FROM daily_events WHERE month(date) <= 6) USING (symbol, category_num)
         GROUP BY ALL),
     seasons AS (
-        SELECT symbol, (count(DISTINCT year(date)) FILTER (month(date) <= 6 AND year(date) < 2025))::INT AS earlier_years
+        SELECT symbol,
+            (count(DISTINCT year(date)) FILTER (month(date) <= 6 AND year(date) < 2025))::INT AS earlier_years
         FROM daily_flags GROUP BY symbol)
 SELECT symbol, category_num, this_year, last_year, this_year - last_year AS change, earlier_years,
     earlier / nullif(earlier_years, 0) AS earlier_avg

@@ -52,7 +52,8 @@ FROM exchange_emas WHERE complete QUALIFY position <= 5
 EVENTS_WITH_CANDLE_CONTEXT = f"""
 WITH RECURSIVE {DAILY}, {exchange_signals("timeframe = '1d'")},
     chosen AS (
-        SELECT * FROM markets SEMI JOIN (SELECT * FROM exchange_candles WHERE timeframe = '1d') USING (exchange_id, symbol)
+        SELECT * FROM markets
+            SEMI JOIN (SELECT * FROM exchange_candles WHERE timeframe = '1d') USING (exchange_id, symbol)
         QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY market_id) = 1),
     context AS (
         SELECT * FROM exchange_emas WHERE complete

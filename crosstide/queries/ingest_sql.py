@@ -4,7 +4,8 @@ from crosstide.queries.common_sql import CANDLES, NUMBERS, PAGES, QUOTES, REQUES
 
 _FILES = r"""
     files AS (
-        SELECT file_id, symbol, landed_at, regexp_split_to_array(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n') AS lines
+        SELECT file_id, symbol, landed_at,
+            regexp_split_to_array(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n') AS lines
         FROM quote_files WHERE body IS NOT NULL)"""
 
 _FILE_ROWS = rf"""{_FILES},
@@ -24,13 +25,15 @@ _FILE_ROWS = rf"""{_FILES},
             CASE WHEN dated AND regexp_full_match(cells[1], '\d\d\d\d-\d\d-\d\d') THEN TRY_CAST(cells[1] AS DATE)
                 WHEN NOT dated AND regexp_full_match(cells[2], '[+-]?\d+')
                 THEN make_timestamp(cells[2]::BIGINT * 1000)::DATE END AS date,
-            TRY_CAST(cells[3] AS DOUBLE) AS open, TRY_CAST(cells[4] AS DOUBLE) AS high, TRY_CAST(cells[5] AS DOUBLE) AS low,
-            TRY_CAST(cells[6] AS DOUBLE) AS close, TRY_CAST(cells[7] AS DOUBLE) AS volume
+            TRY_CAST(cells[3] AS DOUBLE) AS open, TRY_CAST(cells[4] AS DOUBLE) AS high,
+            TRY_CAST(cells[5] AS DOUBLE) AS low, TRY_CAST(cells[6] AS DOUBLE) AS close,
+            TRY_CAST(cells[7] AS DOUBLE) AS volume
         FROM texts
         WHERE list_bool_and(list_transform(cells[3:], lambda cell: lower(cell) IN ('', 'null', 'nan')
             OR regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             AND coalesce(isfinite(TRY_CAST(cell AS DOUBLE)), false)))),
-    file_rows AS (SELECT file_id, line_no, symbol, landed_at, date, {finite(NUMBERS)} FROM typed WHERE date IS NOT NULL)"""
+    file_rows AS (
+        SELECT file_id, line_no, symbol, landed_at, date, {finite(NUMBERS)} FROM typed WHERE date IS NOT NULL)"""
 
 ADJUSTED_DAILY_CANDLES = f"""
 WITH {QUOTES},
@@ -92,7 +95,8 @@ WHERE adj_close IS NULL
 WAREHOUSE_COLUMN_NAMES = f"""
 WITH {_FILES},
     headers AS (SELECT file_id, string_split(lines[1], ',') AS names FROM files WHERE lines[1] <> ''),
-    fields AS (SELECT file_id, unnest(range(1, len(names) + 1))::INT AS position, unnest(names) AS raw_name FROM headers),
+    fields AS (
+        SELECT file_id, unnest(range(1, len(names) + 1))::INT AS position, unnest(names) AS raw_name FROM headers),
     cleaned AS (
         SELECT *, upper(trim(regexp_replace(translate(raw_name, ' /-()', '___'), '_+', '_', 'g'), '_')) AS clean_name
         FROM fields)
@@ -101,7 +105,8 @@ SELECT *, clean_name <> '' AND count(*) OVER (PARTITION BY file_id, clean_name)
 
 UNIFIED_CANDLES = f"""
 WITH {QUOTES}, {CANDLES}
-SELECT 'daily' AS source, symbol, '1d' AS timeframe, quote_date::TIMESTAMP AS ts, symbol AS ticker, {NUMBERS} FROM quotes
+SELECT 'daily' AS source, symbol, '1d' AS timeframe, quote_date::TIMESTAMP AS ts, symbol AS ticker, {NUMBERS}
+FROM quotes
 UNION ALL
 SELECT 'exchange:' || exchange_id, symbol, timeframe, ts, ticker, {NUMBERS}
 FROM candles LEFT JOIN markets USING (exchange_id, symbol)

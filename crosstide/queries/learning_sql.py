@@ -11,7 +11,8 @@ WITH RECURSIVE {DAILY},
         SELECT DISTINCT category_num, 0 AS pass, 1::DOUBLE AS shape FROM lengths
         UNION ALL
         SELECT category_num, pass + 1,
-            shape * exp(8 / pow(2, pass) * sign(1 / shape + avg(ln(d)) - sum(pow(d, shape) * ln(d)) / sum(pow(d, shape))))
+            shape * exp(8 / pow(2, pass) * sign(
+                1 / shape + avg(ln(d)) - sum(pow(d, shape) * ln(d)) / sum(pow(d, shape))))
         FROM halving JOIN lengths USING (category_num) WHERE pass < 60 GROUP BY category_num, pass, shape)
 SELECT category_num, count(*) AS interval_count, shape, longest * pow(avg(pow(d, shape)), 1 / shape) AS scale_days
 FROM halving JOIN lengths USING (category_num) WHERE pass = 60 GROUP BY category_num, shape, longest

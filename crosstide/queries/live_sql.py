@@ -23,7 +23,8 @@ _FINAL_BARS = f"""{TRADES},
 
 _ARRIVALS = f"""
     arrivals AS (
-        SELECT DISTINCT symbol, quote_date, {utc("fetched_at")} AS fetched_at, {finite(QUOTE_NUMBERS)} FROM daily_quotes),
+        SELECT DISTINCT symbol, quote_date, {utc("fetched_at")} AS fetched_at, {finite(QUOTE_NUMBERS)}
+        FROM daily_quotes),
     rated AS MATERIALIZED (
         SELECT *, CASE WHEN fetched_at < quote_date + 1 THEN 'unfinished'
             WHEN quote_date <= max(CASE WHEN fetched_at >= quote_date + 1 THEN quote_date END) OVER (
@@ -69,7 +70,9 @@ FROM last_bars b LEFT JOIN last_events e USING ({SERIES})
 
 STREAM_FEED_SILENCES = f"""
 WITH seen AS (SELECT DISTINCT exchange_id, {utc("received_at")} AS silent_until FROM ticks),
-    pauses AS (SELECT *, lag(silent_until) OVER (PARTITION BY exchange_id ORDER BY silent_until) AS silent_from FROM seen)
-SELECT exchange_id, silent_from, silent_until, (epoch_us(silent_until) - epoch_us(silent_from)) // 1000000 AS silent_seconds
+    pauses AS (
+        SELECT *, lag(silent_until) OVER (PARTITION BY exchange_id ORDER BY silent_until) AS silent_from FROM seen)
+SELECT exchange_id, silent_from, silent_until,
+    (epoch_us(silent_until) - epoch_us(silent_from)) // 1000000 AS silent_seconds
 FROM pauses WHERE silent_until > silent_from + INTERVAL 15 MINUTE
 """

@@ -74,9 +74,12 @@ CROSSOVER_INTERVAL_DISTRIBUTION = f"""
 WITH RECURSIVE {DAILY},
     bins AS (SELECT symbol, unnest(range(21))::INT AS bin_index FROM (SELECT DISTINCT symbol FROM daily_gaps))
 SELECT b.symbol, bin_index,
-    CASE WHEN bin_index = 20 THEN '1000+' ELSE (bin_index * 50) || '-' || (bin_index * 50 + 49) END AS days_between_range,
-    count(*) FILTER (category_num = 1) AS bullish_cross_20_50, count(*) FILTER (category_num = 2) AS bearish_cross_20_50,
-    count(*) FILTER (category_num = 3) AS golden_cross_50_200, count(*) FILTER (category_num = 4) AS death_cross_50_200
+    CASE WHEN bin_index = 20 THEN '1000+'
+        ELSE (bin_index * 50) || '-' || (bin_index * 50 + 49) END AS days_between_range,
+    count(*) FILTER (category_num = 1) AS bullish_cross_20_50,
+    count(*) FILTER (category_num = 2) AS bearish_cross_20_50,
+    count(*) FILTER (category_num = 3) AS golden_cross_50_200,
+    count(*) FILTER (category_num = 4) AS death_cross_50_200
 FROM bins b LEFT JOIN daily_gaps g ON g.symbol = b.symbol AND least(days_between // 50, 20) = bin_index
 GROUP BY b.symbol, bin_index
 """

@@ -92,7 +92,8 @@ WITH RECURSIVE {DAILY},
     starts AS (SELECT *, unnest([7, 30, 90]) AS horizon_bars FROM daily_events JOIN numbered USING (symbol, date)),
     ratios AS (
         SELECT category_num, horizon_bars, l.close / price AS ratio
-        FROM starts s JOIN numbered l ON l.symbol = s.symbol AND l.n = s.n + horizon_bars WHERE price > 0 AND l.close > 0)
+        FROM starts s JOIN numbered l ON l.symbol = s.symbol AND l.n = s.n + horizon_bars
+        WHERE price > 0 AND l.close > 0)
 SELECT category_num, horizon_bars, count(*) AS event_count, avg(ratio) AS mean_ratio, median(ratio) AS median_ratio,
     avg((ratio > 1)::INT) AS share_up
 FROM ratios GROUP BY ALL
@@ -107,7 +108,8 @@ WITH RECURSIVE {DAILY},
                 AND o.date - e.date BETWEEN 1 AND 10) AS reversed
         FROM daily_events e
         WHERE date + 10 <= (SELECT max(date) FROM daily_flags b WHERE b.symbol = e.symbol))
-SELECT symbol, category_num, count(*) AS judged, count(*) FILTER (reversed) AS whipsaws, whipsaws / judged AS whipsaw_rate
+SELECT symbol, category_num, count(*) AS judged, count(*) FILTER (reversed) AS whipsaws,
+    whipsaws / judged AS whipsaw_rate
 FROM outcomes GROUP BY symbol, category_num
 """
 
@@ -131,7 +133,8 @@ SPAN_PAIR_SWEEP = f"""
 WITH RECURSIVE {_SWEEP},
     marked AS (SELECT *, previous < 0 AND spread > 0 AS up, previous > 0 AND spread < 0 AS down FROM by_pair),
     spaced AS (
-        SELECT *, date - lag(date) OVER (PARTITION BY symbol, fast_span, slow_span, up ORDER BY date) AS days FROM marked)
+        SELECT *, date - lag(date) OVER (PARTITION BY symbol, fast_span, slow_span, up ORDER BY date) AS days
+        FROM marked)
 SELECT symbol, fast_span, slow_span, count(*) FILTER (up) AS up_crosses, count(*) FILTER (down) AS down_crosses,
     max(date) FILTER (up OR down) AS last_cross_date, avg(days) FILTER (up) AS avg_days_between_up
 FROM spaced GROUP BY ALL
@@ -190,7 +193,8 @@ SELECT symbol, min(member) AS group_symbol, count(*) AS group_size FROM reach GR
 NEAR_CROSS_SCREENER = f"""
 WITH RECURSIVE {DAILY}, {_PAIRS},
     triggers AS (
-        SELECT *, ((1 - s) * slow - (1 - f) * fast) / (f - s) AS trigger_price, abs(trigger_price / price - 1) AS distance
+        SELECT *, ((1 - s) * slow - (1 - f) * fast) / (f - s) AS trigger_price,
+            abs(trigger_price / price - 1) AS distance
         FROM pairs WHERE date = {AS_OF} - 1 AND price > 0 AND fast <> slow)
 SELECT ema_pair, (row_number() OVER (PARTITION BY ema_pair ORDER BY distance, symbol))::INT AS position, symbol,
     upward_num + (fast > slow)::INT AS category_num, price, trigger_price, distance
@@ -205,7 +209,8 @@ WITH RECURSIVE {DAILY}, {_PAIRS},
         UNION ALL
         SELECT symbol, ema_pair, price, f, s, side, bars + 1, fast + f * (price - fast), slow + s * (price - slow)
         FROM ahead WHERE bars < 200),
-    crossing AS (SELECT symbol, ema_pair, min(bars) AS bars_to_cross FROM ahead WHERE (fast - slow) * side < 0 GROUP BY ALL)
+    crossing AS (
+        SELECT symbol, ema_pair, min(bars) AS bars_to_cross FROM ahead WHERE (fast - slow) * side < 0 GROUP BY ALL)
 SELECT symbol, ema_pair, date AS last_date, price, bars_to_cross,
     CASE WHEN bars_to_cross IS NOT NULL THEN upward_num + (fast > slow)::INT END AS category_num
 FROM latest LEFT JOIN crossing USING (symbol, ema_pair)

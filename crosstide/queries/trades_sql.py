@@ -27,7 +27,8 @@ WITH RECURSIVE {_HOURLY},
         FROM hourly_events e
             JOIN trades t ON t.symbol = e.symbol AND t.ts >= e.ts - INTERVAL 5 HOUR AND t.ts < e.ts + INTERVAL 7 HOUR)
 SELECT symbol, ts, category_num, count(*) FILTER (NOT later) AS trades_before, count(*) FILTER (later) AS trades_after,
-    coalesce(sum(amount) FILTER (NOT later), 0) AS volume_before, coalesce(sum(amount) FILTER (later), 0) AS volume_after,
+    coalesce(sum(amount) FILTER (NOT later), 0) AS volume_before,
+    coalesce(sum(amount) FILTER (later), 0) AS volume_after,
     sum(amount * price) FILTER (later) / sum(amount) FILTER (later) AS vwap_after
 FROM near GROUP BY symbol, ts, category_num
 """

@@ -42,6 +42,11 @@ def build_session(
     return spark
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is spread over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that the last tasks of one don't leave the cluster idle."""
     with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:

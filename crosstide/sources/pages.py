@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crosstide.functions.times import from_epoch_ms
 from crosstide.model import EXCHANGE, OHLCV
 from crosstide.operators.candles import LOADED_KEY
+from crosstide.operators.selection import computed_once
 from crosstide.operators.versions import latest_versions
 
 # Which of several candles for one bar counts: that of the latest fetch, then of the latest page, then the last listed.
@@ -42,8 +43,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     good = F.col("reason").isNull()
     return (
         pages.withColumn("rows", parsed)
-        # Filters can't pass a generator. Without it, each filter on the result would parse the payload over again.
-        .withColumn("reason", F.explode(F.array(reason)))
+        .withColumn("reason", computed_once(reason))
         .withColumns({"rows": F.when(good, rows), "payload": F.when(~good, payload)})
     )
 

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstide.functions.numbers import any_of, floor_div
 from crosstide.functions.text import warehouse_name
 from crosstide.functions.times import DAY_MS
 from crosstide.model import OHLCV
+from crosstide.operators.selection import computed_once
 
 _BYTE_ORDER_MARK = r"\A\uFEFF"
 _LINE_END = r"\r?\n"
@@ -48,9 +49,8 @@ def parse_quote_files(files: DataFrame) -> DataFrame:
         .when(F.col("date").isNull(), "bad_date")
         .when(unreadable, "bad_number")
     )
-    return typed.select(
-        "file_id", "line_no", "symbol", "date", *OHLCV, "landed_at", "line", _once(F.coalesce("reason", fault), "reason")
-    )
+    reason = computed_once(F.coalesce("reason", fault))
+    return typed.select("file_id", "line_no", "symbol", "date", *OHLCV, "landed_at", "line", reason.alias("reason"))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -65,19 +65,15 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def header_names(files: DataFrame) -> DataFrame:
     """Every header field with its warehouse name, and whether that is ``usable``: not empty and unique in its file."""
-    header = _lines(F.col("body"), limit=2)[0]
-    clean, clean_names = F.col("clean_name"), F.col("_clean_names")
-    fields = (
-        files.select("file_id", header.alias("_header"))
-        .where(F.col("_header") != "")
-        .withColumn("_raw_names", F.split("_header", ","))
-        .withColumn("_clean_names", F.transform("_raw_names", warehouse_name))
-        .select("file_id", clean_names, F.posexplode("_raw_names").alias("_index", "raw_name"))
-        .withColumn("clean_name", F.get(clean_names, F.col("_index")))
+    headers = files.select("file_id", _lines(F.col("body"), limit=2)[0].alias("_header")).where(F.col("_header") != "")
+    fields = headers.select("file_id", F.posexplode(F.split("_header", ",")).alias("_index", "raw_name")).select(
+        "file_id",
+        (F.col("_index") + 1).alias("position"),
+        "raw_name",
+        warehouse_name(F.col("raw_name")).alias("clean_name"),
     )
-    uses = F.size(clean_names) - F.size(F.array_remove(clean_names, clean))
-    usable = (clean != "") & (uses == 1)
-    return fields.select("file_id", (F.col("_index") + 1).alias("position"), "raw_name", clean, usable.alias("usable"))
+    uses = F.count("*").over(Window.partitionBy("file_id", "clean_name"))
+    return fields.withColumn("usable", (F.col("clean_name") != "") & (uses == 1))
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
@@ -119,8 +115,3 @@ def _epoch_date(text: Column) -> Column:
 def _number(text: Column) -> Column:
     value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
     return F.when(F.abs(value) < float("inf"), value)
-
-
-def _once(value: Column, name: str) -> Column:
-    """The value behind a generator, which filters can't pass: they would repeat all the parsing that it rests on."""
-    return F.explode(F.array(value)).alias(name)

@@ -41,7 +41,7 @@ def final_candles(
     clock = ticks.select(arrival.alias("ts")).withWatermark("ts", f"{grace_ms + 1} milliseconds")
     without_rows = clock.where(F.col("ts") > end_of_time)
 
-    # The bar is the only event time from here on, so a tick is remembered, and accepted, for as long as its bar is open.
+    # The bar is the only event time from here on, so a tick is accepted and remembered while its bar is open.
     bar = F.window("ts", f"{TIMEFRAME_MS[timeframe]} milliseconds")
     return (
         trades.unionByName(without_rows, allowMissingColumns=True)

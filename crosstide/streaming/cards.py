@@ -10,13 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from crosstide.model import EXCHANGE
-from crosstide.operators.candles import exchange_prices
+from crosstide.operators.candles import candle_period, exchange_prices
 from crosstide.operators.crossovers import has_event, lowest_code, with_flags
 from crosstide.operators.ema import ema_names, memory_after, track_emas
 from crosstide.operators.joins import lookup
 from crosstide.operators.ranges import between_dates
 from crosstide.operators.versions import latest_versions
-from crosstide.plans.candle_store import candle_period
 from crosstide.scratch import cached, checkpoint
 from crosstide.session import side_by_side
 from crosstide.sinks.stored import StoredTable
@@ -63,7 +62,8 @@ class CardStream:
         with cached(latest_versions(batch, EXCHANGE.row_key)) as incoming:
             self._bars.upsert(incoming, newest_by=["fetched_at"])
             closings = checkpoint(self._recompute(incoming))
-        side_by_side(batch.sparkSession, [lambda: self._closings.upsert(closings), lambda: self._update_cards(closings)])
+        updates = [lambda: self._closings.upsert(closings), lambda: self._update_cards(closings)]
+        side_by_side(batch.sparkSession, updates)
 
     def _recompute(self, incoming: DataFrame) -> DataFrame:
         """The closing states of the touched series, from the first touched period of each on."""

@@ -17,7 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 from crosstide.functions.times import as_date
 from crosstide.operators.candles import quote_prices
 from crosstide.operators.ema import ema_names
-from crosstide.operators.signal_state import EVENT_SCHEMA, STATE_SCHEMA, continue_signals, new_events, new_state
+from crosstide.operators.signal_state import (
+    EVENT_SCHEMA,
+    STATE_SCHEMA,
+    continue_signals,
+    new_events,
+    new_state,
+    turning_points,
+)
 from crosstide.operators.versions import latest_versions
 from crosstide.scratch import cached
 from crosstide.sinks.runs import RunTable, write_run
@@ -51,7 +58,7 @@ def accepted_bars(prices: DataFrame, state: DataFrame) -> DataFrame:
 
 
 class EmaStream:
-    """Logs every arrival under ``path`` as ``accepted``, with the averages after it, or as ``unfinished`` or ``late``."""
+    """Logs every arrival under ``path``: ``accepted`` with the averages after it, or ``unfinished``, or ``late``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._checkpoint = f"{path}/checkpoints/emas"
@@ -82,7 +89,8 @@ class EmaStream:
                 .join(continued.select(*_ARRIVAL_KEY, "complete", *ema_names()), _ARRIVAL_KEY, "left")
                 .withColumns({"quote_date": F.col("date"), "status": status})
             )
-            write_run(batch_id, {self._log: log, self._states: new_state(continued), self._last_arrivals: last_arrivals})
+            parts = {self._log: log, self._states: new_state(continued), self._last_arrivals: last_arrivals}
+            write_run(batch_id, parts)
 
 
 class SignalStream:
@@ -103,5 +111,5 @@ class SignalStream:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         state = self._states.read_previous(batch_id)
-        with cached(continue_signals(accepted_bars(quote_prices(batch), state), state)) as continued:
-            write_run(batch_id, {self._events: new_events(continued), self._states: new_state(continued)})
+        with cached(turning_points(continue_signals(accepted_bars(quote_prices(batch), state), state))) as points:
+            write_run(batch_id, {self._events: new_events(points), self._states: new_state(points)})

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from crosstide.model import EXCHANGE
-from crosstide.plans.candle_store import candle_period
+from crosstide.operators.candles import candle_period
 from crosstide.scratch import cached
 from crosstide.sinks.runs import RunTable
 from crosstide.sinks.stored import StoredTable

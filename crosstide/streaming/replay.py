@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstide.session import task_count
 from crosstide.sinks import files
 from crosstide.sources.tables import watch_folder
 
@@ -19,6 +20,7 @@ ARRIVAL_COLUMNS = {
     "ticks": "received_at",
 }
 _ROWS_PER_TASK = 500_000
+_FILES_PER_TASK = 8
 
 
 class Delivery(NamedTuple):
@@ -36,14 +38,17 @@ def replay(recorded: DataFrame, table: str, folder: str, deliveries: int | None
     """
     spark, arrival = recorded.sparkSession, F.unix_micros(ARRIVAL_COLUMNS[table])
     if deliveries is None:
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        deliveries = max(2, math.ceil(recorded.count() / (_ROWS_PER_TASK * tasks)))
+        deliveries = max(2, math.ceil(recorded.count() / (_ROWS_PER_TASK * task_count(spark))))
     shares = [part / deliveries for part in range(1, deliveries + 1)]
     ends = recorded.agg(F.percentile_approx(arrival, shares, max(100, 10 * deliveries))).first()[0] or [0]
     number = F.size(F.filter(F.lit(sorted(set(ends))), lambda end: end < arrival))
 
     waiting, landing = f"{folder}/waiting", f"{folder}/landing"
-    recorded.withColumn("delivery", number).write.partitionBy("delivery").parquet(waiting)
+    numbered = recorded.withColumn("delivery", number)
+    if deliveries > _FILES_PER_TASK:
+        # Otherwise every task could write a small file for every delivery.
+        numbered = numbered.hint("rebalance", "delivery")
+    numbered.write.partitionBy("delivery").parquet(waiting)
     files.make_folder(spark, landing)
     parts = sorted(int(name.partition("=")[2]) for name in files.children(spark, waiting) if "=" in name)
     for part in parts:

@@ -163,7 +163,8 @@ def _files(chance):
         "Close,Open",
         "",
     ]
-    numbers = ["1.5", " 2 ", "+3.", "-.5e1", "1E3"] * 8 + ["", "NULL", "nAn", "n/a", "1e999", "0x1F", "1d", "1\t", "inf"]
+    numbers = ["1.5", " 2 ", "+3.", "-.5e1", "1E3"] * 8
+    numbers += ["", "NULL", "nAn", "n/a", "1e999", "0x1F", "1d", "1\t", "inf"]
 
     def field(name):
         of_day = date(2025, 6, 30) - timedelta(days=chance.randrange(60))
@@ -192,5 +193,6 @@ def _ticks(chance):
         delay = timedelta(seconds=chance.choice([0, 0, 0, 1.5, -0.4, -1e-6, 600, 900, 900.000001, 4200, 90_000]))
         price, size = (chance.choice([value] * 40 + [*MISSING, 0.0, -2.0]) for value in (price, 0.25))
         symbol = chance.choice(["AAA/USD"] * 3 + ODD_NAMES[:3])
-        rows += [(seq, chance.choice(["north", "", "North"]), symbol, ts, price, size, ts + delay)] * chance.choice([1, 1, 2])
+        exchange = chance.choice(["north", "", "North"])
+        rows += [(seq, exchange, symbol, ts, price, size, ts + delay)] * chance.choice([1, 1, 2])
     return rows

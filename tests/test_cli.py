@@ -1,5 +1,7 @@
 """The command line."""
 
+import re
+
 import pytest
 
 from crosstide.cli import main
@@ -9,16 +11,18 @@ from tests.builders import ZIGZAG, tick, write_parquet
 @pytest.fixture
 def run(spark, capsys, data_root, tmp_path):
     """A function that runs a command line and returns its exit status and output. IN and OUT stand for folders."""
+    places = {"IN": data_root / "sf0.001", "OUT": tmp_path}
 
     def command(line):
-        words = [word.replace("IN", str(data_root / "sf0.001")).replace("OUT", str(tmp_path)) for word in line.split()]
+        words = [re.sub("^(IN|OUT)", lambda found: str(places[found[0]]), word) for word in line.split()]
         return main(words), capsys.readouterr().out
 
     return command
 
 
 def test_a_refresh_reports_five_tables(run):
-    status, output = run("refresh --quotes IN/daily_quotes.parquet --pages IN/candle_pages.parquet --target OUT --as-of 2025-07-01")
+    feeds = "--quotes IN/daily_quotes.parquet --pages IN/candle_pages.parquet"
+    status, output = run(f"refresh {feeds} --target OUT --as-of 2025-07-01")
     assert status == 0 and output.count(": written") == 5
 
 

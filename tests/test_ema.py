@@ -96,7 +96,7 @@ def test_series_stay_whole_after_a_skewed_join_on_their_key(spark, settings, ske
     settings({SPLIT_SETTING: "never"})
     rows = skewed(spark, 20_000)
     joined = rows.join(spark.range(200).select(F.col("id").alias("key")), "key")
-    assert_same_rows(with_emas(joined, NUMBERED).select("id", "ema_20"), with_emas(rows, NUMBERED).select("id", "ema_20"))
+    assert_same_rows(*(with_emas(each, NUMBERED).select("id", "ema_20") for each in (joined, rows)))
 
 
 @pytest.mark.parametrize("spans", [[], [0], [20, 20]])

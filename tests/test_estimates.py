@@ -73,7 +73,7 @@ def test_latest_averages_are_within_their_bound(spark, folders, tables):
 
 def test_latest_averages_hold_when_all_that_is_left_out_is_extreme(spark):
     histories = {str(calm): [1e6] * 500 + [1.0] * calm for calm in (1000, 1151, 1152, 1153, 1154)}
-    rows = [(name, at("2020-01-01"), seq, price) for name, prices in histories.items() for seq, price in enumerate(prices)]
+    rows = [(name, at("2020-01-01"), seq, price) for name in histories for seq, price in enumerate(histories[name])]
     result = latest_emas(table(spark, rows, "symbol string, ts timestamp, seq long, price double"))
     for symbol, estimate in rows_of(result.select("symbol", "ema_200")):
         assert abs(estimate - brute_force.emas(histories[symbol], 200)[-1]) <= 1e-5 * (1e6 - 1)
@@ -82,7 +82,8 @@ def test_latest_averages_hold_when_all_that_is_left_out_is_extreme(spark):
 @both_folders
 def test_signalling_symbols_are_counted_once_per_period(spark, folders, tables):
     events = run_sql(signals_sql.CROSSOVER_SUMMARY, folders[tables])[1]
-    symbols = grouped(((period, row[2]), row[0]) for row in events for period in (f"{row[1]:%Y-%m}", f"{row[1]:%Y}", "all"))
+    periods = ("%Y-%m", "%Y", "all")
+    symbols = grouped(((date.strftime(period), code), name) for name, date, code, *_ in events for period in periods)
     result = rows_of(studies.approx_signalling_symbols(spark, folders[tables]))
     assert sorted(result) == sorted((*key, len(names), len(set(names))) for key, names in symbols.items())
 

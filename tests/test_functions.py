@@ -81,7 +81,8 @@ def test_names_are_cleaned_alike_in_python_and_in_spark(spark):
         "a_\r": "A_\r",
     }
     assert [sanitize_name(name) for name in cases] == list(cases.values())
-    assert evaluate(spark, warehouse_name(F.col("value")), [*cases, *cases.values()], "string") == 2 * list(cases.values())
+    raw_and_clean = [*cases, *cases.values()]
+    assert evaluate(spark, warehouse_name(F.col("value")), raw_and_clean, "string") == 2 * list(cases.values())
 
 
 def test_renaming_a_table_refuses_collisions_and_empty_names(spark):

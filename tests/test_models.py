@@ -31,7 +31,8 @@ def test_the_weibull_fit_finds_the_law_behind_the_intervals(spark):
     chance = random.Random(1)
     drawn = [("A", 1, max(1, round(chance.weibullvariate(300, 1.7)))) for _ in range(20_000)]
     nearly_equal = [("A", 3, 3000)] * 50 + [("A", 3, 3001)]
-    fits = {row[0]: row[1:] for row in rows_of(fit_weibull(intervals(spark, [*drawn, *[("A", 2, 9)] * 3, *nearly_equal])))}
+    all_equal = [("A", 2, 9)] * 3
+    fits = {row[0]: row[1:] for row in rows_of(fit_weibull(intervals(spark, drawn + all_equal + nearly_equal)))}
     assert fits[1] == pytest.approx((20_000, 1.7, 300), rel=0.02)
     assert 2 not in fits
     assert fits[3][1] > 1000 and 3000 < fits[3][2] < 3001
@@ -54,15 +55,15 @@ def test_whipsaws_are_told_apart_on_held_out_dates(spark, data_root):
         WITH flags AS MATERIALIZED ({signals_sql.CROSSOVER_FLAGS}), crosses AS (FROM flags WHERE bullish OR bearish)
         SELECT symbol, date, 2 - bullish::INT, EXISTS (
             FROM crosses o WHERE o.symbol = e.symbol AND o.bullish <> e.bullish AND o.date - e.date BETWEEN 1 AND 10)
-        FROM crosses e WHERE year(date) >= 2024 AND date + 10 <= (SELECT max(date) FROM flags WHERE symbol = e.symbol)"""
+        FROM crosses e
+        WHERE year(date) >= 2024 AND date + 10 <= (SELECT max(date) FROM flags WHERE symbol = e.symbol)"""
     assert_same_rows(list(scored.drop(columns="score").itertuples(index=False)), run_sql(outcomes, folder)[1])
 
 
 def test_whipsaw_scores_use_nothing_from_after_the_event(spark, folders):
     flagged = feed_flags(spark, folders["awkward"], AS_OF)
-    everything, earlier = (
-        rows_of(score_whipsaws(flagged.where(F.col("date") < end), date(2024, 1, 1))) for end in (AS_OF, date(2024, 6, 1))
-    )
+    everything = rows_of(score_whipsaws(flagged, date(2024, 1, 1)))
+    earlier = rows_of(score_whipsaws(flagged.where(F.col("date") < date(2024, 6, 1)), date(2024, 1, 1)))
     assert earlier and set(earlier) < set(everything)
 
 
@@ -117,6 +118,16 @@ def test_regimes_are_recognized_on_symbols_that_were_not_trained_on(spark):
     assert np.mean([regime == truth[symbol, date] for symbol, date, regime, _ in labels]) > 0.8
 
 
+def test_the_regimes_of_typical_data_live_up_to_their_names(spark, folders):
+    features = checkpoint(regime_features(feed_flags(spark, folders["typical"], AS_OF)))
+    labelled = label_days(features, fit_regimes(features)).join(features, ["symbol", "date"])
+    means = labelled.drop("symbol", "date").toPandas().groupby("regime").mean()
+    trending, consolidating, volatile = (means.loc[regime] for regime in REGIMES)
+    assert volatile["volatility"] > 1.25 * max(trending["volatility"], consolidating["volatility"])
+    assert trending["short_spread"] > 1.25 * consolidating["short_spread"]
+    assert consolidating["cross_rate"] > 1.25 * trending["cross_rate"]
+
+
 def test_every_complete_day_gets_a_regime_and_a_flat_price_consolidates(spark, folders):
     labels = learning.market_regime_model(spark, folders["awkward"]).toPandas()
     days = [row[:2] for row in run_sql(signals_sql.CROSSOVER_FLAGS, folders["awkward"])[1]]

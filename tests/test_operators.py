@@ -5,7 +5,6 @@ import statistics
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from crosstide.model import DAILY
 from crosstide.operators.candles import normalize_candles
@@ -38,7 +37,8 @@ def test_both_spellings_of_a_feed_are_normalized(spark):
 @pytest.mark.parametrize("column", ["date", "ts", "ms"])
 def test_the_lookback_includes_its_start_and_excludes_its_end(spark, column):
     times = [midnight(day(number)) + timedelta(milliseconds=shift) for number in (3, 10) for shift in (-1, 0)]
-    rows = table(spark, [(n, t.date(), t, epoch_ms(t)) for n, t in enumerate(times)], "n int, date date, ts timestamp, ms long")
+    spellings = [(number, time.date(), time, epoch_ms(time)) for number, time in enumerate(times)]
+    rows = table(spark, spellings, "n int, date date, ts timestamp, ms long")
     assert rows_of(lookback(rows, column, day(10), 7).select("n")) == [(1,), (2,)]
 
 
@@ -52,7 +52,8 @@ def test_a_lookback_needs_days_and_a_time_column(spark):
 def test_series_are_put_in_order_and_previewed(spark):
     rows = bars(spark, B=[4.0], A=[1.0, 2.0, 3.0])
     assert [row.close for row in chronological(rows, DAILY).collect()] == [1.0, 2.0, 3.0, 4.0]
-    assert_same_rows(head(rows, DAILY, 2).select("symbol", "position", "close"), [("A", 1, 1.0), ("A", 2, 2.0), ("B", 1, 4.0)])
+    preview = head(rows, DAILY, 2).select("symbol", "position", "close")
+    assert_same_rows(preview, [("A", 1, 1.0), ("A", 2, 2.0), ("B", 1, 4.0)])
 
 
 def test_rows_are_restricted_by_a_list_a_table_or_not_at_all(spark):
@@ -89,7 +90,8 @@ def test_the_pooled_median_is_exact(spark):
         [0.5] * 20 + [1 + step * 1e-7 for step in range(101)],
         *([chance.lognormvariate(0, 0.1) for _ in range(size)] for size in (2, 3, 4, 999, 1000)),
     ]
-    rows = table(spark, [(key, value) for key, values in enumerate(groups) for value in values], "key int, value double")
+    keyed = [(key, value) for key, values in enumerate(groups) for value in values]
+    rows = table(spark, keyed, "key int, value double")
     expected = [(key, statistics.median(values)) for key, values in enumerate(groups)]
     assert_same_rows(pooled_median(rows, ["key"], "value"), expected, tolerance=0)
 

@@ -32,7 +32,10 @@ def test_a_zigzag_crosses_from_its_third_bar_and_a_flat_price_never(spark):
 
 
 def test_crossovers_equal_a_plain_loop(spark):
-    prices = {f"S{seed}": [None if i % 17 == seed else p for i, p in enumerate(random_walk(600, seed))] for seed in range(5)}
+    prices = {
+        f"S{seed}": [None if index % 17 == seed else price for index, price in enumerate(random_walk(600, seed))]
+        for seed in range(5)
+    }
     expected = [(symbol, day(row), code) for symbol in prices for row, code in brute_force.crossovers(prices[symbol])]
     assert_same_rows(crossovers(bars(spark, **prices), DAILY).select("symbol", "date", "category_num"), expected)
 
@@ -111,7 +114,8 @@ def test_bins_are_closed_on_the_left_and_the_last_is_open(spark):
     intervals = table(spark, gaps, "symbol string, category_num int, days_between int")
     counts = dict(rows_of(interval_distribution(intervals).select("days_between_range", "bullish_cross_20_50")))
     assert len(counts) == 21
-    assert {label: count for label, count in counts.items() if count} == {"0-49": 2, "50-99": 1, "950-999": 1, "1000+": 2}
+    filled = {label: count for label, count in counts.items() if count}
+    assert filled == {"0-49": 2, "50-99": 1, "950-999": 1, "1000+": 2}
 
     coarse = interval_distribution(intervals, bins=Bins(500, 500)).select("days_between_range", "bullish_cross_20_50")
     assert rows_of(coarse) == [("0-499", 3), ("500+", 3)]

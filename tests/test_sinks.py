@@ -47,7 +47,7 @@ def test_the_three_write_rules(spark, dataset):
 
 def test_publishing_skips_empty_tables_and_carries_on_after_a_failure(spark, dataset):
     dataset.write("empty", spark.range(4))
-    tables = {"broken": spark.range(1).select(F.expr("1 div id").alias("n")), "empty": spark.range(0), "good": spark.range(2)}
+    tables = {"broken": spark.range(1).selectExpr("1 div id AS n"), "empty": spark.range(0), "good": spark.range(2)}
     broken, empty, good = publish(tables, dataset)
     assert (broken.status, empty.status, good.status, good.row_count) == ("failed", "skipped", "written", 2)
     assert "DIVIDE_BY_ZERO" in broken.message

@@ -31,8 +31,14 @@ def test_every_bad_page_is_set_aside_whole(spark):
     assert page_candles(pages).isEmpty()
     reasons = dict(rows_of(bad_pages(pages).select("payload", "reason")))
     assert set(reasons) == set(payloads)
-    examples = [None, "<html>busy</html>", "[[1,2,3,4,5,6]", "[[1,2,3,4,5]]", "[[null,2,3,4,5,6]]"]
-    assert [reasons[each] for each in examples] == ["no_payload", "not_an_array", "malformed", "bad_row_length", "bad_time"]
+    examples = {
+        None: "no_payload",
+        "<html>busy</html>": "not_an_array",
+        "[[1,2,3,4,5,6]": "malformed",
+        "[[1,2,3,4,5]]": "bad_row_length",
+        "[[null,2,3,4,5,6]]": "bad_time",
+    }
+    assert examples.items() <= reasons.items()
 
 
 def test_a_page_far_longer_than_usual_is_read(spark):
@@ -85,16 +91,22 @@ def test_chains_of_pages_are_followed_to_their_end(spark):
 
 def test_files_and_lines_are_read_or_rejected_with_a_reason(spark):
     bodies = [
-        "\ufeff CLOSE ,Date,close\r\n1.5,2024-01-02,9\r\n\r\nn/a,2024-01-03,9\r\n1,2024-02-30,9\r\n1\r\nNaN,2024-01-04,x",
+        "\ufeff CLOSE ,Date,close\r\n1.5,2024-01-02,9\r\n\r\nn/a,2024-01-03,9\r\n"
+        "1,2024-02-30,9\r\n1\r\nNaN,2024-01-04,x",
         "timestamp,close\n-1,2\n999999999999999999999,2\n900000000000000000,2",
         None,
         "Date,Open\n2024-01-02,1",
         "Close\n1",
     ]
-    lines = parse_quote_files(table(spark, [(n, "A", body, at("2024-02-01")) for n, body in enumerate(bodies)], "quote_files"))
+    landed = [(number, "A", body, at("2024-02-01")) for number, body in enumerate(bodies)]
+    lines = parse_quote_files(table(spark, landed, "quote_files"))
     assert_same_rows(
         accepted_lines(lines).select("file_id", "line_no", "date", "open", "close"),
-        [(0, 2, date(2024, 1, 2), None, 1.5), (0, 7, date(2024, 1, 4), None, None), (1, 2, date(1969, 12, 31), None, 2.0)],
+        [
+            (0, 2, date(2024, 1, 2), None, 1.5),
+            (0, 7, date(2024, 1, 4), None, None),
+            (1, 2, date(1969, 12, 31), None, 2.0),
+        ],
     )
     assert rows_of(rejected_lines(lines).select("file_id", "line_no", "reason")) == [
         (0, 4, "bad_number"),

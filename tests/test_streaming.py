@@ -71,13 +71,15 @@ def test_alerts_go_on_after_a_restart_and_ignore_old_candles(spark, tmp_path, fo
     for number, batch in enumerate([rows[:1], rows[:5][::-1], rows[2:]]):
         write_parquet(tmp_path / "candles" / f"{number}.parquet", batch, schema)
         drain(job.start(spark.readStream.schema(schema).parquet(str(tmp_path / "candles"))))
-    assert [(ts.hour, code) for ts, code in rows_of(job.alerts().select("ts", "category_num"))] == brute_force.crossovers(prices)
+    alerts = rows_of(job.alerts().select("ts", "category_num"))
+    assert [(ts.hour, code) for ts, code in alerts] == brute_force.crossovers(prices)
 
 
 def test_arrivals_are_logged_once_even_if_copies_straddle_batches(spark, land, folder):
     job, noon = EmaStream(spark, folder), midnight(day(3)) + timedelta(hours=12)
     copied = quote("A", day(2), 31.0)
-    for batch in ([quote("A", day(0), 10.0), copied], [copied], [copied, quote("A", day(1), 9.0, noon), quote("A", day(3), 9.0, noon)]):
+    late, unfinished = quote("A", day(1), 9.0, noon), quote("A", day(3), 9.0, noon)
+    for batch in ([quote("A", day(0), 10.0), copied], [copied], [copied, late, unfinished]):
         drain(job.start(land("daily_quotes", *batch)))
     assert_same_rows(
         job.emas().select("quote_date", "status", "ema_20"),
@@ -94,7 +96,9 @@ def test_arrivals_are_logged_once_even_if_copies_straddle_batches(spark, land, f
     ],
     ids=["signals", "emas", "silences"],
 )
-def test_a_batch_that_was_written_but_not_committed_is_not_repeated(spark, folders, tmp_path, job_type, table, result, statement):
+def test_a_batch_that_was_written_but_not_committed_is_not_repeated(
+    spark, folders, tmp_path, job_type, table, result, statement
+):
     job, recorded = job_type(spark, str(tmp_path / "job")), read_table(spark, folders["awkward"], table)
     for number, delivery in enumerate(replay(recorded, table, str(tmp_path / "replay"), deliveries=3)):
         if number == 1:
