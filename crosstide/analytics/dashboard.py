@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstide.functions.text import event_line, whole_dollars
+from crosstide.functions.text import event_line, sanitize_name, whole_dollars
 from crosstide.functions.times import format_date
 from crosstide.functions.windows import by_date, so_far
 from crosstide.model import CATEGORIES, DAILY, Category
@@ -17,6 +17,31 @@ from crosstide.operators.ema import ema_names
 from crosstide.operators.intervals import to_intervals
 from crosstide.operators.ranges import between_dates
 
+# The captions under which the dashboard shows the columns of the published tables.
+CAPTIONS = {
+    "date": "Date",
+    "category": "Category",
+    "price": "Price",
+    "category_num": "Category_Num",
+    "previous_date": "Previous Date",
+    "cross_date": "Current Date",
+    "days_between": "Days Between",
+    "avg_days_between": "Avg Days Between",
+    "median_days_between": "Median Days Between",
+    "min_days_between": "Min Days Between",
+    "max_days_between": "Max Days Between",
+    "std_dev_days": "Std Dev Days",
+    "interval_count": "Interval Count",
+    "days_between_range": "Days Between Range",
+    **{name: name.upper() for name in ema_names()},
+    **{sanitize_name(each.label).lower(): sanitize_name(each.label) for each in CATEGORIES},
+}
+
+
+def with_captions(table: DataFrame) -> DataFrame:
+    """Rename the columns that have one of the :data:`CAPTIONS`."""
+    return table.withColumnsRenamed(CAPTIONS)
+
 
 def price_chart(enriched: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """The close and the averages of enriched exchange candles over a display range, which only hides rows."""

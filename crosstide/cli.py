@@ -8,8 +8,9 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from crosstide.analytics.dashboard import with_captions
 from crosstide.model import DEFAULT_FETCH_DAYS, LOOKBACK_DAYS
 from crosstide.plans.daily_signals import publish_signals
 from crosstide.plans.exchange_emas import publish_candles
@@ -37,6 +38,25 @@ LIVE_JOBS = {
     "cards": (CardStream, "exchange_candles"),
 }
 
+_OPTIONS = {
+    "--quotes": {"help": "the Parquet path of the daily feed"},
+    "--pages": {"help": "the Parquet path of the landed pages"},
+    "--tables": {"help": "the folder that holds the landed tables as <name>.parquet"},
+    "--landing": {"help": "the folder in which Parquet files land"},
+    "--folder": {"help": "where the job keeps its tables and its state"},
+    "--target": {"type": Dataset, "metavar": "PATH", "help": "write Parquet tables under this path"},
+    "--namespace": {"type": Dataset.namespace, "dest": "target", "metavar": "NAME", "help": "write catalog tables"},
+    "--as-of": {"type": date.fromisoformat, "help": "the first day that is left out"},
+    "--start": {"type": date.fromisoformat, "help": "where the first run begins (default: all history)"},
+    "--days": {"type": int, "default": LOOKBACK_DAYS, "help": "the days of history (default: %(default)s)"},
+    "--exchanges": {"nargs": "+", "help": "only these exchanges (default: all)"},
+    "--symbols": {"nargs": "+", "help": "only these symbols (default: all)"},
+    "--timeframes": {"nargs": "+", "help": "only these timeframes (default: all)"},
+    "--every": {"help": "keep running, with a batch every so often, such as '1 minute'"},
+    "--max-bytes-per-batch": {"type": int, "help": "take a backlog in batches of about this size"},
+    "--captions": {"action": "store_true", "help": "name the columns as the dashboard shows them"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a subcommand and print what became of each table. The exit status is 1 if any could not be written."""
@@ -92,7 +112,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> list[Outcome]:
     query = all_queries()[options.name]
     if options.as_of and "as_of" not in inspect.signature(query).parameters:
         raise SystemExit(f"{options.name} takes no --as-of")
-    result: DataFrame = query(spark, options.tables, **({"as_of": options.as_of} if options.as_of else {}))
+    result = query(spark, options.tables, **({"as_of": options.as_of} if options.as_of else {}))
+    if options.captions:
+        result = with_captions(result)
     if options.target:
         return publish({options.name: result}, options.target, skip_empty=False)
     result.show(truncate=False)
@@ -103,43 +125,30 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crosstide", description="Moving-average crossover analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, purpose: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=purpose, description=purpose)
+    def command(run: Callable, purpose: str, required: str, optional: str = "") -> argparse.ArgumentParser:
+        sub = commands.add_parser(run.__name__.lstrip("_"), help=purpose, description=purpose)
         sub.set_defaults(run=run)
+        for name in required.split():
+            sub.add_argument(name, required=True, **_OPTIONS[name])
+        for name in optional.split():
+            sub.add_argument(name, **_OPTIONS[name])
         return sub
 
-    daily = command("refresh", _refresh, "rebuild all five published tables")
-    signals = command("signals", _signals, "publish the four crossover tables from the daily feed")
-    candles = command("candles", _candles, "publish the candles with their averages from the landed pages")
-    update = command("update", _update, "extend the crossovers from saved state, reading only new bars")
-    watch = command("watch", _watch, "run a live job on a landing folder")
-    alerts = command("alerts", _alerts, "raise crossover alerts on the candles that 'watch candles' emits")
-    query = command("query", _query, "show or store the result of a ready-made query")
-
+    daily = command(_refresh, "rebuild all five published tables", "--quotes --pages --as-of", "--days")
+    signals = command(_signals, "publish the four crossover tables", "--quotes --as-of", "--days --symbols")
+    candles = command(
+        _candles, "publish the candles with averages", "--pages --as-of", "--days --exchanges --symbols --timeframes"
+    )
+    candles.set_defaults(days=DEFAULT_FETCH_DAYS)
+    command(_update, "extend the crossovers from saved state", "--quotes --folder --as-of", "--start")
+    watch = command(_watch, "run a live job on a landing folder", "--landing --folder", "--every --max-bytes-per-batch")
     watch.add_argument("job", choices=LIVE_JOBS)
+    command(_alerts, "raise crossover alerts on the candles that 'watch candles' emits", "--folder", "--every")
+    query = command(_query, "show or store the result of a ready-made query", "--tables", "--as-of --captions")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--tables", required=True, help="the folder that holds the landed tables as <name>.parquet")
-    for sub in (daily, signals, update):
-        sub.add_argument("--quotes", required=True, help="the Parquet path of the daily feed")
-    for sub in (daily, candles):
-        sub.add_argument("--pages", required=True, help="the Parquet path of the landed pages")
-    for sub in (daily, signals, candles, update, query):
-        sub.add_argument("--as-of", type=date.fromisoformat, required=sub is not query, help="the first day left out")
+
     for sub in (daily, signals, candles, query):
         target = sub.add_mutually_exclusive_group(required=sub is not query)
-        target.add_argument("--target", type=Dataset, metavar="PATH", help="write Parquet tables under this path")
-        target.add_argument(
-            "--namespace", dest="target", type=Dataset.namespace, metavar="NAME", help="write catalog tables instead"
-        )
-    for sub, days in ((daily, LOOKBACK_DAYS), (signals, LOOKBACK_DAYS), (candles, DEFAULT_FETCH_DAYS)):
-        sub.add_argument("--days", type=int, default=days, help="the days of history (default: %(default)s)")
-    for sub, name in ((signals, "symbols"), (candles, "exchanges"), (candles, "symbols"), (candles, "timeframes")):
-        sub.add_argument(f"--{name}", nargs="+", help=f"only these {name} (default: all)")
-    for sub in (update, watch, alerts):
-        sub.add_argument("--folder", required=True, help="where the job keeps its tables and its state")
-    for sub in (watch, alerts):
-        sub.add_argument("--every", help="keep running, with a batch every so often, such as '1 minute'")
-    update.add_argument("--start", type=date.fromisoformat, help="where the first run begins (default: all history)")
-    watch.add_argument("--landing", required=True, help="the folder in which Parquet files land")
-    watch.add_argument("--max-bytes-per-batch", type=int, help="take a backlog in batches of about this size")
+        for name in ("--target", "--namespace"):
+            target.add_argument(name, **_OPTIONS[name])
     return parser

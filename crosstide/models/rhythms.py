@@ -17,6 +17,9 @@ from crosstide.scratch import checkpoint
 
 Center = Sequence[float]
 
+# A smaller squared distance is rounding noise between equal profiles and their mean.
+_SAME_PROFILE = 1e-24
+
 
 def interval_profiles(intervals: DataFrame, bins: Bins = DEFAULT_BINS) -> DataFrame:
     """Each symbol's ``interval_count`` over all categories, and as ``profile`` the share of them in each bin."""
@@ -62,7 +65,8 @@ def _add_centers(profiles: DataFrame, centers: list[Center], wanted: int) -> lis
     while len(centers) < wanted:
         weight = F.array_min(_squares(centers)) if centers else F.lit(1.0)
         uniform = (F.pmod(F.xxhash64("symbol", F.lit(len(centers))), 2**40) + 0.5) / 2**40
-        drawn = profiles.agg(F.min_by("profile", F.try_divide(-F.log(uniform), weight))).first()[0]
+        apart = profiles.where(weight > _SAME_PROFILE)
+        drawn = apart.agg(F.min_by("profile", -F.log(uniform) / weight)).first()[0]
         if drawn is None:
             break
         centers.append(drawn)

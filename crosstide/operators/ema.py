@@ -130,7 +130,7 @@ def _scan(bars: DataFrame, series: Series, scan: _Scan) -> DataFrame:
 def _scan_whole(bars: DataFrame, series: Series, scan: _Scan) -> DataFrame:
     # A shuffle on the keys themselves would be dropped after a join on those keys, and adaptive execution could then
     # split that join's partitions, and with them a series. A shuffle on their hash always takes place.
-    return _run(bars.repartition(_SERIES).sortWithinPartitions(_SERIES, *series.row_key), scan, {})
+    return _run(bars.repartition(_SERIES).sortWithinPartitions(_SERIES, *series.row_key).drop(_SERIES), scan, {})
 
 
 def _scan_split(bars: DataFrame, series: Series, scan: _Scan) -> DataFrame:
@@ -140,7 +140,7 @@ def _scan_split(bars: DataFrame, series: Series, scan: _Scan) -> DataFrame:
 
 
 def _run(ordered: DataFrame, scan: _Scan, handovers: Mapping[int, _Handover]) -> DataFrame:
-    kept = [field for field in ordered.schema if field.name not in (*scan.added, _SERIES, _SLICE)]
+    kept = [field for field in ordered.schema if field.name not in (*scan.added, _SLICE)]
     added = [StructField(name, LongType() if name == "missing_run" else DoubleType()) for name in scan.added]
     run = partial(scan.run, kept=[field.name for field in kept], handovers=handovers)
     return ordered.mapInArrow(run, StructType([*kept, *added]).toNullable())

@@ -13,6 +13,11 @@ SERIES = "exchange_id, symbol, timeframe"
 NUMBERS = "open, high, low, close, volume"
 QUOTE_NUMBERS = "open, high, low, close, adj_close, volume"
 EMAS = "ema_20, ema_50, ema_200"
+INTERVAL_STATISTICS = """
+    round_even(sum(days_between) * 10 / count(*), 0) / 10 AS avg_days_between,
+    median(days_between::DOUBLE) AS median_days_between, min(days_between) AS min_days_between,
+    max(days_between) AS max_days_between, round_even(round(stddev_samp(days_between) * 10, 9), 0) / 10 AS std_dev_days,
+    count(*) AS interval_count"""
 
 
 def finite(columns: str) -> str:

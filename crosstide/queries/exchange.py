@@ -11,7 +11,7 @@ from crosstide.functions.times import as_date
 from crosstide.model import DAILY, EXCHANGE, LOOKBACK_DAYS, OHLCV
 from crosstide.operators.crossovers import crossovers, flagged_bars
 from crosstide.operators.ema import ema_names
-from crosstide.operators.intervals import to_intervals
+from crosstide.operators.intervals import interval_summary, to_intervals
 from crosstide.operators.ordering import head
 from crosstide.operators.selection import no_rows, restrict
 from crosstide.plans.exchange_emas import (
@@ -54,6 +54,11 @@ def intraday_intervals(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) ->
     return intervals.select(*EXCHANGE.keys, "category_num", "ts", "previous_ts", "days_between", "minutes_between")
 
 
+def exchange_interval_summary(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The six statistics of the days between like crossovers, for every exchange series."""
+    return interval_summary(to_intervals(exchange_events(_loaded(spark, sf_dir), as_of), EXCHANGE), EXCHANGE.keys)
+
+
 def series_head(spark: SparkSession, sf_dir: str, as_of: date = AS_OF, count: int = 5) -> DataFrame:
     """A preview of every exchange series: its first complete candles with their averages."""
     first = head(loaded_emas(_loaded(spark, sf_dir), as_of), EXCHANGE, count)

@@ -4,6 +4,7 @@ from crosstide.queries.common_sql import (
     CANDLES,
     DAILY,
     EMAS,
+    INTERVAL_STATISTICS,
     NUMBERS,
     PAGES,
     QUOTES,
@@ -43,6 +44,15 @@ SELECT {SERIES}, category_num, ts, previous_ts, (ts::DATE - previous_ts::DATE)::
 FROM linked WHERE previous_ts IS NOT NULL
 """
 
+EXCHANGE_INTERVAL_SUMMARY = f"""
+WITH RECURSIVE {exchange_signals()},
+    gaps AS (
+        SELECT *, (ts::DATE - lag(ts::DATE) OVER (PARTITION BY {SERIES}, category ORDER BY ts))::INT AS days_between
+        FROM exchange_events)
+SELECT {SERIES}, category, {INTERVAL_STATISTICS}
+FROM gaps WHERE days_between IS NOT NULL GROUP BY {SERIES}, category
+"""
+
 SERIES_HEAD = f"""
 WITH RECURSIVE {exchange_signals()}
 SELECT {SERIES}, (row_number() OVER (PARTITION BY {SERIES} ORDER BY ts))::INT AS position, ts, {NUMBERS}, {EMAS}

@@ -9,7 +9,7 @@ from crosstide.operators.fetches import check_requests, follow_cursors
 from crosstide.plans.backfill import adjusted_candles, backfill, daily_store, load_feed, read_files
 from crosstide.plans.exchange_emas import set_aside_bad_pages
 from crosstide.queries.common import fresh_dataset
-from crosstide.sources.pages import page_candles, parse_pages
+from crosstide.sources.pages import page_candles, page_health, parse_pages
 from crosstide.sources.quote_files import header_names
 from crosstide.sources.tables import read_table
 
@@ -26,6 +26,11 @@ def decode_candle_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return page_candles(parsed).drop("ts_ms", "fetched_at")
 
 
+def fetch_failure_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each exchange's answers were unusable on each day, to spot one that is failing."""
+    return page_health(parse_pages(read_table(spark, sf_dir, "candle_pages")))
+
+
 def fetch_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each fetch request checked against the exchanges' market lists, and turned into millisecond bounds."""
     return check_requests(*(read_table(spark, sf_dir, name) for name in ("fetch_requests", "exchanges", "markets")))

@@ -1,6 +1,6 @@
 """The results of :mod:`crosstide.queries.ingest`, stated in DuckDB's SQL."""
 
-from crosstide.queries.common_sql import CANDLES, NUMBERS, PAGES, QUOTES, REQUESTS, SERIES, finite
+from crosstide.queries.common_sql import CANDLES, NUMBERS, PAGES, QUOTES, REQUESTS, SERIES, finite, utc
 
 _FILES = r"""
     files AS (
@@ -47,6 +47,13 @@ FROM factors
 
 DECODE_CANDLE_PAGES = f"WITH {PAGES} SELECT page_id, position, {SERIES}, ts, {NUMBERS} FROM page_candles"
 
+FETCH_FAILURE_RATES = f"""
+WITH {PAGES}, sizes AS (SELECT page_id, json_array_length(payload) AS size FROM good_pages)
+SELECT exchange_id, {utc("fetched_at")}::DATE AS date, count(*) AS pages, count(*) - count(size) AS bad_pages,
+    count(*) FILTER (size = 0) AS empty_pages, coalesce(sum(size), 0)::BIGINT AS candles, bad_pages / pages AS bad_share
+FROM candle_pages LEFT JOIN sizes USING (page_id) GROUP BY 1, 2
+"""
+
 FETCH_WINDOWS = f"""
 WITH {REQUESTS}
 SELECT request_id, timeframe, since_days,

@@ -4,6 +4,7 @@ from crosstide.queries.common_sql import (
     AS_OF,
     DAILY,
     EMAS,
+    INTERVAL_STATISTICS,
     NUMBERS,
     PAGES,
     complete,
@@ -63,10 +64,7 @@ SELECT symbol, category_num, date AS cross_date, category, previous_date, days_b
 
 CROSSOVER_INTERVAL_SUMMARY = f"""
 WITH RECURSIVE {DAILY}
-SELECT symbol, category, round_even(sum(days_between) * 10 / count(*), 0) / 10 AS avg_days_between,
-    median(days_between::DOUBLE) AS median_days_between, min(days_between) AS min_days_between,
-    max(days_between) AS max_days_between, round_even(round(stddev_samp(days_between) * 10, 9), 0) / 10 AS std_dev_days,
-    count(*) AS interval_count
+SELECT symbol, category, {INTERVAL_STATISTICS}
 FROM daily_gaps GROUP BY symbol, category
 """
 

@@ -25,6 +25,13 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Under any lower limit Spark measures the Arrow batch after every row, which takes longer than the averages do.
+    # The limit on rows per batch still applies.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # Live candles remember every trade of their open bars, which can be more than the heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

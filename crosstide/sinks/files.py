@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -59,9 +63,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a working folder that the caller has itself made, under a fresh name, in this run."""
+@contextmanager
+def working_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder with a fresh name under ``parent``, and remove that folder again unless the block fails."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    yield path
     system.delete(location, True)
 
 

@@ -9,7 +9,6 @@ One writer at a time is assumed. Readers may see a change half applied.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -92,7 +91,7 @@ class StoredTable:
         """
         for name in files.children(self.spark, self._journals):
             if files.exists(self.spark, f"{self._journals}/{name}/{_SEALED}"):
-                self._apply(name)
+                self._apply(name.partition("-")[0], f"{self._journals}/{name}")
 
     @property
     def _journals(self) -> str:
@@ -103,17 +102,14 @@ class StoredTable:
         return [] if self.period is None else [PERIOD]
 
     def _change(self, kind: str, rows: DataFrame) -> None:
-        name = f"{kind}-{uuid.uuid4().hex}"
-        journal = f"{self._journals}/{name}"
-        self._writer(self._arrange(rows)).parquet(journal)
-        files.touch(self.spark, f"{journal}/{_SEALED}")
-        self._apply(name)
-        files.remove_own_folder(self.spark, journal)
-
-    def _apply(self, name: str) -> None:
+        with files.working_folder(self.spark, self._journals, kind) as journal:
+            self._writer(self._arrange(rows)).parquet(journal, "append")
+            files.touch(self.spark, f"{journal}/{_SEALED}")
+            self._apply(kind, journal)
+
+    def _apply(self, kind: str, journal: str) -> None:
         """Put a sealed journal's rows in place. Either way of doing so can be repeated after a stop halfway."""
-        journal = f"{self._journals}/{name}"
-        if name.startswith(_APPEND):
+        if kind == _APPEND:
             for file in files.data_files(self.spark, journal):
                 files.move(self.spark, f"{journal}/{file}", f"{self.path}/{file}")
         else:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstide.functions.times import from_epoch_ms
+from crosstide.functions.times import as_date, from_epoch_ms
 from crosstide.model import EXCHANGE, OHLCV
 from crosstide.operators.candles import LOADED_KEY
 from crosstide.operators.selection import computed_once
@@ -53,6 +53,18 @@ def bad_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop("rows")
 
 
+def page_health(parsed: DataFrame) -> DataFrame:
+    """Per exchange and UTC day of fetching: the pages, how many were bad or empty, and the candles they brought."""
+    bad, size = F.count("reason"), F.array_size("rows")
+    return parsed.groupBy("exchange_id", as_date("fetched_at").alias("date")).agg(
+        F.count("*").alias("pages"),
+        bad.alias("bad_pages"),
+        F.count_if(size == 0).alias("empty_pages"),
+        F.coalesce(F.sum(size), F.lit(0)).alias("candles"),
+        (bad / F.count("*")).alias("bad_share"),
+    )
+
+
 def page_candles(parsed: DataFrame) -> DataFrame:
     """One row per candle of every good page, with its ``position`` in the page. Repeated candles all stay."""
     listed = parsed.select("page_id", *EXCHANGE.keys, "fetched_at", F.posexplode("rows").alias("position", "_row"))

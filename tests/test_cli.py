@@ -41,6 +41,12 @@ def test_a_query_is_shown_for_the_given_day(run):
     assert status == 0 and "days_since_last_cross" in output and "2025-06-2" not in output
 
 
+def test_a_stored_query_can_carry_the_dashboard_captions(spark, run, tmp_path):
+    assert run("query crossover_intervals --tables IN --target OUT --captions")[0] == 0
+    captions = ["symbol", "Category_Num", "Current Date", "Category", "Previous Date", "Days Between"]
+    assert spark.read.parquet(str(tmp_path / "crossover_intervals")).columns == captions
+
+
 def test_an_update_stores_its_run(run, tmp_path):
     assert run("update --quotes IN/daily_quotes.parquet --folder OUT --as-of 2025-07-01")[0] == 0
     assert (tmp_path / "state" / "run=20250701").is_dir()

@@ -93,9 +93,10 @@ def test_rhythm_clusters_are_a_fixed_point_whatever_the_partitioning(spark, data
 
 
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
-    profiles = interval_profiles(intervals(spark, [("A", 1, 10), ("B", 1, 20), ("B", 2, 30), ("C", 1, 2000)]))
-    clustered = cluster_profiles(profiles).select("symbol", "cluster_no", "distance")
-    assert_same_rows(clustered, [("A", 0, 0.0), ("B", 0, 0.0), ("C", 1, 0.0)])
+    alike = [(symbol, 1, days) for symbol in "ABC" for days in [10] * 19 + [60, 110]]
+    clustered = cluster_profiles(interval_profiles(intervals(spark, [*alike, ("D", 1, 2000)])))
+    expected = [("A", 0, 0.0), ("B", 0, 0.0), ("C", 0, 0.0), ("D", 1, 0.0)]
+    assert_same_rows(clustered.select("symbol", "cluster_no", "distance"), expected)
 
 
 def test_regimes_are_recognized_on_symbols_that_were_not_trained_on(spark):
