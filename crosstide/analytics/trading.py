@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from crosstide.functions.numbers import floor_div
 from crosstide.functions.times import HOUR_MS, as_date
-from crosstide.model import DEFAULT_SPANS, HOURLY
+from crosstide.model import DEFAULT_SPANS, HOURLY, TRADES
 from crosstide.operators.crossovers import flagged_bars, to_events
 from crosstide.operators.resampling import to_candles
+from crosstide.operators.sizing import long_series_test
 from crosstide.session import task_count
 
 
@@ -48,11 +49,14 @@ def latest_emas(trades: DataFrame, spans: Sequence[int] = DEFAULT_SPANS, toleran
     """
     slowest_decay = 1 - 2 / (max(spans) + 1)
     reach = math.ceil(math.log(tolerance) / math.log(slowest_decay)) if slowest_decay else 0
-    tasks = task_count(trades.sparkSession)
 
-    # A busy symbol is first thinned in many tasks, each of which keeps the newest trades of its share.
-    shares = trades.select("symbol", "ts", "seq", "price", F.pmod(F.xxhash64("seq"), tasks).alias("_share"))
-    recent = _newest(_newest(shares, ["symbol", "_share"], reach), ["symbol"], reach)
+    trades = trades.select(*TRADES.row_key, "price")
+    is_busy = long_series_test(trades, TRADES)
+    if is_busy is not None:
+        # A busy symbol is first thinned in many tasks, each of which keeps the newest trades of its share.
+        shares = trades.where(is_busy).withColumn("_share", F.pmod(F.xxhash64("seq"), task_count(trades.sparkSession)))
+        trades = trades.where(~is_busy).unionByName(_newest(shares, ["symbol", "_share"], reach).select(trades.columns))
+    recent = _newest(trades, ["symbol"], reach)
     age, oldest = F.col("_age"), F.max_by("price", "_age")
 
     def average(span: int) -> Column:

@@ -5,6 +5,9 @@ Conversions count from the epoch instead of casting, so they mean UTC in a sessi
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +17,9 @@ SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
-TIMEFRAME_MS = {"1m": MINUTE_MS, "1h": HOUR_MS, "1d": DAY_MS}
+EXCHANGE_TIMEFRAMES = ("1m", "1h", "1d")
 
+_UNIT_MS = {"m": MINUTE_MS, "h": HOUR_MS, "d": DAY_MS}
 _ISO_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 
@@ -44,10 +48,19 @@ def format_date(name: str) -> Column:
     return F.col(name).cast("string")
 
 
-def timeframe_ms(timeframe: Column | str) -> Column:
-    """The length of one bar of a timeframe, or null for a timeframe that is not known."""
-    lengths = F.map_from_arrays(F.lit(list(TIMEFRAME_MS)), F.lit(list(TIMEFRAME_MS.values())))
-    return F.try_element_at(lengths, timeframe).cast("long")
+def bar_length_ms(timeframe: str) -> int:
+    """The length of one bar of a timeframe of so many minutes, hours or days, such as ``15m``, ``4h`` or ``1d``."""
+    parts = re.fullmatch(r"([1-9]\d*)([mhd])", timeframe)
+    if parts is None:
+        raise ValueError(f"a timeframe is a number followed by m, h or d, got {timeframe!r}")
+    return int(parts[1]) * _UNIT_MS[parts[2]]
+
+
+def timeframe_ms(timeframe: Column | str, known: Iterable[str] = EXCHANGE_TIMEFRAMES) -> Column:
+    """The length of one bar of the timeframe in a column, or null if that is none of the ``known`` ones."""
+    lengths = {name: bar_length_ms(name) for name in known}
+    by_name = F.map_from_arrays(F.lit(list(lengths)), F.lit(list(lengths.values())))
+    return F.try_element_at(by_name, timeframe).cast("long")
 
 
 def bar_start(ts: Column | str, length_ms: Column | int) -> Column:

@@ -33,14 +33,10 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from crosstide.functions.numbers import finite
 from crosstide.model import DEFAULT_SPANS, Series
 from crosstide.operators.recurrence import Memory, advance, blank_memory, concatenate, resume, summarize
-from crosstide.operators.selection import ROWS_PER_PROBE, probe_rows
+from crosstide.operators.sizing import long_series_test
 from crosstide.scratch import checkpoint
-from crosstide.session import task_count
 
 SPLIT_SETTING = "spark.crosstide.splitSeries"
-
-# A shorter series takes one task less time than splitting it would.
-MIN_BARS_TO_SPLIT = 100_000
 _SERIES, _SLICE = "_series", "_slice"
 
 _Handover = tuple[tuple, Memory]
@@ -99,42 +95,28 @@ def memory_after(spans: Sequence[int] = DEFAULT_SPANS) -> dict[str, Column]:
     return memory
 
 
-def long_series(bars: DataFrame, series: Series) -> list[int]:
-    """The key hashes of the series that are too long for one task, as estimated from probes.
-
-    Each of them has more bars than the average task would get, so there are fewer of them than tasks.
-    """
-    if series.calendar_bound:
-        return []
-    tasks = task_count(bars.sparkSession)
-    lengths = probe_rows(bars, series.order).select(F.xxhash64(*series.keys).alias(_SERIES)).rollup(_SERIES).count()
-    longest = dict(lengths.orderBy(F.desc("count")).take(tasks + 1))
-    limit = max(MIN_BARS_TO_SPLIT / ROWS_PER_PROBE, longest.pop(None, 0) / tasks)
-    return [key_hash for key_hash, probes in longest.items() if probes > limit]
-
-
 def _scan(bars: DataFrame, series: Series, scan: _Scan) -> DataFrame:
     choice = bars.sparkSession.conf.get(SPLIT_SETTING, "auto")
     if choice not in ("auto", "always", "never"):
         raise ValueError(f"{SPLIT_SETTING} must be auto, always or never, got {choice!r}")
-    bars = bars.withColumns({scan.price: finite(scan.price), _SERIES: F.xxhash64(*series.keys)})
+    bars = bars.withColumn(scan.price, finite(scan.price))
     if choice == "always":
         return _scan_split(bars, series, scan)
-    long_ones = long_series(bars, series) if choice == "auto" else []
-    if not long_ones:
+    is_long = long_series_test(bars, series) if choice == "auto" else None
+    if is_long is None:
         return _scan_whole(bars, series, scan)
-    is_long = F.col(_SERIES).isin(long_ones)
     return _scan_whole(bars.where(~is_long), series, scan).unionByName(_scan_split(bars.where(is_long), series, scan))
 
 
 def _scan_whole(bars: DataFrame, series: Series, scan: _Scan) -> DataFrame:
     # A shuffle on the keys themselves would be dropped after a join on those keys, and adaptive execution could then
     # split that join's partitions, and with them a series. A shuffle on their hash always takes place.
-    return _run(bars.repartition(_SERIES).sortWithinPartitions(_SERIES, *series.row_key).drop(_SERIES), scan, {})
+    shuffled = bars.withColumn(_SERIES, F.xxhash64(*series.keys)).repartition(_SERIES)
+    return _run(shuffled.sortWithinPartitions(_SERIES, *series.row_key).drop(_SERIES), scan, {})
 
 
 def _scan_split(bars: DataFrame, series: Series, scan: _Scan) -> DataFrame:
-    ordered = bars.drop(_SERIES).repartitionByRange(*series.row_key).sortWithinPartitions(*series.row_key)
+    ordered = bars.repartitionByRange(*series.row_key).sortWithinPartitions(*series.row_key)
     slices = checkpoint(ordered.withColumn(_SLICE, F.spark_partition_id()))
     return _run(slices, scan, _handovers(slices, scan))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstide.functions.numbers import all_finite, finite, floor_div, floor_to
-from crosstide.functions.times import TIMEFRAME_MS, from_epoch_ms, timeframe_ms
+from crosstide.functions.times import EXCHANGE_TIMEFRAMES, from_epoch_ms, timeframe_ms
 from crosstide.model import EXCHANGE, OHLCV, PRICES
 from crosstide.operators.ordering import with_previous_time
 
@@ -33,7 +33,7 @@ def find_gaps(bars: DataFrame) -> DataFrame:
     covers the slot in which it starts.
     """
     step = timeframe_ms("timeframe")
-    priced = bars.where(F.col("timeframe").isin(*TIMEFRAME_MS) & F.col("close").isNotNull())
+    priced = bars.where(F.col("timeframe").isin(*EXCHANGE_TIMEFRAMES) & F.col("close").isNotNull())
     linked = with_previous_time(priced.select(*EXCHANGE.row_key), EXCHANGE, "previous_ts", step * _BARS_PER_BLOCK)
     start_ms, end_ms = floor_to(F.unix_millis("previous_ts"), step) + step, floor_to(F.unix_millis("ts"), step)
     gaps = linked.select(

@@ -5,14 +5,14 @@ All of these are aggregates with a fixed-size buffer, so a busy symbol or hour s
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstide.functions.numbers import finite
-from crosstide.functions.times import TIMEFRAME_MS, bar_start, timeframe_ms
+from crosstide.functions.times import bar_length_ms, bar_start, timeframe_ms
 
 NEXT_TIMEFRAME = MappingProxyType({"1m": "1h", "1h": "1d"})
 
@@ -44,23 +44,25 @@ def trade_aggregates(time: Column) -> list[Column]:
 
 def to_candles(trades: DataFrame, timeframe: str = "1d", extra: Sequence[Column] = ()) -> DataFrame:
     """One candle per symbol and UTC bar that holds a trade, with any ``extra`` aggregates of its trades."""
-    start = bar_start("ts", TIMEFRAME_MS[timeframe])
+    start = bar_start("ts", bar_length_ms(timeframe))
     candles = trades.groupBy(start.alias("ts"), "symbol").agg(*trade_aggregates(F.col("ts")), *extra)
     return candles.select("symbol", *candles.drop("symbol").columns)
 
 
 def to_timeframes(trades: DataFrame, timeframes: Sequence[str]) -> DataFrame:
     """Candles of several timeframes. The trades are read once, for the finest; the others are rolled up from it."""
-    finest = min(timeframes, key=TIMEFRAME_MS.__getitem__)
+    finest = min(timeframes, key=bar_length_ms)
+    _check_nesting((finest, timeframe) for timeframe in timeframes)
     candles = to_candles(trades, finest).withColumn("timeframe", F.explode(F.lit(list(timeframes))))
-    return _roll_up(candles, ["symbol"], F.sum("trades").alias("trades"))
+    return _roll_up(candles, ["symbol"], timeframes, F.sum("trades").alias("trades"))
 
 
 def resample(candles: DataFrame, coarser: Mapping[str, str] = NEXT_TIMEFRAME) -> DataFrame:
     """Roll complete exchange candles up into the timeframe that ``coarser`` names for theirs, counting the ``bars``."""
+    _check_nesting(coarser.items())
     target = F.try_element_at(F.map_from_arrays(F.lit(list(coarser)), F.lit(list(coarser.values()))), "timeframe")
     relabelled = candles.where(F.col("timeframe").isin(*coarser)).withColumn("timeframe", target)
-    return _roll_up(relabelled, ["exchange_id", "symbol"], F.count("*").cast("int").alias("bars"))
+    return _roll_up(relabelled, ["exchange_id", "symbol"], coarser.values(), F.count("*").cast("int").alias("bars"))
 
 
 def weekly_bars(daily: DataFrame) -> DataFrame:
@@ -69,9 +71,15 @@ def weekly_bars(daily: DataFrame) -> DataFrame:
     return weeks.agg(F.max_by("close", "date").alias("close"), F.lit(True).alias("complete"))
 
 
-def _roll_up(candles: DataFrame, keys: Sequence[str], tally: Column) -> DataFrame:
+def _check_nesting(steps: Iterable[tuple[str, str]]) -> None:
+    for fine, coarse in steps:
+        if bar_length_ms(coarse) % bar_length_ms(fine):
+            raise ValueError(f"a bar of {coarse} is not made of whole bars of {fine}")
+
+
+def _roll_up(candles: DataFrame, keys: Sequence[str], timeframes: Iterable[str], tally: Column) -> DataFrame:
     """Merge candles into the bars of the timeframe that each is labelled with."""
-    start = bar_start("ts", timeframe_ms("timeframe"))
+    start = bar_start("ts", timeframe_ms("timeframe", timeframes))
     return candles.groupBy(*keys, "timeframe", start.alias("ts")).agg(
         F.min_by("open", "ts").alias("open"),
         F.max("high").alias("high"),

@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-ROWS_PER_PROBE = 512
-
 
 def restrict(rows: DataFrame, **wanted: Sequence[str] | DataFrame | None) -> DataFrame:
     """Keep the rows whose named columns hold wanted values.
@@ -42,17 +40,3 @@ def computed_once(value: Column) -> Column:
     A filter on a plain column is pushed down with a copy of all that the column rests on, such as parsing a payload.
     """
     return F.explode(F.array(value))
-
-
-def probe_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """About one in :data:`ROWS_PER_PROBE` of the rows, chosen by the hash of some of their key columns.
-
-    Spark pushes this test below the aggregates that made the rows unique, so a probe costs a scan and next to no
-    shuffle. Probes only serve to size up a table before the real work, which reads every row.
-    """
-    return rows.where(F.pmod(F.xxhash64(*key), ROWS_PER_PROBE) == 0)
-
-
-def has_rows(rows: DataFrame, key: Sequence[str]) -> bool:
-    """Whether there is any row. The probes settle this for a large table; only a small one is computed in full."""
-    return not (probe_rows(rows, key).isEmpty() and rows.isEmpty())

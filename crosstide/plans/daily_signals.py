@@ -14,8 +14,8 @@ from crosstide.operators.crossovers import crossovers
 from crosstide.operators.intervals import interval_distribution, interval_summary, to_intervals
 from crosstide.operators.ranges import lookback
 from crosstide.operators.selection import restrict
-from crosstide.scratch import cached
-from crosstide.sinks.datasets import Dataset, Outcome, publish
+from crosstide.scratch import checkpoint
+from crosstide.sinks.datasets import Dataset, Outcome, attempt, publish
 
 
 def recent_bars(quotes: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -70,9 +70,13 @@ def publish_signals(
 
     The averages are computed once for all four. A table that can't be written is reported, not raised.
     """
-    with cached(daily_events(restrict(quotes, symbol=symbols), as_of, days)) as events:
+
+    def write_tables() -> list[Outcome]:
+        events = checkpoint(daily_events(restrict(quotes, symbol=symbols), as_of, days))
         return publish({name: build(events) for name, build in SIGNAL_TABLES.items()}, target, skip_empty)
 
+    return attempt(list(SIGNAL_TABLES), write_tables)
+
 
 def _by_symbol(events: DataFrame) -> DataFrame:
     """One shuffle that serves the interval window and every aggregate after it."""

@@ -7,15 +7,19 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crosstide.model import DEFAULT_FETCH_DAYS, EXCHANGE, LOOKBACK_DAYS, OHLCV, Series
 from crosstide.operators.candles import current_candles, drop_incomplete, enrich_candles, exchange_bars
 from crosstide.operators.crossovers import crossovers
 from crosstide.operators.ema import with_emas
 from crosstide.operators.fetches import requested_candles, series_extents
+from crosstide.operators.joins import lookup
+from crosstide.operators.ordering import head
 from crosstide.operators.ranges import lookback
-from crosstide.operators.selection import has_rows, restrict
-from crosstide.scratch import cached
+from crosstide.operators.selection import restrict
+from crosstide.operators.sizing import has_rows
+from crosstide.scratch import cached, checkpoint
 from crosstide.sinks.datasets import Dataset, Outcome, attempt, publish
 from crosstide.sources.pages import bad_pages, current_page_candles, parse_pages
 
@@ -35,6 +39,17 @@ def loaded_emas(loaded: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> Da
     return enrich_candles(current_candles(lookback(loaded, "ts_ms", as_of, days)))
 
 
+def preview(loaded: DataFrame, as_of: date, count: int = 5, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The first rows of :func:`loaded_emas` per series, numbered in ``position``.
+
+    An average depends on no later bar, so each series is averaged only up to the last bar that is shown.
+    """
+    candles = current_candles(lookback(loaded, "ts_ms", as_of, days))
+    ends = head(drop_incomplete(candles), EXCHANGE, count).groupBy(*EXCHANGE.keys).agg(F.max("ts").alias("_end"))
+    needed = checkpoint(lookup(candles, ends, EXCHANGE.keys, "inner").where(F.col("ts") <= F.col("_end")))
+    return head(enrich_candles(needed), EXCHANGE, count)
+
+
 def exchange_events(loaded: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Every crossover of every loaded series in the lookback, each series at its own timeframe."""
     return crossovers(exchange_bars(lookback(loaded, "ts_ms", as_of, days)), EXCHANGE)

@@ -21,7 +21,7 @@ from crosstide.operators.signal_state import (
     new_state,
     turning_points,
 )
-from crosstide.scratch import cached
+from crosstide.scratch import checkpoint
 from crosstide.sinks.runs import RunTable, write_run
 
 
@@ -45,9 +45,9 @@ class SignalLog:
             return
         start = date.fromisoformat(str(finished[-1])) if finished else self._start
         bars = daily_bars(between_dates(quotes, "quote_date", start, until))
-        with cached(turning_points(continue_signals(bars, self._states.read_runs(finished[-1:])))) as points:
-            events = new_events(points).withColumn("run_no", F.lit(len(finished)))
-            write_run(run, {self._events: events, self._states: new_state(points)})
+        points = checkpoint(turning_points(continue_signals(bars, self._states.read_runs(finished[-1:]))))
+        events = new_events(points).withColumn("run_no", F.lit(len(finished)))
+        write_run(run, {self._events: events, self._states: new_state(points)})
 
     def events(self) -> DataFrame:
         """The events of all finished runs, with their intervals and the ``run_no``, from 0, that found them."""

@@ -12,13 +12,12 @@ from crosstide.model import DAILY, EXCHANGE, LOOKBACK_DAYS, OHLCV
 from crosstide.operators.crossovers import crossovers, flagged_bars
 from crosstide.operators.ema import ema_names
 from crosstide.operators.intervals import interval_summary, to_intervals
-from crosstide.operators.ordering import head
 from crosstide.operators.selection import no_rows, restrict
 from crosstide.plans.exchange_emas import (
     CANDLE_SCHEMA,
     CANDLE_TABLE,
     exchange_events,
-    loaded_emas,
+    preview,
     publish_candles,
     serve_requests,
 )
@@ -61,7 +60,7 @@ def exchange_interval_summary(spark: SparkSession, sf_dir: str, as_of: date = AS
 
 def series_head(spark: SparkSession, sf_dir: str, as_of: date = AS_OF, count: int = 5) -> DataFrame:
     """A preview of every exchange series: its first complete candles with their averages."""
-    first = head(loaded_emas(_loaded(spark, sf_dir), as_of), EXCHANGE, count)
+    first = preview(_loaded(spark, sf_dir), as_of, count)
     return first.select(*EXCHANGE.keys, "position", "ts", *OHLCV, *ema_names())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crosstide.functions.times import MINUTE_MS, TIMEFRAME_MS, bar_start
+from crosstide.functions.times import MINUTE_MS, bar_length_ms, bar_start
 from crosstide.operators.resampling import priced_ticks, trade_aggregates
 from crosstide.sinks.files import read_if_written
 from crosstide.sources.tables import SCHEMAS
@@ -20,7 +20,7 @@ _END_OF_TIME = "9999-01-01T00:00:00Z"
 
 def is_late(timeframe: str, grace_ms: int) -> Column:
     """Whether a tick arrived more than the grace time after its bar's end. That doesn't depend on any batching."""
-    length = TIMEFRAME_MS[timeframe]
+    length = bar_length_ms(timeframe)
     return F.col("received_at") > F.timestamp_millis(F.unix_millis(bar_start("ts", length)) + (length + grace_ms))
 
 
@@ -42,7 +42,7 @@ def final_candles(
     without_rows = clock.where(F.col("ts") > end_of_time)
 
     # The bar is the only event time from here on, so a tick is accepted and remembered while its bar is open.
-    bar = F.window("ts", f"{TIMEFRAME_MS[timeframe]} milliseconds")
+    bar = F.window("ts", f"{bar_length_ms(timeframe)} milliseconds")
     return (
         trades.unionByName(without_rows, allowMissingColumns=True)
         .select(bar, "seq", "symbol", "price", "size", F.unix_micros("ts").alias("micros"))

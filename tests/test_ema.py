@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosstide.model import DAILY, Series
-from crosstide.operators.ema import SPLIT_SETTING, long_series, memory_after, track_emas, with_emas
+from crosstide.operators.ema import SPLIT_SETTING, memory_after, track_emas, with_emas
+from crosstide.operators.sizing import long_series_test
 from tests import brute_force
 from tests.builders import INF, NAN, bars, day, random_walk, table
 from tests.compare import assert_same_rows, rows_of
@@ -82,8 +83,8 @@ def test_going_on_from_saved_state_equals_one_pass(spark, either_way):
 def test_only_a_long_series_is_split_and_it_spreads_over_many_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = skewed(spark, 300_000)
-    assert len(long_series(rows, NUMBERED)) == 1
-    assert long_series(rows.where("key > 0"), NUMBERED) == []
+    assert rows_of(rows.where(long_series_test(rows, NUMBERED)).select("key").distinct()) == [(0,)]
+    assert long_series_test(rows.where("key > 0"), NUMBERED) is None
 
     result = with_emas(rows, NUMBERED, spans=[200]).withColumn("task", F.spark_partition_id()).toPandas()
     result = result.sort_values(["key", "id"], ignore_index=True)

@@ -79,6 +79,18 @@ def test_latest_averages_hold_when_all_that_is_left_out_is_extreme(spark):
         assert abs(estimate - brute_force.emas(histories[symbol], 200)[-1]) <= 1e-5 * (1e6 - 1)
 
 
+def test_latest_averages_hold_for_a_symbol_that_is_thinned_in_many_tasks(spark):
+    busy = spark.range(200_001).selectExpr(
+        "if(id < 200000, 'busy', 'quiet') AS symbol",
+        "timestamp_seconds(0) AS ts",
+        "id AS seq",
+        "double(id % 997) AS price",
+    )
+    exact = brute_force.emas([float(seq % 997) for seq in range(200_000)], 200)[-1]
+    estimates = dict(rows_of(latest_emas(busy).select("symbol", "ema_200")))
+    assert estimates == pytest.approx({"busy": exact, "quiet": 200_000 % 997}, abs=1e-5 * 996)
+
+
 @both_folders
 def test_signalling_symbols_are_counted_once_per_period(spark, folders, tables):
     events = run_sql(signals_sql.CROSSOVER_SUMMARY, folders[tables])[1]

@@ -14,7 +14,8 @@ from crosstide.operators.markets import listed_markets
 from crosstide.operators.medians import pooled_median
 from crosstide.operators.ordering import chronological, head
 from crosstide.operators.ranges import lookback
-from crosstide.operators.selection import has_rows, restrict
+from crosstide.operators.selection import restrict
+from crosstide.operators.sizing import has_rows
 from crosstide.operators.versions import latest_versions
 from tests.builders import bars, day, epoch_ms, midnight, table
 from tests.compare import assert_same_rows, rows_of

@@ -1,11 +1,13 @@
 """Every ready-made query against the DuckDB statement of its result."""
 
 import importlib
+from functools import partial
 
 import pytest
 
 from crosstide.operators.ema import SPLIT_SETTING
 from crosstide.queries.catalog import all_queries
+from crosstide.session import side_by_side
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -33,11 +35,11 @@ def check(spark, name, folder):
     return expected
 
 
-@pytest.mark.parametrize("tables", ["typical", "awkward", "empty"])
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - WITHOUT_STATEMENT))
-def test_query_equals_its_statement(spark, folders, name, tables):
-    expected = check(spark, name, folders[tables])
-    assert expected or tables == "empty"
+def test_query_equals_its_statement(spark, folders, name):
+    checks = (partial(check, spark, name, folders[tables]) for tables in ("typical", "awkward", "empty"))
+    typical, awkward, _ = side_by_side(spark, checks)
+    assert typical and awkward
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_STATEMENT))
