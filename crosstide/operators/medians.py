@@ -19,23 +19,29 @@ def pooled_median(rows: DataFrame, keys: Sequence[str], value: str, name: str =
     themselves. A double has so few bits that no level has more than a few million cells, however many rows there
     are. ``rows`` is read three times, so checkpoint it if it is costly. At most two rows per key are broadcast.
     """
-    levels = [*(F.floor(F.log(value) * cells) for cells in _RESOLUTIONS), F.col(value)]
+    candidates = rows.withColumns({"_below": F.lit(0), "_total": F.lit(None).cast("long")})
+    for resolution in _RESOLUTIONS:
+        cell = F.floor(F.log(value) * resolution)
+        middle = _middle_cells(candidates, keys, cell)
+        candidates = rows.withColumn("_cell", cell).join(F.broadcast(middle), [*keys, "_cell"])
+    return _middle_cells(candidates, keys, F.col(value)).groupBy(*keys).agg(F.avg("_cell").alias(name))
+
+
+def _middle_cells(candidates: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
+    """The one or two cells of each group that hold its middle ranks.
+
+    ``_total`` is the size of the whole group, and ``_below`` the number of its rows that lie below a cell. The
+    candidates carry both from the coarser cell that they were found in.
+    """
+    counts = candidates.groupBy(*keys, cell.alias("_cell")).agg(
+        F.count("*").alias("_rows"), F.min("_below").alias("_below"), F.min("_total").alias("_total")
+    )
+    size, below, total = F.col("_rows"), F.col("_below"), F.col("_total")
     in_group = Window.partitionBy(*keys)
-    through = F.sum("_rows").over(in_group.orderBy("_cell"))
-
-    candidates, middle = rows.withColumns({"_below": F.lit(0), "_total": F.lit(None).cast("long")}), None
-    for level, cell in enumerate(levels):
-        if middle is not None:
-            candidates = rows.withColumn("_cell", levels[level - 1]).join(F.broadcast(middle), [*keys, "_cell"])
-        counts = candidates.groupBy(*keys, cell.alias("_cell")).agg(
-            F.count("*").alias("_rows"), F.min("_below").alias("_below"), F.min("_total").alias("_total")
-        )
-        ranked = counts.withColumns(
-            {
-                "_below": F.min("_below").over(in_group) + through - F.col("_rows"),
-                "_total": F.coalesce("_total", F.sum("_rows").over(in_group)),
-            }
-        )
-        below, total = F.col("_below"), F.col("_total")
-        middle = ranked.where((2 * below <= total) & (2 * (below + F.col("_rows")) >= total)).drop("_rows")
-    return middle.groupBy(*keys).agg(F.avg("_cell").alias(name))
+    ranked = counts.withColumns(
+        {
+            "_below": F.min(below).over(in_group) + F.sum(size).over(in_group.orderBy("_cell")) - size,
+            "_total": F.coalesce(total, F.sum(size).over(in_group)),
+        }
+    )
+    return ranked.where((2 * below <= total) & (2 * (below + size) >= total)).drop("_rows")
