@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crosstide.functions.numbers import floor_to
 from crosstide.functions.times import MINUTE_MS, bar_length_ms, bar_start
 from crosstide.operators.resampling import priced_ticks, trade_aggregates
 from crosstide.sinks.files import read_if_written
@@ -15,6 +16,7 @@ from crosstide.streaming.triggers import start_query
 CANDLE_SCHEMA = """
     symbol string, ts timestamp, open double, high double, low double, close double, volume double, trades bigint"""
 DEFAULT_GRACE_MS = 10 * MINUTE_MS
+_TRADES_PER_SET = 1024
 _END_OF_TIME = "9999-01-01T00:00:00Z"
 
 
@@ -41,12 +43,15 @@ def final_candles(
     clock = ticks.select(arrival.alias("ts")).withWatermark("ts", f"{grace_ms + 1} milliseconds")
     without_rows = clock.where(F.col("ts") > end_of_time)
 
-    # The bar is the only event time from here on, so a tick is accepted and remembered while its bar is open.
+    # Replayed ticks fall away in sets that are kept while their bar is open. A set covers a short range of seq, which
+    # bounds its size however busy a symbol is, and makes for far fewer entries of state than one per trade.
     bar = F.window("ts", f"{bar_length_ms(timeframe)} milliseconds")
+    trade = F.struct("seq", "symbol", "price", "size", F.unix_micros("ts").alias("micros"))
     return (
         trades.unionByName(without_rows, allowMissingColumns=True)
-        .select(bar, "seq", "symbol", "price", "size", F.unix_micros("ts").alias("micros"))
-        .dropDuplicates(["seq", "window"])
+        .groupBy(floor_to(F.col("seq"), _TRADES_PER_SET).alias("first_seq"), bar)
+        .agg(F.collect_set(trade).alias("distinct"))
+        .select("window", F.inline("distinct"))
         .groupBy("symbol", "window")
         .agg(*trade_aggregates(F.col("micros")))
         .withColumn("window", F.col("window.start"))
