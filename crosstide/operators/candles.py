@@ -109,9 +109,13 @@ def compact_candles(loaded: DataFrame) -> DataFrame:
 
 
 def candle_period(ts: Column | str) -> Column:
-    """The folder of a stored candle: its year if it is a daily one, else its month, since those are many more."""
+    """The folder of a stored candle: the first day of its month, or for the far fewer daily ones their year's last.
+
+    The two kinds never share a folder, so a revised daily candle doesn't rewrite a month of minutes.
+    """
     day = as_date(ts)
-    return F.when(F.col("timeframe") == "1d", F.trunc(day, "year")).otherwise(F.trunc(day, "month"))
+    year_end = F.make_date(F.year(day), F.lit(12), F.lit(31))
+    return F.when(F.col("timeframe") == "1d", year_end).otherwise(F.trunc(day, "month"))
 
 
 def unify_feeds(quotes: DataFrame, loaded: DataFrame, markets: DataFrame) -> DataFrame:

@@ -59,7 +59,9 @@ def with_emas(
 
     An average takes one step per bar, whatever the time between bars. It is null before the series' first price
     and equals that price there; no warm-up bars are trimmed. A null, NaN or infinite price repeats the average and
-    lowers its weight against the next price.
+    lowers its weight against the next price. The price column comes out as a double, null where it is missing.
+
+    Unless the calendar bounds the series, this call runs a small job to measure them, and checkpoints any long ones.
     """
     return _scan(bars, series, _Scan(series.keys, tuple(spans), price))
 

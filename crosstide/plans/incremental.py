@@ -37,21 +37,32 @@ class SignalLog:
     def update(self, quotes: DataFrame, until: date) -> None:
         """Process the bars from the end of the last finished run up to but excluding ``until``.
 
-        A run counts once both its events and its state are stored. After a stop, the same call or any later one
-        does its work again. A date that has been reached already changes nothing.
+        A run that was stopped is done over first, which replaces whatever it left. A date that has been reached
+        already changes nothing.
         """
-        run, finished = int(f"{until:%Y%m%d}"), self._finished_runs()
-        if finished and finished[-1] >= run:
-            return
-        start = date.fromisoformat(str(finished[-1])) if finished else self._start
-        bars = daily_bars(between_dates(quotes, "quote_date", start, until))
-        points = checkpoint(turning_points(continue_signals(bars, self._states.read_runs(finished[-1:]))))
-        events = new_events(points).withColumn("run_no", F.lit(len(finished)))
-        write_run(run, {self._events: events, self._states: new_state(points)})
+        target, reached = int(f"{until:%Y%m%d}"), max(self._finished_runs(), default=0)
+        for run in sorted({*self._events.started_runs(), target}):
+            if reached < run <= target:
+                self._process(quotes, run)
 
     def events(self) -> DataFrame:
         """The events of all finished runs, with their intervals and the ``run_no``, from 0, that found them."""
         return self._events.read_runs(self._finished_runs())
 
+    def _process(self, quotes: DataFrame, run: int) -> None:
+        finished = self._finished_runs()
+        start = _end_of(finished[-1]) if finished else self._start
+        bars = daily_bars(between_dates(quotes, "quote_date", start, _end_of(run)))
+        points = checkpoint(turning_points(continue_signals(bars, self._states.read_runs(finished[-1:]))))
+        events = new_events(points).withColumn("run_no", F.lit(len(finished)))
+        write_run(run, {self._events: events, self._states: new_state(points)})
+
     def _finished_runs(self) -> list[int]:
-        return sorted({*self._events.finished_runs()} & {*self._states.finished_runs()})
+        """The runs up to the last one that stored both its events and its state. Older states may have expired."""
+        logged = self._events.finished_runs()
+        reached = max({*logged} & {*self._states.finished_runs()}, default=0)
+        return [run for run in logged if run <= reached]
+
+
+def _end_of(run: int) -> date:
+    return date.fromisoformat(str(run))

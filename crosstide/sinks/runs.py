@@ -29,11 +29,14 @@ class RunTable:
         rows.select(StructType.fromDDL(self.schema).names).write.parquet(self._folder(run), "overwrite")
         files.touch(self.spark, f"{self._folder(run)}/{_FINISHED}")
 
+    def started_runs(self) -> list[int]:
+        """The runs that have a folder, ascending."""
+        names = (name for name in files.children(self.spark, self.path) if name.startswith(_PREFIX))
+        return sorted(int(name.removeprefix(_PREFIX)) for name in names)
+
     def finished_runs(self) -> list[int]:
         """The runs that were written to the end, ascending."""
-        names = (name for name in files.children(self.spark, self.path) if name.startswith(_PREFIX))
-        runs = sorted(int(name.removeprefix(_PREFIX)) for name in names)
-        return [run for run in runs if files.exists(self.spark, f"{self._folder(run)}/{_FINISHED}")]
+        return [run for run in self.started_runs() if files.exists(self.spark, f"{self._folder(run)}/{_FINISHED}")]
 
     def read(self) -> DataFrame:
         """The rows of all finished runs."""

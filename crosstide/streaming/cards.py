@@ -27,7 +27,7 @@ _CARD_SCHEMA = f"""
     {_SERIES}, last_ts timestamp, close double, ema_20 double, ema_50 double, ema_200 double, last_cross_ts timestamp,
     category_num int"""
 _CLOSING_SCHEMA = f"""
-    {_SERIES}, period_start date, ts timestamp, ema_20 double, ema_50 double, ema_200 double, previous_ema_20 double,
+    {_SERIES}, bar_period date, ts timestamp, ema_20 double, ema_50 double, ema_200 double, previous_ema_20 double,
     previous_ema_50 double, previous_ema_200 double, missing_run bigint, last_ts timestamp, last_close double,
     last_cross_ts timestamp, category_num int"""
 
@@ -42,7 +42,7 @@ class CardStream:
 
     def __init__(self, spark: SparkSession, path: str, start: date | None = None, end: date | None = None) -> None:
         bar, closing, card = map(StructType.fromDDL, (_BAR_SCHEMA, _CLOSING_SCHEMA, _CARD_SCHEMA))
-        closing_key, year = [*EXCHANGE.keys, "period_start"], F.trunc("period_start", "year")
+        closing_key, year = [*EXCHANGE.keys, "bar_period"], F.trunc("bar_period", "year")
         self._range, self._checkpoint = (start, end), f"{path}/checkpoints/cards"
         self._bars = StoredTable(spark, f"{path}/bars", bar, EXCHANGE.row_key, candle_period("ts"))
         self._closings = StoredTable(spark, f"{path}/closings", closing, closing_key, year)
@@ -70,7 +70,7 @@ class CardStream:
         touched = incoming.groupBy(*EXCHANGE.keys).agg(F.min(candle_period("ts")).alias("_from"))
         outdated = candle_period("ts") >= F.col("_from")
         known = self._closings.read().join(touched, list(EXCHANGE.keys))
-        state = latest_versions(known.where(~outdated).drop("_from", "period_start"), EXCHANGE.keys, ["ts"])
+        state = latest_versions(known.where(~outdated).drop("_from", "bar_period"), EXCHANGE.keys, ["ts"])
 
         periods = known.where(outdated).select("timeframe", "ts").unionByName(incoming.select("timeframe", "ts"))
         bars = lookup(self._bars.read_around(periods), touched, EXCHANGE.keys, "inner").where(outdated)
@@ -97,10 +97,10 @@ def _closing_states(flagged: DataFrame) -> DataFrame:
         "last_cross_ts": F.max(cross_ts),
         "category_num": F.max_by(F.coalesce("category_num", lowest_code()), cross_ts),
     }
-    periods = flagged.groupBy(*EXCHANGE.keys, candle_period("ts").alias("period_start")).agg(
+    periods = flagged.groupBy(*EXCHANGE.keys, candle_period("ts").alias("bar_period")).agg(
         F.max(ts).alias("ts"),
         *(F.max_by(value, ts).alias(name) for name, value in memory_after().items()),
         *(value.alias(name) for name, value in card.items()),
     )
-    so_far = Window.partitionBy(*EXCHANGE.keys).orderBy("period_start")
+    so_far = Window.partitionBy(*EXCHANGE.keys).orderBy("bar_period")
     return periods.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in card})
