@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstide.functions.categories import category_label
-from crosstide.functions.numbers import any_of
+from crosstide.functions.numbers import quoted
 from crosstide.functions.spreads import crossed, previous_spread, spread
 from crosstide.model import CATEGORIES, DAILY, Category, Series, spans_of
 from crosstide.operators.ema import track_emas
@@ -42,13 +42,12 @@ def with_flags(tracked: DataFrame, categories: Sequence[Category] = CATEGORIES)
 
 def has_event(categories: Sequence[Category] = CATEGORIES) -> Column:
     """True on a flagged bar with a crossover of one of the categories."""
-    return any_of(F.col(category.name) for category in categories)
+    return F.expr(" OR ".join(quoted(category.name) for category in categories))
 
 
 def lowest_code(categories: Sequence[Category] = CATEGORIES) -> Column:
     """The code of a flagged bar's crossover: the lowest if it has several, null if it has none."""
-    by_code = sorted(categories, key=lambda category: category.code)
-    return F.coalesce(*(F.when(F.col(category.name), category.code) for category in by_code))
+    return F.array_min(_raised_codes(categories))
 
 
 def to_events(
@@ -58,10 +57,10 @@ def to_events(
 
     A bar gives one event for each pair that crossed on it.
     """
-    codes = F.array_compact(F.array(*(F.when(F.col(category.name), category.code) for category in categories)))
     return (
         flagged.where(has_event(categories))
-        .withColumn("category_num", F.explode(codes))
+        .withColumn("category_num", F.explode(_raised_codes(categories)))
+        .where("category_num IS NOT NULL")
         .select(
             *series.row_key,
             "category_num",
@@ -98,3 +97,8 @@ def for_category(rows: DataFrame, category: Category) -> DataFrame:
 def newest_first(events: DataFrame, series: Series) -> DataFrame:
     """Each series' events from the latest to the earliest, those of one bar in the order of their codes."""
     return events.orderBy(*series.keys, F.desc(series.time), "category_num")
+
+
+def _raised_codes(categories: Sequence[Category]) -> Column:
+    """For each category its code if the bar's flag is raised, else null."""
+    return F.expr(f"array({', '.join(f'if({quoted(each.name)}, {each.code}, NULL)' for each in categories)})")

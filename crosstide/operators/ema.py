@@ -91,10 +91,8 @@ def track_emas(
 
 def memory_after(spans: Sequence[int] = DEFAULT_SPANS) -> dict[str, Column]:
     """What to save of a row of :func:`track_emas` in order to go on from it, by column name."""
-    memory = {name: F.col(name) for name in memory_names(spans)}
-    for name in ema_names(spans):
-        memory[f"previous_{name}"] = F.when(F.col("complete"), F.col(name)).otherwise(F.col(f"previous_{name}"))
-    return memory
+    anchors = {f"previous_{name}": f"if(complete, {name}, previous_{name})" for name in ema_names(spans)}
+    return {name: F.expr(anchors.get(name, name)) for name in memory_names(spans)}
 
 
 def _scan(bars: DataFrame, series: Series, scan: _Scan) -> DataFrame:

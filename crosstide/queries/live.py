@@ -29,7 +29,7 @@ def stream_candles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly candles from the stream of trades, each emitted once it is final. Late trades are set aside."""
     job = CandleStream(spark, scratch_folder(spark, "live-candles"))
     for delivery in _deliveries(spark, sf_dir, "ticks"):
-        drain(job.start(delivery.stream, feed_closed=delivery.is_last))
+        drain(job.start(delivery.stream, ended_feed=delivery.ended_feed))
     return job.candles()
 
 
@@ -38,7 +38,7 @@ def stream_ticks_to_signals(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "live-alerts")
     candles, alerts = CandleStream(spark, folder), AlertStream(spark, folder)
     for delivery in _deliveries(spark, sf_dir, "ticks"):
-        drain(candles.start(delivery.stream, feed_closed=delivery.is_last))
+        drain(candles.start(delivery.stream, ended_feed=delivery.ended_feed))
         drain(alerts.start(candles.follow_candles()))
     return alerts.alerts().drop("category")
 

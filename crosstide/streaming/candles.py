@@ -17,7 +17,7 @@ CANDLE_SCHEMA = """
     symbol string, ts timestamp, open double, high double, low double, close double, volume double, trades bigint"""
 DEFAULT_GRACE_MS = 10 * MINUTE_MS
 _TRADES_PER_SET = 1024
-_END_OF_TIME = "9999-01-01T00:00:00Z"
+_END_OF_TIME = "9999-12-31T23:59:59.999999Z"
 
 
 def is_late(timeframe: str, grace_ms: int) -> Column:
@@ -27,29 +27,33 @@ def is_late(timeframe: str, grace_ms: int) -> Column:
 
 
 def final_candles(
-    ticks: DataFrame, timeframe: str = "1h", grace_ms: int = DEFAULT_GRACE_MS, feed_closed: bool = False
+    ticks: DataFrame, timeframe: str = "1h", grace_ms: int = DEFAULT_GRACE_MS, ended_feed: DataFrame | None = None
 ) -> DataFrame:
     """The stream of finished candles, from a stream of ticks that arrive in the order of ``received_at``.
 
     A bar is final once a trade was made the grace time after its end. But an exchange's clock can run ahead, and
-    such a trade must not close a bar that can still get ticks in time. So arrival time is a second watermark, and
-    Spark goes by the slower of the two. ``feed_closed`` lifts that one for the last batch of a feed that has ended.
+    such a trade must not close a bar that can still get ticks in time. So while the feed goes on, a bar also waits
+    until arrival time has passed.
+
+    Args:
+        ended_feed: for the last batch of a feed that has ended, all its ticks as a table. Then only trade time counts.
     """
-    on_time = priced_ticks(ticks).where(~is_late(timeframe, grace_ms))
-    trades = on_time.select("ts", "seq", "symbol", "price", "size").withWatermark("ts", f"{grace_ms} milliseconds")
 
-    end_of_time = F.lit(_END_OF_TIME).cast("timestamp")
-    arrival = F.greatest("received_at", end_of_time) if feed_closed else F.col("received_at")
-    clock = ticks.select(arrival.alias("ts")).withWatermark("ts", f"{grace_ms + 1} milliseconds")
-    without_rows = clock.where(F.col("ts") > end_of_time)
+    def on_time(rows: DataFrame) -> DataFrame:
+        return priced_ticks(rows).where(~is_late(timeframe, grace_ms)).select("ts", "seq", "symbol", "price", "size")
+
+    if ended_feed is None:
+        trades = _watermark_by_both_clocks(on_time(ticks), ticks, grace_ms)
+    else:
+        last_trade_ms = on_time(ended_feed).agg(F.max(F.unix_millis("ts"))).first()[0]
+        trades = _watermark_at(last_trade_ms or 0, on_time(ticks), ticks, grace_ms)
 
     # Replayed ticks fall away in sets that are kept while their bar is open. A set covers a short range of seq, which
     # bounds its size however busy a symbol is, and makes for far fewer entries of state than one per trade.
     bar = F.window("ts", f"{bar_length_ms(timeframe)} milliseconds")
     trade = F.struct("seq", "symbol", "price", "size", F.unix_micros("ts").alias("micros"))
     return (
-        trades.unionByName(without_rows, allowMissingColumns=True)
-        .groupBy(floor_to(F.col("seq"), _TRADES_PER_SET).alias("first_seq"), bar)
+        trades.groupBy(floor_to(F.col("seq"), _TRADES_PER_SET).alias("first_seq"), bar)
         .agg(F.collect_set(trade).alias("distinct"))
         .select("window", F.inline("distinct"))
         .groupBy("symbol", "window")
@@ -65,10 +69,12 @@ class CandleStream:
     def __init__(self, spark: SparkSession, path: str, timeframe: str = "1h", grace_ms: int = DEFAULT_GRACE_MS) -> None:
         self._spark, self._path, self._timeframe, self._grace_ms = spark, path, timeframe, grace_ms
 
-    def start(self, ticks: DataFrame, every: str | None = None, feed_closed: bool = False) -> list[StreamingQuery]:
-        """Start both outputs. See :func:`final_candles` for ``feed_closed``."""
+    def start(
+        self, ticks: DataFrame, every: str | None = None, ended_feed: DataFrame | None = None
+    ) -> list[StreamingQuery]:
+        """Start both outputs. See :func:`final_candles` for ``ended_feed``."""
         outputs = {
-            "candles": final_candles(ticks, self._timeframe, self._grace_ms, feed_closed),
+            "candles": final_candles(ticks, self._timeframe, self._grace_ms, ended_feed),
             "late_ticks": ticks.where(is_late(self._timeframe, self._grace_ms)),
         }
         return [
@@ -91,3 +97,22 @@ class CandleStream:
     def late_ticks(self) -> DataFrame:
         """The ticks that came too late for their bar, each once."""
         return read_if_written(self._spark, f"{self._path}/late_ticks", SCHEMAS["ticks"]).dropDuplicates(["seq"])
+
+
+def _watermark_by_both_clocks(trades: DataFrame, ticks: DataFrame, grace_ms: int) -> DataFrame:
+    """Give arrival time a watermark of its own, on a branch that adds no row. Spark goes by the slower of the two."""
+    arrivals = ticks.select(F.col("received_at").alias("ts")).withWatermark("ts", f"{grace_ms + 1} milliseconds")
+    timed = trades.withWatermark("ts", f"{grace_ms} milliseconds")
+    return _only_trades(timed.unionByName(arrivals, allowMissingColumns=True))
+
+
+def _watermark_at(last_trade_ms: int, trades: DataFrame, ticks: DataFrame, grace_ms: int) -> DataFrame:
+    """Move the watermark up to the last trade, which may have come before a restart and been held back then."""
+    marks = ticks.select(F.timestamp_millis(F.lit(last_trade_ms)).alias("ts"))
+    marked = trades.unionByName(marks, allowMissingColumns=True)
+    return _only_trades(marked.withWatermark("ts", f"{grace_ms} milliseconds"))
+
+
+def _only_trades(rows: DataFrame) -> DataFrame:
+    """Drop the rows that only tell the time. The test names ``ts``, or Spark would apply it before the watermark."""
+    return rows.where(F.col("seq").isNotNull() | (F.col("ts") > F.lit(_END_OF_TIME).cast("timestamp")))

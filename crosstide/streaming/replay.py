@@ -24,10 +24,15 @@ _FILES_PER_TASK = 8
 
 
 class Delivery(NamedTuple):
-    """The stream of the landing folder, after one more part of the recording has landed in it."""
+    """One more part of the recording has landed.
+
+    Attributes:
+        stream: the stream of the landing folder.
+        ended_feed: the whole recording if this is its last part, else None.
+    """
 
     stream: DataFrame
-    is_last: bool
+    ended_feed: DataFrame | None
 
 
 def replay(recorded: DataFrame, table: str, folder: str, deliveries: int | None = None) -> Iterator[Delivery]:
@@ -53,4 +58,4 @@ def replay(recorded: DataFrame, table: str, folder: str, deliveries: int | None
     parts = sorted(int(name.partition("=")[2]) for name in files.children(spark, waiting) if "=" in name)
     for part in parts:
         files.move(spark, f"{waiting}/delivery={part}", f"{landing}/delivery-{part}")
-        yield Delivery(watch_folder(spark, landing, table), part == parts[-1])
+        yield Delivery(watch_folder(spark, landing, table), recorded if part == parts[-1] else None)

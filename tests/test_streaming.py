@@ -18,7 +18,7 @@ from crosstide.streaming.replay import replay
 from crosstide.streaming.silences import SilenceStream
 from crosstide.streaming.triggers import drain
 from tests import brute_force
-from tests.builders import HOUR_MS, ZIGZAG, candle, day, midnight, page, quote, random_walk, tick, write_parquet
+from tests.builders import HOUR_MS, ZIGZAG, candle, day, midnight, page, quote, random_walk, table, tick, write_parquet
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.faults import stopped_at
 
@@ -28,9 +28,9 @@ def land(spark, tmp_path):
     """A function that lands rows of a table as one more file, and returns the stream of their folder."""
     numbers = count()
 
-    def add(table, *rows):
-        write_parquet(tmp_path / "landing" / f"{next(numbers)}.parquet", rows, table)
-        return watch_folder(spark, str(tmp_path / "landing"), table)
+    def add(name, *rows):
+        write_parquet(tmp_path / "landing" / f"{next(numbers)}.parquet", rows, name)
+        return watch_folder(spark, str(tmp_path / "landing"), name)
 
     return add
 
@@ -57,11 +57,13 @@ def test_a_candle_waits_out_its_grace_time_even_if_a_clock_runs_ahead(spark, lan
     assert rows_of(job.late_ticks().select("seq")) == [(5,)]
 
 
-def test_a_closed_feed_emits_the_bars_that_trade_time_has_passed(spark, land, folder):
+def test_an_ended_feed_emits_the_bars_that_trade_time_passed_before_a_restart(spark, land, folder):
     job = CandleStream(spark, folder)
-    ticks = land("ticks", tick(1, "00:30:00", 1.0), tick(2, "01:10:00", 2.0, received_at="01:09:59"))
-    drain(job.start(ticks, feed_closed=True))
-    assert rows_of(job.candles().select("close")) == [(1.0,)]
+    far_ahead, last = tick(2, "01:10:00", 2.0, received_at="00:31:00"), tick(3, "00:40:00", 3.0)
+    drain(job.start(land("ticks", tick(1, "00:30:00", 1.0), far_ahead)))
+    assert job.candles().isEmpty()
+    drain(job.start(land("ticks", last), ended_feed=table(spark, [far_ahead, last], "ticks")))
+    assert rows_of(job.candles().select("open", "close", "trades")) == [(1.0, 3.0, 2)]
 
 
 def test_alerts_go_on_after_a_restart_and_ignore_old_candles(spark, tmp_path, folder):
@@ -88,7 +90,7 @@ def test_arrivals_are_logged_once_even_if_copies_straddle_batches(spark, land, f
 
 
 @pytest.mark.parametrize(
-    ("job_type", "table", "result", "statement"),
+    ("job_type", "name", "result", "statement"),
     [
         (SignalStream, "daily_quotes", SignalStream.events, live_sql.STREAM_SIGNALS),
         (EmaStream, "daily_quotes", EmaStream.emas, live_sql.STREAM_EMAS),
@@ -97,10 +99,10 @@ def test_arrivals_are_logged_once_even_if_copies_straddle_batches(spark, land, f
     ids=["signals", "emas", "silences"],
 )
 def test_a_batch_that_was_written_but_not_committed_is_not_repeated(
-    spark, folders, tmp_path, job_type, table, result, statement
+    spark, folders, tmp_path, job_type, name, result, statement
 ):
-    job, recorded = job_type(spark, str(tmp_path / "job")), read_table(spark, folders["awkward"], table)
-    for number, delivery in enumerate(replay(recorded, table, str(tmp_path / "replay"), deliveries=3)):
+    job, recorded = job_type(spark, str(tmp_path / "job")), read_table(spark, folders["awkward"], name)
+    for number, delivery in enumerate(replay(recorded, name, str(tmp_path / "replay"), deliveries=3)):
         if number == 1:
             with stopped_at(RunTable, "write", after=True):
                 drain(job.start(delivery.stream))
