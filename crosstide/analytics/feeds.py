@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstide.functions.categories import is_upward
 from crosstide.functions.spreads import spread
 from crosstide.functions.times import as_date
+from crosstide.functions.windows import by_date
 from crosstide.model import LONG_TERM, LOOKBACK_DAYS, OHLCV
 from crosstide.operators.candles import current_candles, current_quotes, enrich_candles
 from crosstide.operators.ema import ema_names
@@ -35,11 +36,12 @@ def with_candle_context(
     values = [*OHLCV, *ema_names()]
     recent = current_candles(lookback(daily, "ts_ms", as_of, days))
     candles = lookup(recent, chosen.select(*MARKET_KEY).distinct(), MARKET_KEY, "inner")
-    by_date = enrich_candles(candles).groupBy(*MARKET_KEY, "date").agg(*(F.min_by(v, "ts").alias(v) for v in values))
+    earliest = (F.min_by(name, "ts").alias(name) for name in values)
+    context = enrich_candles(candles).groupBy(*MARKET_KEY, "date").agg(*earliest)
     return (
         events.withColumnRenamed("symbol", "ticker")
         .join(chosen, "ticker", "left")
-        .join(by_date, [*MARKET_KEY, "date"], "left")
+        .join(context, [*MARKET_KEY, "date"], "left")
         .select(F.col("ticker").alias("symbol"), "date", "category_num", "market_id", *values)
     )
 
@@ -88,7 +90,7 @@ def trend_alignment(exchange_events: DataFrame, flagged: DataFrame, markets: Dat
     Each daily bar is spread over the days until the next one, which makes the as-of match an equality join and
     keeps a ticker with many markets from meeting in one task.
     """
-    next_bar = F.lead("date").over(Window.partitionBy("symbol").orderBy("date"))
+    next_bar = F.lead("date").over(by_date())
     trends = flagged.select(
         F.col("symbol").alias("ticker"),
         F.col("date").alias("daily_date"),

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crosstide.functions.numbers import any_of
 from crosstide.functions.spreads import crosses_above, crosses_below, previous_ema, previous_spread, spread
 from crosstide.model import DAILY, SpanPair, all_pairs, spans_of
 from crosstide.operators.ema import track_emas
@@ -18,7 +19,10 @@ _PAIR_KEY = ("symbol", "fast_span", "slow_span")
 
 def sweep(bars: DataFrame, pairs: Sequence[SpanPair] = SWEEP_PAIRS) -> DataFrame:
     """How often each pair crosses on each symbol, when it last did, and the mean days between its upward crosses."""
-    spreads = track_emas(bars, DAILY, spans_of(pairs)).where("complete").select("symbol", "date", _per_pair(pairs))
+    # Only a symbol's first bar and those on which some spread changes its sign are worth a row per pair.
+    turning = any_of(~F.signum(spread(pair)).eqNullSafe(F.signum(previous_spread(pair))) for pair in pairs)
+    tracked = track_emas(bars, DAILY, spans_of(pairs))
+    spreads = tracked.where(F.col("complete") & turning).select("symbol", "date", _per_pair(pairs))
     up, down = (test(F.col("previous"), F.col("current")) for test in (crosses_above, crosses_below))
     up_date = F.when(up, F.col("date"))
     return spreads.groupBy(*_PAIR_KEY).agg(

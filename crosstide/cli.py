@@ -145,7 +145,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("job", choices=LIVE_JOBS)
     command(_alerts, "raise crossover alerts on the candles that 'watch candles' emits", "--folder", "--every")
     query = command(_query, "show or store the result of a ready-made query", "--tables", "--as-of --captions")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {each.__doc__.splitlines()[0]}" for name, each in all_queries().items())
 
     for sub in (daily, signals, candles, query):
         target = sub.add_mutually_exclusive_group(required=sub is not query)

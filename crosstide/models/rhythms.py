@@ -1,6 +1,6 @@
 """Clustering symbols by the shape of their interval histograms.
 
-This is k-means, written out because the library's version draws its seeds per partition, so that its clusters
+This is k-means, written out because Spark ML's version draws its seeds per partition, so that its clusters
 change with the layout of the files, and because it may leave a cluster empty.
 """
 

@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen point, as a lost machine would."""
+"""What a lost machine does to a job: it stops at some point, or its intermediate data is gone."""
 
 from contextlib import contextmanager
 from unittest import mock
@@ -20,3 +20,11 @@ def stopped_at(owner, name, when=lambda *arguments: True, after=False):
 
     with mock.patch.object(owner, name, stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+def lose_executor_data(spark):
+    """Drop every shuffle output and every cached block."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)

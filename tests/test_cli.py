@@ -41,6 +41,12 @@ def test_a_query_is_shown_for_the_given_day(run):
     assert status == 0 and "days_since_last_cross" in output and "2025-06-2" not in output
 
 
+def test_the_help_says_what_each_query_is_for(run, capsys):
+    with pytest.raises(SystemExit):
+        run("query --help")
+    assert "whipsaw_rates\n    How often each symbol's signals are reversed" in capsys.readouterr().out
+
+
 def test_a_stored_query_can_carry_the_dashboard_captions(spark, run, tmp_path):
     assert run("query crossover_intervals --tables IN --target OUT --captions")[0] == 0
     captions = ["symbol", "Category_Num", "Current Date", "Category", "Previous Date", "Days Between"]

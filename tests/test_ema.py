@@ -12,6 +12,7 @@ from crosstide.operators.sizing import long_series_test
 from tests import brute_force
 from tests.builders import INF, NAN, bars, day, random_walk, table
 from tests.compare import assert_same_rows, rows_of
+from tests.faults import lose_executor_data
 
 NUMBERED = Series(("key",), ("id",))
 
@@ -93,6 +94,15 @@ def test_only_a_long_series_is_split_and_it_spreads_over_many_tasks(spark, setti
     assert len(result) == 300_000 and result["task"].value_counts().max() < 50_000
 
 
+def test_split_averages_survive_the_loss_of_all_that_executors_hold(spark, settings):
+    rows = skewed(spark, 5000)
+    expected = rows_of(with_emas(rows, NUMBERED))
+    settings({SPLIT_SETTING: "always", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    planned = with_emas(rows, NUMBERED)
+    lose_executor_data(spark)
+    assert_same_rows(planned, expected, 1e-12)
+
+
 def test_series_stay_whole_after_a_skewed_join_on_their_key(spark, settings, skew_joins):
     settings({SPLIT_SETTING: "never"})
     rows = skewed(spark, 20_000)
