@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_POLL_SECONDS = 1
+
 
 def start_query(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start a checkpointed query that runs a batch ``every`` so often, or else stops when it has caught up."""
@@ -15,9 +17,10 @@ def start_query(writer: DataStreamWriter, checkpoint: str, every: str | None = N
 
 def drain(queries: Sequence[StreamingQuery]) -> None:
     """Wait until the queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from crosstide.queries import live_sql
 from crosstide.sinks import files
@@ -16,7 +17,7 @@ from crosstide.streaming.daily import EmaStream, SignalStream
 from crosstide.streaming.pages import PageStream
 from crosstide.streaming.replay import replay
 from crosstide.streaming.silences import SilenceStream
-from crosstide.streaming.triggers import drain
+from crosstide.streaming.triggers import drain, start_query
 from tests import brute_force
 from tests.builders import HOUR_MS, ZIGZAG, candle, day, midnight, page, quote, random_walk, table, tick, write_parquet
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -160,3 +161,12 @@ def test_a_running_job_reports_a_silence_when_it_ends(spark, land, folder):
     finally:
         query.stop()
     assert rows_of(job.silences().select("exchange_id", "silent_seconds")) == [("north", 900)]
+
+
+def test_a_failed_query_is_noticed_while_another_keeps_running(spark, land, folder):
+    ticks = land("ticks", tick(1, "00:00:00", 1.0))
+    outputs = {"sound": ticks, "broken": ticks.selectExpr("raise_error('made to fail') IS NULL AS failed")}
+    queries = [start_query(rows.writeStream.format("noop"), f"{folder}/{n}", "1 second") for n, rows in outputs.items()]
+    with pytest.raises(StreamingQueryException, match="made to fail"):
+        drain(queries)
+    assert not any(query.isActive for query in queries)
