@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
 
@@ -42,6 +43,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table under ``parent``, or else the shared folder, and read that.
+
+    Unlike a checkpoint, the table is compressed, is read column by column, and has a measured size for joins to go
+    by. Nothing needs the shuffles behind it once it is written, so Spark is asked to free them straight away.
+    """
+    spark = rows.sparkSession
+    path = f"{parent or shared_root(spark)}/table-{uuid.uuid4().hex}"
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them. Lost blocks are computed again."""
