@@ -8,9 +8,9 @@ of two ways.
 all others that turn out, when measured, not to dwarf a task's share.
 
 *Split series.* The bars of the remaining, long series are range-partitioned into even slices, however their times
-are spread, and checkpointed. Each slice sums up its last series in a few numbers. Chaining those sums, one per slice,
-tells each slice where its first series stands, and then all slices run at once. The whole history counts, and the
-result differs from the other way only in the last bits.
+are spread, and checkpointed. All slices are tried at once from a guess of where their series stands. Each result is
+the next slice's new guess, and the slices whose guess changed are tried again, until none does. An average forgets
+its start, so that usually takes two trials. The result equals that of the other way bit for bit.
 
 Set ``spark.crosstide.splitSeries`` to ``always`` or ``never`` to treat all series alike and skip the measuring.
 """
@@ -32,14 +32,14 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from crosstide.functions.numbers import finite
 from crosstide.model import DEFAULT_SPANS, Series
-from crosstide.operators.recurrence import Memory, advance, blank_memory, concatenate, resume, summarize
+from crosstide.operators.recurrence import Memory, Trial, advance, blank_memory
 from crosstide.operators.sizing import long_series_test
 from crosstide.scratch import checkpoint
 
 SPLIT_SETTING = "spark.crosstide.splitSeries"
 _SERIES, _SLICE = "_series", "_slice"
 
-_Handover = tuple[tuple, Memory]
+_Handover = tuple[tuple | None, Memory | None]
 
 
 def ema_names(spans: Sequence[int] = DEFAULT_SPANS) -> list[str]:
@@ -53,7 +53,11 @@ def memory_names(spans: Sequence[int] = DEFAULT_SPANS) -> list[str]:
 
 
 def with_emas(
-    bars: DataFrame, series: Series, spans: Sequence[int] = DEFAULT_SPANS, price: str = "close"
+    bars: DataFrame,
+    series: Series,
+    spans: Sequence[int] = DEFAULT_SPANS,
+    price: str = "close",
+    lengths: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``ema_<span>`` for every span, in one pass.
 
@@ -61,9 +65,10 @@ def with_emas(
     and equals that price there; no warm-up bars are trimmed. A null, NaN or infinite price repeats the average and
     lowers its weight against the next price. The price column comes out as a double, null where it is missing.
 
-    Unless the calendar bounds the series, this call runs a small job to measure them, and checkpoints any long ones.
+    Unless the calendar bounds the series, this call runs a small job to measure them, and checkpoints the bars if any
+    is long. Where the bars are costly, pass ``lengths``: the keys of each series with a rough ``count`` of its bars.
     """
-    return _scan(bars, series, _Scan(series.keys, tuple(spans), price))
+    return _scan(bars, series, _Scan(series.keys, tuple(spans), price), lengths)
 
 
 def track_emas(
@@ -95,16 +100,17 @@ def memory_after(spans: Sequence[int] = DEFAULT_SPANS) -> dict[str, Column]:
     return {name: F.expr(anchors.get(name, name)) for name in memory_names(spans)}
 
 
-def _scan(bars: DataFrame, series: Series, scan: _Scan) -> DataFrame:
+def _scan(bars: DataFrame, series: Series, scan: _Scan, lengths: DataFrame | None = None) -> DataFrame:
     choice = bars.sparkSession.conf.get(SPLIT_SETTING, "auto")
     if choice not in ("auto", "always", "never"):
         raise ValueError(f"{SPLIT_SETTING} must be auto, always or never, got {choice!r}")
     bars = bars.withColumn(scan.price, finite(scan.price))
     if choice == "always":
         return _scan_split(bars, series, scan)
-    is_long = long_series_test(bars, series) if choice == "auto" else None
+    is_long = long_series_test(bars, series, lengths) if choice == "auto" else None
     if is_long is None:
         return _scan_whole(bars, series, scan)
+    bars = checkpoint(bars)
     return _scan_whole(bars.where(~is_long), series, scan).unionByName(_scan_split(bars.where(is_long), series, scan))
 
 
@@ -129,14 +135,24 @@ def _run(ordered: DataFrame, scan: _Scan, handovers: Mapping[int, _Handover]) ->
 
 
 def _handovers(slices: DataFrame, scan: _Scan) -> dict[int, _Handover]:
-    """For each slice, the series that ends the slice before it and where that series stands. Reads a row per slice."""
-    tails = slices.select(_SLICE, *scan.inputs).mapInArrow(scan.tail, "slice int, tail binary").collect()
-    handovers, key, memory = {}, None, None
-    for slice_id, tail in sorted(tails):
-        handovers[slice_id] = (key, memory)
-        tail_key, saved, stretch = pickle.loads(tail)
-        key, memory = tail_key, resume(memory if tail_key == key else saved, stretch, scan.spans)
-    return handovers
+    """For each slice, the series that ends the slice before it and where that series stands. Reads a row per slice.
+
+    The first slice in doubt is always tried from the truth, so every pass settles at least one more.
+    """
+    handovers, tails, narrow = {}, {}, slices.select(_SLICE, *scan.inputs)
+    untried = narrow
+    while True:
+        tried = untried.mapInArrow(partial(scan.tail, handovers=handovers), "slice int, tail binary").collect()
+        tails.update((slice_id, pickle.loads(tail)) for slice_id, tail in tried)
+        handovers, again, key, memory = {}, [], None, None
+        for slice_id, (last_key, trial) in sorted(tails.items()):
+            handovers[slice_id] = (key, memory)
+            if last_key == key and not trial.holds_for(memory):
+                again.append(slice_id)
+            key, memory = last_key, trial.predict(memory) if last_key == key else trial.reached
+        if not again:
+            return handovers
+        untried = narrow.where(F.col(_SLICE).isin(again))
 
 
 @dataclass(frozen=True)
@@ -164,7 +180,27 @@ class _Scan:
     def run(
         self, batches: Iterator[pa.RecordBatch], kept: list[str], handovers: Mapping[int, _Handover]
     ) -> Iterator[pa.RecordBatch]:
-        """Append the added columns to each batch, carrying its last series over into the next."""
+        """Append the added columns to each batch."""
+        for batch, steps, _ in self._walk(batches, handovers):
+            values = [*steps.emas.T, *steps.previous.T, steps.missing_run] if self.tracked else steps.emas.T
+            added = [pa.array(value, from_pandas=True) for value in values]
+            yield pa.record_batch([*batch.select(kept).columns, *added], names=[*kept, *self.added])
+
+    def tail(self, batches: Iterator[pa.RecordBatch], handovers: Mapping[int, _Handover]) -> Iterator[pa.RecordBatch]:
+        """One row about a slice: the key of its last series, and the trial of the slice from its handover."""
+        bars = 0
+        for batch, _, reached in self._walk(batches, handovers):
+            bars += len(batch)
+        if bars:
+            slice_id, last_key = batch[_SLICE][:1], self._key(batch, -1)
+            key, given = handovers.get(slice_id[0].as_py(), (None, None))
+            trial = Trial(bars, given if key == last_key else blank_memory(1, self.spans), reached)
+            yield pa.record_batch({"slice": slice_id, "tail": [cloudpickle.dumps((last_key, trial))]})
+
+    def _walk(
+        self, batches: Iterator[pa.RecordBatch], handovers: Mapping[int, _Handover]
+    ) -> Iterator[tuple[pa.RecordBatch, Memory, Memory]]:
+        """Each batch, the values on its bars, and where its last series then stands, which the next goes on from."""
         key = carried = None
         for batch in filter(len, batches):
             if key is None and handovers:
@@ -176,23 +212,7 @@ class _Scan:
                     part[0] = value[0]
             steps, carried = advance(*self._bars(batch), starts, memory, self.spans)
             key = self._key(batch, -1)
-            values = [*steps.emas.T, *steps.previous.T, steps.missing_run] if self.tracked else steps.emas.T
-            added = [pa.array(value, from_pandas=True) for value in values]
-            yield pa.record_batch([*batch.select(kept).columns, *added], names=[*kept, *self.added])
-
-    def tail(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row about the last series of a slice: its key, its saved state and the stretch of its bars."""
-        slice_id = key = saved = stretch = None
-        for batch in filter(len, batches):
-            starts = self._starts(batch)[-1:]
-            part = summarize(*self._bars(batch.slice(starts[0])), self.spans)
-            if self._key(batch, -1) == key:
-                stretch = concatenate(stretch, part, self.spans)
-            else:
-                slice_id, key = batch[_SLICE][:1], self._key(batch, -1)
-                saved, stretch = self._saved(batch, starts), part
-        if stretch is not None:
-            yield pa.record_batch({"slice": slice_id, "tail": [cloudpickle.dumps((key, saved, stretch))]})
+            yield batch, steps, carried
 
     def _key(self, batch: pa.RecordBatch, row: int) -> tuple:
         return tuple(batch[name][row].as_py() for name in self.keys)

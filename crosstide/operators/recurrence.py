@@ -3,6 +3,10 @@
 With ``a = 2 / (span + 1)``, an average starts at the first price. A price ``x`` that follows ``g`` missing ones
 turns it from ``y`` into ``(v * y + a * x) / (v + a)``, where ``v = (1 - a) ** (g + 1)``. A missing price leaves it
 as it is. Here NaN stands for missing.
+
+Every step is taken by pandas, also the first after a cut. Under a price that stays flat an average comes to rest a
+few bits away from it, on the side that it came from, and those bits decide the next crossover. So a series must give
+the same bits however it is cut.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ import numpy as np
 import pandas as pd
 
 ONE_SERIES = np.zeros(1, dtype=np.int64)
+# After so many spans without a price, the old average's weight has underflowed and changes no more.
+_SPANS_TO_FORGET = 400
 
 
 class Memory(NamedTuple):
@@ -59,12 +65,17 @@ def advance(
     waited = memory.missing_run[series] + row - start
     missing_run = np.where(begun, row - last_priced, waited + 1)
 
-    # pandas begins each series at its first value, so that value is replaced by the step from the series' memory.
-    first = begun & (_shifted(last_priced) < start)
-    values = np.repeat(prices[:, None], len(spans), axis=1)
-    values[first] = _step(memory.emas[series[first]], waited[first], prices[first], spans)
-    by_series = pd.DataFrame(values).groupby(series, sort=False) if len(starts) > 1 else pd.DataFrame(values)
-    emas = np.column_stack([by_series[i].ewm(span=span, adjust=False).mean() for i, span in enumerate(spans)])
+    # pandas begins a series at its first value. So its remembered averages, and the missing prices since, go in front.
+    resumed = np.flatnonzero(begun & (_shifted(last_priced) < start) & ~np.isnan(memory.emas[series, 0]))
+    inserted = np.zeros_like(row)
+    inserted[resumed] = 1 + np.minimum(waited[resumed], _SPANS_TO_FORGET * (max(spans) + 1))
+    place = row + np.cumsum(inserted)
+    values = np.full((len(spans), place[-1] + 1), np.nan)
+    values[:, place] = prices
+    values[:, (place - inserted)[resumed]] = memory.emas[series[resumed]].T
+    frame = pd.DataFrame(values.T)
+    by_series = frame.groupby(np.repeat(series, inserted + 1), sort=False) if len(starts) > 1 else frame
+    emas = np.column_stack([by_series[i].ewm(span=span, adjust=False).mean() for i, span in enumerate(spans)])[place]
     emas[~begun] = memory.emas[series[~begun]]
 
     anchor = _shifted(_last_true(complete))
@@ -75,82 +86,29 @@ def advance(
     return Memory(emas, previous, missing_run), final
 
 
-class Stretch(NamedTuple):
-    """The effect of consecutive bars of one series, worked out without knowing what came before them.
+class Trial(NamedTuple):
+    """Where a run over so many consecutive ``bars`` of one series was ``given`` to start, and where it ``reached``."""
 
-    After the first price every step is linear in the average. The true average is therefore the one that starts
-    afresh at that price, plus a known share of what the earlier history would have changed there. This is what lets
-    the parts of a long series be summarized in parallel and chained afterwards, as in a prefix sum.
+    bars: int
+    given: Memory
+    reached: Memory
 
-    Attributes:
-        lead: the missing prices before the first price; all the bars if there is none.
-        first_price: that price, or NaN.
-        alone: where a series made of these bars only would stand.
-        share: how much of a change to the first average is left in the last one, per span.
-        previous_share: the same for the averages on the last complete bar.
-    """
+    def holds_for(self, memory: Memory) -> bool:
+        """Whether the run started from exactly this memory."""
+        return all(np.array_equal(a, b, equal_nan=True) for a, b in zip(self.given, memory))
+
+    def predict(self, memory: Memory) -> Memory:
+        """Where a run from another memory would probably end; for certain if the trial :meth:`holds_for` it.
+
+        An average that moves forgets its start within a few thousand bars. One that stood still would do so again.
+        """
+
+        def guess(given: np.ndarray, reached: np.ndarray, instead: np.ndarray) -> np.ndarray:
+            return np.where((given == reached) | np.isnan(reached), instead, reached)
 
-    lead: int
-    first_price: float
-    alone: Memory
-    share: np.ndarray
-    previous_share: np.ndarray
-
-
-def summarize(prices: np.ndarray, complete: np.ndarray, spans: Sequence[int]) -> Stretch:
-    """The stretch of the given bars of one series."""
-    _, alone = advance(prices, complete, ONE_SERIES, blank_memory(1, spans), spans)
-    priced = np.flatnonzero(~np.isnan(prices))
-    if not len(priced):
-        return Stretch(len(prices), np.nan, alone, np.ones(len(spans)), np.ones(len(spans)))
-    kept = _kept(np.diff(priced) - 1, spans)
-    through_complete = priced[1:] <= _last_true(complete)[-1]
-    return Stretch(int(priced[0]), prices[priced[0]], alone, kept.prod(axis=0), kept[through_complete].prod(axis=0))
-
-
-def resume(memory: Memory, stretch: Stretch, spans: Sequence[int]) -> Memory:
-    """Where one series stands after the stretch, given where it stood before."""
-    waited = memory.missing_run + stretch.lead
-    if np.isnan(stretch.first_price):
-        return memory._replace(missing_run=waited)
-    change = _step(memory.emas, waited, np.array([stretch.first_price]), spans) - stretch.first_price
-    previous = stretch.alone.previous + stretch.previous_share * change
-    return Memory(
-        stretch.alone.emas + stretch.share * change,
-        np.where(np.isnan(previous), memory.previous, previous),
-        stretch.alone.missing_run,
-    )
-
-
-def concatenate(earlier: Stretch, later: Stretch, spans: Sequence[int]) -> Stretch:
-    """The stretch of two adjoining stretches."""
-    alone = resume(earlier.alone, later, spans)
-    if np.isnan(earlier.first_price):
-        return later._replace(lead=earlier.lead + later.lead, alone=alone)
-    if np.isnan(later.first_price):
-        return earlier._replace(alone=alone)
-    entering = earlier.share * _kept(earlier.alone.missing_run + later.lead, spans)[0]
-    no_complete_bar = np.isnan(later.alone.previous[0])
-    previous_share = np.where(no_complete_bar, earlier.previous_share, entering * later.previous_share)
-    return earlier._replace(alone=alone, share=entering * later.share, previous_share=previous_share)
-
-
-def _weights(missing: np.ndarray, spans: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The weights of the old average and of a new price that follows ``missing`` missing ones."""
-    new = 2.0 / (np.asarray(spans) + 1.0)
-    return (1.0 - new) ** (missing[:, None] + 1), new
-
-
-def _kept(missing: np.ndarray, spans: Sequence[int]) -> np.ndarray:
-    old, new = _weights(missing, spans)
-    return old / (old + new)
-
-
-def _step(emas: np.ndarray, missing: np.ndarray, prices: np.ndarray, spans: Sequence[int]) -> np.ndarray:
-    """One step per row. A price equal to the average leaves it exactly there, or noise could fake a crossover."""
-    old, new = _weights(missing, spans)
-    price = prices[:, None]
-    return np.where(np.isnan(emas) | (emas == price), price, (old * emas + new * price) / (old + new))
+        emas, previous = map(guess, self.given[:2], self.reached[:2], memory[:2])
+        unpriced = self.reached.missing_run >= self.bars
+        return Memory(emas, previous, np.where(unpriced, memory.missing_run + self.bars, self.reached.missing_run))
 
 
 def _last_true(mask: np.ndarray) -> np.ndarray:

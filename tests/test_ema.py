@@ -3,10 +3,12 @@
 from decimal import Decimal
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from crosstide.model import DAILY, Series
+from crosstide.operators.crossovers import crossovers
 from crosstide.operators.ema import SPLIT_SETTING, memory_after, track_emas, with_emas
 from crosstide.operators.sizing import long_series_test
 from tests import brute_force
@@ -78,7 +80,7 @@ def test_going_on_from_saved_state_equals_one_pass(spark, either_way):
     whole = track_emas(all_bars, DAILY)
     state = whole.where(F.col("date") == day(49)).withColumns(memory_after()).drop("close", "complete")
     later = track_emas(all_bars.where(F.col("date") > day(49)), DAILY, state=state)
-    assert_same_rows(later.where(F.col("complete").isNotNull()), whole.where(F.col("date") > day(49)), 1e-13)
+    assert_same_rows(later.where(F.col("complete").isNotNull()), whole.where(F.col("date") > day(49)), 0)
 
 
 def test_only_a_long_series_is_split_and_it_spreads_over_many_tasks(spark, settings):
@@ -94,13 +96,32 @@ def test_only_a_long_series_is_split_and_it_spreads_over_many_tasks(spark, setti
     assert len(result) == 300_000 and result["task"].value_counts().max() < 50_000
 
 
+@pytest.mark.parametrize("flat_bars", [1500, 12_000])
+def test_events_after_flat_runs_do_not_depend_on_how_a_series_is_cut(spark, settings, flat_bars):
+    prices = [100.0]
+    while len(prices) < 150_000:
+        prices += random_walk(3000, len(prices), prices[-1], step=0.002)
+        prices += prices[-1:] * flat_bars
+    frame = pd.DataFrame({"key": 0, "id": range(len(prices)), "close": prices, "complete": True})
+    emas = {span: frame["close"].ewm(span=span, adjust=False).mean() for span in (20, 50, 200)}
+    short, long, expected = emas[20] - emas[50], emas[50] - emas[200], []
+    for code, spread in enumerate([short, -short, long, -long], start=1):
+        expected += [(bar, code) for bar in frame["id"][(spread.shift() < 0) & (spread > 0)]]
+
+    rows = spark.createDataFrame(pa.table(frame))
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for choice, tasks in [("never", 8), ("auto", 8), ("auto", 16), ("always", 8), ("always", 16), ("always", 40)]:
+        settings({SPLIT_SETTING: choice, "spark.sql.shuffle.partitions": tasks})
+        assert_same_rows(crossovers(rows, NUMBERED).select("id", "category_num"), expected)
+
+
 def test_split_averages_survive_the_loss_of_all_that_executors_hold(spark, settings):
     rows = skewed(spark, 5000)
     expected = rows_of(with_emas(rows, NUMBERED))
     settings({SPLIT_SETTING: "always", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     planned = with_emas(rows, NUMBERED)
     lose_executor_data(spark)
-    assert_same_rows(planned, expected, 1e-12)
+    assert_same_rows(planned, expected, 0)
 
 
 def test_series_stay_whole_after_a_skewed_join_on_their_key(spark, settings, skew_joins):

@@ -1,13 +1,11 @@
 """The arithmetic of the averages: cutting a series anywhere must not change them."""
 
-from functools import reduce
-
 import numpy as np
 import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crosstide.operators.recurrence import ONE_SERIES, advance, blank_memory, concatenate, resume, summarize
+from crosstide.operators.recurrence import ONE_SERIES, Trial, advance, blank_memory
 from tests import brute_force
 from tests.builders import random_walk
 
@@ -31,6 +29,19 @@ def assert_close(actual, expected):
         np.testing.assert_allclose(got, wanted, rtol=1e-11, atol=1e-10)
 
 
+def assert_identical(actual, expected):
+    for got, wanted in zip(actual, expected, strict=True):
+        np.testing.assert_array_equal(got, wanted)
+
+
+def in_parts(parts):
+    memory, trail = blank_memory(1, SPANS), []
+    for part in parts:
+        steps, memory = advance(*arrays(part), ONE_SERIES, memory, SPANS)
+        trail.append(steps)
+    return [np.concatenate(values) for values in zip(*trail)], memory
+
+
 @examples
 @given(pieces)
 def test_series_laid_end_to_end_each_follow_the_rule(series):
@@ -43,27 +54,29 @@ def test_series_laid_end_to_end_each_follow_the_rule(series):
 
 @examples
 @given(pieces)
-def test_going_on_from_memory_equals_one_pass(parts):
-    memory, trail = blank_memory(1, SPANS), []
-    for part in parts:
-        steps, memory = advance(*arrays(part), ONE_SERIES, memory, SPANS)
-        trail.append(steps)
-    whole_steps, whole_memory = from_scratch(*parts)
-    assert_close([np.concatenate(values) for values in zip(*trail)], whole_steps)
-    assert_close(memory, whole_memory)
+def test_going_on_from_memory_equals_one_pass_bit_for_bit(parts):
+    for cut, whole in zip(in_parts(parts), from_scratch(*parts)):
+        assert_identical(cut, whole)
 
 
-@examples
-@given(st.lists(bar, min_size=1, max_size=6), pieces)
-def test_chained_stretches_equal_one_pass(history, parts):
-    stretch = reduce(lambda a, b: concatenate(a, b, SPANS), (summarize(*arrays(part), SPANS) for part in parts))
-    assert_close(resume(from_scratch(history)[1], stretch, SPANS), from_scratch(history, *parts)[1])
+def test_a_flat_run_taken_bar_by_bar_ends_on_the_same_bits():
+    moving = random_walk(200, seed=3)
+    series = [(price, True) for price in moving + moving[-1:] * 1500 + random_walk(20, 4, moving[-1])]
+    assert_identical(in_parts([each] for each in series)[0], from_scratch(series)[0])
+
 
+def test_a_cut_in_a_gap_that_outlasts_every_weight_changes_no_bit():
+    parts = [(1e300, True)], [(np.nan, False)] * 90_000, [(1e-300, True)]
+    assert_identical(in_parts(parts)[0], from_scratch(*parts)[0])
 
-def test_a_constant_price_stays_exact_across_stretches():
-    flat = [(0.1, True), (np.nan, False)] * 50
-    memory = resume(from_scratch(flat)[1], summarize(*arrays(flat), SPANS), SPANS)
-    assert (memory.emas == 0.1).all() and (memory.previous == 0.1).all()
+
+@examples
+@given(st.lists(bar, min_size=1, max_size=6), st.lists(bar, min_size=1, max_size=6))
+def test_a_trial_predicts_its_own_end_exactly(history, later):
+    start, end = from_scratch(history)[1], from_scratch(history, later)[1]
+    trial = Trial(len(later), start, end)
+    assert trial.holds_for(start)
+    assert_identical(trial.predict(start), end)
 
 
 def test_batches_equal_an_unadjusted_pandas_average_bit_for_bit():
