@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstide.functions.numbers import floor_div
 from crosstide.functions.times import HOUR_MS, as_date
 from crosstide.model import DEFAULT_SPANS, HOURLY, TRADES
 from crosstide.operators.crossovers import flagged_bars, to_events
+from crosstide.operators.ema import ema_names, with_emas
 from crosstide.operators.resampling import to_candles
-from crosstide.operators.sizing import long_series_test
-from crosstide.session import task_count
+from crosstide.operators.versions import latest_versions
 
 
 def activity_near_signals(trades: DataFrame, hours: int = 6) -> DataFrame:
@@ -40,33 +39,11 @@ def activity_near_signals(trades: DataFrame, hours: int = 6) -> DataFrame:
     return to_events(flagged.withColumns(activity), HOURLY, keep=list(activity)).drop("category", "price")
 
 
-def latest_emas(trades: DataFrame, spans: Sequence[int] = DEFAULT_SPANS, tolerance: float = 1e-5) -> DataFrame:
-    """Each symbol's last trade and its trade-by-trade averages, off by at most ``tolerance`` times its price range.
-
-    An average is a weighted sum of the prices, and all prices more than k trades back weigh ``(1 - a) ** k``
-    together. So k is chosen to make that the tolerance, and the price k trades back stands in for them. A symbol
-    with no more trades than that gets its exact averages.
-    """
-    slowest_decay = 1 - 2 / (max(spans) + 1)
-    reach = math.ceil(math.log(tolerance) / math.log(slowest_decay)) if slowest_decay else 0
-
-    trades = trades.select(*TRADES.row_key, "price")
-    is_busy = long_series_test(trades, TRADES)
-    if is_busy is not None:
-        # A busy symbol is first thinned in many tasks, each of which keeps the newest trades of its share.
-        shares = trades.where(is_busy).withColumn("_share", F.pmod(F.xxhash64("seq"), task_count(trades.sparkSession)))
-        trades = trades.where(~is_busy).unionByName(_newest(shares, ["symbol", "_share"], reach).select(trades.columns))
-    recent = _newest(trades, ["symbol"], reach)
-    age, oldest = F.col("_age"), F.max_by("price", "_age")
-
-    def average(span: int) -> Column:
-        step = 2 / (span + 1)
-        summed = F.sum(step * F.pow(1 - step, age) * F.col("price"))
-        estimate = summed + F.pow(1 - step, F.count("*")) * oldest
-        return F.least(F.greatest(estimate, F.min("price")), F.max("price")).alias(f"ema_{span}")
-
-    last = [F.max("ts").alias("last_ts"), F.min_by("price", age).alias("last_price")]
-    return recent.groupBy("symbol").agg(*last, *map(average, spans))
+def latest_emas(trades: DataFrame, spans: Sequence[int] = DEFAULT_SPANS) -> DataFrame:
+    """Each symbol's last trade and its trade-by-trade averages there, over its whole history."""
+    averaged = with_emas(trades.select(*TRADES.row_key, "price"), TRADES, spans, price="price")
+    last = latest_versions(averaged, TRADES.keys, TRADES.order)
+    return last.select("symbol", F.col("ts").alias("last_ts"), F.col("price").alias("last_price"), *ema_names(spans))
 
 
 def arrival_delays(ticks: DataFrame, per_milles: Sequence[int] = (500, 900, 990, 999)) -> DataFrame:
@@ -77,9 +54,3 @@ def arrival_delays(ticks: DataFrame, per_milles: Sequence[int] = (500, 900, 990,
     sketched = trades.groupBy("exchange_id", "date").agg(F.count("*").alias("trades"), quantiles.alias("_delays"))
     by_rank = F.explode(F.map_from_arrays(F.lit(list(per_milles)), "_delays")).alias("per_mille", "delay_ms")
     return sketched.select("*", by_rank).select("exchange_id", "date", "per_mille", "trades", "delay_ms")
-
-
-def _newest(trades: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
-    """The trades at most ``reach`` places before the last one of their group, with that distance as ``_age``."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("ts"), F.desc("seq")))
-    return trades.withColumn("_age", position - 1).where(F.col("_age") <= reach)

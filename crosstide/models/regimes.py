@@ -86,22 +86,25 @@ def regime_features(flagged: DataFrame) -> DataFrame:
     )
 
 
-def fit_regimes(features: DataFrame, max_passes: int = 25, tolerance: float = 1e-3) -> RegimeModel:
+def fit_regimes(features: DataFrame, max_passes: int = 500, tolerance: float = 1e-3) -> RegimeModel:
     """Learn the model from all days, until a pass raises the log-likelihood per day by less than ``tolerance``.
 
     Each year of a symbol is one training sequence, which keeps the sequences short and of like length.
+
+    Raises:
+        ArithmeticError: if the model is still improving after ``max_passes``.
     """
     model, likelihood = _FIRST_GUESS, -np.inf
     with cached(_sequences(features, F.year("date")).select("values")) as sequences:
         for _ in range(max_passes):
             per_task = sequences.mapInArrow(partial(_expected_sums, model), "sums array<double>").collect()
             if not per_task:
-                break
+                return model
             model, gained = _maximize(np.sum([row.sums for row in per_task], axis=0))
             if gained - likelihood < tolerance:
-                break
+                return model
             likelihood = gained
-    return model
+    raise ArithmeticError(f"the regime model did not converge in {max_passes} passes")
 
 
 def label_days(features: DataFrame, model: RegimeModel) -> DataFrame:

@@ -34,7 +34,7 @@ def trading_around_signals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_latest_emas(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each symbol's latest trade-by-trade averages, within a hundred-thousandth of its price range."""
+    """Each symbol's latest trade-by-trade averages. Every trade is folded in, so the estimate has no error."""
     return latest_emas(_trades(spark, sf_dir))
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from crosstide.analytics.cycles import interval_quantiles
 from crosstide.analytics.market import signalling_symbols
 from crosstide.analytics.trading import latest_emas
+from crosstide.model import TRADES
+from crosstide.operators.ema import with_emas
 from crosstide.queries import signals_sql, studies, trades, trades_sql
 from tests import brute_force
 from tests.builders import at, table
@@ -71,24 +73,24 @@ def test_latest_averages_are_within_their_bound(spark, folders, tables):
         assert estimates == pytest.approx(averages, rel=1e-9, abs=1e-5 * (max(prices) - min(prices)))
 
 
-def test_latest_averages_hold_when_all_that_is_left_out_is_extreme(spark):
-    histories = {str(calm): [1e6] * 500 + [1.0] * calm for calm in (1000, 1151, 1152, 1153, 1154)}
-    rows = [(name, at("2020-01-01"), seq, price) for name in histories for seq, price in enumerate(histories[name])]
+def test_latest_averages_feel_a_trade_long_ago(spark):
+    prices = [1e12] + [1.0] * 3000
+    rows = [("A", at("2020-01-01"), seq, price) for seq, price in enumerate(prices)]
     result = latest_emas(table(spark, rows, "symbol string, ts timestamp, seq long, price double"))
-    for symbol, estimate in rows_of(result.select("symbol", "ema_200")):
-        assert abs(estimate - brute_force.emas(histories[symbol], 200)[-1]) <= 1e-5 * (1e6 - 1)
+    assert result.first().ema_200 == pytest.approx(brute_force.emas(prices, 200)[-1], rel=1e-12)
 
 
-def test_latest_averages_hold_for_a_symbol_that_is_thinned_in_many_tasks(spark):
+def test_latest_averages_of_a_hot_symbol_are_those_of_its_last_trade(spark):
     busy = spark.range(200_001).selectExpr(
         "if(id < 200000, 'busy', 'quiet') AS symbol",
         "timestamp_seconds(0) AS ts",
         "id AS seq",
         "double(id % 997) AS price",
     )
+    last_trades = with_emas(busy, TRADES, price="price").where("seq >= 199999").drop("seq")
+    assert rows_of(latest_emas(busy)) == rows_of(last_trades)
     exact = brute_force.emas([float(seq % 997) for seq in range(200_000)], 200)[-1]
-    estimates = dict(rows_of(latest_emas(busy).select("symbol", "ema_200")))
-    assert estimates == pytest.approx({"busy": exact, "quiet": 200_000 % 997}, abs=1e-5 * 996)
+    assert [row[-1] for row in rows_of(last_trades)] == pytest.approx([exact, 200_000 % 997], rel=1e-12)
 
 
 @both_folders

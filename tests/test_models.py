@@ -17,7 +17,7 @@ from crosstide.operators.crossovers import flagged_bars
 from crosstide.queries import learning, signals_sql
 from crosstide.queries.common import AS_OF, feed_flags
 from crosstide.scratch import checkpoint
-from tests.builders import ZIGZAG, bars, day, table
+from tests.builders import ZIGZAG, bars, day, random_walk, table
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
@@ -119,6 +119,12 @@ def test_regimes_are_recognized_on_symbols_that_were_not_trained_on(spark):
     assert np.mean([regime == truth[symbol, date] for symbol, date, regime, _ in labels]) > 0.8
 
 
+def test_a_regime_model_that_has_not_converged_is_refused(spark):
+    features = checkpoint(regime_features(flagged_bars(bars(spark, A=random_walk(300, 1)), DAILY)))
+    with pytest.raises(ArithmeticError, match="2 passes"):
+        fit_regimes(features, max_passes=2)
+
+
 def test_the_regimes_of_typical_data_live_up_to_their_names(spark, folders):
     features = checkpoint(regime_features(feed_flags(spark, folders["typical"], AS_OF)))
     labelled = label_days(features, fit_regimes(features)).join(features, ["symbol", "date"])
