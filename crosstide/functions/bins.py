@@ -3,37 +3,35 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crosstide.functions.numbers import floor_div
-
 
 @dataclass(frozen=True)
 class Bins:
-    """Left-closed bins of ``width`` days from zero, and one open bin from ``open_from`` on."""
+    """Left-closed bins that begin at the given day counts. The last one is open."""
 
-    width: int = 50
-    open_from: int = 1000
+    starts: tuple[int, ...]
 
     def __post_init__(self) -> None:
-        if self.width < 1 or self.open_from < self.width or self.open_from % self.width:
-            raise ValueError("open_from must be a positive multiple of width")
+        if self.starts[:1] != (0,) or any(start >= end for start, end in pairwise(self.starts)):
+            raise ValueError(f"bins must start at 0 and ascend, got {self.starts}")
 
     @property
     def count(self) -> int:
-        return self.open_from // self.width + 1
+        return len(self.starts)
 
     def index(self, days: Column) -> Column:
         """The bin of a day count, numbered from 0. A null or negative count has none."""
-        return F.when(days >= 0, F.least(floor_div(days, self.width), F.lit(self.count - 1))).cast("int")
+        passed = sum(((days >= start).cast("int") for start in self.starts[1:]), F.lit(0))
+        return F.when(days >= 0, passed)
 
     def label(self, index: Column) -> Column:
         """The name of a bin, such as ``50-99`` or ``1000+``."""
-        first = index * self.width
-        closed = F.concat(first.cast("string"), F.lit("-"), (first + (self.width - 1)).cast("string"))
-        return F.when(index == self.count - 1, f"{self.open_from}+").otherwise(closed)
+        closed = [f"{start}-{end - 1}" for start, end in pairwise(self.starts)]
+        return F.get(F.lit([*closed, f"{self.starts[-1]}+"]), index)
 
 
-DEFAULT_BINS = Bins()
+DEFAULT_BINS = Bins(tuple(range(0, 1001, 50)))

@@ -77,16 +77,21 @@ class Category:
     upward: bool
 
 
-SHORT_TERM = SpanPair(20, 50)
-LONG_TERM = SpanPair(50, 200)
-DEFAULT_SPANS = (20, 50, 200)
+def categories_of(spans: Iterable[int]) -> tuple[Category, ...]:
+    """The four crossovers of three ascending spans, with the codes and labels that they have in published tables."""
+    fast, middle, slow = spans
+    short, long = SpanPair(fast, middle), SpanPair(middle, slow)
+    kinds = [("bullish", short, True), ("bearish", short, False), ("golden", long, True), ("death", long, False)]
+    return tuple(
+        Category(code, name, f"{name.upper()} CROSS ({pair.label})", pair, upward)
+        for code, (name, pair, upward) in enumerate(kinds, start=1)
+    )
+
 
-# The codes and labels of the four crossovers, as they appear in the published tables.
-BULLISH = Category(1, "bullish", "BULLISH CROSS (20/50)", SHORT_TERM, upward=True)
-BEARISH = Category(2, "bearish", "BEARISH CROSS (20/50)", SHORT_TERM, upward=False)
-GOLDEN = Category(3, "golden", "GOLDEN CROSS (50/200)", LONG_TERM, upward=True)
-DEATH = Category(4, "death", "DEATH CROSS (50/200)", LONG_TERM, upward=False)
-CATEGORIES = (BULLISH, BEARISH, GOLDEN, DEATH)
+DEFAULT_SPANS = (20, 50, 200)
+CATEGORIES = categories_of(DEFAULT_SPANS)
+BULLISH, BEARISH, GOLDEN, DEATH = CATEGORIES
+SHORT_TERM, LONG_TERM = BULLISH.pair, GOLDEN.pair
 OPPOSITES = ((BULLISH, BEARISH), (GOLDEN, DEATH))
 
 

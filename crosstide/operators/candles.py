@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crosstide.functions.numbers import all_finite, finite
 from crosstide.functions.times import as_date, as_timestamp, from_epoch_ms
-from crosstide.model import DAILY, EXCHANGE, OHLCV, QUOTE_NUMBERS
+from crosstide.model import DAILY, DEFAULT_SPANS, EXCHANGE, OHLCV, QUOTE_NUMBERS
 from crosstide.operators.ema import ema_names, with_emas
 from crosstide.operators.joins import lookup
 from crosstide.operators.markets import MARKET_KEY, listed_markets
@@ -77,10 +77,12 @@ def exchange_bars(loaded: DataFrame) -> DataFrame:
     return latest_versions(exchange_prices(loaded), EXCHANGE.row_key).drop("fetched_at")
 
 
-def enrich_candles(candles: DataFrame) -> DataFrame:
-    """The complete ones among unique exchange candles, with their date and three averages. All closes feed those."""
-    averaged = with_emas(candles.select(*EXCHANGE.row_key, *OHLCV), EXCHANGE)
-    return drop_incomplete(averaged).select(*EXCHANGE.row_key, as_date("ts").alias("date"), *OHLCV, *ema_names())
+def enrich_candles(
+    candles: DataFrame, spans: Sequence[int] = DEFAULT_SPANS, lengths: DataFrame | None = None
+) -> DataFrame:
+    """The complete ones among unique exchange candles, with their date and averages. All closes feed those."""
+    averaged = with_emas(candles.select(*EXCHANGE.row_key, *OHLCV), EXCHANGE, spans, lengths=lengths)
+    return drop_incomplete(averaged).select(*EXCHANGE.row_key, as_date("ts").alias("date"), *OHLCV, *ema_names(spans))
 
 
 def adjust_prices(quotes: DataFrame) -> DataFrame:
@@ -111,7 +113,7 @@ def compact_candles(loaded: DataFrame) -> DataFrame:
 def candle_period(ts: Column | str) -> Column:
     """The folder of a stored candle: the first day of its month, or for the far fewer daily ones their year's last.
 
-    The two kinds never share a folder, so a revised daily candle doesn't rewrite a month of minutes.
+    The two kinds never share a folder, so merging a daily candle doesn't read a month of minutes.
     """
     day = as_date(ts)
     year_end = F.make_date(F.year(day), F.lit(12), F.lit(31))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstide.functions.numbers import floor_div
-from crosstide.functions.times import DAY_MS, HOUR_MS, timeframe_ms, to_epoch_ms
+from crosstide.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, timeframe_ms, to_epoch_ms
 from crosstide.model import DEFAULT_FETCH_DAYS, DEFAULT_TIMEFRAME, EXCHANGE
 from crosstide.operators.joins import lookup
 from crosstide.operators.markets import MARKET_KEY
@@ -56,22 +56,24 @@ def candles_since(incoming: DataFrame, loaded: DataFrame) -> DataFrame:
     return lookup(incoming, cursors, EXCHANGE.keys).where(fresh).select(incoming.columns)
 
 
-def requested_candles(requests: DataFrame, candles: DataFrame, extents: DataFrame) -> DataFrame:
-    """The candles that each request asks for, with its ``request_id``. A request that can't be served gives none.
+def request_ranges(requests: DataFrame, extents: DataFrame) -> DataFrame:
+    """Each request that can be served, with its range cut to its series' extent and the ``count`` of bars that fit."""
+    readable = with_bounds(requests).where(F.col("end_ms").isNotNull())
+    start, end = F.greatest("start_ms", "first_ms"), F.least("end_ms", F.col("last_ms") + 1)
+    count = ((end - start) / F.coalesce(timeframe_ms("timeframe"), F.lit(MINUTE_MS))).alias("count")
+    served = lookup(readable, extents, EXCHANGE.keys, "inner").where(start < end)
+    return served.select("request_id", *EXCHANGE.keys, start.alias("start_ms"), end.alias("end_ms"), count)
+
+
+def requested_candles(ranges: DataFrame, candles: DataFrame) -> DataFrame:
+    """The candles in each of the :func:`request_ranges`, with its ``request_id``.
 
     Joined by series alone, every request would meet every bar of its series. So time is cut into buckets of a few
     bars, and a request meets only the bars of the buckets it covers. That also spreads a much-requested series over
-    many tasks. ``extents`` keeps a request from covering empty centuries.
+    many tasks.
     """
-    first, last = F.greatest("start_ms", "first_ms"), F.least(F.col("end_ms") - 1, "last_ms")
-    readable = with_bounds(requests).where(F.col("end_ms").isNotNull())
-    covered = (
-        lookup(readable, extents, EXCHANGE.keys, "inner")
-        .where(first <= last)
-        .repartition(task_count(requests.sparkSession), "request_id")
-        .withColumn("_bucket", F.explode(F.sequence(_bucket(first), _bucket(last))))
-        .select("request_id", *EXCHANGE.keys, "_bucket", "start_ms", "end_ms")
-    )
+    bucket = F.explode(F.sequence(_bucket(F.col("start_ms")), _bucket(F.col("end_ms") - 1)))
+    covered = ranges.repartition(task_count(ranges.sparkSession), "request_id").withColumn("_bucket", bucket)
     ts_ms = F.col("ts_ms")
     return (
         candles.withColumn("_bucket", _bucket(ts_ms))

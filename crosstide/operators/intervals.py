@@ -40,46 +40,49 @@ def to_intervals(events: DataFrame, series: Series) -> DataFrame:
     return with_previous_event(events, series).where(F.col("days_between").isNotNull())
 
 
-def interval_stats(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The count, mean, exact median, extremes and sample standard deviation of ``days_between`` per key, unrounded."""
-    return intervals.groupBy(*keys).agg(*gap_statistics())
+def interval_stats(intervals: DataFrame, keys: Sequence[str], unit: str = "days") -> DataFrame:
+    """The count, mean, exact median, extremes and sample deviation of ``<unit>_between`` per key, unrounded."""
+    return intervals.groupBy(*keys).agg(*gap_statistics(unit))
 
 
-def gap_statistics() -> list[Column]:
+def gap_statistics(unit: str = "days") -> list[Column]:
     """The aggregates behind :func:`interval_stats`.
 
-    The median holds one counter per distinct day count, so the lookback bounds its memory for a group of any size.
+    The median holds one counter per distinct length, so the lookback bounds its memory for a group of any size.
     The deviation comes from exact integer sums: a tie at a half rounds the same way whatever the order of the rows.
     """
-    days = F.col("days_between")
-    count = F.count(days).cast("decimal(18, 0)")
-    total = F.sum(days).cast("decimal(18, 0)")
-    squares = F.sum(days.cast("long") * days).cast("decimal(19, 0)")
+    gap = F.col(f"{unit}_between")
+    count = F.count(gap).cast("decimal(18, 0)")
+    total = F.sum(gap).cast("decimal(18, 0)")
+    squares = F.sum(gap.cast("long") * gap).cast("decimal(19, 0)")
     variance = F.try_divide((count * squares - total * total).cast("double"), (count * (count - 1)).cast("double"))
     return [
-        F.count(days).alias("interval_count"),
-        F.avg(days).alias("mean_days"),
-        F.median(days).alias("median_days"),
-        F.min(days).alias("min_days"),
-        F.max(days).alias("max_days"),
-        F.sqrt(variance).alias("std_dev_days"),
+        F.count(gap).alias("interval_count"),
+        F.avg(gap).alias(f"mean_{unit}"),
+        F.median(gap).alias(f"median_{unit}"),
+        F.min(gap).alias(f"min_{unit}"),
+        F.max(gap).alias(f"max_{unit}"),
+        F.sqrt(variance).alias(f"std_dev_{unit}"),
     ]
 
 
-def interval_summary(intervals: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """The six statistics per series and category as they are published, mean and deviation at one decimal."""
-    return interval_stats(intervals, [*keys, "category"]).select(
+def interval_summary(intervals: DataFrame, keys: Sequence[str] = ("symbol",), unit: str = "days") -> DataFrame:
+    """The six statistics per series and category, in ``days`` or ``minutes``; mean and deviation at one decimal."""
+    return interval_stats(intervals, [*keys, "category"], unit).select(
         *keys,
         "category",
-        round_stat(F.col("mean_days")).alias("avg_days_between"),
-        F.col("median_days").alias("median_days_between"),
-        F.col("min_days").alias("min_days_between"),
-        F.col("max_days").alias("max_days_between"),
-        round_stat(F.col("std_dev_days")).alias("std_dev_days"),
+        round_stat(F.col(f"mean_{unit}")).alias(f"avg_{unit}_between"),
+        *(F.col(f"{name}_{unit}").alias(f"{name}_{unit}_between") for name in ("median", "min", "max")),
+        round_stat(F.col(f"std_dev_{unit}")).alias(f"std_dev_{unit}"),
         "interval_count",
     )
 
 
+def count_name(category: Category) -> str:
+    """The histogram's column for a category, such as ``golden_cross_50_200``."""
+    return sanitize_name(category.label).lower()
+
+
 def interval_distribution(
     intervals: DataFrame,
     keys: Sequence[str] = ("symbol",),
@@ -87,7 +90,7 @@ def interval_distribution(
     categories: Sequence[Category] = CATEGORIES,
 ) -> DataFrame:
     """The histogram of each series that has an interval: a row per bin, a column per category, zero where empty."""
-    names = {sanitize_name(category.label).lower(): category.code for category in categories}
+    names = {count_name(category): category.code for category in categories}
     counts = intervals.groupBy(*keys, bins.index(F.col("days_between")).alias("bin_index")).agg(
         *(F.count_if(F.col("category_num") == code).alias(name) for name, code in names.items())
     )

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+Wanted = Sequence[str] | DataFrame | None
 
-def restrict(rows: DataFrame, **wanted: Sequence[str] | DataFrame | None) -> DataFrame:
+
+def restrict(rows: DataFrame, **wanted: Wanted) -> DataFrame:
     """Keep the rows whose named columns hold wanted values.
 
     Each choice is a list, a table with a column of that name, or None for all values. Text compares exactly.

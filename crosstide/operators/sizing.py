@@ -1,13 +1,7 @@
-"""Sizing up a table cheaply, in order to choose how to process all of it.
-
-These look at probes: the one row in every few hundred whose key has a small hash. Spark pushes that test below the
-aggregates and joins that made the rows, so it costs a scan and next to no shuffle. No result is computed from probes.
-"""
+"""Sizing up the series of a table cheaply, in order to choose how to process them. The choice changes no result."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,26 +13,27 @@ MIN_LONG_ROWS = 100_000
 _ROWS_PER_PROBE = 512
 
 
-def long_series_test(rows: DataFrame, series: Series) -> Column | None:
+def long_series_test(rows: DataFrame, series: Series, lengths: DataFrame | None = None) -> Column | None:
     """A test for the rows of the series that are too long for one task, or None if there is no such series.
 
-    Each of them has more rows than the average task would get, so there are fewer of them than tasks.
+    Each of them has more rows than the average task would get, so there are fewer of them than tasks. ``lengths`` has
+    the keys and a ``count`` that sums to about a series' rows; without it the rows are probed.
     """
     if series.calendar_bound:
         return None
     tasks, key_hash = task_count(rows.sparkSession), F.xxhash64(*series.keys)
-    lengths = _probes(rows, series.order).select(key_hash.alias("key_hash")).rollup("key_hash").count()
-    longest = dict(lengths.orderBy(F.desc("count")).take(tasks + 1))
-    all_probes = longest.pop(None, 0)
-    limit = max(MIN_LONG_ROWS / _ROWS_PER_PROBE, all_probes / tasks)
-    too_long = [hashed for hashed, probes in longest.items() if probes > limit]
+    counts = (_probes(rows, series) if lengths is None else lengths).select(key_hash.alias("key_hash"), "count")
+    totals = counts.rollup("key_hash").agg(F.sum("count").alias("total"))
+    longest = dict(totals.orderBy(F.desc("total")).take(tasks + 1))
+    limit = max(MIN_LONG_ROWS, (longest.pop(None, None) or 0) / tasks)
+    too_long = [hashed for hashed, total in longest.items() if (total or 0) > limit]
     return key_hash.isin(too_long) if too_long else None
 
 
-def has_rows(rows: DataFrame, key: Sequence[str]) -> bool:
-    """Whether there is any row. The probes settle this for a large table; only a small one is computed in full."""
-    return not (_probes(rows, key).isEmpty() and rows.isEmpty())
+def _probes(rows: DataFrame, series: Series) -> DataFrame:
+    """The one row in every few hundred whose time has a small hash, counted for them all.
 
-
-def _probes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.where(F.xxhash64(*key) < -(2**63) + 2**64 // _ROWS_PER_PROBE)
+    Spark pushes that test below the aggregates and joins that made the rows, so it costs a scan and next to no shuffle.
+    """
+    probes = rows.where(F.xxhash64(*series.order) < -(2**63) + 2**64 // _ROWS_PER_PROBE)
+    return probes.select(*series.keys, F.lit(_ROWS_PER_PROBE).alias("count"))

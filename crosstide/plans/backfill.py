@@ -35,7 +35,7 @@ def load_feed(quotes: DataFrame, store: StoredTable) -> None:
 
 def read_files(files: DataFrame, reports: Dataset) -> DataFrame:
     """The candles of the landed files. What can't be read replaces ``rejected_lines`` in ``reports``, with reasons."""
-    parsed = parse_quote_files(files)
+    parsed = checkpoint(parse_quote_files(files))
     reports.write("rejected_lines", rejected_lines(parsed))
     return accepted_lines(parsed)
 

@@ -13,17 +13,21 @@ from crosstide.functions.times import from_epoch_ms
 from crosstide.model import EXCHANGE, OHLCV
 from crosstide.operators.candles import LOADED_KEY, candle_period, compact_candles
 from crosstide.operators.fetches import candles_since
+from crosstide.operators.joins import lookup
 from crosstide.operators.quality import with_fault
 from crosstide.operators.selection import restrict
 from crosstide.operators.versions import latest_versions
 from crosstide.plans.exchange_emas import set_aside_bad_pages
 from crosstide.scratch import cached, checkpoint
 from crosstide.session import side_by_side
-from crosstide.sinks.datasets import Dataset, Outcome, publish
+from crosstide.sinks.datasets import Dataset, Outcome, publish, raise_failures
+from crosstide.sinks.runs import RunTable
 from crosstide.sinks.stored import StoredTable
 from crosstide.sources.pages import current_page_candles, page_candles, parse_pages
 from crosstide.sources.tables import SCHEMAS
 
+_CURSOR_SCHEMA = "exchange_id string, symbol string, timeframe string, ts_ms bigint"
+
 
 def loaded_store(spark: SparkSession, path: str) -> StoredTable:
     """The table of exchange candles as they are loaded, timed by ``ts_ms``."""
@@ -42,13 +46,15 @@ def compact(loaded: DataFrame, path: str) -> DataFrame:
 def load_new_candles(pages: DataFrame, store: StoredTable, reports: Dataset) -> DataFrame:
     """Append the pages' candles that lie after the last stored one of their series, and return those.
 
-    The cursors are read from the store itself, so a second run finds nothing to add. Bad pages go to ``reports``.
+    The cursors follow from the store itself, so a second run finds nothing to add. Bad pages go to ``reports``.
+
+    Raises:
+        PublishError: if the bad pages can't be set aside. Nothing is loaded then.
     """
-    store.recover()
     with cached(parse_pages(pages)) as parsed:
-        set_aside_bad_pages(parsed, reports)
-        fresh = checkpoint(candles_since(current_page_candles(parsed).select(store.schema.names), store.read()))
-    store.append(fresh)
+        raise_failures([set_aside_bad_pages(parsed, reports)])
+        fresh = checkpoint(candles_since(current_page_candles(parsed).select(store.schema.names), _cursors(store)))
+    store.upsert(fresh)
     return fresh
 
 
@@ -59,12 +65,15 @@ def merge_pages(pages: DataFrame, store: StoredTable, reports: Dataset) -> DataF
 
     Returns:
         The merged table with an ``action``: ``inserted``, ``updated`` if a number changed, or ``unchanged``.
+
+    Raises:
+        PublishError: if the bad pages can't be set aside. Nothing is merged then.
     """
-    store.recover()
     with cached(parse_pages(pages)) as parsed:
-        set_aside_bad_pages(parsed, reports)
-        incoming = current_page_candles(parsed).select(store.schema.names)
-        changes = checkpoint(_newer_candles(incoming, store.read_around(page_candles(parsed))))
+        raise_failures([set_aside_bad_pages(parsed, reports)])
+        series = parsed.select(*EXCHANGE.keys).distinct()
+        rivals = store.read_around(page_candles(parsed), lambda rows: lookup(rows, series, EXCHANGE.keys, "left_semi"))
+        changes = checkpoint(_newer_candles(current_page_candles(parsed).select(store.schema.names), rivals))
     store.upsert(changes)
     actions = changes.select(*LOADED_KEY, "action")
     return store.read().join(actions, list(LOADED_KEY), "left").fillna({"action": "unchanged"})
@@ -105,6 +114,17 @@ def publish_per_exchange(
     return {each: outcomes[exchange_table(each, timeframe)] for each in exchange_ids}
 
 
+def _cursors(store: StoredTable) -> DataFrame:
+    """Each stored series' last ``ts_ms``. They are saved under the last load's number, so no load is scanned twice."""
+    saved = RunTable(store.spark, f"{store.path}/cursors", _CURSOR_SCHEMA)
+    loads = store.loads()
+    covered = sorted({*saved.runs()} & {*loads})[-1:]
+    if covered != loads[-1:]:
+        times = store.history(*covered).select(*LOADED_KEY).unionByName(saved.read_runs(covered))
+        saved.write(loads[-1], times.groupBy(*EXCHANGE.keys).agg(F.max("ts_ms").alias("ts_ms")))
+    return saved.read_runs(loads[-1:])
+
+
 def _newer_candles(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming candles that are new or fetched later than the stored ones, with the ``action`` each amounts to."""
     old = F.col("_stored")

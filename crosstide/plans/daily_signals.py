@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstide.model import DAILY, LOOKBACK_DAYS
+from crosstide.functions.bins import DEFAULT_BINS, Bins
+from crosstide.model import DAILY, DEFAULT_SPANS, LOOKBACK_DAYS, categories_of
 from crosstide.operators.candles import daily_bars
 from crosstide.operators.crossovers import crossovers
-from crosstide.operators.intervals import interval_distribution, interval_summary, to_intervals
+from crosstide.operators.intervals import count_name, interval_distribution, interval_summary, to_intervals
 from crosstide.operators.ranges import lookback
-from crosstide.operators.selection import restrict
+from crosstide.operators.selection import Wanted, restrict
 from crosstide.scratch import checkpoint
 from crosstide.sinks.datasets import Dataset, Outcome, attempt, publish
 
@@ -23,9 +25,11 @@ def recent_bars(quotes: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> Da
     return daily_bars(lookback(quotes, "quote_date", as_of, days))
 
 
-def daily_events(quotes: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> DataFrame:
+def daily_events(
+    quotes: DataFrame, as_of: date, days: int = LOOKBACK_DAYS, spans: Sequence[int] = DEFAULT_SPANS
+) -> DataFrame:
     """Every crossover of the daily feed in the lookback."""
-    return crossovers(recent_bars(quotes, as_of, days), DAILY)
+    return crossovers(recent_bars(quotes, as_of, days), DAILY, categories_of(spans))
 
 
 def summary_table(events: DataFrame) -> DataFrame:
@@ -45,9 +49,11 @@ def interval_summary_table(events: DataFrame) -> DataFrame:
     return interval_summary(to_intervals(_by_symbol(events), DAILY))
 
 
-def interval_distribution_table(events: DataFrame) -> DataFrame:
+def interval_distribution_table(
+    events: DataFrame, spans: Sequence[int] = DEFAULT_SPANS, bins: Bins = DEFAULT_BINS
+) -> DataFrame:
     """Each symbol's histogram of intervals."""
-    return interval_distribution(to_intervals(_by_symbol(events), DAILY))
+    return interval_distribution(to_intervals(_by_symbol(events), DAILY), bins=bins, categories=categories_of(spans))
 
 
 SIGNAL_TABLES = {
@@ -58,12 +64,28 @@ SIGNAL_TABLES = {
 }
 
 
+def signal_schemas(spans: Sequence[int] = DEFAULT_SPANS) -> dict[str, str]:
+    """The schemas of the four tables, for formats that don't store one."""
+    counts = ", ".join(f"{count_name(category)} bigint" for category in categories_of(spans))
+    return {
+        "crossover_summary": "symbol string, date date, category_num int, category string, price double",
+        "crossover_intervals": """
+            symbol string, category_num int, cross_date date, category string, previous_date date, days_between int""",
+        "crossover_interval_summary": """
+            symbol string, category string, avg_days_between double, median_days_between double, min_days_between int,
+            max_days_between int, std_dev_days double, interval_count bigint""",
+        "crossover_interval_distribution": f"symbol string, bin_index int, days_between_range string, {counts}",
+    }
+
+
 def publish_signals(
     quotes: DataFrame,
     target: Dataset,
     as_of: date,
     days: int = LOOKBACK_DAYS,
-    symbols: Sequence[str] | None = None,
+    symbols: Wanted = None,
+    spans: Sequence[int] = DEFAULT_SPANS,
+    bins: Bins = DEFAULT_BINS,
     skip_empty: bool = True,
 ) -> list[Outcome]:
     """Find the crossovers of the chosen symbols, all by default, and replace the four signal tables.
@@ -72,8 +94,10 @@ def publish_signals(
     """
 
     def write_tables() -> list[Outcome]:
-        events = checkpoint(daily_events(restrict(quotes, symbol=symbols), as_of, days))
-        return publish({name: build(events) for name, build in SIGNAL_TABLES.items()}, target, skip_empty)
+        events = checkpoint(daily_events(restrict(quotes, symbol=symbols), as_of, days, spans))
+        histogram = partial(interval_distribution_table, spans=spans, bins=bins)
+        builders = {**SIGNAL_TABLES, "crossover_interval_distribution": histogram}
+        return publish({name: build(events) for name, build in builders.items()}, target, skip_empty)
 
     return attempt(list(SIGNAL_TABLES), write_tables)
 

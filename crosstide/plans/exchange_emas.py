@@ -9,31 +9,33 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstide.model import DEFAULT_FETCH_DAYS, EXCHANGE, LOOKBACK_DAYS, OHLCV, Series
+from crosstide.model import DEFAULT_FETCH_DAYS, DEFAULT_SPANS, EXCHANGE, LOOKBACK_DAYS, OHLCV, Series
 from crosstide.operators.candles import current_candles, drop_incomplete, enrich_candles, exchange_bars
 from crosstide.operators.crossovers import crossovers
-from crosstide.operators.ema import with_emas
-from crosstide.operators.fetches import requested_candles, series_extents
+from crosstide.operators.ema import ema_names, with_emas
+from crosstide.operators.fetches import request_ranges, requested_candles, series_extents
 from crosstide.operators.joins import lookup
 from crosstide.operators.ordering import head
 from crosstide.operators.ranges import lookback
-from crosstide.operators.selection import restrict
-from crosstide.operators.sizing import has_rows
+from crosstide.operators.selection import Wanted, restrict
 from crosstide.scratch import cached, checkpoint
-from crosstide.sinks.datasets import Dataset, Outcome, attempt, publish
-from crosstide.sources.pages import bad_pages, current_page_candles, parse_pages
+from crosstide.sinks.datasets import Dataset, Outcome, attempt, publish, raise_failures
+from crosstide.sources.pages import bad_pages, current_page_candles, page_candles, parse_pages
 
 log = logging.getLogger(__name__)
 
 CANDLE_TABLE = "raw_ohlcv_emas"
-CANDLE_SCHEMA = """
-    exchange_id string, symbol string, timeframe string, ts timestamp, date date, open double, high double, low double,
-    close double, volume double, ema_20 double, ema_50 double, ema_200 double"""
 BAD_PAGES_TABLE = "bad_pages"
 
 _REQUESTED = Series(("request_id",), ("ts",))
 
 
+def candle_schema(spans: Sequence[int] = DEFAULT_SPANS) -> str:
+    """The schema of the table of candles with averages."""
+    numbers = ", ".join(f"{name} double" for name in (*OHLCV, *ema_names(spans)))
+    return f"exchange_id string, symbol string, timeframe string, ts timestamp, date date, {numbers}"
+
+
 def loaded_emas(loaded: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> DataFrame:
     """The current, complete loaded candles in the lookback, with their date and three averages."""
     return enrich_candles(current_candles(lookback(loaded, "ts_ms", as_of, days)))
@@ -57,16 +59,32 @@ def exchange_events(loaded: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -
 
 def serve_requests(requests: DataFrame, loaded: DataFrame) -> DataFrame:
     """For each request, the complete candles of its series and range, with averages that start at its first bar."""
-    asked_for = requested_candles(requests, current_candles(loaded), series_extents(loaded))
-    return drop_incomplete(with_emas(asked_for.select(*_REQUESTED.row_key, *OHLCV), _REQUESTED))
+    ranges = checkpoint(request_ranges(requests, series_extents(loaded)))
+    asked_for = requested_candles(ranges, current_candles(loaded)).select(*_REQUESTED.row_key, *OHLCV)
+    return drop_incomplete(with_emas(asked_for, _REQUESTED, lengths=ranges))
 
 
 def set_aside_bad_pages(parsed: DataFrame, target: Dataset) -> Outcome:
-    """Replace the table of bad pages and log their number. Neither they nor a failure here end the run."""
-    (outcome,) = publish({BAD_PAGES_TABLE: bad_pages(parsed)}, target, skip_empty=False)
-    if outcome.row_count:
-        log.info("set %d bad pages aside in %s", outcome.row_count, target.address(BAD_PAGES_TABLE))
-    return outcome
+    """Add the bad pages to those that earlier runs set aside, each once. A failure is reported, not raised."""
+
+    def add() -> list[Outcome]:
+        held = target.add_new(BAD_PAGES_TABLE, bad_pages(parsed), "page_id").count()
+        if held:
+            log.info("%d bad pages are set aside in %s", held, target.address(BAD_PAGES_TABLE))
+        return [Outcome(BAD_PAGES_TABLE, "written", held)]
+
+    return attempt([BAD_PAGES_TABLE], add)[0]
+
+
+def decode_pages(pages: DataFrame, reports: Dataset) -> DataFrame:
+    """Every candle of every good page. Each payload is parsed once, and the bad pages go to ``reports``.
+
+    Raises:
+        PublishError: if they can't be set aside.
+    """
+    parsed = checkpoint(parse_pages(pages))
+    raise_failures([set_aside_bad_pages(parsed, reports)])
+    return page_candles(parsed)
 
 
 def publish_candles(
@@ -74,9 +92,10 @@ def publish_candles(
     target: Dataset,
     as_of: date,
     days: int = DEFAULT_FETCH_DAYS,
-    exchanges: Sequence[str] | None = None,
-    symbols: Sequence[str] | None = None,
-    timeframes: Sequence[str] | None = None,
+    exchanges: Wanted = None,
+    symbols: Wanted = None,
+    timeframes: Wanted = None,
+    spans: Sequence[int] = DEFAULT_SPANS,
     skip_empty: bool = True,
 ) -> list[Outcome]:
     """Decode the pages of the chosen series, all by default, and replace the table of candles with averages.
@@ -87,10 +106,9 @@ def publish_candles(
     chosen = restrict(pages, exchange_id=exchanges, symbol=symbols, timeframe=timeframes)
     with cached(parse_pages(chosen)) as parsed:
         candles = lookback(current_page_candles(parsed), "ts_ms", as_of, days)
+        lengths = parsed.select(*EXCHANGE.keys, F.array_size("rows").alias("count"))
 
         def write_candles() -> list[Outcome]:
-            if skip_empty and not has_rows(drop_incomplete(candles), EXCHANGE.row_key):
-                return [Outcome(CANDLE_TABLE, "skipped")]
-            return publish({CANDLE_TABLE: enrich_candles(candles)}, target, skip_empty=False)
+            return publish({CANDLE_TABLE: enrich_candles(candles, spans, lengths)}, target, skip_empty)
 
         return [*attempt([CANDLE_TABLE], write_candles), set_aside_bad_pages(parsed, target)]

@@ -41,7 +41,7 @@ class SignalLog:
         already changes nothing.
         """
         target, reached = int(f"{until:%Y%m%d}"), max(self._finished_runs(), default=0)
-        for run in sorted({*self._events.started_runs(), target}):
+        for run in sorted({*self._events.runs(), target}):
             if reached < run <= target:
                 self._process(quotes, run)
 
@@ -59,8 +59,8 @@ class SignalLog:
 
     def _finished_runs(self) -> list[int]:
         """The runs up to the last one that stored both its events and its state. Older states may have expired."""
-        logged = self._events.finished_runs()
-        reached = max({*logged} & {*self._states.finished_runs()}, default=0)
+        logged = self._events.runs()
+        reached = max({*logged} & {*self._states.runs()}, default=0)
         return [run for run in logged if run <= reached]
 
 

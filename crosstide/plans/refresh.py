@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crosstide.model import LOOKBACK_DAYS
+from crosstide.functions.bins import DEFAULT_BINS, Bins
+from crosstide.model import DEFAULT_SPANS, LOOKBACK_DAYS, categories_of
+from crosstide.operators.intervals import count_name
 from crosstide.operators.ranges import known_on
-from crosstide.plans.daily_signals import SIGNAL_TABLES, publish_signals
-from crosstide.plans.exchange_emas import CANDLE_TABLE, publish_candles
+from crosstide.operators.selection import Wanted, union_all
+from crosstide.plans.daily_signals import SIGNAL_TABLES, publish_signals, signal_schemas
+from crosstide.plans.exchange_emas import CANDLE_TABLE, candle_schema, publish_candles
 from crosstide.session import side_by_side
 from crosstide.sinks.datasets import Dataset, Outcome, raise_failures
 
@@ -17,22 +22,58 @@ PUBLISHED_TABLES = (CANDLE_TABLE, *SIGNAL_TABLES)
 
 
 def refresh(
-    quotes: DataFrame, pages: DataFrame, target: Dataset, as_of: date, days: int = LOOKBACK_DAYS
+    quotes: DataFrame,
+    pages: DataFrame,
+    target: Dataset,
+    as_of: date,
+    days: int = LOOKBACK_DAYS,
+    *,
+    symbols: Wanted = None,
+    exchanges: Wanted = None,
+    pairs: Wanted = None,
+    timeframes: Wanted = None,
+    spans: Sequence[int] = DEFAULT_SPANS,
+    bins: Bins = DEFAULT_BINS,
 ) -> list[Outcome]:
     """Rebuild the five tables from what had been fetched by the end of ``as_of``. This is the call to schedule.
 
-    Every table is replaced, also by an empty one, and depends only on the inputs and ``as_of``. So late and revised
-    candles are picked up, no stale row survives, and a run that was stopped is mended by running it again.
+    Every table is replaced, also by an empty one, and depends only on the inputs and the arguments. So late and
+    revised candles are picked up, no stale row survives, and a run that was stopped is mended by running it again.
+    ``symbols`` chooses series of the daily feed, and ``exchanges``, ``pairs`` and ``timeframes`` those of the pages.
 
     Raises:
         PublishError: after every table has been tried, if any could not be written.
     """
+    quotes, pages = known_on(quotes, as_of), known_on(pages, as_of)
     candles, signals = side_by_side(
         quotes.sparkSession,
         [
-            lambda: publish_candles(known_on(pages, as_of), target, as_of, days, skip_empty=False),
-            lambda: publish_signals(known_on(quotes, as_of), target, as_of, days, skip_empty=False),
+            lambda: publish_candles(pages, target, as_of, days, exchanges, pairs, timeframes, spans, skip_empty=False),
+            lambda: publish_signals(quotes, target, as_of, days, symbols, spans, bins, skip_empty=False),
         ],
     )
     raise_failures([*candles, *signals])
     return [outcome for outcome in (*candles, *signals) if outcome.table in PUBLISHED_TABLES]
+
+
+def read_published(spark: SparkSession, dataset: Dataset, spans: Sequence[int] = DEFAULT_SPANS) -> dict[str, DataFrame]:
+    """The five tables by name, each read with the schema that it has under these spans."""
+    schemas = {CANDLE_TABLE: candle_schema(spans), **signal_schemas(spans)}
+    return {name: dataset.read(spark, name, schema) for name, schema in schemas.items()}
+
+
+def totals_by_label(published: dict[str, DataFrame], spans: Sequence[int] = DEFAULT_SPANS) -> DataFrame:
+    """Control totals of a dataset: per table and timeframe, category or bin, its rows and its main figure's sum."""
+    counts = " + ".join(map(count_name, categories_of(spans)))
+    figures = {
+        CANDLE_TABLE: ("timeframe", f"ema_{max(spans)}"),
+        "crossover_summary": ("category", "price"),
+        "crossover_intervals": ("category", "days_between"),
+        "crossover_interval_summary": ("category", "median_days_between"),
+        "crossover_interval_distribution": ("days_between_range", counts),
+    }
+    rows = union_all(
+        published[name].selectExpr(f"'{name}' AS table_name", f"{label} AS label", f"double({figure}) AS figure")
+        for name, (label, figure) in figures.items()
+    )
+    return rows.groupBy("table_name", "label").agg(F.count("*").alias("row_count"), F.sum("figure").alias("total"))

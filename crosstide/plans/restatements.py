@@ -30,15 +30,11 @@ def event_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def apply_changes(store: StoredTable, changes: DataFrame) -> None:
     """Insert, update and delete as :func:`event_changes` says. Doing so twice changes nothing more."""
-    store.recover()
-    untouched = store.read().join(changes, list(EVENT_KEY), "left_anti")
-    restated = changes.where(F.col("change_type") != "removed").select(*EVENT_KEY, F.col("new_price").alias("price"))
-    store.rewrite(untouched.unionByName(restated))
+    store.upsert(changes.withColumnRenamed("new_price", "price"), deleted=F.col("change_type") == "removed")
 
 
 def restate(store: StoredTable, events: DataFrame) -> DataFrame:
     """Make the store equal to the current ``events``, and return the changes that took."""
-    store.recover()
     changes = checkpoint(event_changes(store.read(), events))
     apply_changes(store, changes)
     return changes

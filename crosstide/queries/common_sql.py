@@ -12,6 +12,7 @@ AS_OF = "DATE '2025-07-01'"
 SERIES = "exchange_id, symbol, timeframe"
 NUMBERS = "open, high, low, close, volume"
 QUOTE_NUMBERS = "open, high, low, close, adj_close, volume"
+SPANS = (20, 50, 200)
 EMAS = "ema_20, ema_50, ema_200"
 INTERVAL_STATISTICS = """
     round_even(sum(days_between) * 10 / count(*), 0) / 10 AS avg_days_between,
@@ -35,7 +36,7 @@ def utc(column: str) -> str:
     return f"make_timestamp(epoch_us({column}))"
 
 
-def averaged(name: str, keys: str, order: str, spans: Sequence[int] = (20, 50, 200)) -> str:
+def averaged(name: str, keys: str, order: str, spans: Sequence[int] = SPANS) -> str:
     """``<name>_emas``: the rows of ``<name>_bars`` with the averages of their close."""
 
     def step(span: int) -> str:
@@ -60,26 +61,27 @@ def averaged(name: str, keys: str, order: str, spans: Sequence[int] = (20, 50, 2
         SELECT * EXCLUDE (sid, step, gap) FROM {name}_steps JOIN {name}_walk USING (sid, step))"""
 
 
-def crossed(name: str, keys: str, order: str) -> str:
+def crossed(name: str, keys: str, order: str, spans: Sequence[int] = SPANS) -> str:
     """The averages of ``<name>_bars``, then ``<name>_flags`` for its complete rows and ``<name>_events``."""
-    return f"""{averaged(name, keys, order)},
+    a, b, c = spans
+    return f"""{averaged(name, keys, order, spans)},
     {name}_spreads AS (
-        SELECT *, ema_20 - ema_50 AS spread_20_50, ema_50 - ema_200 AS spread_50_200,
-            lag(ema_20 - ema_50) OVER w AS previous_20_50, lag(ema_50 - ema_200) OVER w AS previous_50_200
+        SELECT *, ema_{a} - ema_{b} AS spread_{a}_{b}, ema_{b} - ema_{c} AS spread_{b}_{c},
+            lag(ema_{a} - ema_{b}) OVER w AS previous_{a}_{b}, lag(ema_{b} - ema_{c}) OVER w AS previous_{b}_{c}
         FROM {name}_emas WHERE complete WINDOW w AS (PARTITION BY {keys} ORDER BY {order})),
     {name}_flags AS MATERIALIZED (
         SELECT *,
-            coalesce(previous_20_50 < 0 AND spread_20_50 > 0, false) AS bullish,
-            coalesce(previous_20_50 > 0 AND spread_20_50 < 0, false) AS bearish,
-            coalesce(previous_50_200 < 0 AND spread_50_200 > 0, false) AS golden,
-            coalesce(previous_50_200 > 0 AND spread_50_200 < 0, false) AS death
+            coalesce(previous_{a}_{b} < 0 AND spread_{a}_{b} > 0, false) AS bullish,
+            coalesce(previous_{a}_{b} > 0 AND spread_{a}_{b} < 0, false) AS bearish,
+            coalesce(previous_{b}_{c} < 0 AND spread_{b}_{c} > 0, false) AS golden,
+            coalesce(previous_{b}_{c} > 0 AND spread_{b}_{c} < 0, false) AS death
         FROM {name}_spreads),
     {name}_events AS MATERIALIZED (
-        SELECT {keys}, {order}, 1 AS category_num, 'BULLISH CROSS (20/50)' AS category, close AS price
+        SELECT {keys}, {order}, 1 AS category_num, 'BULLISH CROSS ({a}/{b})' AS category, close AS price
         FROM {name}_flags WHERE bullish
-        UNION ALL SELECT {keys}, {order}, 2, 'BEARISH CROSS (20/50)', close FROM {name}_flags WHERE bearish
-        UNION ALL SELECT {keys}, {order}, 3, 'GOLDEN CROSS (50/200)', close FROM {name}_flags WHERE golden
-        UNION ALL SELECT {keys}, {order}, 4, 'DEATH CROSS (50/200)', close FROM {name}_flags WHERE death)"""
+        UNION ALL SELECT {keys}, {order}, 2, 'BEARISH CROSS ({a}/{b})', close FROM {name}_flags WHERE bearish
+        UNION ALL SELECT {keys}, {order}, 3, 'GOLDEN CROSS ({b}/{c})', close FROM {name}_flags WHERE golden
+        UNION ALL SELECT {keys}, {order}, 4, 'DEATH CROSS ({b}/{c})', close FROM {name}_flags WHERE death)"""
 
 
 def daily(name: str = "daily", as_of: str = AS_OF, days: int = 3650, seen: str = "true") -> str:
@@ -93,9 +95,11 @@ def daily(name: str = "daily", as_of: str = AS_OF, days: int = 3650, seen: str =
         SELECT symbol, date, {complete(QUOTE_NUMBERS)} AS complete, adj_close AS close FROM {name}_latest)"""
 
 
-def daily_signals(name: str = "daily", as_of: str = AS_OF, days: int = 3650, seen: str = "true") -> str:
+def daily_signals(
+    name: str = "daily", as_of: str = AS_OF, days: int = 3650, seen: str = "true", spans: Sequence[int] = SPANS
+) -> str:
     """The daily bars with their averages, flags and events, then ``<name>_linked`` events and ``<name>_gaps``."""
-    return f"""{daily(name, as_of, days, seen)}, {crossed(name, "symbol", "date")},
+    return f"""{daily(name, as_of, days, seen)}, {crossed(name, "symbol", "date", spans)},
     {name}_linked AS (
         SELECT *, lag(date) OVER w AS previous_date, (date - lag(date) OVER w)::INT AS days_between
         FROM {name}_events WINDOW w AS (PARTITION BY symbol, category_num ORDER BY date)),
@@ -114,6 +118,18 @@ def exchange_signals(chosen: str = "true") -> str:
     {crossed("exchange", SERIES, "ts")}"""
 
 
+def published(name: str, spans: Sequence[int] = SPANS, quotes: str = "true", pages: str = "true") -> str:
+    """What a refresh of the chosen rows holds: the daily signals, ``<name>_medians`` and ``<name>_candles``."""
+    return f"""{daily_signals(name, seen=f"{utc('fetched_at')} < {AS_OF} + 1 AND {quotes}", spans=spans)},
+    {name}_medians AS (SELECT symbol, category, median(days_between::DOUBLE) AS days FROM {name}_gaps GROUP BY ALL),
+    {name}_page_bars AS (
+        SELECT * FROM page_candles WHERE fetched_at < {AS_OF} + 1 AND {in_lookback()} AND {pages}
+        QUALIFY row_number() OVER (
+            PARTITION BY {SERIES}, ts ORDER BY fetched_at DESC, page_id DESC, position DESC) = 1),
+    {averaged(f"{name}_page", SERIES, "ts", spans)},
+    {name}_candles AS (SELECT * FROM {name}_page_emas WHERE {complete(NUMBERS)})"""
+
+
 def candles_of(trades: str, unit: str) -> str:
     """A statement that builds the candles of an hour or a day from a table of distinct trades."""
     return f"""

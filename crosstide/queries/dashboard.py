@@ -13,16 +13,38 @@ from crosstide.operators.crossovers import newest_first
 from crosstide.operators.intervals import with_previous_event
 from crosstide.operators.selection import restrict
 from crosstide.plans.exchange_emas import loaded_emas
-from crosstide.queries.common import AS_OF, feed_events, feed_flags
+from crosstide.plans.refresh import read_published, refresh
+from crosstide.plans.visuals import ViewerFilters, refresh_visuals, totals_by_symbol, visuals
+from crosstide.queries.common import AS_OF, feed_events, feed_flags, fresh_dataset
 from crosstide.sources.tables import read_table
 
 
+def dashboard_refresh(
+    spark: SparkSession,
+    sf_dir: str,
+    as_of: date = AS_OF,
+    chart_from: date | None = date(2023, 1, 1),
+    chart_until: date | None = date(2025, 6, 30),
+    years: Sequence[int] | None = (2023, 2025),
+) -> DataFrame:
+    """Publish the five tables, fill every visual from them, and report each one's rows, dates and sum per symbol."""
+    source, target, shown = fresh_dataset(spark), fresh_dataset(spark), ViewerFilters(chart_from, chart_until, years)
+    refresh(read_table(spark, sf_dir, "daily_quotes"), read_table(spark, sf_dir, "candle_pages"), source, as_of)
+    refresh_visuals(spark, source, target, as_of, shown)
+    planned = visuals(read_published(spark, source), as_of, shown)
+    return totals_by_symbol({name: target.read(spark, name, rows.schema) for name, rows in planned.items()})
+
+
 def price_and_emas_chart(
-    spark: SparkSession, sf_dir: str, as_of: date = AS_OF, shown_from: date = date(2024, 7, 1)
+    spark: SparkSession,
+    sf_dir: str,
+    as_of: date = AS_OF,
+    chart_from: date | None = date(2024, 7, 1),
+    chart_until: date | None = None,
 ) -> DataFrame:
     """The price chart: every exchange's daily close and three averages. Earlier bars still feed the averages."""
     daily = restrict(read_table(spark, sf_dir, "exchange_candles"), timeframe=["1d"])
-    return dashboard.price_chart(loaded_emas(daily, as_of), shown_from)
+    return dashboard.price_chart(loaded_emas(daily, as_of), chart_from, chart_until)
 
 
 def signal_cards(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -35,9 +57,11 @@ def signal_cards_history(spark: SparkSession, sf_dir: str, as_of: date = AS_OF)
     return dashboard.cards_history(feed_flags(spark, sf_dir, as_of))
 
 
-def crosses_by_year(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+def crosses_by_year(
+    spark: SparkSession, sf_dir: str, as_of: date = AS_OF, years: Sequence[int] | None = None
+) -> DataFrame:
     """The number and the dates of each symbol's crossovers per year and category."""
-    return dashboard.yearly_crosses(feed_events(spark, sf_dir, as_of))
+    return dashboard.yearly_crosses(feed_events(spark, sf_dir, as_of), years)
 
 
 def crosses_in_years(

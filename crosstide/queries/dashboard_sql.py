@@ -1,6 +1,19 @@
 """The results of :mod:`crosstide.queries.dashboard`, stated in DuckDB's SQL."""
 
-from crosstide.queries.common_sql import AS_OF, DAILY, EMAS, exchange_signals
+from crosstide.queries.common_sql import AS_OF, DAILY, EMAS, PAGES, exchange_signals, published
+
+DASHBOARD_REFRESH = f"""
+WITH RECURSIVE {PAGES}, {published("shown")}
+SELECT visual, symbol, count(*) AS row_count, min(date) AS first_date, max(date) AS last_date, sum(figure) AS figure_sum
+FROM (
+    SELECT 'chart' AS visual, symbol, ts::DATE AS date, ema_200 AS figure FROM shown_candles
+    WHERE timeframe = '1d' AND ts::DATE BETWEEN DATE '2023-01-01' AND DATE '2025-06-29'
+    UNION ALL SELECT ['bullish', 'bearish', 'golden', 'death'][category_num], symbol, date, days_between FROM shown_gaps
+    UNION ALL SELECT 'statistics', symbol, NULL, days FROM shown_medians
+    UNION ALL SELECT 'cards', symbol, max(date), {AS_OF} - max(date) FROM shown_events GROUP BY symbol
+    UNION ALL SELECT 'by_year', symbol, date, price FROM shown_events WHERE year(date) IN (2023, 2025))
+GROUP BY visual, symbol
+"""
 
 PRICE_AND_EMAS_CHART = f"""
 WITH RECURSIVE {exchange_signals("timeframe = '1d'")}

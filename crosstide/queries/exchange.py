@@ -14,8 +14,8 @@ from crosstide.operators.ema import ema_names
 from crosstide.operators.intervals import interval_summary, to_intervals
 from crosstide.operators.selection import no_rows, restrict
 from crosstide.plans.exchange_emas import (
-    CANDLE_SCHEMA,
     CANDLE_TABLE,
+    candle_schema,
     exchange_events,
     preview,
     publish_candles,
@@ -29,11 +29,11 @@ from crosstide.sources.tables import read_table
 def raw_ohlcv_emas(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Run the exchange job on the landed pages, and return the table of candles with averages that it publishes."""
     target = fresh_dataset(spark)
-    candles, _ = publish_candles(read_table(spark, sf_dir, "candle_pages"), target, as_of, LOOKBACK_DAYS)
-    raise_failures([candles])
+    candles, bad_pages = publish_candles(read_table(spark, sf_dir, "candle_pages"), target, as_of, LOOKBACK_DAYS)
+    raise_failures([candles, bad_pages])
     if candles.status == "skipped":
-        return no_rows(spark, CANDLE_SCHEMA)
-    return target.read(spark, CANDLE_TABLE, CANDLE_SCHEMA)
+        return no_rows(spark, candle_schema())
+    return target.read(spark, CANDLE_TABLE, candle_schema())
 
 
 def requested_ohlcv_emas(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,8 +54,9 @@ def intraday_intervals(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) ->
 
 
 def exchange_interval_summary(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The six statistics of the days between like crossovers, for every exchange series."""
-    return interval_summary(to_intervals(exchange_events(_loaded(spark, sf_dir), as_of), EXCHANGE), EXCHANGE.keys)
+    """The six statistics of the minutes between like crossovers, for every exchange series."""
+    intervals = to_intervals(exchange_events(_loaded(spark, sf_dir), as_of), EXCHANGE)
+    return interval_summary(intervals, EXCHANGE.keys, unit="minutes")
 
 
 def series_head(spark: SparkSession, sf_dir: str, as_of: date = AS_OF, count: int = 5) -> DataFrame:

@@ -47,10 +47,10 @@ FROM linked WHERE previous_ts IS NOT NULL
 EXCHANGE_INTERVAL_SUMMARY = f"""
 WITH RECURSIVE {exchange_signals()},
     gaps AS (
-        SELECT *, (ts::DATE - lag(ts::DATE) OVER (PARTITION BY {SERIES}, category ORDER BY ts))::INT AS days_between
-        FROM exchange_events)
-SELECT {SERIES}, category, {INTERVAL_STATISTICS}
-FROM gaps WHERE days_between IS NOT NULL GROUP BY {SERIES}, category
+        SELECT *, (epoch_ms(ts) - lag(epoch_ms(ts)) OVER w) // 60000 AS minutes_between
+        FROM exchange_events WINDOW w AS (PARTITION BY {SERIES}, category ORDER BY ts))
+SELECT {SERIES}, category, {INTERVAL_STATISTICS.replace("days", "minutes")}
+FROM gaps WHERE minutes_between IS NOT NULL GROUP BY {SERIES}, category
 """
 
 SERIES_HEAD = f"""

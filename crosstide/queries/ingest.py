@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstide.operators.candles import unify_feeds
 from crosstide.operators.fetches import check_requests, follow_cursors
 from crosstide.plans.backfill import adjusted_candles, backfill, daily_store, load_feed, read_files
-from crosstide.plans.exchange_emas import set_aside_bad_pages
+from crosstide.plans.exchange_emas import decode_pages
 from crosstide.queries.common import fresh_dataset
-from crosstide.sources.pages import page_candles, page_health, parse_pages
+from crosstide.sources.pages import page_health, parse_pages
 from crosstide.sources.quote_files import header_names
 from crosstide.sources.tables import read_table
 
@@ -21,9 +21,7 @@ def adjusted_daily_candles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def decode_candle_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every candle of every good page as a typed row. The bad pages are set aside with a reason."""
-    parsed = parse_pages(read_table(spark, sf_dir, "candle_pages"))
-    set_aside_bad_pages(parsed, fresh_dataset(spark))
-    return page_candles(parsed).drop("ts_ms", "fetched_at")
+    return decode_pages(read_table(spark, sf_dir, "candle_pages"), fresh_dataset(spark)).drop("ts_ms", "fetched_at")
 
 
 def fetch_failure_rates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from crosstide.streaming.candles import CandleStream
 from crosstide.streaming.cards import CardStream
 from crosstide.streaming.daily import EmaStream, SignalStream
 from crosstide.streaming.pages import PageStream
-from crosstide.streaming.replay import Delivery, replay
+from crosstide.streaming.replay import replay
 from crosstide.streaming.silences import SilenceStream
 from crosstide.streaming.triggers import drain
 
@@ -28,8 +28,8 @@ from crosstide.streaming.triggers import drain
 def stream_candles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly candles from the stream of trades, each emitted once it is final. Late trades are set aside."""
     job = CandleStream(spark, scratch_folder(spark, "live-candles"))
-    for delivery in _deliveries(spark, sf_dir, "ticks"):
-        drain(job.start(delivery.stream, ended_feed=delivery.ended_feed))
+    for landed in _deliveries(spark, sf_dir, "ticks"):
+        drain(job.start(landed))
     return job.candles()
 
 
@@ -37,8 +37,8 @@ def stream_ticks_to_signals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole live chain, from trades over final hourly candles to crossover alerts."""
     folder = scratch_folder(spark, "live-alerts")
     candles, alerts = CandleStream(spark, folder), AlertStream(spark, folder)
-    for delivery in _deliveries(spark, sf_dir, "ticks"):
-        drain(candles.start(delivery.stream, ended_feed=delivery.ended_feed))
+    for landed in _deliveries(spark, sf_dir, "ticks"):
+        drain(candles.start(landed))
         drain(alerts.start(candles.follow_candles()))
     return alerts.alerts().drop("category")
 
@@ -46,42 +46,42 @@ def stream_ticks_to_signals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_emas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The averages after every arriving daily bar, marking bars that come too early or too late to be folded in."""
     job = EmaStream(spark, scratch_folder(spark, "live-emas"))
-    for delivery in _deliveries(spark, sf_dir, "daily_quotes"):
-        drain(job.start(delivery.stream))
+    for landed in _deliveries(spark, sf_dir, "daily_quotes"):
+        drain(job.start(landed))
     return job.emas()
 
 
 def stream_signals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Crossovers and their intervals, emitted as the daily bars arrive."""
     job = SignalStream(spark, scratch_folder(spark, "live-signals"))
-    for delivery in _deliveries(spark, sf_dir, "daily_quotes"):
-        drain(job.start(delivery.stream))
+    for landed in _deliveries(spark, sf_dir, "daily_quotes"):
+        drain(job.start(landed))
     return job.events()
 
 
 def stream_page_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One current row per bar, kept up from the pages as they land."""
     job = PageStream(spark, scratch_folder(spark, "live-pages"))
-    for delivery in _deliveries(spark, sf_dir, "candle_pages"):
-        drain(job.start(delivery.stream))
+    for landed in _deliveries(spark, sf_dir, "candle_pages"):
+        drain(job.start(landed))
     return job.candles()
 
 
 def stream_signal_cards(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each exchange series' price, averages and current cross, corrected whenever a late or revised bar arrives."""
     job = CardStream(spark, scratch_folder(spark, "live-cards"), as_of - timedelta(days=LOOKBACK_DAYS), as_of)
-    for delivery in _deliveries(spark, sf_dir, "exchange_candles"):
-        drain(job.start(delivery.stream))
+    for landed in _deliveries(spark, sf_dir, "exchange_candles"):
+        drain(job.start(landed))
     return job.cards()
 
 
 def stream_feed_silences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The times when an exchange sent no trade for more than 15 minutes."""
     job = SilenceStream(spark, scratch_folder(spark, "live-silences"))
-    for delivery in _deliveries(spark, sf_dir, "ticks"):
-        drain(job.start(delivery.stream))
+    for landed in _deliveries(spark, sf_dir, "ticks"):
+        drain(job.start(landed))
     return job.silences()
 
 
-def _deliveries(spark: SparkSession, folder: str, table: str) -> Iterator[Delivery]:
+def _deliveries(spark: SparkSession, folder: str, table: str) -> Iterator[DataFrame]:
     return replay(read_table(spark, folder, table), table, scratch_folder(spark, "replay"))

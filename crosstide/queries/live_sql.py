@@ -19,7 +19,7 @@ _FINAL_BARS = f"""{TRADES},
     on_time AS (SELECT * FROM trades WHERE received_at <= date_trunc('hour', ts) + INTERVAL 70 MINUTE),
     final_bars AS (
         SELECT *, true AS complete FROM ({candles_of("on_time", "hour")})
-        WHERE ts + INTERVAL 70 MINUTE <= (SELECT max(ts) FROM on_time))"""
+        WHERE ts + INTERVAL 70 MINUTE < (SELECT max(received_at) FROM trades))"""
 
 _ARRIVALS = f"""
     arrivals AS (

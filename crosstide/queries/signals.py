@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstide.model import CATEGORIES, DAILY, LOOKBACK_DAYS
+from crosstide.functions.bins import Bins
+from crosstide.model import CATEGORIES, DAILY, DEFAULT_SPANS, LOOKBACK_DAYS
 from crosstide.operators.crossovers import crossovers
 from crosstide.operators.ema import with_emas
 from crosstide.operators.ranges import between_dates
 from crosstide.operators.resampling import weekly_bars
+from crosstide.operators.selection import restrict, union_all
 from crosstide.plans.daily_signals import SIGNAL_TABLES, daily_events, publish_signals
 from crosstide.plans.incremental import SignalLog
-from crosstide.plans.refresh import refresh
+from crosstide.plans.refresh import read_published, refresh, totals_by_label
 from crosstide.plans.restatements import event_store, restate
 from crosstide.queries.common import AS_OF, feed_bars, feed_events, feed_flags, fresh_dataset, report
 from crosstide.scratch import scratch_folder
+from crosstide.session import side_by_side
+from crosstide.sinks.datasets import Dataset
 from crosstide.sources.tables import read_table
 
 MONTHLY_RUNS = tuple(date(AS_OF.year, month, 1) for month in range(1, AS_OF.month + 1))
@@ -43,6 +48,27 @@ def daily_refresh(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> Data
     return report(spark, lines, "as_of date, table_name string, row_count bigint")
 
 
+def configured_refresh(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Publish the five tables under two teams' own settings, and report their rows and totals by label.
+
+    ``tuned`` has faster spans and coarser bins, as JSON. ``coins`` has only coins and two exchanges' days, as CSV.
+    """
+    quotes, pages = read_table(spark, sf_dir, "daily_quotes"), read_table(spark, sf_dir, "candle_pages")
+    coins = restrict(read_table(spark, sf_dir, "instruments"), asset_class=["coin"])
+
+    def published(name: str, target: Dataset, spans: Sequence[int] = DEFAULT_SPANS, **choices: object) -> DataFrame:
+        refresh(quotes, pages, target, as_of, spans=spans, **choices)
+        return totals_by_label(read_published(spark, target, spans), spans).select(F.lit(name).alias("dataset"), "*")
+
+    as_json = replace(fresh_dataset(spark), format="json")
+    as_csv = replace(fresh_dataset(spark), format="csv", options={"sep": ";"})
+    teams = [
+        lambda: published("tuned", as_json, spans=(10, 30, 100), bins=Bins((0, 30, 90, 365))),
+        lambda: published("coins", as_csv, symbols=coins, exchanges=["korvelix", "thulmara"], timeframes=["1d"]),
+    ]
+    return union_all(side_by_side(spark, teams))
+
+
 def daily_emas(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The 20, 50 and 200-day averages of every symbol's adjusted close, also on bars without a price."""
     return with_emas(feed_bars(spark, sf_dir, as_of).drop("complete"), DAILY)

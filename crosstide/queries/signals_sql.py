@@ -12,6 +12,7 @@ from crosstide.queries.common_sql import (
     daily,
     daily_signals,
     in_lookback,
+    published,
     utc,
 )
 
@@ -36,6 +37,20 @@ def _refresh(name: str, as_of: str) -> str:
             UNION ALL SELECT 'raw_ohlcv_emas', count(*) FROM {name}_candles WHERE {complete(NUMBERS)}))"""
 
 
+def _totals(name: str, slowest: int, starts: list[int]) -> str:
+    return f"""
+    SELECT '{name}' AS dataset, table_name, label, count(*) AS row_count, sum(figure) AS total FROM (
+        SELECT 'raw_ohlcv_emas' AS table_name, timeframe AS label, ema_{slowest} AS figure FROM {name}_candles
+        UNION ALL SELECT 'crossover_summary', category, price FROM {name}_events
+        UNION ALL SELECT 'crossover_intervals', category, days_between FROM {name}_gaps
+        UNION ALL SELECT 'crossover_interval_summary', category, days FROM {name}_medians
+        UNION ALL SELECT 'crossover_interval_distribution', low || coalesce('-' || (high - 1), '+'),
+            count(*) FILTER (days_between >= low AND coalesce(days_between < high, true))
+        FROM (SELECT *, unnest({starts}) AS low, unnest({starts[1:]}) AS high FROM {name}_gaps)
+        GROUP BY symbol, low, high)
+    GROUP BY ALL"""
+
+
 PUBLISH_CROSSOVER_TABLES = f"""
 WITH RECURSIVE {DAILY}
 SELECT table_name, CASE WHEN row_count = 0 THEN 'skipped' ELSE 'written' END AS status, row_count
@@ -47,6 +62,14 @@ WITH RECURSIVE {PAGES}, {_refresh("earlier", f"({AS_OF} - 1)")}, {_refresh("late
 SELECT * FROM earlier_run UNION ALL SELECT * FROM later_run
 """
 
+_COINS = "symbol IN (SELECT symbol FROM instruments WHERE asset_class = 'coin')"
+_TWO_EXCHANGES = "timeframe = '1d' AND exchange_id IN ('korvelix', 'thulmara')"
+
+CONFIGURED_REFRESH = f"""
+WITH RECURSIVE {PAGES}, {published("tuned", (10, 30, 100))}, {published("coins", quotes=_COINS, pages=_TWO_EXCHANGES)}
+{_totals("tuned", 100, [0, 30, 90, 365])} UNION ALL {_totals("coins", 200, list(range(0, 1001, 50)))}
+"""
+
 DAILY_EMAS = f"WITH RECURSIVE {DAILY} SELECT symbol, date, close, {EMAS} FROM daily_emas"
 
 CROSSOVER_FLAGS = f"""

@@ -7,11 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstide.analytics import cycles, market, outlook, reliability, span_pairs
+from crosstide.analytics import backtest, cycles, market, outlook, reliability, span_pairs
 from crosstide.model import DAILY, DEFAULT_FETCH_DAYS
 from crosstide.operators.ema import with_emas
 from crosstide.plans.daily_signals import daily_events
-from crosstide.queries.common import AS_OF, feed_bars, feed_events, feed_flags, feed_intervals
+from crosstide.queries.common import AS_OF, feed_bars, feed_events, feed_flags, feed_intervals, fresh_dataset
 from crosstide.sources.tables import read_table
 
 BENCHMARK_SYMBOL = "VRYXO-USD"
@@ -57,6 +57,12 @@ def returns_after_cross(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -
     return reliability.forward_returns(feed_flags(spark, sf_dir, as_of))
 
 
+def crossover_backtest(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Hold each symbol from an upward cross to the next downward one, and compare with always holding it."""
+    curves = fresh_dataset(spark).write("equity_curves", backtest.equity_curves(feed_flags(spark, sf_dir, as_of)))
+    return backtest.backtest_summary(curves)
+
+
 def whipsaw_rates(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How often each symbol's signals are reversed within ten days."""
     return reliability.whipsaws(feed_flags(spark, sf_dir, as_of))

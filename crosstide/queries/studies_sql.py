@@ -99,6 +99,30 @@ SELECT category_num, horizon_bars, count(*) AS event_count, avg(ratio) AS mean_r
 FROM ratios GROUP BY ALL
 """
 
+CROSSOVER_BACKTEST = f"""
+WITH RECURSIVE {DAILY},
+    turns AS (
+        SELECT symbol, date, close, unnest(['20/50', '50/200']) AS pair,
+            nullif(unnest([bullish::INT - bearish::INT, golden::INT - death::INT]), 0) AS turn
+        FROM daily_flags),
+    days AS (
+        SELECT *, coalesce(last_value(turn IGNORE NULLS) OVER w = 1, false) AS long
+        FROM turns WINDOW w AS (PARTITION BY symbol, pair ORDER BY date) QUALIFY close > 0),
+    moves AS (
+        SELECT *, lag(long, 1, false) OVER w AS was_long, close / lag(close, 1, close) OVER w AS move
+        FROM days WINDOW w AS (PARTITION BY symbol, pair ORDER BY date)),
+    curves AS (
+        SELECT *, product(if(was_long, move, 1)) OVER w AS equity, close / first_value(close) OVER w AS held
+        FROM moves WINDOW w AS (PARTITION BY symbol, pair ORDER BY date)),
+    ratios AS (
+        SELECT *, equity / max(equity) OVER w AS ratio, held / max(held) OVER w AS held_ratio
+        FROM curves WINDOW w AS (PARTITION BY symbol, pair ORDER BY date))
+SELECT symbol, pair, count(*) FILTER (long AND NOT was_long) AS entries, count(*) FILTER (long) AS long_days,
+    arg_max(equity, date) AS final_equity, min(ratio) AS worst_ratio, arg_max(held, date) AS hold_final_equity,
+    min(held_ratio) AS hold_worst_ratio
+FROM ratios GROUP BY symbol, pair
+"""
+
 WHIPSAW_RATES = f"""
 WITH RECURSIVE {DAILY},
     outcomes AS (

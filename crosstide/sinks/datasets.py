@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from crosstide.scratch import checkpoint
 from crosstide.session import side_by_side
+from crosstide.sinks import files
+from crosstide.sources.archives import FORMAT_OPTIONS
 
 log = logging.getLogger(__name__)
 
 DEFAULT_NAMESPACE = "emas_signals"
+_FILE_FORMATS = ("parquet", "orc", "csv", "json")
 _SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 _ALREADY_EXISTS = ("PATH_ALREADY_EXISTS", "TABLE_OR_VIEW_ALREADY_EXISTS")
 
@@ -43,12 +47,22 @@ class Outcome(NamedTuple):
     message: str | None = None
 
 
+class _NothingToWrite(Exception):
+    """Calls off the replacing of a table whose new version turned out empty."""
+
+
 @dataclass(frozen=True)
 class Dataset:
-    """A group of Parquet tables: folders under the path ``location``, or tables of that namespace in the catalog."""
+    """A group of tables: folders under the path ``location``, or tables of that namespace in the catalog.
+
+    ``format`` and ``options`` are those of Spark's readers and writers. Any format but a plain file format is taken
+    for a connector, which gets ``location.table`` as its path and wherever an option says ``{table}``.
+    """
 
     location: str
     in_catalog: bool = False
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def namespace(cls, name: str = DEFAULT_NAMESPACE) -> Dataset:
@@ -57,7 +71,7 @@ class Dataset:
 
     def address(self, table: str) -> str:
         """The table's path, or its qualified name."""
-        return f"{self.location}.{table}" if self.in_catalog else f"{self.location}/{table}"
+        return f"{self.location}/{table}" if self._in_folders else f"{self.location}.{table}"
 
     def write(self, table: str, rows: DataFrame, if_exists: str = "replace") -> DataFrame:
         """Write a table, also one without rows, and return what it then holds.
@@ -68,28 +82,76 @@ class Dataset:
         """
         if if_exists not in _SAVE_MODES:
             raise ValueError(f"if_exists must be one of {', '.join(_SAVE_MODES)}, got {if_exists!r}")
-        writer = rows.write.format("parquet").mode(_SAVE_MODES[if_exists])
-        save = writer.saveAsTable if self.in_catalog else writer.save
+        if if_exists == "replace":
+            self.replace(table, rows)
+        else:
+            self._save(rows, self.address(table), if_exists)
+        return self.read(rows.sparkSession, table, rows.schema)
+
+    def replace(self, table: str, rows: DataFrame, skip_empty: bool = False) -> bool:
+        """Replace a table, unless ``skip_empty`` is set and there are no rows. Returns whether it did.
+
+        The rows are computed in full before the old table is touched, so a job that fails leaves it readable. Folders
+        are then swapped. Catalogs and connectors get a copy, which is as atomic as their own overwrite is.
+        """
+        spark, address = rows.sparkSession, self.address(table)
+        if not self._in_folders:
+            rows = checkpoint(rows)
+            if wanted := not (skip_empty and rows.isEmpty()):
+                self._save(rows, address, "replace")
+            return wanted
+        try:
+            with files.replacing(spark, address) as staged:
+                self._save(rows, staged, "append")
+                if skip_empty and self._reader(spark, staged).load(staged, schema=rows.schema).isEmpty():
+                    raise _NothingToWrite
+        except _NothingToWrite:
+            return False
+        return True
+
+    def add_new(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """Append the rows whose key the table doesn't have yet, and return what it then holds."""
+        spark = rows.sparkSession
+        if not self._in_folders:
+            # Appending nothing creates the table if need be, which is the one test that all connectors understand.
+            self._save(rows.limit(0), self.address(table), "append")
+        elif not files.exists(spark, self.address(table)):
+            return self.write(table, rows)
+        known = self.read(spark, table, rows.schema).select(key)
+        return self.write(table, rows.join(known, key, "left_anti").select(rows.columns), "append")
+
+    def read(self, spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+        """Read a table with the given schema; catalogs and connectors know that of their own tables."""
+        address = self.address(table)
+        if self.in_catalog:
+            return spark.table(address)
+        return self._reader(spark, address).load(address, schema=schema if self._in_folders else None)
+
+    @property
+    def _in_folders(self) -> bool:
+        return not self.in_catalog and self.format in _FILE_FORMATS
+
+    def _save(self, rows: DataFrame, address: str, if_exists: str) -> None:
+        writer = rows.write.format(self.format).options(**self._options(address)).mode(_SAVE_MODES[if_exists])
         try:
-            save(self.address(table))
+            (writer.saveAsTable if self.in_catalog else writer.save)(address)
         except AnalysisException as error:
             if error.getCondition() in _ALREADY_EXISTS:
-                raise TableExistsError(self.address(table)) from error
+                raise TableExistsError(address) from error
             raise
-        return self.read(rows.sparkSession, table, rows.schema)
 
-    def read(self, spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
-        """Read a table with the given schema; the catalog knows that of its own tables."""
-        if self.in_catalog:
-            return spark.table(self.address(table))
-        return spark.read.schema(schema).parquet(self.address(table))
+    def _reader(self, spark: SparkSession, address: str) -> DataFrameReader:
+        return spark.read.format(self.format).options(**self._options(address))
+
+    def _options(self, address: str) -> dict[str, str]:
+        chosen = {name: value.replace("{table}", address) for name, value in self.options.items()}
+        return {**FORMAT_OPTIONS.get(self.format, {}), **chosen}
 
 
 def publish(tables: Mapping[str, DataFrame], dataset: Dataset, skip_empty: bool = True) -> list[Outcome]:
-    """Replace several tables side by side. A table that fails is reported and doesn't hold up the others.
+    """Replace several tables side by side. A table that fails keeps its old rows and doesn't hold up the others.
 
-    With ``skip_empty`` a table without rows keeps its old contents. Finding that out runs the table's plan up to
-    its first row, so cache what several tables share.
+    With ``skip_empty`` a table without new rows keeps its old ones too.
     """
     if not tables:
         return []
@@ -116,8 +178,8 @@ def attempt(tables: Sequence[str], job: Callable[[], list[Outcome]]) -> list[Out
 
 def _publish(table: str, rows: DataFrame, dataset: Dataset, skip_empty: bool) -> Outcome:
     def write() -> list[Outcome]:
-        if skip_empty and rows.isEmpty():
+        if not dataset.replace(table, rows, skip_empty):
             return [Outcome(table, "skipped")]
-        return [Outcome(table, "written", dataset.write(table, rows).count())]
+        return [Outcome(table, "written", dataset.read(rows.sparkSession, table, rows.schema).count())]
 
     return attempt([table], write)[0]

@@ -32,15 +32,10 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The files of a table that Spark has written, relative to its folder and including those of its partitions."""
-    found = []
-    for name in children(spark, path):
-        if "=" in name:
-            found += [f"{name}/{file}" for file in data_files(spark, f"{path}/{name}")]
-        elif not name.startswith(("_", ".")):
-            found.append(name)
-    return found
+def numbered(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The numbers ``n`` of the folders ``column=n`` under ``path``, ascending."""
+    names = (name.partition("=") for name in children(spark, path))
+    return sorted(int(number) for prefix, _, number in names if prefix == column)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -65,12 +60,33 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 @contextmanager
 def working_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """Make a folder with a fresh name under ``parent``, and remove that folder again unless the block fails."""
+    """Make a folder with a fresh name under ``parent``, and remove that folder again after the block."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     system, location = _resolve(spark, path)
     system.mkdirs(location)
-    yield path
-    system.delete(location, True)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new, empty folder that is renamed to ``path`` if the block succeeds. Until then ``path`` is untouched.
+
+    What was there before is kept under ``_replaced`` beside it, where Spark's readers don't look.
+    """
+    parent, _, name = path.rpartition("/")
+    with working_folder(spark, f"{parent}/_staging", "new") as staged:
+        yield staged
+        previous = f"{parent}/_replaced/{name}-{uuid.uuid4().hex}"
+        if exists(spark, path):
+            move(spark, path, previous)
+        try:
+            move(spark, staged, path)
+        finally:
+            if not exists(spark, path) and exists(spark, previous):
+                move(spark, previous, path)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,50 +10,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crosstide.operators.selection import no_rows
+from crosstide.operators.versions import latest_versions
 from crosstide.session import side_by_side
 from crosstide.sinks import files
 
-_PREFIX, _FINISHED = "run=", "_FINISHED"
+_RUN = "run"
 
 
 @dataclass(frozen=True)
 class RunTable:
-    """A Parquet table with a folder per run. Writing a run again replaces it, so a repeat adds no row twice."""
+    """A Parquet table with a folder per run. A run appears whole or not at all, and writing it again replaces it."""
 
     spark: SparkSession
     path: str
     schema: str
 
     def write(self, run: int, rows: DataFrame) -> None:
-        """Store the rows of a run, and then mark it as finished."""
-        rows.select(StructType.fromDDL(self.schema).names).write.parquet(self._folder(run), "overwrite")
-        files.touch(self.spark, f"{self._folder(run)}/{_FINISHED}")
+        """Store the rows of a run."""
+        with files.replacing(self.spark, self._folder(run)) as staged:
+            rows.select(StructType.fromDDL(self.schema).names).write.parquet(staged, "append")
 
-    def started_runs(self) -> list[int]:
-        """The runs that have a folder, ascending."""
-        names = (name for name in files.children(self.spark, self.path) if name.startswith(_PREFIX))
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names)
-
-    def finished_runs(self) -> list[int]:
-        """The runs that were written to the end, ascending."""
-        return [run for run in self.started_runs() if files.exists(self.spark, f"{self._folder(run)}/{_FINISHED}")]
+    def runs(self) -> list[int]:
+        """The stored runs, ascending."""
+        return files.numbered(self.spark, self.path, _RUN)
 
     def read(self) -> DataFrame:
-        """The rows of all finished runs."""
-        return self.read_runs(self.finished_runs())
+        """The rows of all runs."""
+        return files.read_if_written(self.spark, self.path, self.schema).drop(_RUN)
 
-    def read_runs(self, runs: list[int]) -> DataFrame:
+    def read_runs(self, runs: Sequence[int]) -> DataFrame:
         """The rows of the given runs, which must exist."""
-        if not runs:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, runs))
+        return self._with_run(runs).drop(_RUN)
 
     def read_previous(self, batch_id: int) -> DataFrame:
         """The rows that the batch before this one wrote. A stream's first batch, number 0, gets none."""
         return self.read_runs([batch_id - 1] if batch_id else [])
 
+    def _with_run(self, runs: Sequence[int]) -> DataFrame:
+        schema = f"{self.schema}, {_RUN} bigint"
+        if not runs:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, runs))
+
     def _folder(self, run: int) -> str:
-        return f"{self.path}/{_PREFIX}{run}"
+        return f"{self.path}/{_RUN}={run}"
+
+
+@dataclass(frozen=True)
+class SymbolStates(RunTable):
+    """A stream's state, one row per symbol. A batch reads and writes only the rows of its own symbols.
+
+    Every so many batches one writes all rows instead, and no run before that is read again.
+    """
+
+    snapshot_every: int = 32
+
+    def before(self, batch_id: int, symbols: DataFrame | None = None) -> DataFrame:
+        """Where the symbols, or all, stood before the batch."""
+        runs = range(max(batch_id - 1, 0) // self.snapshot_every * self.snapshot_every, batch_id)
+        rows = self._with_run(runs)
+        if symbols is not None:
+            rows = rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+        return (latest_versions(rows, ["symbol"], [_RUN]) if len(runs) > 1 else rows).drop(_RUN)
+
+    def write(self, run: int, rows: DataFrame) -> None:
+        """Store the new state of the symbols in ``rows``."""
+        if run % self.snapshot_every == 0:
+            rows = rows.unionByName(self.before(run).join(rows, "symbol", "left_anti"))
+        super().write(run, rows)
 
 
 def write_run(run: int, parts: Mapping[RunTable, DataFrame]) -> None:

@@ -1,26 +1,29 @@
-"""Plain Parquet tables that can be appended to and merged into without losing or repeating a row.
+"""Plain Parquet tables that can be merged into at the cost of the change alone.
 
-Parquet has no transactions, and Spark can't overwrite files that it is still reading. So a change is first written
-in full to a journal folder beside the table, and only then put in place. If a run stops before its journal is
-sealed, the table is untouched. If it stops later, the next run finishes the change first.
+No stored file is ever rewritten. Each change is one more numbered *load*, written aside and put in place by renaming
+one folder, so a stop leaves either all of it or none. Reading picks each key's winner among the loads. Compacting,
+on a schedule, starts a new *base* with only those winners::
 
-One writer at a time is assumed. Readers may see a change half applied.
+    base=0/load=0/   base=0/load=1/   base=0/load=2/   base=3/load=3/
+
+Only the last base is read, so earlier ones may be expired. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from crosstide.operators.versions import latest_versions
 from crosstide.sinks import files
 
-PERIOD = "period"
-_REWRITE, _APPEND = "rewrite", "append"
-_SEALED, _APPLIED = "_SEALED", "_APPLIED"
+_BASE, _LOAD, _PERIOD, _DELETED = "base", "load", "period", "_deleted"
+
+Choice = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,8 +32,8 @@ class StoredTable:
 
     Attributes:
         keys: the columns that identify a row. They are never null.
-        period: a date that follows from the keys. With it the table has a folder per period, and a merge rewrites
-            only the periods it touches. Without it a merge rewrites the whole table.
+        period: a date that follows from the keys. With it each load has a folder per period.
+        newest_by: of a key's rows the one that is greatest in these columns wins, and then that of the last load.
     """
 
     spark: SparkSession
@@ -38,96 +41,56 @@ class StoredTable:
     schema: StructType
     keys: Sequence[str]
     period: Column | None = None
+    newest_by: Sequence[str] = ()
+
+    def read(self, choose: Choice = lambda rows: rows) -> DataFrame:
+        """The current rows. ``choose`` may narrow the stored ones by their keys, before any are compared."""
+        rows = choose(self._stored()).select(*self.schema.names, _LOAD, _DELETED)
+        if len(self.loads()) > 1:
+            rows = latest_versions(rows, self.keys, [*self.newest_by, _LOAD])
+        return rows.where(~F.col(_DELETED)).select(self.schema.names)
 
-    def read(self, periods: Column | None = None) -> DataFrame:
-        """The table's rows, or those of the periods that pass a test of the ``period`` column."""
-        rows = self._load(self.path)
-        return (rows if periods is None else rows.where(periods)).select(self.schema.names)
+    def read_around(self, rows: DataFrame, choose: Choice = lambda rows: rows) -> DataFrame:
+        """:meth:`read` only the periods that ``rows`` fall in. The calendar bounds the list of those periods."""
+        touched = [period for (period,) in rows.select(self.period.cast("string")).distinct().collect()]
+        return self.read(lambda stored: choose(stored.where(F.col(_PERIOD).cast("string").isin(touched))))
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the periods that ``rows`` fall in. The calendar bounds the list of those periods."""
-        if self.period is None or not files.exists(self.spark, self.path):
-            return self.read()
-        touched = rows.select(self.period.cast("string")).distinct().collect()
-        return self.read(F.col(PERIOD).cast("string").isin([period for (period,) in touched]))
+    def history(self, after: int = -1) -> DataFrame:
+        """Every row that the loads after the given one stored, superseded or not."""
+        return self._stored().where((F.col(_LOAD) > after) & ~F.col(_DELETED)).select(self.schema.names)
+
+    def loads(self) -> list[int]:
+        """The numbers of the loads that make up the table, ascending. No number is ever used twice."""
+        return files.numbered(self.spark, self._base, _LOAD)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make the table hold just ``rows``, which must not be read from it."""
-        self.recover()
-        self._writer(self._arrange(rows)).option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the periods that ``rows`` fall in, or the whole of a table without periods.
-
-        ``rows`` may be read from the table, after :meth:`recover`.
-        """
-        if files.exists(self.spark, self.path):
-            self._change(_REWRITE, rows)
-        else:
-            self.replace(rows)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows: all of them or, if the run stops before sealing its journal, none."""
-        self._change(_APPEND, rows)
-
-    def upsert(self, changes: DataFrame, newest_by: Sequence[str] = ()) -> None:
-        """Insert or replace by key, but keep a stored row that is greater in ``newest_by``. Keys must not repeat.
-
-        ``changes`` is read several times, so cache or checkpoint it if it is costly.
-        """
-        self.recover()
-        incoming = changes.select(self.schema.names)
-        stored = self.read_around(incoming)
-        if newest_by:
-            version = F.struct(*newest_by)
-            rivals = incoming.join(stored.select(*self.keys, version.alias("_stored")), list(self.keys), "left")
-            incoming = rivals.where(F.col("_stored").isNull() | (version >= F.col("_stored"))).drop("_stored")
-        self.rewrite(stored.join(incoming, list(self.keys), "left_anti").unionByName(incoming))
-
-    def recover(self) -> None:
-        """Finish a change that a stopped run had sealed. Call this before reading the table in order to change it.
-
-        The journal of that run is marked as applied and left in place.
-        """
-        for name in files.children(self.spark, self._journals):
-            if files.exists(self.spark, f"{self._journals}/{name}/{_SEALED}"):
-                self._apply(name.partition("-")[0], f"{self._journals}/{name}")
+        """Make the table hold just ``rows``, which may be read from it."""
+        number = max(self.loads(), default=-1) + 1
+        with files.replacing(self.spark, f"{self.path}/{_BASE}={number}") as staged:
+            self._write(rows, F.lit(False), f"{staged}/{_LOAD}={number}")
+
+    def upsert(self, changes: DataFrame, deleted: Column | None = None) -> None:
+        """Insert or replace by key, or remove the key where ``deleted`` holds. Keys must not repeat."""
+        number = max(self.loads(), default=-1) + 1
+        with files.replacing(self.spark, f"{self._base}/{_LOAD}={number}") as staged:
+            self._write(changes, F.lit(False) if deleted is None else deleted, staged)
+
+    def compact(self) -> None:
+        """Store the current rows as a single load, so that reading them needs no shuffle."""
+        if len(self.loads()) > 1:
+            self.replace(self.read())
 
     @property
-    def _journals(self) -> str:
-        return f"{self.path.rstrip('/')}.journal"
+    def _base(self) -> str:
+        return f"{self.path}/{_BASE}={max(files.numbered(self.spark, self.path, _BASE), default=0)}"
 
-    @property
-    def _folders(self) -> list[str]:
-        return [] if self.period is None else [PERIOD]
-
-    def _change(self, kind: str, rows: DataFrame) -> None:
-        with files.working_folder(self.spark, self._journals, kind) as journal:
-            self._writer(self._arrange(rows)).parquet(journal, "append")
-            files.touch(self.spark, f"{journal}/{_SEALED}")
-            self._apply(kind, journal)
-
-    def _apply(self, kind: str, journal: str) -> None:
-        """Put a sealed journal's rows in place. Either way of doing so can be repeated after a stop halfway."""
-        if kind == _APPEND:
-            for file in files.data_files(self.spark, journal):
-                files.move(self.spark, f"{journal}/{file}", f"{self.path}/{file}")
-        else:
-            ordered = self._load(journal).sortWithinPartitions(*self._folders, *self.keys)
-            self._writer(ordered).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
-        files.move(self.spark, f"{journal}/{_SEALED}", f"{journal}/{_APPLIED}")
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def _write(self, rows: DataFrame, deleted: Column, folder: str) -> None:
         """Sort by ranges, which gives files of even size however the rows are spread over periods and keys."""
-        rows = rows.select(self.schema.names)
-        if self.period is not None:
-            rows = rows.withColumn(PERIOD, self.period)
-        order = [*self._folders, *self.keys]
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(*self._folders)
-
-    def _load(self, path: str) -> DataFrame:
-        schema = StructType([*self.schema, *(StructField(name, DateType()) for name in self._folders)])
-        return files.read_if_written(self.spark, path, schema)
+        folders = {} if self.period is None else {_PERIOD: self.period}
+        rows = rows.select(*self.schema.names, deleted.alias(_DELETED)).withColumns(folders)
+        order = [*folders, *self.keys]
+        rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(folder, "append", list(folders))
+
+    def _stored(self) -> DataFrame:
+        extra = StructType.fromDDL(f"{_DELETED} boolean, {_LOAD} bigint, {_PERIOD} date")
+        return files.read_if_written(self.spark, self._base, StructType([*self.schema, *extra]))

@@ -1,118 +1,115 @@
-"""Candles from a live stream of trades, each emitted once it is final."""
+"""Candles from a live stream of trades, each emitted once it is final.
+
+A bar's deadline is a grace time after its end, and it is final once any priced tick has been received after that.
+Only arrival times count, since an exchange's clock can run ahead, and the end of a feed closes nothing.
+
+Ticks wait in a table until their bar is final. A watermark could hold them instead, but it would silently drop a tick
+whose file lands after its bar has closed. Here every priced tick ends up either in a bar or in ``late_ticks``, once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Container
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crosstide.functions.numbers import floor_to
-from crosstide.functions.times import MINUTE_MS, bar_length_ms, bar_start
-from crosstide.operators.resampling import priced_ticks, trade_aggregates
-from crosstide.sinks.files import read_if_written
+from crosstide.functions.numbers import finite, floor_div, floor_to
+from crosstide.functions.times import DAY_MS, MINUTE_MS, bar_length_ms
+from crosstide.operators.resampling import distinct_trades, to_candles
+from crosstide.operators.selection import no_rows
+from crosstide.scratch import cached
+from crosstide.session import side_by_side
+from crosstide.sinks import files
+from crosstide.sinks.runs import RunTable
 from crosstide.sources.tables import SCHEMAS
 from crosstide.streaming.triggers import start_query
 
 CANDLE_SCHEMA = """
     symbol string, ts timestamp, open double, high double, low double, close double, volume double, trades bigint"""
 DEFAULT_GRACE_MS = 10 * MINUTE_MS
-_TRADES_PER_SET = 1024
-_END_OF_TIME = "9999-12-31T23:59:59.999999Z"
-
-
-def is_late(timeframe: str, grace_ms: int) -> Column:
-    """Whether a tick arrived more than the grace time after its bar's end. That doesn't depend on any batching."""
-    length = bar_length_ms(timeframe)
-    return F.col("received_at") > F.timestamp_millis(F.unix_millis(bar_start("ts", length)) + (length + grace_ms))
-
-
-def final_candles(
-    ticks: DataFrame, timeframe: str = "1h", grace_ms: int = DEFAULT_GRACE_MS, ended_feed: DataFrame | None = None
-) -> DataFrame:
-    """The stream of finished candles, from a stream of ticks that arrive in the order of ``received_at``.
-
-    A bar is final once a trade was made the grace time after its end. But an exchange's clock can run ahead, and
-    such a trade must not close a bar that can still get ticks in time. So while the feed goes on, a bar also waits
-    until arrival time has passed.
-
-    Args:
-        ended_feed: for the last batch of a feed that has ended, all its ticks as a table. Then only trade time counts.
-    """
-
-    def on_time(rows: DataFrame) -> DataFrame:
-        return priced_ticks(rows).where(~is_late(timeframe, grace_ms)).select("ts", "seq", "symbol", "price", "size")
-
-    if ended_feed is None:
-        trades = _watermark_by_both_clocks(on_time(ticks), ticks, grace_ms)
-    else:
-        last_trade_ms = on_time(ended_feed).agg(F.max(F.unix_millis("ts"))).first()[0]
-        trades = _watermark_at(last_trade_ms or 0, on_time(ticks), ticks, grace_ms)
-
-    # Replayed ticks fall away in sets that are kept while their bar is open. A set covers a short range of seq, which
-    # bounds its size however busy a symbol is, and makes for far fewer entries of state than one per trade.
-    bar = F.window("ts", f"{bar_length_ms(timeframe)} milliseconds")
-    trade = F.struct("seq", "symbol", "price", "size", F.unix_micros("ts").alias("micros"))
-    return (
-        trades.groupBy(floor_to(F.col("seq"), _TRADES_PER_SET).alias("first_seq"), bar)
-        .agg(F.collect_set(trade).alias("distinct"))
-        .select("window", F.inline("distinct"))
-        .groupBy("symbol", "window")
-        .agg(*trade_aggregates(F.col("micros")))
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "ts")
-    )
+_BEFORE_ALL_MS = -(2**62)
 
 
 class CandleStream:
-    """Appends final candles to ``candles`` under ``path``, and sets late ticks aside in ``late_ticks``."""
+    """Appends final candles to ``candles`` under ``path``, and sets the ticks that miss theirs aside."""
 
     def __init__(self, spark: SparkSession, path: str, timeframe: str = "1h", grace_ms: int = DEFAULT_GRACE_MS) -> None:
-        self._spark, self._path, self._timeframe, self._grace_ms = spark, path, timeframe, grace_ms
-
-    def start(
-        self, ticks: DataFrame, every: str | None = None, ended_feed: DataFrame | None = None
-    ) -> list[StreamingQuery]:
-        """Start both outputs. See :func:`final_candles` for ``ended_feed``."""
-        outputs = {
-            "candles": final_candles(ticks, self._timeframe, self._grace_ms, ended_feed),
-            "late_ticks": ticks.where(is_late(self._timeframe, self._grace_ms)),
-        }
-        return [
-            start_query(
-                rows.writeStream.format("parquet").option("path", f"{self._path}/{name}"),
-                f"{self._path}/checkpoints/{name}",
-                every,
-            )
-            for name, rows in outputs.items()
-        ]
+        self._spark, self._checkpoint = spark, f"{path}/checkpoints/candles"
+        self._length_ms, self._grace_ms = bar_length_ms(timeframe), grace_ms
+        self._candles = RunTable(spark, f"{path}/candles", CANDLE_SCHEMA)
+        self._clock = RunTable(spark, f"{path}/clock", "first_open_ms bigint")
+        self._accepted, self._late = _TickLog(spark, f"{path}/accepted_ticks"), _TickLog(spark, f"{path}/late_ticks")
+
+    def start(self, ticks: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Start on a stream of ticks. In the order of ``received_at``, just those received too late are set aside."""
+        files.make_folder(self._spark, self._candles.path)
+        priced = ticks.where(finite("price").isNotNull())
+        return [start_query(priced.writeStream.foreachBatch(self._process), self._checkpoint, every)]
 
     def candles(self) -> DataFrame:
         """The candles emitted so far."""
-        return read_if_written(self._spark, f"{self._path}/candles", CANDLE_SCHEMA)
+        return self._candles.read()
 
     def follow_candles(self) -> DataFrame:
         """The emitted candles as a stream for a further job. The job must have been started."""
-        return self._spark.readStream.schema(CANDLE_SCHEMA).parquet(f"{self._path}/candles")
+        return self._spark.readStream.schema(CANDLE_SCHEMA).parquet(self._candles.path, recursiveFileLookup=True)
 
     def late_ticks(self) -> DataFrame:
-        """The ticks that came too late for their bar, each once."""
-        return read_if_written(self._spark, f"{self._path}/late_ticks", SCHEMAS["ticks"]).dropDuplicates(["seq"])
-
-
-def _watermark_by_both_clocks(trades: DataFrame, ticks: DataFrame, grace_ms: int) -> DataFrame:
-    """Give arrival time a watermark of its own, on a branch that adds no row. Spark goes by the slower of the two."""
-    arrivals = ticks.select(F.col("received_at").alias("ts")).withWatermark("ts", f"{grace_ms + 1} milliseconds")
-    timed = trades.withWatermark("ts", f"{grace_ms} milliseconds")
-    return _only_trades(timed.unionByName(arrivals, allowMissingColumns=True))
-
-
-def _watermark_at(last_trade_ms: int, trades: DataFrame, ticks: DataFrame, grace_ms: int) -> DataFrame:
-    """Move the watermark up to the last trade, which may have come before a restart and been held back then."""
-    marks = ticks.select(F.timestamp_millis(F.lit(last_trade_ms)).alias("ts"))
-    marked = trades.unionByName(marks, allowMissingColumns=True)
-    return _only_trades(marked.withWatermark("ts", f"{grace_ms} milliseconds"))
-
-
-def _only_trades(rows: DataFrame) -> DataFrame:
-    """Drop the rows that only tell the time. The test names ``ts``, or Spark would apply it before the watermark."""
-    return rows.where(F.col("seq").isNotNull() | (F.col("ts") > F.lit(_END_OF_TIME).cast("timestamp")))
+        """The ticks that were received after their bar's deadline, or that landed after it had closed."""
+        return files.read_if_written(self._spark, self._late.path, SCHEMAS["ticks"]).drop("day", "run")
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        (was_open,) = self._clock.read_previous(batch_id).first() or [_BEFORE_ALL_MS]
+        wait_ms, received = self._length_ms + self._grace_ms, F.unix_micros("received_at")
+        overdue, closed = received > (self._start_ms() + wait_ms) * 1000, self._start_ms() < was_open
+
+        with cached(batch.withColumn("day", floor_div(self._start_ms(), DAY_MS))) as ticks:
+            days = (F.collect_set(F.when(chosen, F.col("day"))) for chosen in (overdue | closed, closed & ~overdue))
+            latest, late_days, replayed_days = ticks.agg(F.max(received), *days).first()
+            now_open = was_open
+            if latest is not None:
+                last_final = ((latest - 1) // 1000 - wait_ms) // self._length_ms
+                now_open = max(was_open, (last_final + 1) * self._length_ms)
+
+            known = self._late.read(late_days).unionByName(self._accepted.read(replayed_days))
+            missed = ticks.where(overdue | closed).dropDuplicates(["seq"])
+            missed = missed.join(known.where(F.col("run") < batch_id), "seq", "left_anti")
+            clock = self._spark.range(now_open, now_open + 1, numPartitions=1).toDF("first_open_ms")
+            writes = [
+                lambda: self._accepted.write(batch_id, ticks.where(~overdue & ~closed)),
+                lambda: self._late.write(batch_id, missed),
+                lambda: self._clock.write(batch_id, clock),
+            ]
+            side_by_side(self._spark, writes)
+        if now_open > was_open:
+            self._candles.write(batch_id, self._bars_between(was_open, now_open))
+
+    def _bars_between(self, first_ms: int, end_ms: int) -> DataFrame:
+        ticks = self._accepted.read(range(first_ms // DAY_MS, (end_ms - 1) // DAY_MS + 1))
+        due = ticks.where(self._start_ms().between(first_ms, end_ms - 1))
+        return to_candles(distinct_trades(due), f"{self._length_ms // MINUTE_MS}m")
+
+    def _start_ms(self) -> Column:
+        return floor_to(F.unix_millis("ts"), self._length_ms)
+
+
+@dataclass(frozen=True)
+class _TickLog:
+    """Ticks in a folder per ``day`` of their bar, counted from the epoch, and per batch, which a repeat replaces."""
+
+    spark: SparkSession
+    path: str
+
+    def write(self, batch_id: int, ticks: DataFrame) -> None:
+        writer = ticks.withColumn("run", F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", ["day", "run"])
+
+    def read(self, days: Container[int]) -> DataFrame:
+        schema = f"{SCHEMAS['ticks']}, day bigint, run bigint"
+        folders = [f"{self.path}/day={day}" for day in files.numbered(self.spark, self.path, "day") if day in days]
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)

@@ -44,7 +44,7 @@ class CardStream:
         bar, closing, card = map(StructType.fromDDL, (_BAR_SCHEMA, _CLOSING_SCHEMA, _CARD_SCHEMA))
         closing_key, year = [*EXCHANGE.keys, "bar_period"], F.trunc("bar_period", "year")
         self._range, self._checkpoint = (start, end), f"{path}/checkpoints/cards"
-        self._bars = StoredTable(spark, f"{path}/bars", bar, EXCHANGE.row_key, candle_period("ts"))
+        self._bars = StoredTable(spark, f"{path}/bars", bar, EXCHANGE.row_key, candle_period("ts"), ["fetched_at"])
         self._closings = StoredTable(spark, f"{path}/closings", closing, closing_key, year)
         self._cards = StoredTable(spark, f"{path}/cards", card, EXCHANGE.keys)
 
@@ -57,10 +57,13 @@ class CardStream:
         """The current cards. A series without a complete bar has none."""
         return self._cards.read()
 
+    def compact(self) -> None:
+        """Merge what the batches have appended to the job's tables. Call this while the job is stopped."""
+        side_by_side(self._cards.spark, (table.compact for table in (self._bars, self._closings, self._cards)))
+
     def _process(self, batch: DataFrame, _batch_id: int) -> None:
-        self._closings.recover()
         with cached(latest_versions(batch, EXCHANGE.row_key)) as incoming:
-            self._bars.upsert(incoming, newest_by=["fetched_at"])
+            self._bars.upsert(incoming)
             closings = checkpoint(self._recompute(incoming))
         updates = [lambda: self._closings.upsert(closings), lambda: self._update_cards(closings)]
         side_by_side(batch.sparkSession, updates)
@@ -69,11 +72,15 @@ class CardStream:
         """The closing states of the touched series, from the first touched period of each on."""
         touched = incoming.groupBy(*EXCHANGE.keys).agg(F.min(candle_period("ts")).alias("_from"))
         outdated = candle_period("ts") >= F.col("_from")
-        known = self._closings.read().join(touched, list(EXCHANGE.keys))
+
+        def of_touched(rows: DataFrame) -> DataFrame:
+            return lookup(rows, touched, EXCHANGE.keys, "inner")
+
+        known = of_touched(self._closings.read(of_touched))
         state = latest_versions(known.where(~outdated).drop("_from", "bar_period"), EXCHANGE.keys, ["ts"])
 
         periods = known.where(outdated).select("timeframe", "ts").unionByName(incoming.select("timeframe", "ts"))
-        bars = lookup(self._bars.read_around(periods), touched, EXCHANGE.keys, "inner").where(outdated)
+        bars = self._bars.read_around(periods, lambda rows: of_touched(rows).where(outdated))
         return _closing_states(with_flags(track_emas(bars.drop("_from", "fetched_at"), EXCHANGE, state=state)))
 
     def _update_cards(self, closings: DataFrame) -> None:
@@ -81,9 +88,7 @@ class CardStream:
         fresh = latest_versions(closings, EXCHANGE.keys, ["ts"]).withColumns(
             {"close": F.col("last_close"), **{name: F.col(f"previous_{name}") for name in ema_names()}}
         )
-        self._cards.recover()
-        untouched = self._cards.read().join(fresh, list(EXCHANGE.keys), "left_anti")
-        self._cards.rewrite(untouched.unionByName(fresh.where(F.col("last_ts").isNotNull()).select(untouched.columns)))
+        self._cards.upsert(fresh, deleted=F.col("last_ts").isNull())
 
 
 def _closing_states(flagged: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ folded in once, from its first finished download, and only if it is later than a
 
 A download can repeat one symbol's history many times over. So instead of sending all of a symbol's rows to one
 stateful task, each batch is aggregated to one row per bar and then continued from a state table, by the same
-operators as the incremental batch job. That state never expires.
+operators as the incremental batch job. A batch touches only the state of its own symbols, and none expires.
 """
 
 from __future__ import annotations
@@ -27,10 +27,11 @@ from crosstide.operators.signal_state import (
 )
 from crosstide.operators.versions import latest_versions
 from crosstide.scratch import cached
-from crosstide.sinks.runs import RunTable, write_run
+from crosstide.sinks.runs import RunTable, SymbolStates, write_run
 from crosstide.streaming.triggers import start_query
 
 _ARRIVAL_KEY = ["symbol", "date", "fetched_at"]
+_ARRIVAL_SCHEMA = "symbol string, date date, fetched_at timestamp"
 _EMA_SCHEMA = """
     symbol string, quote_date date, fetched_at timestamp, status string, ema_20 double, ema_50 double, ema_200 double"""
 
@@ -63,8 +64,8 @@ class EmaStream:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._checkpoint = f"{path}/checkpoints/emas"
         self._log = RunTable(spark, f"{path}/emas", _EMA_SCHEMA)
-        self._states = RunTable(spark, f"{path}/ema_state", STATE_SCHEMA)
-        self._last_arrivals = RunTable(spark, f"{path}/last_arrivals", "symbol string, date date, fetched_at timestamp")
+        self._states = SymbolStates(spark, f"{path}/ema_state", STATE_SCHEMA)
+        self._last_arrivals = SymbolStates(spark, f"{path}/last_arrivals", _ARRIVAL_SCHEMA)
 
     def start(self, quotes: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start on a stream of the daily feed."""
@@ -75,9 +76,9 @@ class EmaStream:
         return self._log.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        prices, state = quote_prices(batch), self._states.read_previous(batch_id)
+        prices, state = quote_prices(batch), self._states.before(batch_id, batch)
         # Copies of a row arrive together, so only a symbol's last arrival can have copies in the next batch.
-        logged = self._last_arrivals.read_previous(batch_id)
+        logged = self._last_arrivals.before(batch_id, batch)
         arrivals = prices.select(_ARRIVAL_KEY)
         last_arrivals = latest_versions(arrivals.unionByName(logged), ["symbol"], ["fetched_at", "date"])
         status = F.when(~is_finished(), "unfinished").when(F.col("complete").isNull(), "late").otherwise("accepted")
@@ -99,7 +100,7 @@ class SignalStream:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._checkpoint = f"{path}/checkpoints/events"
         self._events = RunTable(spark, f"{path}/events", EVENT_SCHEMA)
-        self._states = RunTable(spark, f"{path}/signal_state", STATE_SCHEMA)
+        self._states = SymbolStates(spark, f"{path}/signal_state", STATE_SCHEMA)
 
     def start(self, quotes: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start on a stream of the daily feed."""
@@ -110,6 +111,6 @@ class SignalStream:
         return self._events.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        state = self._states.read_previous(batch_id)
+        state = self._states.before(batch_id, batch)
         with cached(turning_points(continue_signals(accepted_bars(quote_prices(batch), state), state))) as points:
             write_run(batch_id, {self._events: new_events(points), self._states: new_state(points)})

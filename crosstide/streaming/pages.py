@@ -30,7 +30,9 @@ class PageStream:
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = StructType.fromDDL(_CANDLE_SCHEMA)
         self._checkpoint = f"{path}/checkpoints/pages"
-        self._candles = StoredTable(spark, f"{path}/candles", schema, EXCHANGE.row_key, candle_period("ts"))
+        self._candles = StoredTable(
+            spark, f"{path}/candles", schema, EXCHANGE.row_key, candle_period("ts"), newest_by=["fetched_at", "page_id"]
+        )
         self._bad_pages = RunTable(spark, f"{path}/bad_pages", f"{SCHEMAS['candle_pages']}, reason string")
 
     def start(self, pages: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -45,7 +47,11 @@ class PageStream:
         """The pages set aside so far."""
         return self._bad_pages.read()
 
+    def compact(self) -> None:
+        """Merge what the batches have appended to the candles. Call this while the job is stopped."""
+        self._candles.compact()
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_pages(batch)) as parsed, cached(current_page_candles(parsed)) as incoming:
+        with cached(parse_pages(batch)) as parsed:
             self._bad_pages.write(batch_id, bad_pages(parsed))
-            self._candles.upsert(incoming, newest_by=["fetched_at", "page_id"])
+            self._candles.upsert(current_page_candles(parsed))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,23 +22,11 @@ _ROWS_PER_TASK = 500_000
 _FILES_PER_TASK = 8
 
 
-class Delivery(NamedTuple):
-    """One more part of the recording has landed.
-
-    Attributes:
-        stream: the stream of the landing folder.
-        ended_feed: the whole recording if this is its last part, else None.
-    """
-
-    stream: DataFrame
-    ended_feed: DataFrame | None
-
-
-def replay(recorded: DataFrame, table: str, folder: str, deliveries: int | None = None) -> Iterator[Delivery]:
+def replay(recorded: DataFrame, table: str, folder: str, deliveries: int | None = None) -> Iterator[DataFrame]:
     """Land the rows of a recorded table under the new ``folder``, part by part in the order of their arrival.
 
-    Run the job on each delivery before taking the next. By default there are at least two, and as many as it takes
-    to keep a batch to half a million rows per task.
+    After each delivery this yields the stream of the landing folder; run the job on it before taking the next. By
+    default there are at least two, and as many as it takes to keep a batch to half a million rows per task.
     """
     spark, arrival = recorded.sparkSession, F.unix_micros(ARRIVAL_COLUMNS[table])
     if deliveries is None:
@@ -55,7 +42,6 @@ def replay(recorded: DataFrame, table: str, folder: str, deliveries: int | None
         numbered = numbered.hint("rebalance", "delivery")
     numbered.write.partitionBy("delivery").parquet(waiting)
     files.make_folder(spark, landing)
-    parts = sorted(int(name.partition("=")[2]) for name in files.children(spark, waiting) if "=" in name)
-    for part in parts:
+    for part in files.numbered(spark, waiting, "delivery"):
         files.move(spark, f"{waiting}/delivery={part}", f"{landing}/delivery-{part}")
-        yield Delivery(watch_folder(spark, landing, table), recorded if part == parts[-1] else None)
+        yield watch_folder(spark, landing, table)

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crosstide.model import CATEGORIES
 from crosstide.sources.tables import SCHEMAS
 
 NAN, INF = math.nan, math.inf
@@ -71,6 +72,19 @@ def bars(spark, **closes):
     return table(spark, rows, "symbol string, date date, close double, complete boolean")
 
 
+def flagged(spark, rows):
+    """Complete daily bars, each given as its symbol, day number, close and the codes of its crossovers."""
+    flags = ", ".join(f"{category.name} boolean" for category in CATEGORIES)
+    full = [(symbol, day(n), close, *(each.code in codes for each in CATEGORIES)) for symbol, n, close, *codes in rows]
+    return table(spark, full, f"symbol string, date date, close double, {flags}")
+
+
+def events(spark, rows):
+    """Daily crossovers, each given as its symbol, day number, code and, if it isn't 1, its price."""
+    full = [(symbol, day(n), code, CATEGORIES[code - 1].label, *(price or [1.0])) for symbol, n, code, *price in rows]
+    return table(spark, full, "symbol string, date date, category_num int, category string, price double")
+
+
 def quote(symbol, of_day, price, fetched_at=None, volume=1.0):
     """A row of the daily feed, by default fetched an hour after its day."""
     return (symbol, of_day, *[price] * 5, volume, fetched_at or midnight(of_day) + timedelta(hours=25))

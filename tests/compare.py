@@ -24,10 +24,10 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert len(actual) == len(expected)
 
 
-def run_sql(statement, folder):
+def run_sql(statement, folder, tables=tuple(SCHEMAS)):
     """The column names and the rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in tables:
             path = Path(folder, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")

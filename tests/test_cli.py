@@ -5,7 +5,7 @@ import re
 import pytest
 
 from crosstide.cli import main
-from tests.builders import ZIGZAG, tick, write_parquet
+from tests.builders import ZIGZAG, day, epoch_ms, midnight, page, quotes, tick, write_parquet
 
 
 @pytest.fixture
@@ -32,6 +32,52 @@ def test_the_jobs_take_their_choices(run):
     assert "raw_ohlcv_emas: skipped" in run(f"candles --pages IN/candle_pages.parquet {chosen}")[1]
 
 
+def test_a_refresh_and_its_dashboard_follow_the_chosen_series_spans_bins_format_and_filters(run, tmp_path):
+    # Z crosses upward on December 31, January 2 and January 4, and downward on the days after those.
+    write_parquet(tmp_path / "quotes", quotes("Z", ZIGZAG, day(-3)) + quotes("OTHER", ZIGZAG), "daily_quotes")
+    content = [(epoch_ms(midnight(day(n))), 1.0) for n in range(4)]
+    series = [("north", "A", "1d"), ("south", "A", "1d"), ("north", "B", "1d"), ("north", "A", "1h")]
+    landed = [page(n, content, "2020-01-05", each) for n, each in enumerate(series)]
+    write_parquet(tmp_path / "pages", landed, "candle_pages")
+    shared = "--as-of 2020-02-01 --spans 10 30 100 --format csv --options sep=;"
+
+    chosen = "--symbols Z --exchanges north --pairs A --timeframes 1d --bins 0 2 3"
+    status, output = run(f"refresh --quotes OUT/quotes --pages OUT/pages --target OUT/tables {chosen} {shared}")
+    assert status == 0 and re.findall(r"\d+", output) == ["4", "12", "8", "4", "3"]
+    (histogram,) = (tmp_path / "tables" / "crossover_interval_distribution").glob("*.csv")
+    header, *lines = histogram.read_text().splitlines()
+    assert header.endswith("golden_cross_30_100;death_cross_30_100")
+    assert lines == ["Z;0;0-1;0;0;0;0", "Z;1;2-2;2;2;2;2", "Z;2;3+;0;0;0;0"]
+
+    filters = "--chart-from 2020-01-02 --chart-until 2020-01-04 --years 2019 --categories golden death"
+    status, output = run(f"dashboard --dataset OUT/tables --target OUT/visuals {filters} {shared}")
+    counts = {name: int(count) for name, count in re.findall(r"(\w+): written, (\d+)", output)}
+    intervals = {"bullish": 0, "bearish": 0, "golden": 2, "death": 2}
+    assert counts == {"chart": 2, **intervals, "statistics": 4, "cards": 1, "by_year": 2, "yearly_counts": 2}
+
+
+@pytest.mark.parametrize("option", ["--spans 50 20 200", "--bins 10 20", "--options sep"])
+def test_unusable_settings_are_refused(run, option):
+    with pytest.raises(SystemExit):
+        run(f"signals --quotes IN/daily_quotes.parquet --target OUT --as-of 2025-07-01 {option}")
+
+
+def test_a_query_takes_the_dashboard_filters_that_apply_to_it(run):
+    assert "BEARISH" in run("query category_interval_table --tables IN --category bearish")[1]
+    assert set(re.findall(r"(\d{4})-", run("query crosses_in_years --tables IN --years 2024")[1])) == {"2024"}
+    chart = run("query price_and_emas_chart --tables IN --chart-from 2025-05-01 --chart-until 2025-05-03")[1]
+    assert set(re.findall(r"\d{4}-\d\d-\d\d", chart)) == {"2025-05-01", "2025-05-02"}
+    with pytest.raises(SystemExit, match="takes no --years"):
+        run("query signal_cards --tables IN --years 2024")
+
+
+def test_a_live_table_is_compacted(run, tmp_path):
+    for number in (1, 2):
+        write_parquet(tmp_path / "landing" / f"{number}.parquet", [page(number, [(0, 1.0)])], "candle_pages")
+        run("watch pages --landing OUT/landing --folder OUT/live")
+    assert run("compact pages --folder OUT/live")[0] == 0 and (tmp_path / "live" / "candles" / "base=2").is_dir()
+
+
 def test_a_failed_table_sets_the_exit_status(run):
     assert run("query series_profile --tables IN --namespace missing") == (1, "series_profile: failed, 0 rows\n")
 

@@ -15,7 +15,6 @@ from crosstide.operators.medians import pooled_median
 from crosstide.operators.ordering import chronological, head
 from crosstide.operators.ranges import lookback
 from crosstide.operators.selection import restrict
-from crosstide.operators.sizing import has_rows
 from crosstide.operators.versions import latest_versions
 from tests.builders import bars, day, epoch_ms, midnight, table
 from tests.compare import assert_same_rows, rows_of
@@ -64,11 +63,6 @@ def test_rows_are_restricted_by_a_list_a_table_or_not_at_all(spark):
     assert kept == [["A"], ["AB"], ["a"], [], ["A", "AB", "a"]]
 
 
-@pytest.mark.parametrize("count", [0, 1, 100_000])
-def test_any_row_is_found(spark, count):
-    assert has_rows(spark.range(count), ["id"]) == (count > 0)
-
-
 def test_a_pair_listed_twice_counts_once(spark):
     rows = [(number, "north", "AAA/USD", "AAA", "USD", ticker, True) for number, ticker in ((2, "later"), (1, None))]
     assert rows_of(listed_markets(table(spark, rows, "markets"))) == [("north", "AAA/USD", None, "USD")]

@@ -5,8 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from crosstide.model import Series
+from crosstide.operators.ema import with_emas
 from crosstide.operators.joins import lookup
-from crosstide.queries import dashboard, exchange, ingest, signals, storage, studies, trades
+from crosstide.plans.backfill import read_files
+from crosstide.plans.exchange_emas import decode_pages, publish_candles
+from crosstide.queries import dashboard, exchange, signals, storage, studies, trades
+from crosstide.queries.common import AS_OF
+from crosstide.sinks.datasets import Dataset
+from crosstide.sources.pages import page_candles, parse_pages
+from crosstide.sources.tables import read_table
 
 
 def final_plan(frame):
@@ -55,8 +63,42 @@ def test_scans_read_only_the_columns_they_need(plan_of):
     assert "ts_ms:bigint,close:double,fetched_at:timestamp>" in plan_of(storage.candle_gaps)
 
 
+def passes_over(rows, job):
+    """How many times a whole job, with all its actions, computes its input."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    job(rows.mapInArrow(count, rows.schema))
+    return seen.value / rows.count()
+
+
+@pytest.mark.parametrize(
+    ("name", "job"),
+    [
+        ("candle_pages", lambda pages, target: decode_pages(pages, target).count()),
+        ("candle_pages", lambda pages, target: publish_candles(pages, target, AS_OF)),
+        ("quote_files", lambda files, target: read_files(files, target).count()),
+    ],
+    ids=["decode", "publish", "files"],
+)
+def test_landed_text_is_read_and_parsed_once(spark, data_root, tmp_path, name, job):
+    landed = read_table(spark, str(data_root / "sf0.001"), name)
+    assert passes_over(landed, lambda rows: job(rows, Dataset(str(tmp_path)))) == 1
+
+
 def test_a_payload_is_parsed_once(plan_of):
-    assert plan_of(ingest.decode_candle_pages).count("from_json") == 1
+    plan = plan_of(lambda spark, folder: page_candles(parse_pages(read_table(spark, folder, "candle_pages"))))
+    assert plan.count("from_json") == 1
+
+
+def test_bars_of_known_lengths_are_computed_once_even_if_a_series_is_long(spark):
+    rows = spark.range(1000).selectExpr("id", "id % 2 AS key", "1d AS close")
+    series, lengths = Series(("key",), ("id",)), spark.range(2).selectExpr("id AS key", "id * 1000000 AS count")
+    assert passes_over(rows, lambda bars: with_emas(bars, series, lengths=lengths).count()) == 1
 
 
 @pytest.mark.parametrize("query", [exchange.series_head, studies.near_cross_screener])

@@ -117,10 +117,10 @@ def test_bins_are_closed_on_the_left_and_the_last_is_open(spark):
     filled = {label: count for label, count in counts.items() if count}
     assert filled == {"0-49": 2, "50-99": 1, "950-999": 1, "1000+": 2}
 
-    coarse = interval_distribution(intervals, bins=Bins(500, 500)).select("days_between_range", "bullish_cross_20_50")
+    coarse = interval_distribution(intervals, bins=Bins((0, 500))).select("days_between_range", "bullish_cross_20_50")
     assert rows_of(coarse) == [("0-499", 3), ("500+", 3)]
-    with pytest.raises(ValueError, match="multiple"):
-        Bins(30, 100)
+    with pytest.raises(ValueError, match="ascend"):
+        Bins((0, 30, 30))
 
 
 def test_intraday_intervals_subtract_dates_and_link_across_days(spark):

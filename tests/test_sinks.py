@@ -1,15 +1,18 @@
 """Datasets, stored tables and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
 from crosstide.scratch import CHECKPOINT_SETTING, scratch_folder, shared_root
 from crosstide.sinks import files
 from crosstide.sinks.datasets import Dataset, TableExistsError, publish
-from crosstide.sinks.runs import RunTable
+from crosstide.sinks.runs import RunTable, SymbolStates
 from crosstide.sinks.stored import StoredTable
 from tests.builders import day, table
 from tests.compare import assert_same_rows, rows_of
@@ -19,17 +22,18 @@ SCHEMA = "date date, version int"
 STORED = [(day(0), 5), (day(1), 5), (day(400), 5), (day(800), 5)]
 
 
-@pytest.fixture(params=["folder", "catalog"])
+@pytest.fixture(params=["parquet", "csv", "catalog"])
 def dataset(request, spark, tmp_path):
-    if request.param == "folder":
-        return Dataset(str(tmp_path))
+    if request.param != "catalog":
+        return Dataset(str(tmp_path), format=request.param)
     spark.sql(f"CREATE NAMESPACE {tmp_path.name}")
     return Dataset.namespace(tmp_path.name)
 
 
 @pytest.fixture
 def store(spark, tmp_path):
-    by_year = StoredTable(spark, str(tmp_path / "table"), StructType.fromDDL(SCHEMA), ["date"], F.trunc("date", "year"))
+    schema, year = StructType.fromDDL(SCHEMA), F.trunc("date", "year")
+    by_year = StoredTable(spark, str(tmp_path), schema, ["date"], year, newest_by=["version"])
     by_year.replace(table(spark, STORED, SCHEMA))
     return by_year
 
@@ -56,38 +60,67 @@ def test_publishing_skips_empty_tables_and_carries_on_after_a_failure(spark, dat
     assert publish({"empty": spark.range(0)}, dataset, skip_empty=False) == [("empty", "written", 0, None)]
 
 
-def test_an_upsert_keeps_newer_rows_and_leaves_other_periods_alone(spark, store, tmp_path):
-    untouched = sorted((tmp_path / "table" / "period=2022-01-01").iterdir())
-    store.upsert(table(spark, [(day(0), 4), (day(2), 1), (day(400), 6)], SCHEMA), newest_by=["version"])
-    assert_same_rows(store.read(), [(day(0), 5), (day(1), 5), (day(2), 1), (day(400), 6), (day(800), 5)])
-    assert sorted((tmp_path / "table" / "period=2022-01-01").iterdir()) == untouched
-    assert list((tmp_path / "table.journal").iterdir()) == []
+def test_a_replace_that_fails_midway_leaves_the_old_rows_readable(spark, dataset):
+    dataset.write("t", spark.range(100))
+    (outcome,) = publish({"t": spark.range(0, 8, 1, 4).selectExpr("1 div (7 - id) AS id")}, dataset)
+    assert outcome.status == "failed" and dataset.read(spark, "t", "id long").count() == 100
 
 
-def test_a_stop_before_the_journal_is_sealed_changes_nothing(spark, store):
-    with stopped_at(files, "touch"):
-        store.upsert(table(spark, [(day(0), 6)], SCHEMA))
-    store.recover()
-    assert_same_rows(store.read(), STORED)
+def test_a_swap_that_fails_puts_the_old_table_back(spark, tmp_path):
+    dataset = Dataset(str(tmp_path))
+    dataset.write("t", spark.range(100))
+    with stopped_at(files, "move", lambda _, source, target: "_staging" in source):
+        dataset.write("t", spark.range(5))
+    assert dataset.read(spark, "t", "id long").count() == 100 and not any((tmp_path / "_staging").iterdir())
 
 
-def test_a_period_lost_in_the_middle_of_a_merge_is_restored(spark, store, tmp_path):
-    with stopped_at(files, "touch", after=True):
-        store.upsert(table(spark, [(day(0), 6)], SCHEMA))
-    table(spark, [], SCHEMA).write.parquet(str(tmp_path / "table" / "period=2020-01-01"), "overwrite")
+def test_only_rows_with_new_keys_are_added(spark, dataset):
+    assert [dataset.add_new("t", spark.range(*ids), "id").count() for ids in [(3,), (2, 5), (0,)]] == [3, 5, 5]
 
-    store.upsert(table(spark, [(day(800), 7)], SCHEMA))
-    store.upsert(table(spark, [(day(0), 8)], SCHEMA))
-    store.recover()
-    assert_same_rows(store.read(), [(day(0), 8), (day(1), 5), (day(400), 5), (day(800), 7)])
 
+def test_a_connector_gets_the_table_in_its_path_and_options(spark, tmp_path):
+    class Recorder(DataSource, DataSourceWriter):
+        def writer(self, schema, overwrite):
+            self.overwrite = overwrite
+            return self
 
-def test_an_append_stopped_halfway_is_finished_without_repeats(spark, store):
+        def write(self, rows):
+            Path(self.options["log"]).write_text(f"{self.options['path']} {self.overwrite} {len(list(rows))}")
+            return WriterCommitMessage()
+
+    spark.dataSource.register(Recorder)
+    warehouse = Dataset("signals", format="Recorder", options={"log": f"{tmp_path}/{{table}}"})
+    assert warehouse.replace("t", spark.range(3, numPartitions=1))
+    assert (tmp_path / "signals.t").read_text() == "signals.t True 3"
+
+
+def test_an_upsert_keeps_newer_rows_deletes_marked_ones_and_survives_compacting(spark, store):
+    changes = table(spark, [(day(0), 4), (day(1), 5), (day(2), 1), (day(400), 6)], SCHEMA)
+    store.upsert(changes, deleted=F.col("date") == day(1))
+    current = [(day(0), 5), (day(2), 1), (day(400), 6), (day(800), 5)]
+    assert_same_rows(store.read(), current)
+    assert_same_rows(store.read_around(changes), current[:3])
+    store.compact()
+    assert store.loads() == [2]
+    assert_same_rows(store.history(), current)
+
+
+@pytest.mark.parametrize("unrelated", [10, 10_000])
+def test_an_upsert_writes_only_its_own_rows(spark, store, tmp_path, unrelated):
+    store.replace(table(spark, [(day(n), 5) for n in range(unrelated)], SCHEMA))
+    before = set(tmp_path.rglob("*.parquet"))
+    store.upsert(table(spark, [(day(3), 6)], SCHEMA))
+    after = set(tmp_path.rglob("*.parquet"))
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) == 1
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_a_stopped_merge_leaves_all_of_it_or_none(spark, store, after):
     added = [(day(2), 1), (day(401), 1), (day(1200), 1)]
-    with stopped_at(files, "move", after=True):
-        store.append(table(spark, added, SCHEMA))
-    assert store.read().count() == len(STORED) + 1
-    store.recover()
+    with stopped_at(files, "move", after=after):
+        store.upsert(table(spark, added, SCHEMA))
+    assert_same_rows(store.read(), STORED + added * after)
+    store.upsert(table(spark, added, SCHEMA))
     assert_same_rows(store.read(), STORED + added)
 
 
@@ -96,11 +129,22 @@ def test_a_run_counts_once_and_only_when_finished(spark, tmp_path):
     assert runs.read().isEmpty()
     for _ in range(2):
         runs.write(0, spark.range(2))
-    with stopped_at(files, "touch"):
+    with stopped_at(files, "move"):
         runs.write(1, spark.range(5))
     assert rows_of(runs.read()) == [(0,), (1,)]
 
 
+def test_a_batch_writes_the_state_of_its_own_symbols_until_a_snapshot_is_due(spark, tmp_path):
+    schema = "symbol string, value int"
+    states = SymbolStates(spark, str(tmp_path), schema, snapshot_every=3)
+    for run, symbols in enumerate(["ABC", "A", "B", "A", "D"]):
+        states.write(run, table(spark, [(symbol, run) for symbol in symbols], schema))
+    assert [states.read_runs([run]).count() for run in states.runs()] == [3, 1, 1, 3, 1]
+    assert rows_of(states.before(3, table(spark, [("A", 0), ("A", 0)], schema))) == [("A", 1)]
+    assert rows_of(states.before(5)) == [("A", 3), ("B", 2), ("C", 0), ("D", 4)]
+    assert {Path(file).parent.name for file in states.before(5).inputFiles()} == {"run=3", "run=4"}
+
+
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     first, second = (scratch_folder(spark, "work") for _ in range(2))
     assert first != second and first.startswith(spark.conf.get(CHECKPOINT_SETTING))

@@ -19,7 +19,7 @@ from crosstide.streaming.replay import replay
 from crosstide.streaming.silences import SilenceStream
 from crosstide.streaming.triggers import drain, start_query
 from tests import brute_force
-from tests.builders import HOUR_MS, ZIGZAG, candle, day, midnight, page, quote, random_walk, table, tick, write_parquet
+from tests.builders import HOUR_MS, ZIGZAG, candle, day, midnight, page, quote, quotes, random_walk, tick, write_parquet
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.faults import stopped_at
 
@@ -58,13 +58,37 @@ def test_a_candle_waits_out_its_grace_time_even_if_a_clock_runs_ahead(spark, lan
     assert rows_of(job.late_ticks().select("seq")) == [(5,)]
 
 
-def test_an_ended_feed_emits_the_bars_that_trade_time_passed_before_a_restart(spark, land, folder):
+def test_only_a_priced_tick_received_after_the_deadline_closes_a_bar(spark, land, folder):
     job = CandleStream(spark, folder)
-    far_ahead, last = tick(2, "01:10:00", 2.0, received_at="00:31:00"), tick(3, "00:40:00", 3.0)
-    drain(job.start(land("ticks", tick(1, "00:30:00", 1.0), far_ahead)))
+    far_ahead = tick(2, "05:00:00", 2.0, received_at="00:31:00")
+    drain(job.start(land("ticks", tick(1, "00:30:00", 1.0), far_ahead, tick(3, "01:10:00", 3.0))))
+    drain(job.start(land("ticks", tick(4, "01:10:00.000001", None))))
     assert job.candles().isEmpty()
-    drain(job.start(land("ticks", last), ended_feed=table(spark, [far_ahead, last], "ticks")))
-    assert rows_of(job.candles().select("open", "close", "trades")) == [(1.0, 3.0, 2)]
+    drain(job.start(land("ticks", tick(5, "00:40:00", 5.0, received_at="01:10:00.000001"))))
+    assert rows_of(job.candles().select("open", "close", "trades")) == [(1.0, 1.0, 1)]
+
+
+def test_with_files_out_of_order_every_tick_is_in_a_bar_or_set_aside_once(spark, land, folder):
+    job = CandleStream(spark, folder)
+    counted, delayed = tick(1, "00:10:00", 1.0), tick(2, "00:59:00", 2.0, received_at="01:09:58")
+    late = tick(3, "00:20:00", 3.0, received_at="01:10:05")
+    drain(job.start(land("ticks", counted, late, late)))
+    stragglers = land("ticks", delayed, counted, late, tick(4, "01:30:00", 4.0), tick(5, "02:30:00", 5.0))
+    with stopped_at(RunTable, "write", lambda runs, *_: runs.path.endswith("candles"), after=True):
+        drain(job.start(stragglers))
+    drain(job.start(stragglers))
+    drain(job.start(land("ticks", delayed)))
+    assert_same_rows(job.candles().select("close", "trades"), [(1.0, 1), (4.0, 1)])
+    assert rows_of(spark.read.parquet(f"{folder}/late_ticks").select("seq")) == [(2,), (3,)]
+
+
+def test_a_batch_of_one_symbol_averages_and_stores_only_that_symbol(spark, land, folder):
+    job = SignalStream(spark, folder)
+    drain(job.start(land("daily_quotes", *(row for symbol in "ABC" for row in quotes(symbol, ZIGZAG[:2])))))
+    drain(job.start(land("daily_quotes", quote("B", day(2), ZIGZAG[2]))))
+    assert rows_of(spark.read.parquet(f"{folder}/signal_state/run=1").select("symbol")) == [("B",)]
+    drain(job.start(land("daily_quotes", quote("A", day(3), ZIGZAG[2]))))
+    assert rows_of(job.events().select("symbol", "category_num")) == [("A", 1), ("A", 3), ("B", 1), ("B", 3)]
 
 
 def test_alerts_go_on_after_a_restart_and_ignore_old_candles(spark, tmp_path, folder):
@@ -103,11 +127,11 @@ def test_a_batch_that_was_written_but_not_committed_is_not_repeated(
     spark, folders, tmp_path, job_type, name, result, statement
 ):
     job, recorded = job_type(spark, str(tmp_path / "job")), read_table(spark, folders["awkward"], name)
-    for number, delivery in enumerate(replay(recorded, name, str(tmp_path / "replay"), deliveries=3)):
+    for number, landed in enumerate(replay(recorded, name, str(tmp_path / "replay"), deliveries=3)):
         if number == 1:
             with stopped_at(RunTable, "write", after=True):
-                drain(job.start(delivery.stream))
-        drain(job.start(delivery.stream))
+                drain(job.start(landed))
+        drain(job.start(landed))
     assert_same_rows(result(job), run_sql(statement, folders["awkward"])[1])
 
 
@@ -115,9 +139,10 @@ def test_a_late_page_never_overwrites_and_a_bad_one_is_set_aside_once(spark, lan
     job = PageStream(spark, folder)
     drain(job.start(land("candle_pages", page(1, [(1, 1.0), (2, 1.0)], "2020-06-02"))))
     pages = land("candle_pages", page(2, [(1, 2.0), (3, 2.0)], "2020-06-01"), page(3, [(2, 3.0)]), page(4, "[["))
-    with stopped_at(files, "move"):
+    with stopped_at(files, "move", lambda _, source, target: "load=" in target):
         drain(job.start(pages))
     drain(job.start(pages))
+    job.compact()
     assert_same_rows(job.candles().select("close", "page_id"), [(1.0, 1), (3.0, 3), (2.0, 2)])
     assert rows_of(job.bad_pages().select("page_id", "reason")) == [(4, "malformed")]
 
@@ -144,6 +169,7 @@ def test_cards_follow_late_and_revised_bars(spark, land, folder):
     drain(job.start(late))
     assert_same_rows(job.cards(), expected_card())
 
+    job.compact()
     prices[175:] = [None] * 25
     outdated = candle(160 * 24 * HOUR_MS, 1.0, "2020-01-01")
     drain(job.start(land("exchange_candles", outdated, *(bar(index, "2020-06-03") for index in range(175, 200)))))
