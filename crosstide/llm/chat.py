@@ -149,7 +149,7 @@ def audit_chats(segments: DataFrame, template: ChatTemplate = INSTRUCT) -> DataF
     and ``loss_sha256`` of the unescaped text under the mask; ``formatted_chars``; and the first ``error``. A digest
     can't be split, so a conversation streams through one task here, which holds one turn of it at a time.
     """
-    ordered = segments.repartition("conv_id").sortWithinPartitions("position").select("conv_id", "text", "loss", "error")
+    ordered = segments.repartition("conv_id").sortWithinPartitions("position").drop("position")
     schema = _AUDIT.insert(0, pa.field("conv_id", to_arrow_type(segments.schema["conv_id"].dataType)))
 
     def audit_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

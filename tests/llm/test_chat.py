@@ -52,7 +52,8 @@ def test_a_long_conversation_of_control_strings_reads_back_exactly(spark):
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
-    turns = [(0, None, "a"), (0, "user", "a"), (0, "user", "a"), (1, "[/ROLE]", "x" * 300_000), (None, "assistant", None)]
+    turns = [(0, None, "a"), (0, "user", "a"), (0, "user", "a"), (1, "[/ROLE]", "x" * 300_000)]
+    turns.append((None, "assistant", None))
     rows = [(conv_id, *turn) for conv_id in (None, 5) for turn in reversed(turns)]
     audits = audit_chats(format_chats(with_clashing_columns(table(spark, rows, TURNS)))).collect()
     assert {row.conv_id: row[1:5] for row in audits} == dict.fromkeys((None, 5), digests([turn[1:] for turn in turns]))

@@ -16,17 +16,17 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 @pytest.mark.parametrize("ring", [Ring(), Ring(3, 4, 1), Ring(3, 7, 6), Ring(5, 9, 4), Ring(0, 1, 1)], ids=str)
 def test_any_placing_of_the_differing_bits_leaves_a_key_and_a_viable_chain(ring):
+    def is_viable(difference, start):
+        chains = (difference & ring.mask(start, range(length)) for length in range(ring.segments))
+        return all(chain.bit_count() <= ring.budget(length) for length, chain in enumerate(chains))
+
     keys = ring.keys()
     for segments in combinations_with_replacement(range(ring.segments), ring.max_distance):
         difference = 0
         for segment in segments:
             free = ring.mask(segment, [0]) & ~difference
             difference |= free & -free
-        assert any(
-            not difference & mask
-            and all((difference & ring.mask(start, range(n))).bit_count() <= ring.budget(n) for n in range(ring.segments))
-            for start, mask in keys
-        )
+        assert any(not difference & mask and is_viable(difference, start) for start, mask in keys)
 
 
 @pytest.mark.parametrize("ring", [Ring(), Ring(block_rows=20)], ids=["whole buckets", "tiled buckets"])
