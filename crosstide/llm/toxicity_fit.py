@@ -27,8 +27,10 @@ from crosstide.scratch import materialize
 _COUNTS = ("clean_uses", "toxic_uses", "clean_docs", "toxic_docs")
 # A token in fewer documents is never significant, and doesn't count among the hypotheses tested.
 _MIN_DOCS = 3
-# The Dirichlet prior gives a token this share of its pooled count, and this constant.
+# In each class, the Dirichlet prior gives a token this share of its pooled count, and this constant.
 _PRIOR_SHARE, _PRIOR_FLOOR = 0.01, 0.1
+# It also splits so many uses between the classes as all words with the token are split, listed ones included.
+_PRIOR_STEM_USES = 4
 
 
 def fit_toxicity(
@@ -40,7 +42,7 @@ def fit_toxicity(
     significant. Labels with a null are ignored, and an id that is marked both ways counts as toxic. If nothing tells
     the classes apart, or one is absent, the model gives every text the same score, below 0.5.
     """
-    examples = _examples(docs, labels, max_rows)
+    examples = _examples(docs, _sample(labels, max_rows))
     partial = examples.mapInArrow(_count_tokens, ", ".join(["token string", *(f"{name} long" for name in _COUNTS)]))
     counts = materialize(partial.groupBy("token").agg(*(F.sum(name).alias(name) for name in _COUNTS)))
 
@@ -59,17 +61,26 @@ def fit_toxicity(
     return _calibrated(_with_log_odds(uses, (clean_uses, toxic_uses)), examples)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """The sampled ``text`` and ``toxic``, with one document for each family of copies.
+def _sample(labels: DataFrame, max_rows: int) -> DataFrame:
+    """The labelled ids with the least hashes. Most others are ruled out first, so that few meet to be compared."""
+    marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
+    marked = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return marked.where(draw * marked.count() <= 2 * max_rows).orderBy(draw).limit(max_rows)
+
 
-    Copies aren't independent evidence: a much-copied toxic text would make all its rare words look toxic. Near copies
-    mostly share their least shingle hash, which therefore names the family.
+def _examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """The ``text`` and ``toxic`` of the sampled documents, without those that mostly repeat earlier ones.
+
+    Copies aren't independent evidence: a much-copied toxic text would make all its rare words look toxic. So a
+    document counts only if it has the least id of its class for at least half of the hashes in its sketch.
     """
-    marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
-    sample = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
     texts = docs.select("doc_id", readable("text").alias("text"))
-    families = texts.join(F.broadcast(sample), "doc_id").withColumn("family", F.get(BottomK(k=2).sketch("text"), 0))
-    chosen = families.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")).drop("family").distinct()
+    sketched = texts.join(F.broadcast(sample), "doc_id").withColumn("sketch", BottomK(16, 3).sketch("text"))
+    claim = F.struct("doc_id", F.size("sketch").alias("size")).alias("claim")
+    claims = sketched.select("toxic", claim, F.explode_outer("sketch").alias("hash"))
+    won = claims.groupBy("hash", "toxic").agg(F.min("claim").alias("claim")).groupBy("claim", "toxic").count()
+    chosen = won.where(2 * F.col("count") >= F.col("claim.size")).select("claim.doc_id", "toxic").distinct()
     return texts.join(F.broadcast(materialize(chosen)), "doc_id").select("text", "toxic")
 
 
@@ -103,7 +114,8 @@ def _with_log_odds(uses: Mapping[str, tuple[int, int]], totals: tuple[int, int])
     longest listed token, so each token's uses are taken from its next shorter one, or from all other words.
     """
     place = {token: n for n, token in enumerate(uses)}
-    own = np.array([*uses.values(), totals], float)
+    whole = np.array([*uses.values(), totals], float)
+    own = whole + _PRIOR_STEM_USES * whole / whole.sum(axis=1, keepdims=True)
     for token, counts in uses.items():
         stems = (token[:length] for length in reversed(STEM_LENGTHS) if length < len(token))
         own[next((place[stem] for stem in stems if stem in place), -1)] -= counts
