@@ -30,10 +30,10 @@ def contamination(docs, items, window=10):
 
 def secret_spans(text, rules):
     found = [
-        (match.start(), place, rule.kind, match.end())
+        (match.start(rule.group), place, rule.kind, match.end())
         for place, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
-        if len(match[rule.measured]) >= rule.min_length
+        if len(match[rule.group]) >= rule.min_length
     ]
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 

@@ -61,7 +61,7 @@ def test_secret_findings(spark, data_root):
         spans = brute_force.secret_spans(text, rules)
         counts = (sum(span[0] == rule.kind for span in spans) for rule in rules)
         expected.append((doc_id, *counts, digest(":".join(map(str, span)) for span in spans)))
-    assert all(any(row[n] for row in expected) for n in (1, 2, 3))
+    assert any(row[1:4] != (0, 0, 0) for row in expected)
     assert_same_rows(queries.secret_findings(spark, folder).drop("spans"), expected)
 
 

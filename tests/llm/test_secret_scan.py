@@ -51,7 +51,8 @@ def test_only_texts_with_a_whole_clause_are_candidates(spark):
 
 def test_offsets_count_code_points_and_failing_matches_still_consume_text(spark):
     docs = [(1, '😀 Token = "0123456789abcdef"'), (2, "token=secret: made-up-for-the-test")]
-    assert as_sorted(find_secrets(table(spark, docs)).collect()) == [(1, [("assign", 2, 27), ("hex", 11, 27)]), (2, [])]
+    found = find_secrets(table(spark, docs)).collect()
+    assert as_sorted(found) == [(1, [("assign", 11, 27), ("hex", 11, 27)]), (2, [])]
 
 
 def test_results_equal_a_scan_with_every_rule(spark):
