@@ -6,6 +6,9 @@ Every stage is a function of the session, the documents that the stage before it
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstide.llm.decontamination import decontaminate
@@ -17,6 +20,7 @@ from crosstide.llm.simhash import drop_near_duplicates
 from crosstide.llm.toxicity import drop_toxic
 from crosstide.llm.toxicity_fit import fit_toxicity
 from crosstide.scratch import materialize
+from crosstide.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its result with a folder per shard."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("target", help="a new folder for the shards")
+    options = parser.parse_args(argv)
+    sharded = run(build_session("corpus pipeline"), options.tables)
+    sharded.sortWithinPartitions("shard", "slot").write.parquet(options.target, partitionBy="shard")
+
+
+if __name__ == "__main__":
+    main()
