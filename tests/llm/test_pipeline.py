@@ -44,5 +44,6 @@ def test_odd_and_empty_tables_pass_through(spark, tmp_path, rows):
     with_clashing_columns(table(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [(None, 1), (9004, None), (9001, 0)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     table(spark, [(None, prose(4, 10)), (1, None)], BENCHMARK).write.parquet(f"{tmp_path}/benchmark.parquet")
-    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/shards"])
+    result = spark.read.schema("doc_id long, text string, source string").parquet(f"{tmp_path}/shards").collect()
     assert bool(result) == bool(rows) and {row[:3] for row in result} <= set(rows[:-1])
