@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -18,8 +20,8 @@ _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A single-machine session without that setting gets a temporary folder. On a cluster such a folder would differ
-    from machine to machine, so there the setting is required.
+    A single-machine session without that setting gets a temporary folder, which goes when the process ends. On a
+    cluster such a folder would differ from machine to machine, so there the setting is required.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -27,6 +29,7 @@ def shared_root(spark: SparkSession) -> str:
         if not _SINGLE_MACHINE.fullmatch(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="crosstide-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
