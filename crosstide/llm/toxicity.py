@@ -32,7 +32,7 @@ PORTION_BYTES = 8 << 20
 
 _IN_WORD = np.array([code > 127 or chr(code).isalnum() for code in range(256)])
 _PASSAGE = pa.struct({"start": pa.int32(), "end": pa.int32(), "log_odds": pa.float64(), "expected": pa.float64()})
-_VERDICT = pa.struct({"score": pa.float64(), "surprise": pa.float64(), "passages": pa.list_(_PASSAGE)})
+_ASSESSMENT = pa.struct({"score": pa.float64(), "surprise": pa.float64(), "passages": pa.list_(_PASSAGE)})
 
 
 @dataclass(frozen=True)
@@ -51,20 +51,20 @@ class ToxicityModel:
     intercept: float = -1.0
     max_expected: float = 0.05
 
-    def verdict(self, text: Column | str = "text") -> Column:
+    def assess(self, text: Column | str = "text") -> Column:
         """A struct of a whole text's ``score`` from 0 to 1, its ``surprise``, and its significant ``passages``.
 
         A passage has ``start`` and exclusive ``end`` in code points, its ``log_odds``, and the number ``expected`` by
         chance. A null or empty text has no passages, and the lowest score that the model gives.
         """
 
-        def judge(texts: pa.Array) -> pa.Array:
-            verdicts = [each for rows in portions(texts, PORTION_BYTES) for each in self._judge(texts[rows])]
-            return pa.array(verdicts, _VERDICT)
+        def assess_batch(texts: pa.Array) -> pa.Array:
+            assessments = [each for rows in portions(texts, PORTION_BYTES) for each in self._assess(texts[rows])]
+            return pa.array(assessments, _ASSESSMENT)
 
-        return F.arrow_udf(judge, from_arrow_type(_VERDICT))(readable(text))
+        return F.arrow_udf(assess_batch, from_arrow_type(_ASSESSMENT))(readable(text))
 
-    def _judge(self, texts: pa.Array) -> Iterator[dict]:
+    def _assess(self, texts: pa.Array) -> Iterator[dict]:
         words = split_words(texts)
         scores = self._scores(words.spellings)[words.spelling]
         totals = np.cumsum(scores)
@@ -95,16 +95,16 @@ class ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: ``doc_id`` and the fields of :meth:`ToxicityModel.verdict`.
+    """Per row: ``doc_id`` and the fields of :meth:`ToxicityModel.assess`.
 
     Each row is judged by its text alone, without a shuffle, so ids may be null or repeat. No rows give no rows.
     """
-    return docs.select("doc_id", model.verdict().alias("verdict")).select("doc_id", "verdict.*")
+    return docs.select("doc_id", model.assess().alias("result")).select("doc_id", "result.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs``, unchanged, that score below the threshold."""
-    return docs.where(model.verdict()["score"] < threshold)
+    return docs.where(model.assess()["score"] < threshold)
 
 
 class Words(NamedTuple):

@@ -129,7 +129,7 @@ def _with_log_odds(uses: Mapping[str, tuple[int, int]], totals: tuple[int, int])
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit a logistic curve from surprise to label, on a histogram of the examples and with Platt's softened targets."""
-    levels = examples.select(F.round(F.log1p(model.verdict()["surprise"]), 2).alias("level"), "toxic")
+    levels = examples.select(F.round(F.log1p(model.assess()["surprise"]), 2).alias("level"), "toxic")
     level, toxic, count = np.array(sorted(levels.groupBy("level", "toxic").count().collect()), float).T
     target = np.where(toxic, 1 - 1 / (count @ toxic + 2), 1 / (count @ (1 - toxic) + 2))
     design = np.column_stack([np.ones_like(level), level])

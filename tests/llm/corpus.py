@@ -12,7 +12,7 @@ TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(
 
 # Names that the operators use for their own columns, and some that are awkward to quote.
 CLASHING = """row key Size rank part count score spans words window shard slot fingerprint toxic weight copies digest
-    first before order_0 _carry rules verdict a.b `c`""".split()
+    first before order_0 _carry rules result a.b `c`""".split()
 
 
 def table(spark, rows, schema=DOCUMENTS):
