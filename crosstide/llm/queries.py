@@ -45,8 +45,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely is each document to be toxic, and in which passages? Held-out labels play no part."""
     docs = read_corpus_table(spark, folder, "documents")
     scores = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, folder)))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "passages")
+    return scores.select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        _listed(F.col("passages"), "start", "end").alias("passages"),
+    )
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,8 +75,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
-        return F.array_join(each, ",")
+        return _listed(spans, "kind", "start", "end")
 
     base = [rule.kind for rule in BASE_RULES]
     return find_secrets(read_corpus_table(spark, folder, "documents")).select(
@@ -127,3 +131,8 @@ def token_record_checksums(spark: SparkSession, folder: str, tokenizer_dir: str
     records = read_token_records(spark, dataset).withColumnRenamed("offset", "rank")
     checked = checkpoint(records.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return with_sum_before(checked, "n_tokens", "start").select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    """Spans as text: each one's fields joined by colons, and those by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")
