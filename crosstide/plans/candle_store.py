@@ -32,7 +32,7 @@ _CURSOR_SCHEMA = "exchange_id string, symbol string, timeframe string, ts_ms big
 def loaded_store(spark: SparkSession, path: str) -> StoredTable:
     """The table of exchange candles as they are loaded, timed by ``ts_ms``."""
     schema = StructType.fromDDL(SCHEMAS["exchange_candles"])
-    return StoredTable(spark, path, schema, LOADED_KEY, candle_period(from_epoch_ms("ts_ms")))
+    return StoredTable(spark, path, schema, LOADED_KEY, candle_period(from_epoch_ms("ts_ms")), ["fetched_at"])
 
 
 def compact(loaded: DataFrame, path: str) -> DataFrame:

@@ -64,7 +64,7 @@ class StoredTable:
         return files.numbered(self.spark, self._base, _LOAD)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make the table hold just ``rows``, which may be read from it."""
+        """Make the table hold just ``rows``, which may be read from it. Until it next changes, all are current."""
         number = max(self.loads(), default=-1) + 1
         with files.replacing(self.spark, f"{self.path}/{_BASE}={number}") as staged:
             self._write(rows, F.lit(False), f"{staged}/{_LOAD}={number}")
