@@ -40,20 +40,31 @@ def probes(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Wide blocks of ``count`` windows from ``first``, each with the hash of half a window that all of them contain.
 
     A window that repeats has the same ``probe`` in both places, so a block with a unique one has no such window.
+    Periodic text has an anchor in every period, and equal blocks one after the other. Only the first of those gets a
+    probe. Their whole range, which is sure to repeat, comes as one more row without any.
     """
     data, bounds = flat_bytes(batch["text"])
     width, text = window // 2, data.tobytes()
     starts = covering(len(data), bounds[:-1], np.diff(bounds) - (window - 1))
-    blocks = _blocks(_anchors(data, width), starts)
+    first, count, anchor = _blocks(_anchors(data, width), starts)
     shared = window - width + 1
-    hashes = b"".join([xxhash.xxh3_64_digest(text[at : at + shared]) for at in blocks.anchor.tolist()])
-    row = np.searchsorted(bounds, blocks.first, "right") - 1
+    probe = np.frombuffer(b"".join([xxhash.xxh3_64_digest(text[at : at + shared]) for at in anchor.tolist()]), np.int64)
+
+    alike = np.flatnonzero((np.diff(probe) == 0) & (np.diff(count) == 0) & (np.diff(first) == count[1:])) + 1
+    is_echo = np.zeros(len(first) + 1, bool)
+    for block, at, period in zip(alike, first[alike].tolist(), count[alike].tolist()):
+        is_echo[block] = text[at : at + period + window - 1] == text[at - period : at + window - 1]
+    began, ended = np.flatnonzero(~is_echo[:-1] & is_echo[1:]), np.flatnonzero(is_echo[:-1] & ~is_echo[1:])
+    probed = np.flatnonzero(~is_echo[:-1])
+
+    opening, closing = np.r_[probed, began], np.r_[probed, ended]
+    row = np.searchsorted(bounds, first[opening], "right") - 1
     return pa.record_batch(
         {
             "chunk": batch["chunk"].take(row),
-            "first": np.int32(blocks.first - bounds[row]),
-            "count": np.int32(blocks.count),
-            "probe": np.frombuffer(hashes, np.int64),
+            "first": np.int32(first[opening] - bounds[row]),
+            "count": np.int32(first[closing] + count[closing] - first[opening]),
+            "probe": pa.array(probe[opening], mask=np.arange(len(opening)) >= len(probed)),
         }
     )
 
@@ -66,7 +77,7 @@ def phrases(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     Blocks are listed with the phrase at their anchor. A phrase without any reaches to the end of the cores it is in.
     """
     data, bounds = flat_bytes(batch["text"])
-    width = window // 8
+    width = window // 4
     suspects, row = batch["suspects"].flatten(), pc.list_parent_indices(batch["suspects"]).to_numpy()
     firsts, counts = (suspects.field(name).to_numpy() for name in ("first", "count"))
     anchor_at = _anchors(data, width)

@@ -1,7 +1,7 @@
 """Ranking suffixes by distributed prefix doubling, discarding those that turn out unique.
 
 See Manber and Myers, *Suffix Arrays*, 1993, and Dementiev et al., *Better External Memory Suffix Array Construction*,
-2008. The symbols here are phrases of several bytes, so that a few rounds take a suffix past hundreds of bytes.
+2008. The symbols here are phrases of several bytes, so that a few doublings take a suffix past hundreds of bytes.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def tied_suffixes(symbols: DataFrame, folder: str | None = None) -> DataFrame:
 
     ``symbols`` has a ``phrase`` at each ``index`` of a ``chunk``, and the ``reach`` to which its suffix matters; that
     may fall by at most one from an index to the next. Suffixes of one reach are equal exactly if their ranks are, and
-    ranks order them. Those left out are unique. Each round's ranks are written under ``folder``.
+    ranks order them. Those left out are unique. Each doubling's ranks are written under ``folder``.
     """
     ranks, depth, settled = _rerank(symbols, ["phrase"], folder), 1, []
     while True:
@@ -50,7 +50,7 @@ def _rerank(suffixes: DataFrame, keys: Sequence[str], folder: str | None) -> Dat
     placed = ordered.select(*_SUFFIX, F.monotonically_increasing_id().alias("rank"), F.struct(*keys).alias("key"))
     runs = materialize(placed.mapInArrow(_rank_runs, placed.schema.toNullable()), folder)
     whole = F.min("rank").over(Window.partitionBy("key"))
-    seams = checkpoint(runs.where(F.isnotnull("key")).select("rank", whole.alias("whole")).distinct().coalesce(1))
+    seams = checkpoint(runs.where(F.isnotnull("key")).repartition(1).select("rank", whole.alias("whole")).distinct())
     return runs.join(F.broadcast(seams), "rank", "left").select(*_SUFFIX, F.coalesce("whole", "rank").alias("rank"))
 
 

@@ -8,6 +8,8 @@ sorted (:mod:`crosstide.llm.anchors`), which loses nothing:
 2. Stretches that a hash proves unique are set aside. A collision only leaves more to sort.
 3. Prefix doubling ranks the remaining anchors by their cores (:mod:`crosstide.llm.prefix_doubling`).
 4. Two windows are equal exactly if their cores tie and the few bytes on either side are equal too.
+
+Whole texts in step 1, and those few bytes in step 4, are compared by digests of at least 128 bits.
 """
 
 from __future__ import annotations
@@ -53,11 +55,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, chunk_bytes: int = 1 <
     texts = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
     with working_folder(spark, shared_root(spark), "suffixes") as folder:
         chunks = materialize(_chunks(texts, min_bytes, chunk_bytes), folder)
-        suspects = chunks.select("chunk", "text").join(_suspects(chunks, min_bytes, folder), "chunk")
+        probes = materialize(_mapped(chunks.select("chunk", "text"), anchors.probes, min_bytes, anchors.PROBES), folder)
+        suspects = chunks.select("chunk", "text").join(materialize(_suspects(probes), folder), "chunk")
         phrases = materialize(_mapped(suspects, anchors.phrases, min_bytes, anchors.PHRASES), folder)
         ties = tied_suffixes(phrases, folder)
         blocks = phrases.select("chunk", "index", F.inline("blocks")).join(ties, ["chunk", "index"])
-        spans = materialize(_spans(chunks, materialize(blocks, folder), min_bytes, folder))
+        found = _spans_of_ties(materialize(blocks, folder), min_bytes, folder)
+        spans = materialize(_by_text(found.union(_sure_spans(chunks, probes, min_bytes)), chunks))
 
     cut = F.arrow_udf(_cut, from_arrow_type(_CUT))("text", "spans")
     rows = texts.join(spans, "digest", "left").select("doc_id", F.length("text").alias("n_bytes"), cut.alias("cut"))
@@ -77,12 +81,11 @@ def _chunks(texts: DataFrame, window: int, chunk_bytes: int) -> DataFrame:
     return chunks.withColumns({"size": F.length("text"), "chunk": F.monotonically_increasing_id()})
 
 
-def _suspects(chunks: DataFrame, window: int, folder: str) -> DataFrame:
+def _suspects(probes: DataFrame) -> DataFrame:
     """Per ``chunk``, the ranges of windows that could repeat."""
-    probes = materialize(_mapped(chunks.select("chunk", "text"), anchors.probes, window, anchors.PROBES), folder)
     repeated = probes.groupBy("probe").count().where(F.col("count") > 1).select("probe")
     ranges = lookup(probes, repeated, ["probe"], "left_semi").groupBy("chunk")
-    return materialize(ranges.agg(F.collect_list(F.struct("first", "count")).alias("suspects")), folder)
+    return ranges.agg(F.collect_list(F.struct("first", "count")).alias("suspects"))
 
 
 def _mapped(chunks: DataFrame, step: Callable, window: int, schema: str) -> DataFrame:
@@ -104,10 +107,11 @@ def _unique_windows(tied: DataFrame, folder: str) -> DataFrame:
 
     shift = F.col("shift")
     flanks = F.substring("flanks", shift + 1, F.length("flanks") - F.col("count") + 1)
-    windows = unsettled.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("count") - 1))).withColumns(
-        {"lead": F.col("lead") - shift, "flanks": flanks, "start": F.col("first") + shift}
-    )
-    counted = windows.groupBy(*_CORE, "lead", "flanks").agg(F.sum("copies").alias("copies"), *_least("chunk", "start"))
+    # As one value, so that Spark spreads the windows of a common core instead of keeping the join's partitions.
+    content = F.struct(*_CORE, F.col("lead") - shift, F.unhex(F.md5(flanks)))
+    windows = unsettled.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+    alike = windows.withColumn("start", F.col("first") + shift).groupBy(content)
+    counted = alike.agg(F.sum("copies").alias("copies"), *_least("chunk", "start"))
     return counted.where(F.col("copies") == 1).select("chunk", "start")
 
 
@@ -115,31 +119,40 @@ def _least(*names: str) -> list[Column]:
     return [F.min(name).alias(name) for name in names]
 
 
-def _spans(chunks: DataFrame, tied: DataFrame, window: int, folder: str) -> DataFrame:
-    """Per ``digest`` of a text with repeats, ``spans`` that cover them. Those of neighboring chunks may overlap."""
+def _spans_of_ties(tied: DataFrame, window: int, folder: str) -> DataFrame:
+    """The ``chunk``, ``start`` and ``end`` of what the tied blocks' windows cover, but for the unique ones."""
 
-    def covered(origins: pa.Array, ranges: pa.Array, exceptions: pa.Array) -> pa.Array:
-        return pa.array([_covered(*chunk, window) for chunk in zip(origins, ranges, exceptions)], _SPANS)
+    def covered(ranges: pa.Array, exceptions: pa.Array) -> pa.Array:
+        return pa.array([_covered(*chunk, window) for chunk in zip(ranges, exceptions)], _SPANS)
 
     ranges = tied.groupBy("chunk").agg(F.collect_list(F.struct("first", "count")).alias("ranges"))
     exceptions = _unique_windows(tied, folder).groupBy("chunk").agg(F.collect_list("start").alias("exceptions"))
-    partly = chunks.where(~F.col("copied")).join(ranges, "chunk").join(exceptions, "chunk", "left")
-    found = F.arrow_udf(covered, from_arrow_type(_SPANS))("origin", "ranges", F.coalesce("exceptions", F.array()))
-    whole = F.array(F.struct("origin", F.col("origin") + F.col("size"))).cast(from_arrow_type(_SPANS))
-    spans = partly.select("digest", found.alias("spans")).union(chunks.where("copied").select("digest", whole))
-    return spans.groupBy("digest").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    spans = F.arrow_udf(covered, from_arrow_type(_SPANS))("ranges", F.coalesce("exceptions", F.array()))
+    return ranges.join(exceptions, "chunk", "left").select("chunk", F.inline(spans))
 
 
-def _covered(origin: pa.Scalar, ranges: pa.ListScalar, exceptions: pa.ListScalar, window: int) -> list[tuple]:
-    """The spans that the windows in the ranges cover, without those that start at an exception."""
+def _covered(ranges: pa.ListScalar, exceptions: pa.ListScalar, window: int) -> list[tuple]:
     firsts, counts = (field.to_numpy() for field in ranges.values.flatten())
     repeats = anchors.covering((firsts + counts).max(), firsts, counts)
     repeats[exceptions.values.to_numpy()] = False
-    starts = np.flatnonzero(repeats) + origin.as_py()
+    starts = np.flatnonzero(repeats)
     apart = np.diff(starts, prepend=-np.inf, append=np.inf) > window
     return list(zip(starts[apart[:-1]].tolist(), (starts[apart[1:]] + window).tolist()))
 
 
+def _sure_spans(chunks: DataFrame, probes: DataFrame, window: int) -> DataFrame:
+    """The spans that need no sorting: periodic stretches, and the whole of a text that has a copy."""
+    end = F.col("first") + F.col("count") + (window - 1)
+    periodic = probes.where(F.isnull("probe")).select("chunk", "first", end)
+    return periodic.union(chunks.where("copied").select("chunk", F.lit(0), "size"))
+
+
+def _by_text(spans: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Per ``digest`` of a text, the ``spans`` of all its chunks, which may overlap."""
+    in_text = F.struct(*((F.col("origin") + F.col(name)).alias(name) for name in ("start", "end")))
+    return spans.join(chunks, "chunk").groupBy("digest").agg(F.collect_list(in_text).alias("spans"))
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     results = []
     for text, own in zip(texts.to_pylist(), spans.to_pylist()):
