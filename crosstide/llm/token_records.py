@@ -42,7 +42,7 @@ from crosstide.session import task_count
 _MASK_DELTA = 0xA282EAD8
 _LENGTH, _CHECKSUM, _HEADER = "<Q", "<I", "<?Bq"
 _FRAME_BYTES = sum(map(struct.calcsize, (_LENGTH, _CHECKSUM, _HEADER, _CHECKSUM)))
-_PORTION_BYTES = 8 << 20
+_PORTION_BYTES = 4 << 20
 _BUFFER_BYTES = 1 << 20
 
 _PLACE = {"doc_id": pa.int64(), "part": pa.int32(), "offset": pa.int64(), "n_tokens": pa.int64()}

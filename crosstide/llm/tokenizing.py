@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import json
+import re
 import string
+import struct
 from collections.abc import Sequence
-from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from crosstide.llm.batches import flat_bytes, pieces_between
 
 _ID = np.dtype("<u4")
-_MAX_REMEMBERED = 1 << 20
-_PIECES_PER_SEQUENCE = 512
+_MAX_REMEMBERED, _NEVER_FORGOTTEN = 600_000, 400_000
+# Latin, Greek and Cyrillic ranges that are letters in every version of Unicode.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΣ-ώЀ-џ]+")
+# Byte-level vocabularies spell the bytes that Latin-1 can't show with the characters from 256 on.
+_UNSHOWN = [code for code in range(256) if code == ord(" ") or not chr(code).isprintable()]
+_SPELLING = [256 + _UNSHOWN.index(code) if code in _UNSHOWN else code for code in range(256)]
 # The first bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -47,11 +51,8 @@ class Encoder:
         settings = json.loads(definition)
         self._added = [token["content"] for token in settings["added_tokens"]]
         self._splits_by_bytes = _is_plain_byte_level(settings)
-        vocabulary = self._tokenizer.get_vocab()
-        self.max_id = max(vocabulary.values())
-        # A byte-level token is spelled with one character per byte.
-        self._token_bytes = np.zeros(self.max_id + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._model = self._tokenizer.model
+        self.max_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each of the texts, none of which may be null."""
@@ -74,19 +75,23 @@ class Encoder:
     def _recall(self, pieces: Sequence[bytes]) -> pa.Array:
         """The packed ids of distinct pieces. Those not seen before are encoded now."""
         if len(self._memory) > _MAX_REMEMBERED:
-            self._memory.clear()
-        new = [piece for piece in pieces if piece not in self._memory]
-        sequences = [list(map(bytes.decode, some)) for some in batched(new, _PIECES_PER_SEQUENCE)]
-        encodings = (self._tokenizer.encode(each, is_pretokenized=True, add_special_tokens=False) for each in sequences)
-        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), _ID)
-        covered = np.cumsum(np.r_[0, self._token_bytes[ids]])
-        cuts = np.searchsorted(covered, np.cumsum([0, *map(len, new)])) * _ID.itemsize
-        self._memory.update(zip(new, pieces_between(ids.view(np.uint8), cuts).to_numpy(zero_copy_only=False)))
-        return pa.array(list(map(self._memory.get, pieces)), pa.large_binary())
+            # Frequent pieces turn up early, so it is the latest that are forgotten.
+            while len(self._memory) > _NEVER_FORGOTTEN:
+                self._memory.popitem()
+        return pa.array([self._memory.get(piece) or self._learn(piece) for piece in pieces], pa.large_binary())
+
+    def _learn(self, piece: bytes) -> bytes:
+        """Encode a piece. A plain word needs no further splitting, so it goes straight to the merges."""
+        if _PLAIN_WORD.fullmatch(text := piece.decode()):
+            ids = [token.id for token in self._model.tokenize(piece.decode("latin-1").translate(_SPELLING))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        self._memory[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
-    """Whether the tokenizer splits untouched text by the byte-level pattern, and spells out every byte of it."""
+    """Whether the tokenizer splits untouched text by the byte-level pattern, and encodes equal pieces alike."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
         settings["normalizer"] is None
@@ -94,8 +99,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and model.get("type") == "BPE"
-        and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and all(character in model["vocab"] for character in ByteLevel.alphabet())
+        and not model.get("dropout")
     )
 
 

@@ -23,7 +23,7 @@ from crosstide.llm.token_records import (
 from crosstide.llm.tokenizing import Encoder
 from tests.llm.corpus import as_sorted, odd_documents, prose, table, with_clashing_columns
 
-PIECES = [*"aZ7 \n\t'.é語😀\x00\x1c\x85\xa0\u2003\u3000\u1680", "'s", "'ll", " the", "  ", "<|endoftext|>"]
+PIECES = [*"aZ7 \n\t'.éíà×Яω語😀\x00\x1c\x85\xa0\u2003\u3000\u1680", "'s", "'ll", " the", "  ", "<|endoftext|>"]
 
 
 def vocabulary(name="byte_bpe_50k.json"):
