@@ -17,6 +17,8 @@ from crosstide.llm.batches import flat_bytes, pieces_between
 
 _ID = np.dtype("<u4")
 _MAX_REMEMBERED, _NEVER_FORGOTTEN = 600_000, 400_000
+# A longer piece, such as a paragraph in a script without spaces, is unlikely to recur.
+_MAX_REMEMBERED_BYTES = 48
 # Latin, Greek and Cyrillic ranges that are letters in every version of Unicode.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΣ-ώЀ-џ]+")
 # Byte-level vocabularies spell the bytes that Latin-1 can't show with the characters from 256 on.
@@ -86,7 +88,9 @@ class Encoder:
             ids = [token.id for token in self._model.tokenize(piece.decode("latin-1").translate(_SPELLING))]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        self._memory[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= _MAX_REMEMBERED_BYTES:
+            self._memory[piece] = packed
         return packed
 
 

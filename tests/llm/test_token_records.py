@@ -43,6 +43,12 @@ def test_the_encoder_gives_the_ids_of_the_library(name):
     agree()
 
 
+def test_long_pieces_are_not_remembered():
+    memory = {}
+    Encoder(Path(vocabulary()).read_text(), memory).encode(pa.array(["short " + "語" * 1000]))
+    assert list(memory) == [b"short"]
+
+
 def test_any_damaged_or_missing_byte_of_a_record_is_noticed():
     record = frame(-7, np.array([1, 70_000], "<u4"))
     doc_id, ids = read_record(io.BytesIO(record))
