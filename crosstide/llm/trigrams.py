@@ -18,8 +18,8 @@ EVERY_TEXT: Query = frozenset([frozenset()])
 # Beyond so many spellings of a part of a pattern, or clauses of a query, a looser condition stands in.
 _MAX_ALTERNATIVES = 64
 _MAX_CLASS_SIZE = 8
-# Class intersections and unions, octal escapes and free spacing, which Python would read differently from Spark.
-_DIALECT_GAP = re.compile(r"&&|\[(?:\\.|[^\]\\])*\[|\\0|\(\?[a-zA-Z]*x")
+# Class algebra, octal escapes and free spacing, which Python reads differently from Spark, and Unicode case folding.
+_DIALECT_GAP = re.compile(r"&&|\[(?:\\.|[^\]\\])*\[|\\0|\(\?[a-zA-Z]*[xu]")
 
 
 def trigram_query(pattern: str) -> Query:

@@ -24,7 +24,7 @@ def test_queries_follow_literals_alternatives_and_options():
     assert clauses("ab[cd].*(xyz)+") == ["abc xyz", "abd xyz"]
 
 
-@pytest.mark.parametrize("pattern", ["[0-9a-f]{16,}", "abc|d", "(abc)*", r"\p{L}abc", "[a[bc]]de", "[^a]bc"])
+@pytest.mark.parametrize("pattern", ["[0-9a-f]+", "abc|d", "(abc)*", r"\p{L}abc", "[a[bc]]de", "[^a]bc", "(?iu)key"])
 def test_patterns_without_a_sure_trigram_scan_everything(pattern):
     assert trigram_query(pattern) == EVERY_TEXT
 
