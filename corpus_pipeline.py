@@ -22,6 +22,9 @@ from crosstide.llm.toxicity_fit import fit_toxicity
 from crosstide.scratch import materialize
 from crosstide.session import build_session
 
+# Texts vary too much in length for a limit on rows alone to bound a batch.
+SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "32m"}
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model, fitted on the labelled ones, takes to be toxic."""
@@ -71,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("tables", help="the folder that holds documents, labels and benchmark as <name>.parquet")
     parser.add_argument("target", help="a new folder for the shards")
     options = parser.parse_args(argv)
-    sharded = run(build_session("corpus pipeline"), options.tables)
+    sharded = run(build_session("corpus pipeline", settings=SETTINGS), options.tables)
     sharded.sortWithinPartitions("shard", "slot").write.parquet(options.target, partitionBy="shard")
 
 
