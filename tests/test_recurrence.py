@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,9 +60,10 @@ def test_going_on_from_memory_equals_one_pass_bit_for_bit(parts):
         assert_identical(cut, whole)
 
 
-def test_a_flat_run_taken_bar_by_bar_ends_on_the_same_bits():
+@pytest.mark.parametrize("flat_bars", [1500, 12_000])
+def test_a_flat_run_taken_bar_by_bar_ends_on_the_same_bits(flat_bars):
     moving = random_walk(200, seed=3)
-    series = [(price, True) for price in moving + moving[-1:] * 1500 + random_walk(20, 4, moving[-1])]
+    series = [(price, True) for price in moving + moving[-1:] * flat_bars + random_walk(20, 4, moving[-1])]
     assert_identical(in_parts([each] for each in series)[0], from_scratch(series)[0])
 
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from crosstide.sinks import files
 from crosstide.sinks.datasets import Dataset, TableExistsError, publish
 from crosstide.sinks.runs import RunTable, SymbolStates
 from crosstide.sinks.stored import StoredTable
-from tests.builders import day, table
+from tests.builders import day, table, write_parquet
 from tests.compare import assert_same_rows, rows_of
 from tests.faults import stopped_at
 
@@ -134,6 +135,14 @@ def test_a_run_counts_once_and_only_when_finished(spark, tmp_path):
     assert rows_of(runs.read()) == [(0,), (1,)]
 
 
+def test_reading_all_runs_takes_one_file_call_however_many_there_are(spark, tmp_path):
+    for run in range(40):
+        write_parquet(tmp_path / f"run={run}" / "rows.parquet", [(run,)], "id long")
+    with mock.patch.object(files, "_resolve", wraps=files._resolve) as calls:
+        assert RunTable(spark, str(tmp_path), "id long").read().count() == 40
+    assert calls.call_count == 1
+
+
 def test_a_batch_writes_the_state_of_its_own_symbols_until_a_snapshot_is_due(spark, tmp_path):
     schema = "symbol string, value int"
     states = SymbolStates(spark, str(tmp_path), schema, snapshot_every=3)
