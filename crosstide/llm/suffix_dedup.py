@@ -28,6 +28,7 @@ from crosstide.llm.prefix_doubling import tied_suffixes
 from crosstide.llm.text import or_empty
 from crosstide.operators.joins import lookup
 from crosstide.scratch import materialize, shared_root
+from crosstide.session import task_count
 from crosstide.sinks.files import working_folder
 
 _MIN_WINDOW = 16
@@ -36,6 +37,7 @@ _PORTION_BYTES = 128 << 10
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT = pa.struct({"spans": _SPANS, "kept": pa.binary()})
 _CORE = ("reach", "rank")
+_VARIANTS_PER_SHARE = 128
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, chunk_bytes: int = 1 << 16) -> DataFrame:
@@ -99,24 +101,31 @@ def _unique_windows(tied: DataFrame, folder: str) -> DataFrame:
     """The ``chunk`` and ``start`` of the windows that occur once although their cores tie.
 
     Inside a repeated passage whole blocks are equal, and are settled by counting them. Only the cores at its ends,
-    which have a block like no other, are looked at window by window.
+    which have a block like no other, are looked at window by window. The task that has a core counts those itself.
+    A core with many variants is shared out, and only then do repeated windows travel on to be counted together.
     """
-    alike = tied.groupBy(*_CORE, "lead", "count", "flanks")
-    variants = materialize(alike.agg(F.count("*").alias("copies"), *_least("chunk", "first")), folder)
-    unsettled = lookup(variants, variants.where(F.col("copies") == 1).select(*_CORE).distinct(), _CORE, "left_semi")
+    alike = tied.withColumn("copies", F.lit(1)).withColumnRenamed("first", "start")
+    variants = materialize(_counted(alike, "lead", "count", "flanks"), folder)
+    shares = F.ceil(F.count("*") / _VARIANTS_PER_SHARE).alias("shares")
+    cores = variants.groupBy(*_CORE).agg(shares, F.min("copies").alias("fewest")).where(F.col("fewest") == 1)
+    unsettled = lookup(variants, cores, _CORE, "inner").withColumn("share", F.pmod(F.hash("chunk", "start"), "shares"))
 
-    shift = F.col("shift")
+    shift, shifts = F.col("shift"), F.explode(F.sequence(F.lit(0), F.col("count") - 1))
     flanks = F.substring("flanks", shift + 1, F.length("flanks") - F.col("count") + 1)
-    # As one value, so that Spark spreads the windows of a common core instead of keeping the join's partitions.
-    content = F.struct(*_CORE, F.col("lead") - shift, F.unhex(F.md5(flanks)))
-    windows = unsettled.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-    alike = windows.withColumn("start", F.col("first") + shift).groupBy(content)
-    counted = alike.agg(F.sum("copies").alias("copies"), *_least("chunk", "start"))
-    return counted.where(F.col("copies") == 1).select("chunk", "start")
+    windows = (
+        unsettled.repartition(task_count(tied.sparkSession), *_CORE, "share")
+        .withColumn("shift", shifts)
+        .withColumns({"lead": F.col("lead") - shift, "flanks": flanks, "start": F.col("start") + shift})
+    )
+    once = F.col("copies") == 1
+    doubtful = _counted(windows, "share", "shares", "lead", "flanks").where(once | (F.col("shares") > 1))
+    return _counted(doubtful, "lead", F.unhex(F.md5("flanks"))).where(once).select("chunk", "start")
 
 
-def _least(*names: str) -> list[Column]:
-    return [F.min(name).alias(name) for name in names]
+def _counted(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """The ``copies`` for each core and value of the keys, with the ``chunk`` and ``start`` of one that is alone."""
+    place = (F.min(name).alias(name) for name in ("chunk", "start"))
+    return rows.groupBy(*_CORE, *keys).agg(F.sum("copies").alias("copies"), *place)
 
 
 def _spans_of_ties(tied: DataFrame, window: int, folder: str) -> DataFrame:

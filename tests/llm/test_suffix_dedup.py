@@ -56,6 +56,15 @@ def test_results_equal_a_count_of_every_window(spark, window, chunk_bytes):
     assert removed(spark, docs, window, chunk_bytes) == as_sorted(brute_force.without_repeats(docs, window))
 
 
+def test_a_passage_just_under_the_threshold_repeats_only_where_its_surroundings_agree(spark):
+    # Every document has the passage, so its core has far more variants than one task takes.
+    draw, passage = random.Random(5), prose(7, 20)[:57]
+    docs = [(n, passage.join("".join(draw.choices("abcdefg", k=6)) for _ in range(2))) for n in range(900)]
+    expected = list(brute_force.without_repeats(docs, 61))
+    assert 50 < sum(not spans for _, _, spans, _ in expected) < 850
+    assert removed(spark, docs, 61) == as_sorted(expected)
+
+
 def test_no_rows_give_no_rows_and_tiny_windows_are_refused(spark):
     assert removed(spark, []) == []
     with pytest.raises(ValueError):
