@@ -72,9 +72,10 @@ class ChatTemplate:
 
     def escaped(self, text: Column) -> Column:
         """The text with no marker left in it."""
-        inside = (f"(?<={re.escape(marker[0])})(?={re.escape(marker[1:])})" for marker in self.markers)
-        places = "|".join([f"(?={re.escape(self.escape)})", *inside])
-        return F.regexp_replace(text, places, "\\" + self.escape)
+        controls = [self.escape, *self.markers]
+        firsts = re.escape("".join(sorted({control[0] for control in controls})))
+        openers = "|".join(f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in controls)
+        return F.regexp_replace(text, f"(?=[{firsts}])(?:{openers})", "$0\\" + self.escape)
 
     def unescape(self, text: str) -> str:
         """The text as it was before :meth:`escaped`."""
