@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstide.session import with_default
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
@@ -54,12 +56,8 @@ def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{parent or shared_root(spark)}/table-{uuid.uuid4().hex}"
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with with_default(spark, _SHUFFLE_CLEANUP, "true"):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
     return spark.read.schema(rows.schema).parquet(path)
 
 

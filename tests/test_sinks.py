@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
-from crosstide.scratch import CHECKPOINT_SETTING, scratch_folder, shared_root
+from crosstide.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, shared_root
+from crosstide.session import with_default
 from crosstide.sinks import files
 from crosstide.sinks.datasets import Dataset, TableExistsError, publish
 from crosstide.sinks.runs import RunTable, SymbolStates
 from crosstide.sinks.stored import StoredTable
 from tests.builders import day, table, write_parquet
 from tests.compare import assert_same_rows, rows_of
-from tests.faults import stopped_at
+from tests.faults import lose_executor_data, stopped_at
 
 SCHEMA = "date date, version int"
 STORED = [(day(0), 5), (day(1), 5), (day(400), 5), (day(800), 5)]
@@ -154,6 +155,23 @@ def test_a_batch_writes_the_state_of_its_own_symbols_until_a_snapshot_is_due(spa
     assert {Path(file).parent.name for file in states.before(5).inputFiles()} == {"run=3", "run=4"}
 
 
+def test_a_materialized_table_outlives_executors_and_leaves_the_settings_alone(spark):
+    before = spark.conf.getAll
+    stored = materialize(spark.range(100).repartition(3).selectExpr("rand() AS draw"))
+    drawn = rows_of(stored)
+    lose_executor_data(spark)
+    assert rows_of(stored) == drawn and spark.conf.getAll == before
+
+
+def test_a_default_gives_way_to_a_chosen_setting(spark, settings):
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with with_default(spark, key, "true"):
+        assert spark.conf.get(key) == "true"
+    settings({key: "false"})
+    with with_default(spark, key, "true"):
+        assert spark.conf.get(key) == "false"
+
+
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     first, second = (scratch_folder(spark, "work") for _ in range(2))
     assert first != second and first.startswith(spark.conf.get(CHECKPOINT_SETTING))
