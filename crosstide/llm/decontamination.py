@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstide.llm.rows import pack, row_key, unpack
-from crosstide.llm.text import BARE_WORD, folded_words
+from crosstide.llm.text import BARE_WORD, folded_words, word_count
 from crosstide.operators.selection import computed_once
 from crosstide.scratch import materialize
 
@@ -49,7 +49,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
         .groupBy("key")
         .agg(F.collect_set("item_id").alias("item_ids"), F.collect_set(span).alias("spans"))
     )
-    counted = docs.select("doc_id", _key(docs).alias("key"), F.size(folded_words("text", BARE_WORD)).alias("n_words"))
+    counted = docs.select("doc_id", _key(docs).alias("key"), word_count("text", BARE_WORD).alias("n_words"))
     lists = {name: F.sort_array(F.coalesce(name, F.array())) for name in ("item_ids", "spans")}
     found = counted.join(hits, "key", "left").withColumns(lists)
     return found.select("doc_id", "n_words", _covered(F.col("spans")).alias("n_hit"), "item_ids", "spans")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crosstide.llm.prefix_sums import in_order, with_sum_before
 from crosstide.llm.rows import pack, unpack
-from crosstide.llm.text import SPACED_WORD, or_empty
+from crosstide.llm.text import SPACED_WORD, or_empty, word_count
 from crosstide.scratch import materialize
 
 
@@ -81,7 +81,7 @@ def _sampling_key(settings: MixSettings) -> Column:
 
 
 def _measured(docs: DataFrame, settings: MixSettings) -> DataFrame:
-    size = F.regexp_count(or_empty("text"), F.lit(SPACED_WORD)).cast("long")
+    size = word_count("text", SPACED_WORD).cast("long")
     return materialize(docs.select("doc_id", "source", size.alias("size"), _sampling_key(settings).alias("key")))
 
 

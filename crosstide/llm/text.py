@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 # Runs of anything but ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# Runs of digits, small ASCII letters and anything beyond ASCII.
-BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of digits, ASCII letters and anything beyond ASCII.
+BARE_WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -29,6 +29,11 @@ def folded_words(text: Column | str, word: str) -> Column:
     return F.regexp_extract_all(fold_ascii(text), F.lit(word), 0)
 
 
+def word_count(text: Column | str, word: str) -> Column:
+    """The number of :func:`folded_words`, which folding doesn't change."""
+    return F.regexp_count(or_empty(text), F.lit(word))
+
+
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once per row, however often the body and its lambdas refer to it."""
     return F.transform(F.array(value), body)[0]
