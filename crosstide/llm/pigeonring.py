@@ -11,7 +11,8 @@ every budget get the full Hamming check.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstide.operators.joins import lookup
+from crosstide.scratch import checkpoint
 
 _BITS = 64
 
@@ -46,12 +48,12 @@ class Ring:
         """The bits in which a chain of so many segments may differ."""
         return length * self.max_distance // self.segments
 
-    def mask(self, start: int, steps: Iterable[int]) -> int:
-        """The bits of the segments that lie so many steps after ``start``."""
+    def mask(self, start: int, steps: Iterable[int], bits: Sequence[int] = range(_BITS)) -> int:
+        """Of a ring made of ``bits``, those of the segments that lie so many steps after ``start``."""
         chosen = {(start + step) % self.segments for step in steps}
-        return sum(1 << bit for bit in range(_BITS) if bit * self.segments // _BITS in chosen)
+        return sum(1 << bit for place, bit in enumerate(bits) if place * self.segments // len(bits) in chosen)
 
-    def keys(self) -> list[tuple[int, int]]:
+    def keys(self, bits: Sequence[int] = range(_BITS)) -> list[tuple[int, int]]:
         """Each start, with each mask of segments that a chain within its budgets could leave equal."""
         steps = range(self.keyed_chain)
         patterns = [
@@ -59,7 +61,11 @@ class Ring:
             for differing in combinations(steps, self.budget(self.keyed_chain))
             if all(count <= self.budget(step + 1) for count, step in enumerate(differing, start=1))
         ]
-        return [(start, self.mask(start, equal)) for start in range(self.segments) for equal in patterns]
+        return [(start, self.mask(start, equal, bits)) for start in range(self.segments) for equal in patterns]
+
+    def finer_masks(self, mask: int) -> list[int]:
+        """Masks of which linked fingerprints that agree on ``mask`` agree on one: the principle again, on the rest."""
+        return sorted({mask | more for _, more in self.keys([bit for bit in range(_BITS) if not mask >> bit & 1])})
 
 
 def link_fingerprints(fingerprints: DataFrame, ring: Ring = Ring()) -> DataFrame:
@@ -83,15 +89,22 @@ def link_fingerprints(fingerprints: DataFrame, ring: Ring = Ring()) -> DataFrame
 def _tiles(fingerprints: DataFrame, ring: Ring) -> DataFrame:
     """The fingerprints in tiles of bounded size, such that two with a common key have a common ``tile``.
 
-    A bucket is hashed into blocks, and a tile is two of them. Nearly all buckets are a single block and tile.
+    Nearly all buckets are one small tile. A larger one is hashed into blocks, of which every two make a tile. Where
+    that would take more copies than finer keys do, those split the bucket first. By default they leave 16 bits open,
+    so a fingerprint meets a bounded number of others however crowded its bucket is.
     """
-    keys = [
-        F.struct(F.lit(start).alias("start"), F.lit(mask - (mask >> 63 << _BITS)).cast("long").alias("mask"))
-        for start, mask in ring.keys()
+    keys = ring.keys()
+    numbered = [
+        F.struct(F.lit(n).alias("key"), F.lit(start).alias("start"), F.lit(_signed(mask)).cast("long").alias("mask"))
+        for n, (start, mask) in enumerate(keys)
     ]
-    bucket = F.xxhash64("start", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    keyed = fingerprints.select("fingerprint", F.inline(F.array(*keys))).withColumn("bucket", bucket).drop("mask")
-    shared = lookup(keyed, keyed.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"], "inner")
+    coarse = checkpoint(_in_shared_buckets(fingerprints.select("fingerprint", F.inline(F.array(*numbered)))))
+
+    finer = json.dumps([list(map(_signed, ring.finer_masks(mask))) for _, mask in keys])
+    finer_mask = F.explode(F.from_json(F.lit(finer), "array<array<bigint>>")[F.col("key")])
+    crowded = F.col("count") > len(keys) * ring.block_rows
+    split = _in_shared_buckets(coarse.where(crowded).select("fingerprint", "key", "start", finer_mask.alias("mask")))
+    shared = coarse.where(~crowded).unionByName(split)
 
     blocks = F.ceil(F.col("count") / ring.block_rows)
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
@@ -100,6 +113,16 @@ def _tiles(fingerprints: DataFrame, ring: Ring) -> DataFrame:
     return paired.where((blocks == 1) | (F.col("other") != own)).select(tile.alias("tile"), "start", "fingerprint")
 
 
+def _in_shared_buckets(keyed: DataFrame) -> DataFrame:
+    """The rows that agree with another on their key and mask, with that ``bucket`` and its ``count``."""
+    bucketed = keyed.withColumn("bucket", F.xxhash64("key", "mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+    return lookup(bucketed, bucketed.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"], "inner")
+
+
+def _signed(mask: int) -> int:
+    return mask - (mask >> (_BITS - 1) << _BITS)
+
+
 def _forest(tile: np.ndarray, start: np.ndarray, fingerprint: np.ndarray, ring: Ring) -> list[np.ndarray]:
     """Compare the rows of each tile, which lie together, and give each linked fingerprint its group's least."""
     lengths = range(ring.keyed_chain, ring.segments)

@@ -5,7 +5,7 @@ from itertools import combinations_with_replacement
 
 import pytest
 
-from crosstide.llm.pigeonring import Ring, link_fingerprints
+from crosstide.llm.pigeonring import Ring, _tiles, link_fingerprints
 from crosstide.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from crosstide.operators.components import connected_roots
 from tests.llm import brute_force
@@ -29,7 +29,7 @@ def test_any_placing_of_the_differing_bits_leaves_a_key_and_a_viable_chain(ring)
         assert any(not difference & mask and is_viable(difference, start) for start, mask in keys)
 
 
-@pytest.mark.parametrize("ring", [Ring(), Ring(block_rows=20)], ids=["whole buckets", "tiled buckets"])
+@pytest.mark.parametrize("ring", [Ring(), Ring(block_rows=20), Ring(block_rows=2)], ids=["whole", "tiled", "split"])
 def test_links_connect_what_all_pairs_connect(spark, ring):
     draw = random.Random(1)
     # A walk by steps of up to four bits, and a crowd that differs in only its lowest 24.
@@ -44,6 +44,12 @@ def test_links_connect_what_all_pairs_connect(spark, ring):
     assert groups == brute_force.linked_groups(values)
 
 
+def test_a_crowded_bucket_is_not_compared_pair_by_pair(spark):
+    crowd = spark.range(20_000).selectExpr("shiftrightunsigned(xxhash64(id), 32) AS fingerprint")
+    tiles = _tiles(crowd, Ring()).groupBy("tile").count()
+    assert tiles.selectExpr("sum(count * (count - 1))").first()[0] < 20_000**2 / 20
+
+
 def test_groups_and_survivors_equal_brute_force_on_copies_and_odd_rows(spark, skew_joins):
     docs = [(n, f"{prose(n % 3, 900).upper()} tail{n}", "a") for n in range(30)] + [(40, "Two words", "a")] * 20
     docs += [(None, "two\x0bWORDS", "b"), (41, "one", "b"), *odd_documents()]
