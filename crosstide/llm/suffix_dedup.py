@@ -28,7 +28,7 @@ from crosstide.llm.prefix_doubling import tied_suffixes
 from crosstide.llm.text import or_empty
 from crosstide.operators.joins import lookup
 from crosstide.scratch import materialize, shared_root
-from crosstide.session import task_count
+from crosstide.session import task_count, with_default
 from crosstide.sinks.files import working_folder
 
 _MIN_WINDOW = 16
@@ -55,7 +55,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, chunk_bytes: int = 1 <
     spark = docs.sparkSession
     text = or_empty("text").cast("binary")
     texts = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
-    with working_folder(spark, shared_root(spark), "suffixes") as folder:
+    # Spark may join by hashing instead of sorting wherever it has measured every partition to be small.
+    small = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    hash_joins = with_default(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", small)
+    with hash_joins, working_folder(spark, shared_root(spark), "suffixes") as folder:
         chunks = materialize(_chunks(texts, min_bytes, chunk_bytes), folder)
         probes = materialize(_mapped(chunks.select("chunk", "text"), anchors.probes, min_bytes, anchors.PROBES), folder)
         suspects = chunks.select("chunk", "text").join(materialize(_suspects(probes), folder), "chunk")
