@@ -107,19 +107,15 @@ INSTRUCT = ChatTemplate(
 )
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into segments of formatted text.
-
-    A segment has its ``conv_id``, a ``position`` that orders it, its ``text``, its ``loss`` flag, and its turn's
-    ``error``: null, ``unknown role``, ``out of turn`` or ``unfinished``. Faulty turns are written like any other, and
-    :func:`drop_invalid` removes their conversations. A role leads to its state even after an error, so a turn's state
-    follows from the turn before it, and a conversation of any length can be spread over tasks.
+def validate_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+    """Run the state machine over rows of ``conv_id``, ``turn`` and ``role``. No text is read.
 
-    Turns go by ``turn``, null last, then by role and text; repeated rows are turns of their own. A null role or text
-    is empty. Rows without a ``conv_id`` form one conversation. No rows give no rows, and further columns are ignored.
+    Per row: ``conv_id``, the ``position`` that :func:`format_chats` gives it, its ``rank`` among all rows, and its
+    ``error``: null, ``unknown role``, ``out of turn`` or ``unfinished``. A role leads to its state even after an error,
+    so a turn's state follows from the turn before it, and a conversation of any length is spread over tasks.
     """
-    plain = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    ordered = in_order(plain, ["conv_id", F.asc_nulls_last("turn"), "role", "text"])
+    ordered = in_order(turns.select("conv_id", _position().alias("position")), ["conv_id", "position"])
+    ordered = ordered.withColumn("role", F.col("position.role"))
     states = _by_role({name: F.lit(role.leads_to) for name, role in template.roles.items()}, F.lit(None))
     met = with_neighbors(ordered, F.struct(F.struct("conv_id").alias("of"), states.cast("string").alias("state")))
     is_first, is_last = (~F.col(f"{side}.of").eqNullSafe(F.col("own.of")) for side in ("previous", "next"))
@@ -131,27 +127,53 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
         .when(~F.coalesce(may_speak, F.lit(False)), "out of turn")
         .when(is_last & ~F.col("own.state").isin(*template.accepting), "unfinished")
     )
-    begin = F.array_repeat(_segment(F.lit(template.begin)), is_first.cast("int"))
-    pieces = F.posexplode(F.concat(begin, _turn_segments(template))).alias("piece", "segment")
-    segments = met.select("conv_id", "rank", error.alias("error"), pieces)
-    return segments.select("conv_id", F.struct("rank", "piece").alias("position"), "segment.*", "error")
+    return met.select("conv_id", "position", "rank", error.alias("error"))
+
+
+def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``segments``, each a ``text`` and a ``loss`` flag.
+
+    There is a row per turn, with its ``conv_id`` and ``position``. Before them comes a row that begins the
+    conversation and has the first ``error`` that :func:`validate_turns` finds in it. Faulty turns are written like any
+    other, and :func:`drop_invalid` removes their conversations. Texts are formatted where they are read, so the only
+    shuffle that they need is that of :func:`segments_in_order`.
+
+    Turns go by ``turn``, null last, then by role and escaped text; repeated rows are turns of their own. A null role or
+    text is empty. Rows without a ``conv_id`` form one conversation. No rows give no rows, and further columns are
+    ignored.
+    """
+    plain = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    written = plain.select("conv_id", _position().alias("position"), _turn_segments(template).alias("segments"))
+    first_error = F.min(F.when(F.isnotnull("error"), F.struct("rank", "error")))["error"]
+    beginnings = validate_turns(plain, template).groupBy("conv_id").agg(first_error.alias("error"))
+    # A beginning has a null position, which sorts before that of any turn.
+    begun = beginnings.withColumn("segments", F.array(_segment(F.lit(template.begin))))
+    return written.unionByName(begun, allowMissingColumns=True)
+
+
+def drop_invalid(formatted: DataFrame) -> DataFrame:
+    """The rows of the conversations that have no error."""
+    faulty = formatted.where(F.isnotnull("error")).select(F.col("conv_id").alias("faulty"))
+    return formatted.join(faulty.hint("rebalance"), F.col("conv_id").eqNullSafe(F.col("faulty")), "left_anti")
 
 
-def drop_invalid(segments: DataFrame) -> DataFrame:
-    """The segments of the conversations that have no error."""
-    faulty = segments.where(F.isnotnull("error")).select(F.col("conv_id").alias("faulty")).distinct()
-    return segments.join(faulty.hint("rebalance"), F.col("conv_id").eqNullSafe(F.col("faulty")), "left_anti")
+def segments_in_order(formatted: DataFrame) -> DataFrame:
+    """A row of ``conv_id``, ``text``, ``loss`` and ``error`` per segment, each conversation in one unbroken run.
+
+    This is for readers that must see a conversation from end to end. Its task sorts on disk and never holds it whole.
+    """
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position", "segments")
+    return ordered.select("conv_id", F.inline("segments"), "error")
 
 
-def audit_chats(segments: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+def audit_chats(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """Parse formatted conversations back, and digest what a trainer would see.
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` over role, line break, text and line break of each; ``loss_chars``
     and ``loss_sha256`` of the unescaped text under the mask; ``formatted_chars``; and the first ``error``. A digest
     can't be split, so a conversation streams through one task here, which holds one turn of it at a time.
     """
-    ordered = segments.repartition("conv_id").sortWithinPartitions("position").drop("position")
-    schema = _AUDIT.insert(0, pa.field("conv_id", to_arrow_type(segments.schema["conv_id"].dataType)))
+    schema = _AUDIT.insert(0, pa.field("conv_id", to_arrow_type(formatted.schema["conv_id"].dataType)))
 
     def audit_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
@@ -159,7 +181,7 @@ def audit_chats(segments: DataFrame, template: ChatTemplate = INSTRUCT) -> DataF
         for some in batched(audits, _AUDITS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), schema)
 
-    return ordered.mapInArrow(audit_all, from_arrow_schema(schema))
+    return segments_in_order(formatted).mapInArrow(audit_all, from_arrow_schema(schema))
 
 
 def _audit(segments: Iterable[dict], template: ChatTemplate) -> dict:
@@ -184,6 +206,10 @@ def _audit(segments: Iterable[dict], template: ChatTemplate) -> dict:
     return dict(zip(_AUDIT.names, values))
 
 
+def _position() -> Column:
+    return F.struct(F.isnull("turn").alias("unnumbered"), "turn", or_empty("role").alias("role"))
+
+
 def _turn_segments(template: ChatTemplate) -> Column:
     text = template.escaped(F.col("text"))
     known = {

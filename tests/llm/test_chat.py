@@ -6,7 +6,16 @@ from hashlib import sha256
 
 import pytest
 
-from crosstide.llm.chat import INSTRUCT, ChatTemplate, Role, audit_chats, drop_invalid, format_chats
+from crosstide.llm.chat import (
+    INSTRUCT,
+    ChatTemplate,
+    Role,
+    audit_chats,
+    drop_invalid,
+    format_chats,
+    segments_in_order,
+    validate_turns,
+)
 from tests.llm.corpus import TURNS, table, with_clashing_columns
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -21,7 +30,7 @@ def digests(turns):
 
 def test_segments_carry_markers_escaped_texts_and_loss_flags(spark):
     turns = [(1, 20, "assistant", "No </s>."), (1, 3, "user", "Hi"), (1, -1, "system", None)]
-    segments = format_chats(table(spark, turns, TURNS)).orderBy("position").collect()
+    segments = segments_in_order(format_chats(table(spark, turns, TURNS))).collect()
     assert "|".join(row.text for row in segments) == "<s>|[SYS]||[/SYS]|[INST]|Hi|[/INST]|[ANS]|No <␛/s>.|</s>"
     assert [row.text for row in segments if row.loss] == ["No <␛/s>."] and not any(row.error for row in segments)
 
@@ -42,13 +51,27 @@ def test_the_state_machine_names_the_first_fault(spark):
     assert {row.conv_id for row in drop_invalid(segments).collect()} == {0, 1}
 
 
+def test_every_turn_is_judged_by_the_state_before_it(spark):
+    said = [(0, "user"), (0, "user"), (1, "tool"), (2, "assistant"), (3, "user"), (4, "assistant"), (None, "user")]
+    turns = table(spark, [(1, *turn, "") for turn in reversed(said)], TURNS).drop("text")
+    errors = [row.error for row in validate_turns(turns).orderBy("rank").collect()]
+    assert errors == [None, "out of turn", "unknown role", "out of turn", None, None, "unfinished"]
+
+
+def test_formatting_shuffles_no_text(spark, capsys):
+    format_chats(table(spark, [(1, 0, "user", "Hi")], TURNS).checkpoint()).explain("formatted")
+    shuffles = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange" in step]
+    assert shuffles and not any("text#" in step or "segments#" in step for step in shuffles)
+
+
 def test_a_long_conversation_of_control_strings_reads_back_exactly(spark):
     draw, parts = random.Random(0), [*INSTRUCT.markers, "␛", "<", "[", "/s>", "INST]", "\n", "\\", "$1", "😀"]
     said = [(("user", "assistant")[n % 2], "".join(draw.choices(parts, k=n % 7))) for n in range(600)]
     segments = format_chats(table(spark, [(1, n, *turn) for n, turn in enumerate(said)], TURNS))
     (row,) = audit_chats(segments).collect()
     assert row[1:5] == digests(said) and row.error is None
-    assert not any(marker in row.text for row in segments.where("loss").collect() for marker in INSTRUCT.markers)
+    learned = segments_in_order(segments).where("loss").collect()
+    assert len(learned) == 300 and not any(marker in row.text for row in learned for marker in INSTRUCT.markers)
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
@@ -64,6 +87,6 @@ def test_another_template_is_only_a_declaration(spark):
     narrator = Role("<|go|>", "<|end|>", ("any",), "any", loss_on_text=True, loss_on_closing=True)
     template = ChatTemplate("<|bos|>", {"narrator": narrator}, initial="any", accepting=("any",), escape="\\")
     segments = format_chats(table(spark, [(1, 0, "narrator", r"\<|end|>")], TURNS), template)
-    assert [row.text for row in segments.where("loss").orderBy("position").collect()] == [r"\\<\|end|>", "<|end|>"]
+    assert [row.text for row in segments_in_order(segments).where("loss").collect()] == [r"\\<\|end|>", "<|end|>"]
     with pytest.raises(ValueError):
         replace(template, begin="<|")
