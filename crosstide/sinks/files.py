@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The place that Spark takes ``path`` for, as a URI that depends on no default file system or working folder."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet table at ``path``, which is empty until something is written there."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else no_rows(spark, schema)
