@@ -37,6 +37,7 @@ from crosstide.llm.batches import in_portions
 from crosstide.llm.text import or_empty
 from crosstide.llm.tokenizing import Encoder
 from crosstide.session import task_count
+from crosstide.sinks.files import full_uri
 
 # The constant that TFRecord and LevelDB add to a rotated checksum.
 _MASK_DELTA = 0xA282EAD8
@@ -64,7 +65,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
     A null or empty text is just the end id. Null ids come last, rows of one id go by a hash of their text, and repeated
     rows each get a record. No rows give an empty dataset, and further columns are ignored.
     """
-    context = docs.sparkSession.sparkContext
+    context, uri = docs.sparkSession.sparkContext, _records_uri(docs.sparkSession, folder)
     # A worker keeps a broadcast between tasks, and with it the pieces that it has encoded so far.
     shared = context.broadcast((Path(tokenizer_file).read_text(encoding="utf-8"), {}))
 
@@ -73,7 +74,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
             return
         encoder, part = Encoder(*shared.value), TaskContext.get().partitionId()
         id_type = np.dtype("<u2" if max(encoder.max_id, end_id) < 1 << 16 else "<u4")
-        system, records = _records_folder(folder)
+        system, records = FileSystem.from_uri(uri)
         system.create_dir(records)
         file = f"part-{part:06d}-{uuid.uuid4().hex}.rec"
         with system.open_output_stream(f"{records}/{file}", buffer_size=_BUFFER_BYTES) as stream:
@@ -103,9 +104,10 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
     Per record: ``doc_id``; ``part`` and ``offset``, which give the written order; ``n_tokens``; and ``ids``, packed as
     little-endian unsigned 32-bit integers.
     """
+    uri = _records_uri(spark, folder)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        system, records = _records_folder(folder)
+        system, records = FileSystem.from_uri(uri)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with system.open_input_stream(f"{records}/{entry['file']}", buffer_size=_BUFFER_BYTES) as stream:
                 offset = 0
@@ -121,9 +123,10 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
     """The rows of :func:`read_token_records` in an order that the seed decides. Only the index is sorted."""
+    uri = _records_uri(spark, folder)
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        system, records = _records_folder(folder)
+        system, records = FileSystem.from_uri(uri)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with system.open_input_file(f"{records}/{entry['file']}") as file:
                 doc_id, ids = read_record(pa.BufferReader(file.read_at(entry["length"], entry["offset"])))
@@ -172,6 +175,6 @@ def _to_batches(records: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(zip(*rows)), _SEQUENCES)
 
 
-def _records_folder(folder: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for the records. It knows Hadoop's ``s3a`` as ``s3``."""
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", f"{folder}/records"))
+def _records_uri(spark: SparkSession, folder: str) -> str:
+    """Where PyArrow finds the records. It would take a bare path for the executor's own disk, and knows no ``s3a``."""
+    return re.sub("^s3a:", "s3:", full_uri(spark, f"{folder}/records"))

@@ -76,6 +76,14 @@ def test_a_dataset_reads_back_in_order_and_shuffled(spark, tmp_path, many_partit
     assert one == again and other != one != rows and as_sorted(one) == as_sorted(rows)
 
 
+@pytest.mark.parametrize("spelled", [os.path.relpath, "file:{}".format], ids=["relative", "with a scheme"])
+def test_records_lie_beside_their_index_however_the_folder_is_spelled(spark, tmp_path, spelled):
+    target = tmp_path / "100% é tokens"
+    write_token_records(table(spark, [(1, "text")]), spelled(target), vocabulary(), end_id=2)
+    assert sorted(path.name for path in target.iterdir()) == ["index", "records"]
+    assert [row.doc_id for row in read_token_records(spark, spelled(target)).collect()] == [1]
+
+
 def test_an_empty_dataset_reads_as_empty_and_is_not_overwritten(spark, tmp_path):
     write_token_records(table(spark, []), str(tmp_path), vocabulary(), end_id=2)
     assert read_token_records(spark, str(tmp_path)).collect() == []
