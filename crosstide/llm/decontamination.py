@@ -1,10 +1,9 @@
 """Finding benchmark passages in a corpus by a prefix-filtered set join, built from Spark's own functions.
 
-Each window of an item is a set of shingles, ordered from rarest in the corpus to commonest. A document contains the
-window only if it has all of them, so the prefix that must match is one shingle long: the rarest. Only prefixes are
-joined to the documents. Length and position then fix the one stretch of the window's size that could match, and
-that is compared word by word, so hashes never decide a hit. See Xiao et al., *Efficient Similarity Joins for Near
-Duplicate Detection*, 2008.
+Each window of an item is a set of shingles, ordered from rarest in the corpus to commonest. A stretch of a document
+that may lack ``m`` of them must have one of the first ``m + 1``, so only those prefixes are joined to the documents.
+Length and position then fix the few stretches of the window's size that could match, and those are compared word by
+word, so hashes never decide a hit. See Xiao et al., *Efficient Similarity Joins for Near Duplicate Detection*, 2008.
 """
 
 from __future__ import annotations
@@ -25,15 +24,46 @@ _WORD_OVERHEAD_BYTES = 40
 
 @dataclass(frozen=True)
 class Matching:
-    """A window is ``window_words`` consecutive words of an item, or the whole of a shorter item.
+    """A window is ``window_words`` consecutive words of an item; the whole item if that is shorter, or for None.
 
-    A benchmark whose windows measure over ``broadcast_bytes`` is joined by shuffling instead, with the same result.
+    It occurs in a stretch of as many words that has ``min_containment`` of its shingles, each at most ``max_shift``
+    words from its place. A shorter document is one stretch, if it has room for that many shingles. The defaults ask
+    for a quotation to the word. A lower containment also finds copies in which words were changed, and a shift those
+    in which some were added or left out.
+
+    A benchmark whose prefixes measure over ``broadcast_bytes`` is joined by shuffling instead, with the same result.
     """
 
-    window_words: int = 10
+    window_words: int | None = 10
     shingle_words: int = 3
+    min_containment: float = 1.0
+    max_shift: int = 0
     broadcast_bytes: int = 128 << 20
 
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or (self.window_words is not None and self.window_words < 1):
+            raise ValueError("windows and shingles need at least one word")
+        if not 0 < self.min_containment <= 1 or self.max_shift < 0:
+            raise ValueError("the containment must be above 0 and at most 1, and the shift can't be negative")
+
+    def width(self) -> Column:
+        """The words in a shingle of ``window``."""
+        return F.least(F.size("window"), F.lit(self.shingle_words))
+
+    def last_offset(self) -> Column:
+        """Where the last shingle of ``window`` starts."""
+        return F.size("window") - self.width()
+
+    def may_lack(self) -> Column:
+        """How many shingles of ``window`` an occurrence can do without."""
+        spare = F.floor(F.round((self.last_offset() + 1) * (1 - self.min_containment), 9))
+        return F.least(spare.cast("int"), self.last_offset())
+
+    def offsets_near(self, offset: Column) -> Column:
+        """Where in an occurrence the shingle at that offset of ``window`` may start."""
+        first, last = offset - self.max_shift, offset + self.max_shift
+        return F.sequence(F.greatest(first, F.lit(0)), F.least(last, self.last_offset()))
+
 
 def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_hit`` words inside a window, sorted ``item_ids`` and ``spans``.
@@ -43,11 +73,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
     without an id hits like any other but isn't listed, and one that repeats is listed once. Repeated documents each
     get their row, an empty benchmark hits nothing, and further columns are ignored.
     """
-    span = F.struct("start", (F.col("start") + F.size("window")).alias("end"))
+    item_windows = _item_windows(benchmark, matching.window_words)
     hits = (
-        _occurrences(docs, benchmark, matching)
+        _occurrences(docs, item_windows, matching)
+        .join(item_windows, "window")
         .groupBy("key")
-        .agg(F.collect_set("item_id").alias("item_ids"), F.collect_set(span).alias("spans"))
+        .agg(F.collect_set("item_id").alias("item_ids"), F.collect_set(F.struct("start", "end")).alias("spans"))
     )
     counted = docs.select("doc_id", _key(docs).alias("key"), word_count("text", BARE_WORD).alias("n_words"))
     lists = {name: F.sort_array(F.coalesce(name, F.array())) for name in ("item_ids", "spans")}
@@ -57,7 +88,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs``, unchanged, in which :func:`contamination` finds no window."""
-    leaked = materialize(_occurrences(docs, benchmark, matching).select("key").distinct())
+    occurrences = _occurrences(docs, _item_windows(benchmark, matching.window_words), matching)
+    leaked = materialize(occurrences.select("key").distinct())
     return unpack(pack(docs, key=_key(docs)).join(leaked, "key", "left_anti"))
 
 
@@ -65,13 +97,12 @@ def _key(docs: DataFrame) -> Column:
     return row_key(docs.select("doc_id", "text"))
 
 
-def _occurrences(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The document's ``key``, the ``start``, the ``window`` and the ``item_id`` of every occurrence."""
-    item_windows = materialize(_item_windows(benchmark, matching.window_words))
+def _occurrences(docs: DataFrame, item_windows: DataFrame, matching: Matching) -> DataFrame:
+    """The document's ``key``, the ``start``, the ``end`` and the ``window`` of every occurrence, at least once."""
     windows = item_windows.select("window").distinct()
-    weight = F.octet_length(F.array_join("window", "")) + F.size("window") * _WORD_OVERHEAD_BYTES
-    width = F.least(F.size("window"), F.lit(matching.shingle_words))
-    total_bytes, widths = windows.agg(F.sum(weight), F.collect_set(width)).first()
+    weight = F.octet_length(F.array_join("window", "")).cast("long") + F.size("window") * _WORD_OVERHEAD_BYTES
+    entries = (matching.may_lack() + 1) * (2 * matching.max_shift + 1)
+    total_bytes, widths = windows.agg(F.sum(weight * entries), F.collect_set(matching.width())).first()
     fits = (total_bytes or 0) <= matching.broadcast_bytes
 
     def shipped(side: DataFrame) -> DataFrame:
@@ -79,29 +110,47 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> D
 
     worded = docs.select(_key(docs).alias("key"), computed_once(folded_words("text", BARE_WORD)).alias("words"))
     doc_shingles = _shingles(worded, "words", "position", [F.lit(each) for each in widths or [1]])
-    window_shingles = _shingles(windows, "window", "offset", [width])
+    window_shingles = _shingles(windows, "window", "offset", [matching.width()])
     shared = doc_shingles.join(shipped(window_shingles.select("shingle").distinct()), "shingle", "left_semi")
-    prefixes = materialize(_rarest(window_shingles, shared.groupBy("shingle").count()))
+    prefixes = materialize(_prefixes(window_shingles, shared.groupBy("shingle").count(), matching))
 
     start = F.col("position") - F.col("offset")
     candidates = (
         doc_shingles.withColumn("n_words", F.size("words"))
         .join(shipped(prefixes), "shingle")
-        .where((start >= 0) & (start + F.size("window") <= F.col("n_words")))
+        .where(F.col("n_words") >= F.size("window") - matching.may_lack())
+        .where(start.between(0, F.greatest(F.col("n_words") - F.size("window"), F.lit(0))))
         .withColumn("start", start)
     )
     if not fits:
         # A document's words must not go through the shuffle with each of its shingles.
         candidates = candidates.drop("words").join(worded.dropDuplicates(["key"]), "key")
-    verified = candidates.where(F.slice("words", F.col("start") + 1, F.size("window")).eqNullSafe(F.col("window")))
-    return verified.select("key", "start", "window").join(item_windows, "window")
+    end = F.least(F.col("start") + F.size("window"), "n_words")
+    return _verified(candidates, matching).select("key", "start", end.alias("end"), "window")
+
+
+def _verified(candidates: DataFrame, matching: Matching) -> DataFrame:
+    """The candidates whose ``words`` from ``start`` on contain enough of their ``window``."""
+    stretch = F.slice("words", F.col("start") + 1, F.size("window"))
+    if matching.min_containment == 1 and matching.max_shift == 0:
+        return candidates.where(stretch.eqNullSafe(F.col("window")))
+
+    def is_lacking(offset: Column) -> Column:
+        width = matching.width()
+        shingle = F.slice("window", offset + 1, width)
+        return ~F.exists(matching.offsets_near(offset), lambda near: F.slice("stretch", near + 1, width) == shingle)
+
+    lacking = F.filter(F.sequence(F.lit(0), matching.last_offset()), is_lacking)
+    return candidates.withColumn("stretch", computed_once(stretch)).where(F.size(lacking) <= matching.may_lack())
 
 
-def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, window_words: int | None) -> DataFrame:
+    """Each ``item_id`` with each ``window`` that it has."""
     items = benchmark.select("item_id", computed_once(folded_words("text", BARE_WORD)).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (window_words - 1), F.lit(1)))
+    length = F.size("words") if window_words is None else F.least(F.size("words"), F.lit(window_words))
+    starts = F.sequence(F.lit(1), F.size("words") - length + 1)
     placed = items.where(F.size("words") > 0).withColumn("start", F.explode(starts))
-    return placed.select("item_id", F.slice("words", F.col("start"), window_words).alias("window")).distinct()
+    return materialize(placed.select("item_id", F.slice("words", F.col("start"), length).alias("window")).distinct())
 
 
 def _shingles(rows: DataFrame, words: str, position: str, widths: list[Column]) -> DataFrame:
@@ -111,11 +160,14 @@ def _shingles(rows: DataFrame, words: str, position: str, widths: list[Column])
     return placed.withColumn("shingle", F.xxhash64(F.slice(words, F.col(position) + 1, F.col("width")))).drop("width")
 
 
-def _rarest(window_shingles: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each window's rarest ``shingle`` and its ``offset``. A window with a shingle that no document has is dropped."""
+def _prefixes(window_shingles: DataFrame, counts: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``shingle`` of a ``window``'s prefix that some document has, with each ``offset`` at which it counts."""
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset")
-    rarest = window_shingles.join(counts, "shingle", "left").groupBy("window").agg(F.min(rarity).alias("prefix"))
-    return rarest.where(F.col("prefix.count") > 0).select("window", "prefix.shingle", "prefix.offset")
+    counted = window_shingles.join(counts, "shingle", "left")
+    ordered = counted.groupBy("window").agg(F.sort_array(F.collect_list(rarity)).alias("by_rarity"))
+    prefixes = ordered.select("window", F.inline(F.slice("by_rarity", 1, matching.may_lack() + 1)))
+    offsets = F.explode(matching.offsets_near(F.col("offset")))
+    return prefixes.where(F.col("count") > 0).select("window", "shingle", offsets.alias("offset"))
 
 
 def _covered(spans: Column) -> Column:

@@ -28,6 +28,19 @@ def contamination(docs, items, window=10):
         yield doc_id, len(words), len(hit), sorted(found - {None})
 
 
+def loose_occurrences(words, window, width, needed, shift):
+    """The spans of the stretches of ``words`` that have so many shingles of the window near their places."""
+
+    def shingles(some):
+        return [some[n : n + width] for n in range(len(some) - width + 1)]
+
+    for start in range(max(len(words) - len(window), 0) + 1):
+        present = shingles(words[start : start + len(window)])
+        found = sum(each in present[max(n - shift, 0) : n + shift + 1] for n, each in enumerate(shingles(window)))
+        if min(found, len(present)) >= needed:
+            yield start, min(start + len(window), len(words))
+
+
 def secret_spans(text, rules):
     found = [
         (match.start(rule.group), place, rule.kind, match.end())

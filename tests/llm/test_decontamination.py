@@ -1,5 +1,8 @@
 """The prefix-filtered join against a scan of every window."""
 
+import math
+from fractions import Fraction
+
 import pytest
 
 from crosstide.llm.decontamination import Matching, contamination, decontaminate
@@ -35,6 +38,40 @@ def test_results_equal_a_scan_on_repetitive_and_odd_rows(spark, skew_joins, matc
     assert as_sorted(row[:3] for row in clean.collect()) == as_sorted(untouched)
 
 
+def test_edited_copies_of_a_whole_item_are_found_under_a_lower_containment(spark):
+    item = prose(1, 40).split()
+    edits = [item[:20] + ["changed"] + item[21:], item[:15] + ["two", "more"] + item[15:], item[:9] + item[10:]]
+    edits += [item[:25] + prose(2, 15).split(), item[20:] + item[:20]]
+    docs = table(spark, [(n, " ".join(words)) for n, words in enumerate(edits)])
+    benchmark = table(spark, [(1, " ".join(item))], BENCHMARK)
+    loose = Matching(window_words=None, min_containment=0.8, max_shift=2)
+    assert {row.doc_id for row in decontaminate(docs, benchmark, loose).collect()} == {3, 4}
+
+
+@pytest.mark.parametrize(("share", "shift", "broadcast_bytes"), [("0.7", 0, 1 << 20), ("0.8", 1, 0), ("1", 2, 1 << 20)])
+def test_prefixes_lose_no_loose_occurrence(spark, share, shift, broadcast_bytes):
+    docs = [(n, prose(n, n, vocabulary=3)) for n in range(50)]
+    items = [(n, prose(100 + n, n, vocabulary=3)) for n in (5, 6, 8, 11, 14)] + [(0, "w0 w1 w2 w0 w1 unseen")]
+    matching = Matching(None, 2, float(share), shift, broadcast_bytes)
+    expected = []
+    for doc_id, text in docs:
+        hits = set()
+        for item_id, item in items:
+            needed = math.ceil(Fraction(share) * (len(item.split()) - 1))
+            spans = brute_force.loose_occurrences(text.split(), item.split(), 2, needed, shift)
+            hits.update((item_id, span) for span in spans)
+        expected.append((doc_id, sorted({item_id for item_id, _ in hits}), sorted({span for _, span in hits})))
+    found = contamination(table(spark, docs), table(spark, items, BENCHMARK), matching)
+    assert sorted(found.select("doc_id", "item_ids", "spans").collect()) == expected
+    assert 0 < sum(bool(spans) for *_, spans in expected) < len(docs)
+
+
+@pytest.mark.parametrize("setting", [{"window_words": 0}, {"min_containment": 0}, {"max_shift": -1}])
+def test_settings_that_would_match_anything_or_nothing_are_refused(setting):
+    with pytest.raises(ValueError):
+        Matching(**setting)
+
+
 def test_either_table_may_be_empty(spark):
     docs, items = [(1, "some words")], [(1, "words")]
     assert contamination(table(spark, docs), table(spark, [], BENCHMARK)).collect() == [(1, 2, 0, [], [])]
