@@ -24,7 +24,9 @@ from crosstide.llm.toxicity import (
 )
 from crosstide.scratch import materialize
 
-_COUNTS = ("clean_uses", "toxic_uses", "clean_docs", "toxic_docs")
+# A mention is a word in a document, however often it is used there. Several words with one stem are more evidence for
+# that stem than one is, while repeating a word adds none.
+_COUNTS = ("clean_uses", "toxic_uses", "clean_mentions", "toxic_mentions", "docs")
 # A token in fewer documents is never significant, and doesn't count among the hypotheses tested.
 _MIN_DOCS = 3
 # In each class, the Dirichlet prior gives a token this share of its pooled count, and this constant.
@@ -46,14 +48,15 @@ def fit_toxicity(
     partial = examples.mapInArrow(_count_tokens, ", ".join(["token string", *(f"{name} long" for name in _COUNTS)]))
     counts = materialize(partial.groupBy("token").agg(*(F.sum(name).alias(name) for name in _COUNTS)))
 
-    of_words = [F.sum(F.when(F.col("token").endswith(WORD_END), F.col(name))) for name in _COUNTS]
-    tested = F.col("clean_docs") + F.col("toxic_docs") >= _MIN_DOCS
-    clean_uses, toxic_uses, clean_docs, toxic_docs, hypotheses = counts.agg(*of_words, F.count_if(tested)).first()
+    of_words = [F.sum(F.when(F.col("token").endswith(WORD_END), F.col(name))) for name in _COUNTS[:-1]]
+    tested = F.col("docs") >= _MIN_DOCS
+    totals = counts.agg(*of_words, F.count_if(tested)).first()
+    clean_uses, toxic_uses, clean_mentions, toxic_mentions, hypotheses = totals
     if not (clean_uses and toxic_uses and hypotheses):
         return ToxicityModel()
 
     # The bar is set so that about one token would pass by chance.
-    strength = _leaning(toxic_docs / (toxic_docs + clean_docs))
+    strength = _leaning(toxic_mentions / (toxic_mentions + clean_mentions))
     telling = counts.where(tested & (strength > float(np.log(hypotheses)))).orderBy(strength.desc(), "token")
     uses = {row.token: (row.clean_uses, row.toxic_uses) for row in telling.limit(max_tokens).collect()}
     if not uses:
@@ -85,23 +88,27 @@ def _examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per portion and token, its uses and its documents in each class."""
+    """Per portion and token, its uses and its mentions in each class, and its documents."""
     for batch in in_portions(batches, PORTION_BYTES):
         words, labels = split_words(batch["text"]), batch["toxic"].to_numpy()
-        doc = np.repeat(np.arange(len(batch)), np.diff(words.text_bounds))
-        for tokens in tokens_of(words.spellings):
+        vocabulary = words.spellings.dictionary_encode()
+        used = vocabulary.indices.to_numpy().astype(np.int64)[words.spelling]
+        used_in = np.repeat(np.arange(len(batch)), np.diff(words.text_bounds))
+        pairs, repeats = np.unique(used * len(batch) + used_in, return_counts=True)
+        word, doc = np.divmod(pairs, len(batch))
+        for tokens in tokens_of(vocabulary.dictionary):
             encoded = tokens.dictionary_encode(null_encoding="encode")
-            token = encoded.indices.to_numpy().astype(np.int64)[words.spelling]
-            pairs, repeats = np.unique(token * len(batch) + doc, return_counts=True)
-            cell, cells = 2 * (pairs // len(batch)) + labels[pairs % len(batch)], 2 * len(encoded.dictionary)
-            uses, docs = np.bincount(cell, repeats, cells).astype(np.int64), np.bincount(cell, minlength=cells)
-            columns = [encoded.dictionary.cast(pa.string()), uses[::2], uses[1::2], docs[::2], docs[1::2]]
+            token = encoded.indices.to_numpy().astype(np.int64)[word]
+            cell, cells = 2 * token + labels[doc], 2 * len(encoded.dictionary)
+            uses, mentions = np.bincount(cell, repeats, cells).astype(np.int64), np.bincount(cell, minlength=cells)
+            docs = np.bincount(np.unique_counts(token * len(batch) + doc).values // len(batch))
+            columns = [encoded.dictionary.cast(pa.string()), uses[::2], uses[1::2], mentions[::2], mentions[1::2], docs]
             yield pa.record_batch(columns, ["token", *_COUNTS]).drop_null()
 
 
 def _leaning(usual_share: float) -> Column:
-    """The log-likelihood ratio for a token's documents being toxic more often than usual; 0 if they are less often."""
-    toxic, clean = F.col("toxic_docs"), F.col("clean_docs")
+    """The log-likelihood ratio for a token's mentions being toxic more often than usual; 0 if they are less often."""
+    toxic, clean = F.col("toxic_mentions"), F.col("clean_mentions")
     share = toxic / (toxic + clean)
     against = F.coalesce(clean * F.log((1 - share) / (1 - usual_share)), F.lit(0.0))
     return F.when(share > usual_share, toxic * F.log(share / usual_share) + against).otherwise(0.0)

@@ -69,6 +69,14 @@ def test_odd_rows_stay_as_they_are_and_toxic_ones_go(spark, model):
     assert score_toxicity(table(spark, []), model).collect() == []
 
 
+def test_few_documents_teach_a_stem_of_many_words_but_not_a_word_that_they_repeat(spark):
+    docs = [(n, f"{insulting(n)} {'echo ' * 20}" if n < 3 else prose(n, 60)) for n in range(40)]
+    docs += [(40 + n, f"{prose(40 + n, 60)} grumble echo") for n in range(3)]
+    labels = [(doc_id, int(doc_id < 3)) for doc_id, _ in docs]
+    learned = fit_toxicity(table(spark, docs), table(spark, labels, LABELS)).log_odds
+    assert "grumb" in learned and "echo" not in learned and "echo " not in learned
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 1), (2, 0)]], ids=["none", "one class", "too few"])
 def test_a_model_without_evidence_rejects_nothing(spark, labels):
     docs = table(spark, [(1, insulting(1)), (2, prose(2, 9)), (3, None)])
