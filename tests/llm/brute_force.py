@@ -46,7 +46,7 @@ def secret_spans(text, rules):
         (match.start(rule.group), place, rule.kind, match.end())
         for place, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
-        if len(match[rule.group]) >= rule.min_length
+        if len(match[rule.group if rule.length_group is None else rule.length_group]) >= rule.min_length
     ]
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 

@@ -15,6 +15,7 @@ from crosstide.llm import queries, queries_sql
 from crosstide.llm.secret_scan import BASE_RULES, Rule
 from tests.compare import assert_same_rows, run_sql
 from tests.llm import brute_force
+from tests.llm.corpus import table
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +66,15 @@ def test_secret_findings(spark, data_root):
     assert_same_rows(queries.secret_findings(spark, folder).drop("spans"), expected)
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    docs = [(1, "é API_KEY: 'AKIA" + "0" * 16 + "'"), (2, "password=" + "x" * 12), (3, "password=" + "x" * 11)]
+    table(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    found = [(1, 1, 1, 1, "assign:2:32,access:12:32,hex:16:32"), (2, 1, 0, 0, "assign:0:21"), (3, 0, 0, 0, "")]
+    expected = [(*counts, digest([spans]), spans) for *counts, spans in found]
+    assert_same_rows(queries.secret_findings(spark, str(tmp_path)), expected)
+
+
 def test_source_mix(spark, folder, docs):
     by_source = defaultdict(list)
     for row in queries.source_mix(spark, folder).collect():

@@ -52,7 +52,13 @@ def test_only_texts_with_a_whole_clause_are_candidates(spark):
 def test_offsets_count_code_points_and_failing_matches_still_consume_text(spark):
     docs = [(1, '😀 Token = "0123456789abcdef"'), (2, "token=secret: made-up-for-the-test")]
     found = find_secrets(table(spark, docs)).collect()
-    assert as_sorted(found) == [(1, [("assign", 11, 27), ("hex", 11, 27)]), (2, [])]
+    assert as_sorted(found) == [(1, [("assign", 2, 27), ("hex", 11, 27)]), (2, [])]
+
+
+def test_a_rule_can_report_only_a_group_and_equal_starts_follow_the_order_of_rules(spark):
+    rules = [Rule("pin", r"pin=(\d+)", min_length=4, group=1), Rule("digits", r"\d{4}")]
+    found = find_secrets(table(spark, [(1, "pin=123 pin=1234")]), rules).collect()
+    assert found == [(1, [("pin", 12, 16), ("digits", 12, 16)])]
 
 
 def test_results_equal_a_scan_with_every_rule(spark):
