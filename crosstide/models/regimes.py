@@ -34,12 +34,15 @@ REGIMES = ("trending", "consolidating", "volatile")
 FEATURES = ("volatility", "short_spread", "long_spread", "cross_rate")
 
 _VOLATILITY_BARS, _CROSS_BARS = 10, 60
-_SEQUENCES_AT_ONCE = 512
+# A task steps through so many days together, padding included, at a few hundred bytes each.
+_DAYS_AT_ONCE = 100_000
 
 # The floors keep a regime from shrinking onto one frequent value, such as no crossover at all.
 _MIN_VARIANCES = np.array([0.01, 0.05, 0.05, 0.2])
 _MIN_EXTRA_VOLATILITY = 0.25
 
+_Chunk = tuple[pa.Table, np.ndarray, np.ndarray]
+
 
 class RegimeModel(NamedTuple):
     """The parameters, with a row per regime: shares of all days, daily transitions, feature means and variances."""
@@ -95,7 +98,7 @@ def fit_regimes(features: DataFrame, max_passes: int = 500, tolerance: float = 1
         ArithmeticError: if the model is still improving after ``max_passes``.
     """
     model, likelihood = _FIRST_GUESS, -np.inf
-    with cached(_sequences(features, F.year("date")).select("values")) as sequences:
+    with cached(_sequences(features, F.year("date")).select("length", *FEATURES)) as sequences:
         for _ in range(max_passes):
             per_task = sequences.mapInArrow(partial(_expected_sums, model), "sums array<double>").collect()
             if not per_task:
@@ -121,19 +124,40 @@ def market_regimes(flagged: DataFrame) -> DataFrame:
 
 
 def _sequences(features: DataFrame, *within: Column) -> DataFrame:
-    """A row per sequence, with its ``dates`` in order and its ``values`` day after day. The lookback bounds it."""
-    days = F.sort_array(F.collect_list(F.struct("date", F.array(*FEATURES).alias("values"))))
-    packed = features.groupBy("symbol", *within).agg(days.alias("days"))
-    return packed.select("symbol", F.col("days.date").alias("dates"), F.flatten("days.values").alias("values"))
+    """The days in order, sequence after sequence, each with the ``length`` of its sequence. The lookback bounds that.
+
+    A row per day keeps Arrow's batches small however long the sequences are. Those of like length come together, so
+    that they need little padding.
+    """
+    length = F.count("*").over(Window.partitionBy("symbol", *within))
+    days = features.select(length.alias("length"), "symbol", "date", *FEATURES)
+    return days.sortWithinPartitions(*days.columns)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """A few sequences at a time, with their days' features and the number of days in each."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
+    """As many whole sequences at a time as fit in ``_DAYS_AT_ONCE`` when padded to the longest, and at least one."""
+    parts, lengths, longest, start = [], [], 0, 0
     for batch in batches:
-        for offset in range(0, len(batch), _SEQUENCES_AT_ONCE):
-            chunk = batch.slice(offset, _SEQUENCES_AT_ONCE)
-            values = chunk["values"].flatten().to_numpy().reshape(-1, len(FEATURES))
-            yield chunk, values, chunk["values"].value_lengths().to_numpy() // len(FEATURES)
+        length_at, taken = batch["length"].to_numpy(), 0
+        while start < len(batch):
+            length = int(length_at[start])
+            longest = max(longest, length)
+            if lengths and (len(lengths) + 1) * longest > _DAYS_AT_ONCE:
+                yield _joined([*parts, batch[taken:start]], lengths)
+                parts, lengths, longest, taken = [], [], length, start
+            lengths.append(length)
+            start += length
+        parts.append(batch[taken:])
+        start -= len(batch)
+    if lengths:
+        yield _joined(parts, lengths)
+
+
+def _joined(parts: list[pa.RecordBatch], lengths: list[int]) -> _Chunk:
+    """The days of some whole sequences, their features, and the number of days in each sequence."""
+    days = pa.Table.from_batches(parts)
+    values = np.column_stack([days[name].combine_chunks().to_numpy() for name in FEATURES])
+    return days, values, np.array(lengths)
 
 
 def _log_densities(model: RegimeModel, values: np.ndarray) -> np.ndarray:
@@ -209,8 +233,8 @@ def _most_probable(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Ite
         weights, _, _ = _forward_backward(model, values, lengths)
         yield pa.record_batch(
             {
-                "symbol": chunk["symbol"].take(np.repeat(np.arange(len(chunk)), lengths)),
-                "date": chunk["dates"].flatten(),
+                "symbol": chunk["symbol"].combine_chunks(),
+                "date": chunk["date"].combine_chunks(),
                 "regime_no": weights.argmax(axis=1).astype(np.int32),
                 "probability": weights.max(axis=1).round(6),
             }

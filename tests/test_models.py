@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from datetime import date
 
 import numpy as np
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosstide.model import DAILY
-from crosstide.models.regimes import REGIMES, fit_regimes, label_days, regime_features
+from crosstide.models import regimes
+from crosstide.models.regimes import FEATURES, REGIMES, fit_regimes, label_days, regime_features
 from crosstide.models.rhythms import cluster_profiles, interval_profiles
 from crosstide.models.waiting_times import fit_weibull, forecast_intervals
 from crosstide.models.whipsaws import score_whipsaws
@@ -27,6 +29,14 @@ def intervals(spark, rows):
     return table(spark, dated, "symbol string, category_num int, days_between int, date date")
 
 
+def random_features(spark, lengths):
+    """Regime features between 0 and 2 for so many days of each symbol."""
+    symbols = table(spark, list(lengths.items()), "symbol string, days int")
+    days = symbols.select("symbol", F.explode(F.sequence(F.lit(1), "days")).alias("number"))
+    values = ((F.pmod(F.hash("symbol", "number", F.lit(name)), 200) / 100).alias(name) for name in FEATURES)
+    return days.select("symbol", F.date_add(F.lit(day(0)), "number").alias("date"), *values)
+
+
 def test_the_weibull_fit_finds_the_law_behind_the_intervals(spark):
     chance = random.Random(1)
     drawn = [("A", 1, max(1, round(chance.weibullvariate(300, 1.7)))) for _ in range(20_000)]
@@ -125,6 +135,27 @@ def test_a_regime_model_that_has_not_converged_is_refused(spark):
         fit_regimes(features, max_passes=2)
 
 
+@pytest.mark.parametrize("lengths", [[3650] * 150, [3650] + [2] * 500], ids=["all long", "one long"])
+def test_a_task_labels_many_histories_in_little_memory(spark, lengths):
+    features = random_features(spark, {f"S{number}": length for number, length in enumerate(lengths)})
+    batches = regimes._sequences(features).toArrow().combine_chunks().to_batches(10_000)
+    tracemalloc.start()
+    try:
+        labelled = sum(map(len, regimes._most_probable(regimes._FIRST_GUESS, batches)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert labelled == sum(lengths) and peak < 50e6
+
+
+def test_regimes_do_not_depend_on_where_batches_cut_a_history(spark, settings):
+    features = checkpoint(random_features(spark, {None: 400, "A": 400, "B": 7, "C": 1, "D": 900}))
+    whole = rows_of(label_days(features, fit_regimes(features)))
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    assert len(whole) == 1708
+    assert_same_rows(label_days(features, fit_regimes(features)), whole)
+
+
 def test_the_regimes_of_typical_data_live_up_to_their_names(spark, folders):
     features = checkpoint(regime_features(feed_flags(spark, folders["typical"], AS_OF)))
     labelled = label_days(features, fit_regimes(features)).join(features, ["symbol", "date"])
